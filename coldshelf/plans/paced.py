@@ -1,0 +1,78 @@
+"""Copying a slice in small commits with pauses between them, to limit the load on the archive."""
+
+from __future__ import annotations
+
+import time
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from coldshelf.errors import ConcurrentChange, VerificationFailed
+from coldshelf.files import Folder, Journal, literal_glob
+from coldshelf.operators.compare import transfer_counts
+from coldshelf.operators.running import running
+from coldshelf.operators.upserts import Key
+from coldshelf.pace import Pace
+from coldshelf.sources.base import Database
+from coldshelf.sources.parquet import ParquetDatabase
+
+BATCH_SCHEMA = (
+    "batch_id bigint, batch_size bigint, pause_seconds double, batch_rows bigint,"
+    " converted_rows bigint, target_total_rows bigint"
+)
+_POSITION = "_position"
+
+
+def copy_paced(
+    rows: DataFrame,
+    key: Key,
+    archive: Database,
+    name: str,
+    progress: Folder,
+    pace: Callable[[], Pace],
+    sleep: Callable[[float], None] = time.sleep,
+) -> DataFrame:
+    """Upsert `rows` in key order, one committed batch at a time, and verify the result.
+
+    The rows are numbered once and stored in `progress`, so a batch reads only its own row groups,
+    and a stopped copy goes on after its last recorded batch.
+
+    Args:
+        pace: Asked before every batch for that batch's size and for the pause after it.
+
+    Returns:
+        One row per batch, with the pace it was given and the running total of rows.
+    """
+    numbered = ParquetDatabase(archive.spark, progress).table("numbered")
+    if not numbered.exists:
+        numbered.overwrite(running(rows, key, sums={_POSITION: F.lit(1)}))
+    rows = numbered.rows
+    target = rows.count()
+
+    batches = Journal(progress / "batches")
+    batches.folder.make()
+    batch_id = batches.last_number()
+    done = batches.read(batch_id)["converted_rows"] if batch_id else 0
+    while done < target:
+        limit = pace()
+        batch_id, last = batch_id + 1, min(done + limit.batch_size, target)
+        batch = rows.where(F.col(_POSITION).between(done + 1, last)).drop(_POSITION)
+        archive.table(name).upsert(batch, key)
+        record = {
+            "batch_id": batch_id,
+            "batch_size": limit.batch_size,
+            "pause_seconds": limit.pause_seconds,
+            "batch_rows": last - done,
+            "converted_rows": last,
+            "target_total_rows": target,
+        }
+        if not batches.write(batch_id, record):
+            raise ConcurrentChange(f"another worker has taken over the copy of {name}")
+        done = last
+        if done < target:
+            sleep(limit.pause_seconds)
+
+    if target and transfer_counts(rows, archive.read(name), key).first().converted_rows != target:
+        raise VerificationFailed(f"the archive does not hold all {target} copied rows of {name}")
+    return archive.spark.read.schema(BATCH_SCHEMA).json(literal_glob(batches.folder.uri))

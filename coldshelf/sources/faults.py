@@ -1,0 +1,71 @@
+"""Interrupting a database on purpose, to rehearse how jobs fail and recover."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from dataclasses import dataclass
+from itertools import count
+
+from coldshelf.sources.base import Database, Table
+
+
+class Stop(BaseException):
+    """Stands for the death of the process: like an interrupt, it is not handled as a failure."""
+
+
+def raising(error: BaseException, on_call: int | None = None) -> Callable[[], None]:
+    """An action that raises `error` every time, or only on one call, counted from 1."""
+    calls = count(1)
+
+    def action() -> None:
+        if on_call in (None, next(calls)):
+            raise error
+
+    return action
+
+
+@dataclass(frozen=True)
+class Interruption:
+    """An action to take just before, or just after, one operation on one table.
+
+    Attributes:
+        operation: The name of a `Table` method, or `open` for getting the table at all.
+    """
+
+    table: str
+    operation: str
+    action: Callable[[], None]
+    after: bool = False
+
+    def around(self, operation: Callable) -> Callable:
+        def interrupted(*arguments, **options):
+            if not self.after:
+                self.action()
+            result = operation(*arguments, **options)
+            if self.after:
+                self.action()
+            return result
+
+        return interrupted
+
+
+class Interrupted(Database):
+    """A database that works like another, apart from one interruption."""
+
+    def __init__(self, database: Database, interruption: Interruption):
+        self._database, self._interruption = database, interruption
+        self.spark, self.location = database.spark, database.location
+        self.tables_at_once = database.tables_at_once
+
+    def table_names(self) -> list[str]:
+        return self._database.table_names()
+
+    def table(self, name: str) -> Table:
+        planned = self._interruption
+        if name != planned.table:
+            return self._database.table(name)
+        if planned.operation == "open":
+            return planned.around(self._database.table)(name)
+        table = self._database.table(name)
+        setattr(table, planned.operation, planned.around(getattr(table, planned.operation)))
+        return table
