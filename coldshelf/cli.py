@@ -1,0 +1,282 @@
+"""The command line: `python -m coldshelf <command> ...`.
+
+A database is given as a folder of Parquet tables or as a JDBC URL. Passwords are read from files,
+so that they appear in no process list, shell history or log.
+
+Exit status: 0 if all went well, 1 if work failed or is unfinished, 2 if the job was unusable.
+"""
+
+from __future__ import annotations
+
+import argparse
+import inspect
+import logging
+import sys
+import uuid
+from collections.abc import Callable, Sequence
+from datetime import datetime, timedelta
+from pathlib import Path
+
+from pyspark.sql import DataFrame, SparkSession
+
+from coldshelf.errors import ColdshelfError, InvalidJob
+from coldshelf.operators.census import census, preview_archive, preview_delete
+from coldshelf.pace import DEFAULT_BATCH_SIZE, Pace
+from coldshelf.plans.archive import ArchiveJob, Archiver
+from coldshelf.plans.ledger import Ledger, RunLog
+from coldshelf.plans.purge import delete_slice, split_database
+from coldshelf.plans.repair import repair_archive, restore
+from coldshelf.plans.scheduled import Control, Worker
+from coldshelf.policy import Policies
+from coldshelf.queries.catalog import ready_made
+from coldshelf.scope import Scope
+from coldshelf.session import build_session, literal_frame
+from coldshelf.sources.base import Database, schema_drift
+from coldshelf.sources.connection import Endpoint
+from coldshelf.sources.jdbc import JdbcDatabase
+from coldshelf.sources.parquet import ParquetDatabase
+from coldshelf.status import Outcome
+
+SUCCESS, FAILURE, UNUSABLE = 0, 1, 2
+
+_SHOWN_ROWS = 1000
+
+
+def main(arguments: Sequence[str] | None = None) -> int:
+    options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
+    try:
+        spark = SparkSession.getActiveSession() or build_session()
+        return options.command(_Commands(spark, options)) or SUCCESS
+    except ColdshelfError as error:
+        print(f"coldshelf: {error}", file=sys.stderr)
+        return UNUSABLE if isinstance(error, InvalidJob) else FAILURE
+
+
+def _show(rows: DataFrame) -> None:
+    rows.show(_SHOWN_ROWS, truncate=False)
+
+
+def _show_run(run: RunLog) -> int:
+    _show(run.report().drop("run_id"))
+    print(f"run {run.run_id}: {run.outcome}")
+    return SUCCESS if run.outcome == Outcome.COMPLETED else FAILURE
+
+
+def _read_file(path: str) -> str:
+    try:
+        return Path(path).read_text(encoding="utf-8")
+    except OSError as error:
+        raise InvalidJob(f"cannot read {path}: {error.strerror}") from None
+
+
+class _Commands:
+    def __init__(self, spark: SparkSession, options: argparse.Namespace):
+        self.spark, self.options = spark, options
+
+    def archive(self) -> int | None:
+        """Copy a time window into the archive, or move it there."""
+        options, scope, archiver = self.options, self._window(), self._archiver()
+        if options.dry_run:
+            policies = archiver.policies
+            names = policies.requested(archiver.live.table_names(), options.tables)
+            needed = {table for name in names for table in policies.lineage(name)}
+            tables = archiver.live.read_checked(policies, needed)
+            sizes = preview_archive(tables, policies, {"target_total_rows": scope})
+            return _show(sizes.where(sizes.table_name.isin(names)))
+        run_id = options.run_id or f"{datetime.now():%Y%m%d-%H%M%S}-{uuid.uuid4().hex[:6]}"
+        print(f"run {run_id}: to resume it, repeat this command with --run-id {run_id}")
+        job = ArchiveJob(run_id, scope, options.tables, options.move, options.allow_orphans)
+        return _show_run(archiver.run(job))
+
+    def schedule(self) -> int | None:
+        """Run the oldest due schedule of a control database, unless another worker has it."""
+        options, control = self.options, Control(self._database("control"))
+        if bool(options.live) != bool(options.archive):
+            raise InvalidJob("give both --live and --archive, or neither to use each schedule's own")
+
+        def archiver_for(scheduler_id: int) -> Archiver:
+            def pace() -> Pace:
+                return control.pace(scheduler_id)
+
+            if options.live:
+                return self._archiver(pace)
+            endpoints = control.endpoints(scheduler_id, options.database_kind)
+            live, archive = (JdbcDatabase(self.spark, endpoint, pace) for endpoint in endpoints)
+            return Archiver(live, archive, self._policies(), self._ledger(control.database))
+
+        patience = timedelta(minutes=options.patience_minutes)
+        found = Worker(control, archiver_for, patience=patience).poll()
+        if found.run:
+            return _show_run(found.run)
+        return print(found)
+
+    def purge(self) -> None:
+        """Delete everything strictly older than a cutoff, children with their parents."""
+        self._delete(Scope.before(self.options.cutoff))
+
+    def trim(self) -> None:
+        """Delete everything strictly newer than a cutoff, children with their parents."""
+        self._delete(Scope.after(self.options.cutoff))
+
+    def split(self) -> None:
+        """Clone a database into an empty archive, then purge the one and trim the other."""
+        _show(split_database(*self._sides(), self._policies(), self.options.cutoff))
+
+    def repair(self) -> None:
+        """Write only the rows of a window that the archive lacks or holds differently."""
+        _show(repair_archive(*self._sides(), self._requested_policies(), self._window()))
+
+    def restore(self) -> None:
+        """Bring archived rows of a window back, without overwriting any live row."""
+        selected = restore(*self._sides(), self._requested_policies(), self._window())
+        _show(census({name: rows.where("restored") for name, rows in selected.items()}))
+
+    def census(self) -> None:
+        """Count the rows of every table."""
+        database = self._database("database")
+        names = self._policies().transactional() if self.options.transactional else None
+        if not (tables := database.read_all(names)):
+            raise InvalidJob(f"there are no tables in {database.location}")
+        _show(census(tables))
+
+    def check(self) -> int:
+        """Test the connections to both databases, and compare their schemas."""
+        live, archive = self._sides()
+        for database in (live, archive):
+            print(f"{database.location}: {len(database.table_names())} tables")
+        drift = schema_drift(live, archive, self._policies().requested(live.table_names()))
+        for name, columns in drift.items():
+            if columns != []:
+                print(f"{name}: {'differs in ' + ', '.join(columns) if columns else 'would be created'}")
+        return FAILURE if any(drift.values()) else SUCCESS
+
+    def retired(self) -> None:
+        """List the files that a folder of Parquet tables no longer uses."""
+        database = ParquetDatabase(self.spark, self.options.folder)
+        for name in database.table_names():
+            for file in database.table(name).retired_files():
+                print(file)
+
+    def query(self) -> None:
+        """Run a ready-made query on the shop tables in a folder, or list those queries."""
+        options, queries = self.options, ready_made()
+        if options.name is None:
+            for name, query in queries.items():
+                print(f"{name}: {inspect.getdoc(query).splitlines()[0]}")
+        elif options.name not in queries or not options.data:
+            raise InvalidJob("give the name of a listed query, and its tables' folder with --data")
+        elif options.output:
+            queries[options.name](self.spark, options.data).write.parquet(options.output)
+        else:
+            _show(queries[options.name](self.spark, options.data))
+
+    def _delete(self, scope: Scope) -> None:
+        database, policies = self._database("database"), self._policies()
+        if self.options.dry_run:
+            policies = policies.only(policies.transactional())
+            _show(preview_delete(database.read_checked(policies, policies), policies, scope))
+        else:
+            deleted = delete_slice(database, policies, scope).items()
+            _show(literal_frame(self.spark, deleted, "table_name string, deleted_rows bigint"))
+
+    def _window(self) -> Scope:
+        return Scope.between(self.options.start_date, self.options.end_date, self.options.shop_ids)
+
+    def _policies(self) -> Policies:
+        named = self.options.policies
+        return Policies.from_toml(_read_file(named)) if "." in named else Policies.preset(named)
+
+    def _requested_policies(self) -> Policies:
+        policies = self._policies()
+        return policies.only(policies.requested(list(policies), self.options.tables))
+
+    def _database(self, role: str, pace: Callable[[], Pace] | None = None) -> Database:
+        options = vars(self.options)
+        if not options[role].startswith("jdbc:"):
+            return ParquetDatabase(self.spark, options[role])
+        secret = options[f"{role}_password_file"]
+        password = _read_file(secret).rstrip("\n") if secret else None
+        endpoint = Endpoint(options[role], options[f"{role}_user"], password, options[f"{role}_ca"])
+        fixed = Pace(options["batch_size"], options["pause"])
+        return JdbcDatabase(self.spark, endpoint, pace or (lambda: fixed), options["connections"])
+
+    def _sides(self, pace: Callable[[], Pace] | None = None) -> tuple[Database, Database]:
+        return self._database("live", pace), self._database("archive", pace)
+
+    def _archiver(self, pace: Callable[[], Pace] | None = None) -> Archiver:
+        live, archive = self._sides(pace)
+        return Archiver(live, archive, self._policies(), self._ledger(archive))
+
+    def _ledger(self, home: Database) -> Ledger:
+        if self.options.ledger:
+            return Ledger(self.spark, self.options.ledger)
+        if isinstance(home, ParquetDatabase):
+            return Ledger(self.spark, home.folder / "_ledger")
+        raise InvalidJob("name a folder for the record of runs with --ledger")
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser("coldshelf", description="Archive and purge relational data.")
+    commands = parser.add_subparsers(required=True, metavar="command")
+
+    def command(method: Callable, *roles: str, optional: Sequence[str] = ()):
+        sub = commands.add_parser(method.__name__, help=method.__doc__, description=method.__doc__)
+        sub.set_defaults(command=method)
+        for role in (*roles, *optional):
+            sub.add_argument(f"--{role}", required=role in roles, help="a folder or a JDBC URL")
+        if roles:
+            sub.add_argument("--policies", default="shop", help="a TOML file or a preset's name")
+            _add_jdbc_options(sub.add_argument_group("JDBC"), (*roles, *optional))
+        return sub
+
+    archive = command(_Commands.archive, "live", "archive")
+    _add_slice_options(archive)
+    archive.add_argument("--move", action="store_true", help="delete the copied live rows")
+    archive.add_argument("--allow-orphans", action="store_true", help="move parents without children")
+    archive.add_argument("--dry-run", action="store_true", help="only count the selected rows")
+    archive.add_argument("--run-id", help="the run to resume; a new one by default")
+    archive.add_argument("--ledger", help="where runs are recorded; <archive>/_ledger by default")
+
+    schedule = command(_Commands.schedule, "control", optional=("live", "archive"))
+    schedule.add_argument("--database-kind", default="mysql", help="of the schedules' own endpoints")
+    schedule.add_argument("--patience-minutes", type=float, default=30, help="before a takeover")
+    schedule.add_argument("--ledger", help="where runs are recorded; the same for all workers")
+
+    for method in (_Commands.purge, _Commands.trim):
+        deleting = command(method, "database")
+        deleting.add_argument("--cutoff", required=True, help="YYYY-MM-DD [HH:MM:SS]")
+        deleting.add_argument("--dry-run", action="store_true", help="only count the rows")
+    split = command(_Commands.split, "live", "archive")
+    split.add_argument("--cutoff", required=True, help="YYYY-MM-DD [HH:MM:SS]")
+
+    for method in (_Commands.repair, _Commands.restore):
+        _add_slice_options(command(method, "live", "archive"))
+    counting = command(_Commands.census, "database")
+    counting.add_argument("--transactional", action="store_true", help="dated and child tables only")
+    command(_Commands.check, "live", "archive")
+    command(_Commands.retired).add_argument("folder")
+
+    query = command(_Commands.query)
+    query.add_argument("name", nargs="?")
+    query.add_argument("--data", help="the folder with the shop tables")
+    query.add_argument("--output", help="a new folder for the whole result, as Parquet")
+    return parser
+
+
+def _add_slice_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--start-date", required=True, help="YYYY-MM-DD [HH:MM:SS], included")
+    parser.add_argument("--end-date", required=True, help="YYYY-MM-DD [HH:MM:SS], included")
+    parser.add_argument("--tables", nargs="*", default=(), help="all tables by default")
+    parser.add_argument("--shop-ids", nargs="*", default=(), help="all tenants by default")
+
+
+def _add_jdbc_options(group, roles: Sequence[str]) -> None:
+    for role in roles:
+        group.add_argument(f"--{role}-user", metavar="NAME")
+        group.add_argument(f"--{role}-password-file", metavar="FILE")
+        group.add_argument(f"--{role}-ca", metavar="CERTIFICATE")
+    group.add_argument("--batch-size", type=int, default=DEFAULT_BATCH_SIZE, help="keys per commit")
+    group.add_argument("--pause", type=float, default=0, help="seconds between commits")
+    group.add_argument("--connections", type=int, default=8, help="the most to open per table")
