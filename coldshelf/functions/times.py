@@ -36,5 +36,6 @@ def tick(time: Column) -> Column:
     Second `s` since year 1 is tick `2s`, and every instant between it and the next is `2s + 1`.
     Grouping by tick therefore leaves at most two rows per second, however large a table is.
     """
-    seconds = seconds_between(moment(datetime.min), time.cast("timestamp_ntz"))
-    return F.floor(seconds).cast("long") + F.ceil(seconds).cast("long")
+    elapsed = time.cast("timestamp_ntz") - moment(datetime.min)
+    almost_a_second = F.expr("INTERVAL '0.999999' SECOND")
+    return elapsed.cast("long") + (elapsed + almost_a_second).cast("long")

@@ -7,8 +7,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coldshelf.functions.rows import total
-from coldshelf.functions.times import moment
+from coldshelf.functions.rows import quoted, total
 from coldshelf.operators.joins import near_keys
 from coldshelf.operators.selection import (
     ROWS,
@@ -17,7 +16,7 @@ from coldshelf.operators.selection import (
     count_by_traits,
     select_slice,
 )
-from coldshelf.operators.unions import union_labelled
+from coldshelf.operators.unions import union_all, union_labelled
 from coldshelf.policy import Kind, Policies, TablePolicy
 from coldshelf.scope import Bound, Scope, parse_bound
 
@@ -33,6 +32,12 @@ def row_counts(tables: Tables) -> dict[str, int]:
     return dict(census(tables).collect())
 
 
+def collect_counts(*frames: DataFrame) -> dict[str, int]:
+    """The columns of several one-row frames, computed in one query."""
+    rows = union_all(frames).collect()
+    return {name: n for row in rows for name, n in row.asDict().items() if n is not None}
+
+
 def count_slice(tables: Tables, policies: Policies, name: str, scope: Scope) -> DataFrame:
     """One row with the `row_count` of a table's slice. Children are counted before the join."""
     policy = policies[name]
@@ -81,10 +86,10 @@ def sweep_cutoffs(tables: Tables, policies: Policies, cutoffs: Iterable[Bound])
     One pass puts each row at a cutoff or between two. All the answers are sums over that
     histogram, which has two entries per cutoff.
     """
-    times = sorted({parse_bound(cutoff) for cutoff in cutoffs})
+    times = [f"TIMESTAMP_NTZ '{time}'" for time in sorted(set(map(parse_bound, cutoffs)))]
 
     def place(policy: TablePolicy):
-        return {"place": _place_among(policy.time, times)}
+        return {"place": F.expr(_place_among(quoted(policy.time), times))}
 
     def histogram(name: str) -> DataFrame:
         counts = count_by_traits(tables, policies, name, place)
@@ -97,7 +102,7 @@ def sweep_cutoffs(tables: Tables, policies: Policies, cutoffs: Iterable[Bound])
     own_place = F.col("position") * 2 + 1
     return (
         union_labelled({name: histogram(name) for name in policies.transactional()})
-        .select("*", F.posexplode(F.array(*map(moment, times))).alias("position", "cutoff"))
+        .selectExpr("*", f"posexplode(array({', '.join(times)})) AS (position, cutoff)")
         .select(
             "cutoff",
             "table_name",
@@ -109,14 +114,14 @@ def sweep_cutoffs(tables: Tables, policies: Policies, cutoffs: Iterable[Bound])
     )
 
 
-def _place_among(column: str, times: Sequence, skipped: int = 0):
-    """By bisection, `2i + 1` at the i-th of the sorted times and `2i` before it; null for null."""
+def _place_among(value: str, times: Sequence[str], skipped: int = 0) -> str:
+    """SQL that finds, by bisection, `2i + 1` at the i-th of the sorted times and `2i` before it."""
     if not times:
-        return F.lit(2 * skipped)
+        return str(2 * skipped)
     half = len(times) // 2
-    value, middle = F.col(column), moment(times[half])
+    earlier = _place_among(value, times[:half], skipped)
+    later = _place_among(value, times[half + 1 :], skipped + half + 1)
     return (
-        F.when(value < middle, _place_among(column, times[:half], skipped))
-        .when(value > middle, _place_among(column, times[half + 1 :], skipped + half + 1))
-        .when(value == middle, 2 * (skipped + half) + 1)
+        f"CASE WHEN {value} < {times[half]} THEN {earlier} WHEN {value} > {times[half]} THEN {later}"
+        f" WHEN {value} IS NOT NULL THEN {2 * (skipped + half) + 1} END"
     )

@@ -4,11 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from coldshelf.errors import VerificationFailed
+from coldshelf.functions.bits import bit_of, word_of
 from coldshelf.functions.rows import differing_columns, fingerprint, holds, total, whole_row
-from coldshelf.operators.joins import near_keys
+from coldshelf.operators.census import collect_counts
+from coldshelf.operators.joins import is_integer, near_keys
 from coldshelf.operators.unions import union_labelled
 from coldshelf.operators.upserts import Key, has_null
 from coldshelf.status import Status
@@ -28,23 +31,50 @@ def count_status(target: Column | str, converted: Column | str) -> Column:
     return F.when(agree, Status.COMPLETED).otherwise(Status.COUNTS_DISAGREE)
 
 
-def transfer_counts(selected: DataFrame, archive: DataFrame, key: Key) -> DataFrame:
-    """One row: the selected `target_total_rows`, and the `converted_rows` among them.
+def transfer_counts(
+    selected: DataFrame, archive: DataFrame, key: Key, *others: DataFrame
+) -> dict[str, int]:
+    """The selected `target_total_rows`, and the `converted_rows` among them.
 
     A row counts as converted if the archive holds its key exactly once. A null key, or one that
-    differing rows share, identifies nothing and so shows up as a shortfall. Repeats of a key are
-    counted before the shuffle.
+    differing rows share, identifies nothing and so shows up as a shortfall. Integer keys are first
+    compared a word at a time, and one by one only if some word is not in order.
+
+    Args:
+        others: One-row frames of further counts to take in the same query.
     """
     keys = selected.select(*key)
+    sides = _both_sides(keys, near_keys(archive.select(*key), keys, key))
+    if len(key) == 1 and is_integer(key[0], sides):
+        counts = collect_counts(_transfer_counts_by_word(sides, key[0]), *others)
+        if counts["converted_rows"] == counts["target_total_rows"]:
+            return counts
+    return collect_counts(_transfer_counts_by_key(sides, key), *others)
+
+
+def require_transferred(selected: DataFrame, archive: DataFrame, key: Key, name: str) -> int:
+    """The number of selected rows, provided that the archive holds each one's key exactly once."""
+    counts = transfer_counts(selected, archive, key)
+    if shortfall := counts["target_total_rows"] - counts["converted_rows"]:
+        raise VerificationFailed(f"{shortfall} rows of {name} are not stored exactly once")
+    return counts["converted_rows"]
+
+
+def _transfer_counts_by_key(sides: DataFrame, key: Key) -> DataFrame:
+    return _transfer_totals(sides.groupBy(*key), (F.count_if(~F.col(_IS_LIVE)) == 1) & ~has_null(key))
+
+
+def _transfer_counts_by_word(sides: DataFrame, column: str) -> DataFrame:
     live = F.col(_IS_LIVE)
-    per_key = (
-        _both_sides(keys, near_keys(archive.select(*key), keys, key))
-        .groupBy(*key)
-        .agg(F.count_if(live).alias("selected"), F.count_if(~live).alias("stored"))
-    )
-    return per_key.agg(
-        total("selected").alias("target_total_rows"),
-        total("selected", (F.col("stored") == 1) & ~has_null(key)).alias("converted_rows"),
+    wanted, stored = (F.bit_or(F.when(side, bit_of(column))) for side in (live, ~live))
+    in_order = (wanted.bitwiseAND(stored) == wanted) & (F.bit_count(stored) == F.count_if(~live))
+    return _transfer_totals(sides.groupBy(word_of(column)), in_order)
+
+
+def _transfer_totals(groups: GroupedData, converted: Column) -> DataFrame:
+    return groups.agg(F.count_if(_IS_LIVE).alias("_selected"), converted.alias("_converted")).agg(
+        total("_selected").alias("target_total_rows"),
+        total("_selected", F.col("_converted")).alias("converted_rows"),
     )
 
 

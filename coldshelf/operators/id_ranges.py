@@ -1,7 +1,7 @@
 """Ranges of integer ids: commit batches, balanced ranges for parallel work, and gaps.
 
-All of these need the ids in order. They are first packed into 64-bit words, one bit per id, which
-merges repeats before the shuffle and leaves up to 64 times fewer rows to sort.
+All of these need the ids in order. What is put in order is not the ids but the far fewer words into
+which they are packed; see `coldshelf.functions.bits`.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from coldshelf.functions.bits import bit_of, word_of
 from coldshelf.operators.running import running
 from coldshelf.operators.unions import union_labelled
 from coldshelf.scratch import materialize
@@ -22,8 +23,8 @@ def _packed(ids: Mapping[str, DataFrame]) -> DataFrame:
     return (
         union_labelled(named)
         .where("id IS NOT NULL")
-        .groupBy("table_name", F.expr("id & -64").alias("base"))
-        .agg(F.expr("bit_or(shiftleft(1L, int(id & 63)))").alias("bits"))
+        .groupBy("table_name", word_of("id").alias("base"))
+        .agg(F.bit_or(bit_of("id")).alias("bits"))
     )
 
 

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
+from coldshelf.functions.bits import bit_of, word_of
 from coldshelf.functions.rows import quoted
+from coldshelf.scratch import materialize_with_totals
 
 # A key with this share of a table is spread over many tasks. Adaptive execution handles the rest.
 HOT_SHARE = 0.01
@@ -16,8 +18,11 @@ HOT_SHARE = 0.01
 # Below this size, scanning a table is cheaper than the extra job that finds a key range.
 RANGE_PRUNING_BYTES = 1 << 30
 
+# Above this size, a set of integer keys is worth the extra job that packs it.
+PACKING_BYTES = 2 << 20
+
 _SKETCH_COUNTERS = 10_000
-_SALT = "_salt"
+_SALT, _WORD, _BITS = "_salt", "_word", "_bits"
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -47,6 +52,10 @@ def heavy_values(rows: DataFrame, column: str, share: float) -> DataFrame:
     )
 
 
+def is_integer(column: str, *frames: DataFrame) -> bool:
+    return all(isinstance(rows.schema[column].dataType, IntegralType) for rows in frames)
+
+
 def near_keys(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
     """Narrow a large table to the range that `keys` span; no row that matches a key is dropped.
 
@@ -54,11 +63,13 @@ def near_keys(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
     a plain filter, which Parquet answers by skipping row groups and a database from its index.
     """
     column = on[0]
-    integral = all(isinstance(side.schema[column].dataType, IntegralType) for side in (rows, keys))
-    if not integral or estimated_bytes(rows) < RANGE_PRUNING_BYTES:
+    if not is_integer(column, rows, keys) or estimated_bytes(rows) < RANGE_PRUNING_BYTES:
         return rows
-    least, greatest = keys.agg(F.min(column), F.max(column)).first()
-    return rows.where(F.col(column).between(F.lit(least), F.lit(greatest)))
+    return rows.where(_between(column, *keys.agg(F.min(column), F.max(column)).first()))
+
+
+def _between(column: str, least: int | None, greatest: int | None) -> Column:
+    return F.col(column).between(F.lit(least), F.lit(greatest))
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str) -> DataFrame:
@@ -78,33 +89,69 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str)
         columns = columns + [name for name in lookup.columns if name not in on]
     if how in ("inner", "left_semi"):
         rows = near_keys(rows, lookup, on)
-    if not _will_be_broadcast(lookup) and (hot := _hot_hashes(rows, on)):
-        rows, lookup = _salted(rows, lookup, on, hot)
-        on.append(_SALT)
+    rows, lookup, on = _spread_hot_keys(rows, lookup, on)
     return rows.join(lookup, on, how).select(*map(quoted, columns))
 
 
-def _hot_hashes(rows: DataFrame, on: list[str]) -> list[int]:
+def _spread_hot_keys(
+    rows: DataFrame, lookup: DataFrame, on: list[str]
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    if _will_be_broadcast(lookup):
+        return rows, lookup, on
     hashes = rows.select(F.xxhash64(*on).alias("hash"))
-    return [row.key_value for row in heavy_values(hashes, "hash", HOT_SHARE).collect()]
-
-
-def _salted(
-    rows: DataFrame, lookup: DataFrame, on: list[str], hot: list[int]
-) -> tuple[DataFrame, DataFrame]:
+    hot = [row.key_value for row in heavy_values(hashes, "hash", HOT_SHARE).collect()]
+    if not hot:
+        return rows, lookup, on
     salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     own_salt = F.when(F.xxhash64(*on).isin(hot), F.spark_partition_id() % salts).otherwise(0)
     typed_alike = (F.col(name).try_cast(rows.schema[name].dataType) for name in on)
     last_salt = F.when(F.xxhash64(*typed_alike).isin(hot), salts - 1).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), last_salt))
-    return rows.withColumn(_SALT, own_salt), lookup.withColumn(_SALT, every_salt)
+    return rows.withColumn(_SALT, own_salt), lookup.withColumn(_SALT, every_salt), [*on, _SALT]
+
+
+class KeySet:
+    """Keys to filter tables by. A row matches if it equals a key in all its columns, none null.
+
+    A large set of single integer keys is packed into words and stored. That shrinks it many times
+    over and shows its true size, which Spark cannot tell behind a filter. A set that then proves to
+    be within the broadcast limit spares the filtered table its shuffle.
+    """
+
+    def __init__(self, keys: DataFrame):
+        self._keys, self._words = keys, None
+        self._column, *others = keys.columns
+        if not others and is_integer(self._column, keys) and estimated_bytes(keys) > PACKING_BYTES:
+            per_word = keys.dropna().groupBy(word_of(self._column).alias(_WORD))
+            self._words, self._range = materialize_with_totals(
+                per_word.agg(F.bit_or(bit_of(self._column)).alias(_BITS)),
+                least=F.min(_WORD),
+                greatest=F.max(_WORD) + 63,
+            )
+
+    def matching(self, rows: DataFrame) -> DataFrame:
+        return self._join(rows, "left_semi")
+
+    def without(self, rows: DataFrame) -> DataFrame:
+        return self._join(rows, "left_anti")
+
+    def _join(self, rows: DataFrame, how: str) -> DataFrame:
+        if self._words is None or not is_integer(self._column, rows):
+            return join_lookup(rows, self._keys, self._keys.columns, how)
+        near = rows.where(_between(self._column, **self._range)) if how == "left_semi" else rows
+        placed = near.withColumn(_WORD, word_of(self._column))
+        placed, words, on = _spread_hot_keys(placed, self._words, [_WORD])
+        words = words.withColumnsRenamed({name: f"{name}_of_keys" for name in on})
+        same_word = [F.col(name) == F.col(f"{name}_of_keys") for name in on]
+        has_bit = F.col(_BITS).bitwiseAND(bit_of(self._column)) != 0
+        return placed.join(words, [*same_word, has_bit], how).drop(*on)
 
 
 def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that equal a row of `keys` in all of its columns. Null matches nothing."""
-    return join_lookup(rows, keys, keys.columns, "left_semi")
+    """The rows that match one of `keys`; see `KeySet`."""
+    return KeySet(keys).matching(rows)
 
 
 def without(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that `matching` leaves out."""
-    return join_lookup(rows, keys, keys.columns, "left_anti")
+    return KeySet(keys).without(rows)

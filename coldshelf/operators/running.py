@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coldshelf.functions.rows import or_zero
-from coldshelf.scratch import materialize
+from coldshelf.scratch import materialize_with_totals
 
 _RANGE = "_range"
 _GROUP = "_group"
@@ -38,10 +38,11 @@ def running(
     sums, maxima = dict(sums or {}), dict(maxima or {})
     folds = {name: F.sum(name) for name in sums} | {name: F.max(name) for name in maxima}
     # Range bounds come from a sample, so both uses below must read one stored assignment.
-    ranged = materialize(
+    ranged, totals = materialize_with_totals(
         rows.withColumns(sums | maxima)
         .repartitionByRange(*by, *order)
-        .withColumn(_RANGE, F.spark_partition_id())
+        .withColumn(_RANGE, F.spark_partition_id()),
+        ranges=or_zero(F.max(_RANGE)) + 1,
     )
     group = F.struct(_RANGE, *by)
 
@@ -61,7 +62,8 @@ def running(
     )
     carried = F.col(_CARRIED)
     return (
-        ranged.withColumns({name: fold.over(inside) for name, fold in folds.items()})
+        ranged.repartitionById(totals["ranges"], F.col(_RANGE))
+        .withColumns({name: fold.over(inside) for name, fold in folds.items()})
         .join(F.broadcast(carries), group == F.col(_GROUP), "left")
         .withColumns(
             {name: or_zero(name) + or_zero(carried[name]) for name in sums}

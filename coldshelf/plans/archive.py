@@ -19,10 +19,10 @@ from pyspark.sql import functions as F
 
 from coldshelf.errors import ConcurrentChange, InvalidJob, VerificationFailed, describe
 from coldshelf.functions.rows import fingerprint
+from coldshelf.operators.census import collect_counts
 from coldshelf.operators.compare import transfer_counts
 from coldshelf.operators.joins import matching, without
 from coldshelf.operators.selection import as_foreign_keys
-from coldshelf.operators.unions import union_all
 from coldshelf.operators.upserts import distinct_rows
 from coldshelf.plans.ledger import COPY, DELETE, Ledger, RunLog, Step
 from coldshelf.policy import Kind, Policies
@@ -95,12 +95,6 @@ def _writing() -> Iterator[None]:
         raise _WriteFailed from error
 
 
-def _counts(*frames: DataFrame) -> dict[str, int]:
-    """The columns of several one-row frames, computed in one query."""
-    rows = union_all(frames).collect()
-    return {name: n for row in rows for name, n in row.asDict().items() if n is not None}
-
-
 class _Attempt:
     def __init__(self, archiver: Archiver, job: ArchiveJob):
         self.archiver, self.job, self.policies = archiver, job, archiver.policies
@@ -212,7 +206,7 @@ class _Attempt:
         store = self._upsert if self.keys[name] else self._append
         step = replace(step, live_version=source.version, **store(name, selected, source))
         shortfall = step.target_total_rows - step.converted_rows
-        return _judged(step, shortfall and f"{shortfall} rows are not in the archive exactly once")
+        return _judged(step, shortfall, f"{shortfall} rows are not in the archive exactly once")
 
     def _upsert(self, name: str, selected: DataFrame, source: Table) -> dict:
         policy, key = self.policies[name], self.keys[name]
@@ -220,20 +214,16 @@ class _Attempt:
             rows = distinct_rows(selected) if policy.repeats else selected
             path = self.archive.table(name).upsert(rows, key, policy.unique)
         stored = self.archive.table(name)
-        counts = _counts(
-            transfer_counts(selected, stored.rows, key),
-            stored.count_as("dest_total_rows"),
-            source.count_as("source_total_rows"),
-        )
-        return {**counts, "copy_path": path}
+        sizes = stored.count_as("dest_total_rows"), source.count_as("source_total_rows")
+        return {**transfer_counts(selected, stored.rows, key, *sizes), "copy_path": path}
 
     def _append(self, name: str, selected: DataFrame, source: Table) -> dict:
         """Rows without a key cannot be looked up, so the table must grow by just their number."""
         stored = self.archive.table(name)
-        before = stored.count_as("rows").first().rows if stored.exists else 0
+        before = stored.count() if stored.exists else 0
         with _writing():
             appended_now = stored.append_once(selected, f"run {self.job.run_id}")
-        counts = _counts(
+        counts = collect_counts(
             selected.agg(F.count("*").alias("target_total_rows")),
             self.archive.table(name).count_as("dest_total_rows"),
             source.count_as("source_total_rows"),
@@ -257,18 +247,15 @@ class _Attempt:
                 raise VerificationFailed(f"{error} during the delete") from error
 
         after = self.live.table(name)
-        counts = _counts(
-            matching(after.rows, keys).agg(F.count("*").alias("left")),
-            after.count_as("source_total_rows"),
-        )
-        step = replace(
-            step,
-            deleted_rows=copy.converted_rows - counts["left"],
-            source_total_rows=counts["source_total_rows"],
-            live_version=table.version if undisturbed else None,
-        )
-        left = counts["left"]
-        return _judged(step, left and f"{left} rows changed or gained children since their copy")
+        remaining = after.count()
+        if undisturbed and after.version == table.version:
+            deleted = copy.source_total_rows - remaining
+        else:
+            deleted = copy.converted_rows - matching(after.rows, keys).count()
+        version = table.version if undisturbed else None
+        step = replace(step, deleted_rows=deleted, source_total_rows=remaining, live_version=version)
+        left = copy.converted_rows - deleted
+        return _judged(step, left, f"{left} rows have changed or gained children since their copy")
 
     def _obstacle(self, name: str) -> str | None:
         """Why a table must not be deleted from yet, if there is a reason."""
@@ -309,6 +296,7 @@ def _undisturbed(table: Table, step: Step) -> bool:
     return table.version is not None and table.version == step.live_version
 
 
-def _judged(step: Step, mismatch: str | int) -> Step:
-    status = Status.COUNTS_DISAGREE if mismatch else Status.COMPLETED
-    return replace(step, status=status, error_msg=mismatch or "")
+def _judged(step: Step, unaccounted_rows: int, complaint: str) -> Step:
+    if unaccounted_rows:
+        return replace(step, status=Status.COUNTS_DISAGREE, error_msg=complaint)
+    return replace(step, status=Status.COMPLETED, error_msg="")

@@ -8,9 +8,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coldshelf.errors import ConcurrentChange, VerificationFailed
+from coldshelf.errors import ConcurrentChange
 from coldshelf.files import Folder, Journal, literal_glob
-from coldshelf.operators.compare import transfer_counts
+from coldshelf.operators.compare import require_transferred
 from coldshelf.operators.running import running
 from coldshelf.operators.upserts import Key
 from coldshelf.pace import Pace
@@ -73,6 +73,6 @@ def copy_paced(
         if done < target:
             sleep(limit.pause_seconds)
 
-    if target and transfer_counts(rows, archive.read(name), key).first().converted_rows != target:
-        raise VerificationFailed(f"the archive does not hold all {target} copied rows of {name}")
+    if target:
+        require_transferred(rows, archive.read(name), key, name)
     return archive.spark.read.schema(BATCH_SCHEMA).json(literal_glob(batches.folder.uri))

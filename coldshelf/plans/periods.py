@@ -5,21 +5,21 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping
 from datetime import date
-from itertools import chain
+from itertools import accumulate, chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coldshelf.errors import InvalidJob, VerificationFailed
+from coldshelf.errors import InvalidJob
 from coldshelf.functions.rows import quoted
 from coldshelf.functions.times import month_start
-from coldshelf.operators.compare import transfer_counts
+from coldshelf.operators.compare import require_transferred
 from coldshelf.operators.joins import estimated_bytes
 from coldshelf.operators.selection import Tables, as_foreign_keys, select_slice, with_traits
 from coldshelf.operators.upserts import Key, distinct_rows
 from coldshelf.policy import Policies
 from coldshelf.scope import Bound, Scope, parse_bound
-from coldshelf.sources.parquet import ParquetDatabase, ParquetTable
+from coldshelf.sources.parquet import NO_PERIOD, ParquetDatabase, ParquetTable
 
 # The added column in which a stored child row holds the month of its parent.
 PARENT_MONTH = "parent_month"
@@ -105,24 +105,19 @@ def compact(table: ParquetTable, key: Key, file_bytes: int = TARGET_FILE_BYTES)
     old_files = list(chain.from_iterable(fragmented.values()))
     old = table.read_files(old_files)
     new = table.stage(distinct_rows(old), _into_files(file_counts, key))
-
-    sides = (rows.withColumn("_period", F.expr(table.period).cast("string")) for rows in (old, new.rows))
-    placed = [rows.fillna({"_period": ""}) for rows in sides]
-    stored, found = transfer_counts(*placed, ["_period", *key]).first()
-    if found != stored:
-        raise VerificationFailed(f"{stored - found} rows of {table.name} lack a key of their own")
+    require_transferred(old, new.rows, key, table.name)
     table.publish([new], old_files)
 
 
 def _into_files(file_counts: Mapping[date | None, int], key: Key):
-    """Divides each period by key hash into its number of files, each sorted by key."""
+    """Gives each period its own tasks, one per file, and divides its rows among them by key."""
+    labels = [str(period or NO_PERIOD) for period in file_counts]
+    counts = list(file_counts.values())
+    firsts = [0, *accumulate(counts)]
 
     def arrange(rows: DataFrame, period: str) -> DataFrame:
-        dated = {day: count for day, count in file_counts.items() if day}
-        counts = F.create_map(*map(F.lit, chain.from_iterable(dated.items()))).cast("map<date,int>")
-        count = F.coalesce(counts[F.col(period).try_cast("date")], F.lit(file_counts.get(None, 1)))
-        slot = F.pmod(F.xxhash64(*key), count)
-        ranges = rows.repartitionByRange(sum(file_counts.values()), period, slot)
-        return ranges.sortWithinPartitions(period, *key)
+        index = (F.array_position(F.lit(labels), F.col(period)) - 1).cast("int")
+        task = F.lit(firsts)[index] + F.pmod(F.hash(*key), F.lit(counts)[index])
+        return rows.repartitionById(sum(counts), task).sortWithinPartitions(period, *key)
 
     return arrange

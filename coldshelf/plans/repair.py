@@ -64,8 +64,7 @@ def repair_archive(live: Database, archive: Database, policies: Policies, scope:
         rows, differing = judged.agg(F.count("*"), F.count_if(verdict != SAME)).first()
         if differing:
             raise VerificationFailed(f"{differing} rows of {name} still differ after the repair")
-        stored = table.count_as("rows").first().rows
-        return name, found["inserted"], found["replaced"], rows - changed, stored
+        return name, found["inserted"], found["replaced"], rows - changed, table.count()
 
     results = []
     for names in policies.write_order(slices):

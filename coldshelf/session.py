@@ -24,10 +24,16 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a skewed join even when the step after it then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Join by hashing, without sorting wide rows, wherever the other side's partitions prove small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Above 2,000 partitions Spark averages block sizes, which would hide a skewed one.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Tables are read as lists of files, and a few hundred of those need no listing job.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
+    # A job runs the same few query shapes for every table and batch: keep their compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording Python call sites costs several JVM calls for each expression that is built.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

@@ -56,6 +56,9 @@ class Table(ABC):
         """The key of a table without a declared policy."""
         return ("id",) if "id" in self.schema.names else ()
 
+    def count(self) -> int:
+        return self.rows.count()
+
     def count_as(self, column: str) -> DataFrame:
         """One row with the number of rows, so that several counts can share one query."""
         return self.rows.agg(F.count("*").alias(column))

@@ -20,7 +20,7 @@ import os
 import re
 import uuid
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date
 from functools import reduce
@@ -32,15 +32,18 @@ from pyspark.sql.types import StructType
 from coldshelf.errors import ConcurrentChange, InvalidJob
 from coldshelf.files import Folder, Journal, literal_glob, plain_uri
 from coldshelf.functions.rows import holds
-from coldshelf.operators.joins import matching, without
+from coldshelf.operators.census import row_counts
+from coldshelf.operators.joins import KeySet
 from coldshelf.operators.unions import union_all
 from coldshelf.operators.upserts import Key
 from coldshelf.session import concurrently, literal_frame
 from coldshelf.sources.base import Database, Table
 
+# Names the folder of the rows whose period is null.
+NO_PERIOD = "none"
+
 _FILE = "_file"
 _PERIOD = "period_folder"
-_NO_PERIOD = "none"
 _PERIOD_IN_PATH = r"\.table/period=([0-9-]{10})/[^/]+/[^/]+$"
 _TABLE_SUFFIX = ".table"
 _PLAIN_SUFFIX = ".parquet"
@@ -74,6 +77,22 @@ class Staged:
     rows: DataFrame
 
 
+@dataclass(frozen=True)
+class _Condition:
+    """A filter with the methods of a `KeySet`."""
+
+    condition: Column
+
+    def matching(self, rows: DataFrame) -> DataFrame:
+        return rows.where(self.condition)
+
+    def without(self, rows: DataFrame) -> DataFrame:
+        return rows.where(~holds(self.condition))
+
+
+_Match = KeySet | _Condition
+
+
 def _rebalanced(rows: DataFrame, period: str) -> DataFrame:
     """Gives a small period one file, and splits a large one over many tasks."""
     return rows.hint("rebalance", period)
@@ -123,7 +142,7 @@ class ParquetTable(Table):
         )
 
     def read_files(self, files: Sequence[str]) -> DataFrame:
-        return self._scan(files).drop(_FILE)
+        return union_all(self._readers(files)) if files else literal_frame(self.spark, [], self.schema)
 
     def retired_files(self) -> list[str]:
         """The table's own files that earlier versions used and this one does not."""
@@ -156,7 +175,7 @@ class ParquetTable(Table):
         write = uuid.uuid4().hex
         target = self.folder / write
         if self.period:
-            label = F.coalesce(F.expr(self.period).cast("date").cast("string"), F.lit(_NO_PERIOD))
+            label = F.coalesce(F.expr(self.period).cast("date").cast("string"), F.lit(NO_PERIOD))
             arranged = arrange(rows.withColumn(_PERIOD, label), _PERIOD)
             arranged.write.partitionBy(_PERIOD).parquet(target.uri)
             parts = target.names()
@@ -197,19 +216,10 @@ class ParquetTable(Table):
         self, keys: DataFrame, at_most: int | None = None, files: Sequence[str] | None = None
     ) -> int:
         """As `Table.delete`. A caller that knows which `files` can hold the rows may name them."""
-        return self._rewrite(
-            lambda rows: [matching(rows, keys)],
-            lambda rows: without(rows, keys),
-            at_most=at_most,
-            files=files,
-        )
+        return self._delete(KeySet(keys), at_most, files)
 
     def delete_where(self, condition: Column, files: Sequence[str] | None = None) -> int:
-        return self._rewrite(
-            lambda rows: [rows.where(condition)],
-            lambda rows: rows.where(~holds(condition)),
-            files=files,
-        )
+        return self._delete(_Condition(condition), None, files)
 
     def replace_groups(self, rows: DataFrame, group: Key) -> None:
         """Store `rows` in place of all the stored rows that share their `group` columns."""
@@ -222,44 +232,49 @@ class ParquetTable(Table):
         return staged.path
 
     def _exchange(self, evicted: Sequence[DataFrame], staged: Staged) -> None:
-        self._rewrite(
-            lambda rows: [matching(rows, keys) for keys in evicted],
-            lambda rows: reduce(without, evicted, rows),
-            added=[staged],
-        )
+        """Publish `staged` in place of the rows that match any of the `evicted` keys."""
+        matches = [KeySet(keys) for keys in evicted] if self.files else []
+        affected, survivors = self._rewrite(matches, self.files)
+        self.publish([*survivors, staged], affected)
+
+    def _delete(self, match: _Match, at_most: int | None, files: Sequence[str] | None) -> int:
+        affected, survivors = self._rewrite([match], self.files if files is None else files)
+        if not affected:
+            return 0
+        kept = self.read_files([file for staged in survivors for file in staged.files])
+        sizes = row_counts({"before": self.read_files(affected), "after": kept})
+        deleted = sizes["before"] - sizes["after"]
+        self._check_delete(deleted, at_most)
+        if deleted:
+            self.publish(survivors, affected)
+        return deleted
 
     def _rewrite(
-        self,
-        doomed: Callable[[DataFrame], list[DataFrame]],
-        spared: Callable[[DataFrame], DataFrame],
-        added: Sequence[Staged] = (),
-        at_most: int | None = None,
-        files: Sequence[str] | None = None,
-    ) -> int:
-        """Publish the table without its `doomed` rows; `spared` selects all the others.
+        self, matches: Sequence[_Match], files: Sequence[str]
+    ) -> tuple[list[str], list[Staged]]:
+        """The files that hold matching rows, and their other rows, staged.
 
-        A first pass reads only the deciding columns and yields one row per affected file. Files
-        that lose all their rows are then dropped unread, and those that lose some are rewritten.
+        Files in which every row matches are not read again. A table of one file has none to skip,
+        so it is rewritten without a look first.
         """
-        files = self.files if files is None else files
-        affected = self._affected_files(self._scan(files), doomed) if files else []
-        deleted = sum(hits for _, hits, _ in affected)
-        self._check_delete(deleted, at_most)
-        if partly := [file for file, hits, size in affected if hits < size]:
-            added = [*added, self.stage(spared(self.read_files(partly)))]
-        if added or affected:
-            self.publish(added, [file for file, _, _ in affected])
-        return deleted
-
-    def _affected_files(
-        self, rows: DataFrame, doomed: Callable[[DataFrame], list[DataFrame]]
-    ) -> list[tuple[str, int, int]]:
-        counts = [rows.groupBy(_FILE).agg(F.count("*").alias("size"))]
-        counts += [hit.groupBy(_FILE).agg(F.count("*").alias("hits")) for hit in doomed(rows)]
-        per_file = union_all(counts).groupBy(_FILE).agg(F.max("hits").alias("hits"), F.max("size"))
-        found = per_file.where(F.col("hits") > 0).collect()
-        affected = [(plain_uri(file), hits, size) for file, hits, size in found]
-        if strange := {file for file, _, _ in affected} - set(self.files):
+        if len(files) > 1 or (files and self.period):
+            has_survivors = self._affected_files(matches, files)
+        else:
+            has_survivors = dict.fromkeys(files, True)
+        partly = [file for file, survivors in has_survivors.items() if survivors]
+        if not partly:
+            return list(has_survivors), []
+        rest = reduce(lambda rows, match: match.without(rows), matches, self.read_files(partly))
+        return list(has_survivors), [self.stage(rest)]
+
+    def _affected_files(self, matches: Sequence[_Match], files: Sequence[str]) -> dict[str, bool]:
+        """Whether each file with matching rows may have others. Reads only the deciding columns."""
+        rows = self._scan(files)
+        hits = [match.matching(rows).groupBy(_FILE).count().toDF(_FILE, "hits") for match in matches]
+        per_file = union_all([*hits, rows.groupBy(_FILE).count()]).groupBy(_FILE)
+        found = per_file.agg(F.max("hits") < F.max("count")).toDF(_FILE, "has_survivors").dropna()
+        affected = {plain_uri(file): has_survivors for file, has_survivors in found.collect()}
+        if strange := set(affected) - set(files):
             raise InvalidJob(f"{self.name} does not list the file {min(strange)}")
         return affected
 
@@ -268,19 +283,20 @@ class ParquetTable(Table):
 
     def _scan(self, files: Sequence[str]) -> DataFrame:
         """The rows of some files, each with the name of its file."""
-        schema, origin = self.schema, self._listing.origin
         if not files:
-            return literal_frame(self.spark, [], schema).withColumn(_FILE, F.lit(""))
-        by_base = defaultdict(list)
+            return self.read_files(files).withColumn(_FILE, F.lit(""))
+        name = F.col("_metadata.file_path")
+        return union_all(rows.withColumn(_FILE, name) for rows in self._readers(files))
+
+    def _readers(self, files: Sequence[str]) -> Iterator[DataFrame]:
+        """Files from a partitioned plain table are read apart, as their paths hold some columns."""
+        origin, by_base = self._listing.origin, defaultdict(list)
         for file in files:
             by_base[origin if origin and file.startswith(origin + "/") else None].append(file)
-        return union_all(
-            self.spark.read.schema(schema)
-            .options(**({"basePath": base} if base else {}))
-            .parquet(*map(literal_glob, members))
-            .withColumn(_FILE, F.col("_metadata.file_path"))
-            for base, members in by_base.items()
-        )
+        for base, members in by_base.items():
+            reader = self.spark.read.schema(self.schema)
+            reader = reader.option("basePath", base) if base else reader
+            yield reader.parquet(*map(literal_glob, members))
 
     def _list_plain(self) -> _Listing | None:
         place = next((place for place in self._plain_places if place.exists()), None)

@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from coldshelf.errors import InvalidJob, VerificationFailed
+from coldshelf.errors import InvalidJob
 from coldshelf.files import Folder, Journal
 from coldshelf.functions.rows import holds
-from coldshelf.operators.compare import transfer_counts
+from coldshelf.operators.compare import require_transferred
 from coldshelf.operators.joins import join_lookup
 from coldshelf.operators.selection import as_foreign_keys, select_slice
 from coldshelf.operators.unions import union_all
@@ -69,9 +69,7 @@ class StreamArchiver:
         def apply(batch: DataFrame, batch_id: int) -> None:
             rows = self._selected(name, batch)
             path = self._store(name, rows, batch_id)
-            target, moved = transfer_counts(rows, self.archive.read(name), policy.key).first()
-            if moved != target:
-                raise VerificationFailed(f"only {moved} of {target} rows of {name} were archived")
+            moved = require_transferred(rows, self.archive.read(name), policy.key, name)
             written = self.archive.spark.read.schema(rows.schema).parquet(path)
             deleted = live.table(name).delete(written.select(*policy.key))
             counts = {"batch_id": batch_id, "moved": moved, "deleted": deleted}
