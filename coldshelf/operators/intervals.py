@@ -65,7 +65,8 @@ def window_totals(
 
 def gaps_between(windows: DataFrame, start: str, end: str) -> DataFrame:
     """The `gap_start` and `gap_end` between windows, once those that share an instant are merged."""
-    longest = windows.groupBy(F.col(start).alias("gap_end")).agg(F.max(end).alias("gap_start"))
+    forward = windows.where(F.col(start) <= F.col(end))
+    longest = forward.groupBy(F.col(start).alias("gap_end")).agg(F.max(end).alias("gap_start"))
     reach = running(longest, ["gap_end"], maxima={"gap_start": F.col("gap_start")}, inclusive=False)
     return reach.where("gap_start < gap_end").select("gap_start", "gap_end")
 

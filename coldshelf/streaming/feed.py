@@ -14,6 +14,8 @@ from pyspark.sql.types import StructType
 
 from coldshelf.files import Folder, literal_glob
 
+_PART = "replay_part"
+
 
 def read_feed(
     spark: SparkSession, location: str | os.PathLike, schema: StructType, files_per_batch: int
@@ -52,9 +54,9 @@ class Replay:
         self._waiting, self._arrived = folder / "waiting", folder / "arrived"
         self._arrived.make()
         part = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(parts))
-        rows.withColumn("replay_part", part).write.partitionBy("replay_part").parquet(
-            self._waiting.uri
-        )
+        rows.withColumn(_PART, part).write.partitionBy(_PART).parquet(self._waiting.uri)
+        if not self._waiting.names():
+            rows.limit(0).write.parquet((self._waiting / f"{_PART}=0").uri)
         files = spark.read.schema(rows.schema).parquet(literal_glob(self._waiting.uri)).inputFiles()
         limit = max(1, math.ceil(len(files) / parts))
         self.stream = read_feed(spark, self._arrived, rows.schema, limit)
