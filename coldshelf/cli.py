@@ -59,7 +59,7 @@ def _show(rows: DataFrame) -> None:
 
 
 def _show_run(run: RunLog) -> int:
-    _show(run.report().drop("run_id"))
+    _show(run.report().drop("run_id", "run_outcome"))
     print(f"run {run.run_id}: {run.outcome}")
     return SUCCESS if run.outcome == Outcome.COMPLETED else FAILURE
 
@@ -90,7 +90,7 @@ class _Commands:
         job = ArchiveJob(run_id, scope, options.tables, options.move, options.allow_orphans)
         return _show_run(archiver.run(job))
 
-    def schedule(self) -> int | None:
+    def schedule(self) -> int:
         """Run the oldest due schedule of a control database, unless another worker has it."""
         options, control = self.options, Control(self._database("control"))
         if bool(options.live) != bool(options.archive):
@@ -107,10 +107,12 @@ class _Commands:
             return Archiver(live, archive, self._policies(), self._ledger(control.database))
 
         patience = timedelta(minutes=options.patience_minutes)
-        found = Worker(control, archiver_for, patience=patience).poll()
-        if found.run:
-            return _show_run(found.run)
-        return print(found)
+        worker = Worker(control, archiver_for, patience=patience)
+        for number, passed in worker.test_connections().items():
+            print(f"schedule {number}: the connection test {'passed' if passed else 'failed'}")
+        found = worker.poll()
+        print(found)
+        return _show_run(found.run) if found.run else SUCCESS
 
     def purge(self) -> None:
         """Delete everything strictly older than a cutoff, children with their parents."""

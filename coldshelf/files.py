@@ -47,13 +47,6 @@ class Folder:
     def make(self) -> None:
         self._fs.mkdirs(self._path(self.uri))
 
-    def make_temporary(self, prefix: str) -> Folder:
-        """Make a new, uniquely named subfolder that goes away when the application ends."""
-        made = self / f"{prefix}-{uuid.uuid4().hex}"
-        made.make()
-        self._fs.deleteOnExit(self._path(made.uri))
-        return made
-
     def names(self) -> list[str]:
         """The sorted entries of the folder, without those that Spark treats as hidden."""
         if not self.exists():
@@ -61,8 +54,9 @@ class Folder:
         names = (entry.getPath().getName() for entry in self._fs.listStatus(self._path(self.uri)))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
-    def size_in_bytes(self) -> int:
-        return self._fs.getContentSummary(self._path(self.uri)).getLength()
+    def modified_at(self) -> int:
+        """Milliseconds since 1970, by the file system's clock."""
+        return self._fs.getFileStatus(self._path(self.uri)).getModificationTime()
 
     def move_to(self, target: Folder) -> None:
         destination = self._path(target.uri)
@@ -93,6 +87,20 @@ class Folder:
         return False
 
 
+class TemporaryFolder:
+    """A new, uniquely named `folder`, which goes away on request or when the application ends."""
+
+    def __init__(self, parent: Folder, prefix: str):
+        self.folder = parent / f"{prefix}-{uuid.uuid4().hex}"
+        self._fs, self._made = parent._fs, parent._path(self.folder.uri)
+        self._fs.mkdirs(self._made)
+        self._fs.deleteOnExit(self._made)
+
+    def remove(self) -> None:
+        self._fs.delete(self._made, True)
+        self._fs.cancelDeleteOnExit(self._made)
+
+
 def _create_by_link(draft: str, final: str, text: str) -> bool:
     """On a mounted file system a rename would replace the target, whereas a link refuses to."""
     os.makedirs(os.path.dirname(draft), exist_ok=True)
@@ -134,6 +142,9 @@ class Journal:
     def read(self, number: int) -> dict:
         return json.loads(self.folder.read_text(self._name(number)))
 
+    def written_at(self, number: int) -> int:
+        return (self.folder / self._name(number)).modified_at()
+
     def write(self, number: int, record: dict) -> bool:
         """Store a record, unless its number is taken."""
         return self.folder.create(self._name(number), json.dumps(record) + "\n")

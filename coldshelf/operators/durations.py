@@ -20,8 +20,10 @@ from coldshelf.errors import InvalidJob
 from coldshelf.files import Folder
 from coldshelf.functions.times import seconds_between
 from coldshelf.operators.history import attempts
+from coldshelf.operators.joins import join_lookup
 from coldshelf.operators.schedules import job_specs
 from coldshelf.pace import DEFAULT_BATCH_SIZE
+from coldshelf.scratch import materialize
 from coldshelf.status import Status
 
 _MODEL_FILE = "duration_model.json"
@@ -37,7 +39,7 @@ def timed_transfers(writes: DataFrame, schedules: DataFrame) -> DataFrame:
     actual = seconds_between(F.col("started_at"), F.col("ended_at")).cast("double")
     completed = attempts(writes).where(F.col("last_status") == Status.COMPLETED)
     timed = completed.withColumn("actual_seconds", actual).dropna(subset="actual_seconds")
-    return timed.join(settings, "scheduler_id")
+    return join_lookup(materialize(timed), settings, ["scheduler_id"], "inner")
 
 
 def _rows() -> Column:

@@ -26,7 +26,7 @@ def _has_status(status: Status) -> Column:
     return F.col("status") == status
 
 
-def since_restart(column: str) -> Column:
+def _since_restart(column: str) -> Column:
     """Aggregates a column's last non-null value, unless an `active` write has reset it since."""
     written = F.when(F.col(column).isNotNull(), F.col("id"))
     restarted = F.max(F.when(_has_status(Status.ACTIVE), F.col("id")))
@@ -49,9 +49,9 @@ def current_report(writes: DataFrame) -> DataFrame:
         writes.join(ignored, [*RUN_AND_TABLE, "id"], "left_anti")
         .groupBy(*RUN_AND_TABLE)
         .agg(
-            *(or_zero(since_restart(name)).alias(name) for name in COUNTS),
+            *(or_zero(_since_restart(name)).alias(name) for name in COUNTS),
             F.max_by("status", "id").alias("status"),
-            since_restart("error_msg").alias("error_msg"),
+            _since_restart("error_msg").alias("error_msg"),
             F.max_by("written_at", "id").alias("updated_at"),
         )
     )

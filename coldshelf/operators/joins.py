@@ -30,7 +30,7 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def _will_be_broadcast(rows: DataFrame) -> bool:
+def will_be_broadcast(rows: DataFrame) -> bool:
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return estimated_bytes(rows) <= limit
 
@@ -96,7 +96,7 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str)
 def _spread_hot_keys(
     rows: DataFrame, lookup: DataFrame, on: list[str]
 ) -> tuple[DataFrame, DataFrame, list[str]]:
-    if _will_be_broadcast(lookup):
+    if will_be_broadcast(lookup):
         return rows, lookup, on
     hashes = rows.select(F.xxhash64(*on).alias("hash"))
     hot = [row.key_value for row in heavy_values(hashes, "hash", HOT_SHARE).collect()]

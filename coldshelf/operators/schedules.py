@@ -7,7 +7,7 @@ Nothing here reads the columns that hold credentials.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coldshelf.functions.rows import holds, is_set, or_zero
@@ -21,8 +21,6 @@ from coldshelf.policy import Policies, TablePolicy
 from coldshelf.scope import Bound, parse_bound
 from coldshelf.status import Status
 
-OK, BACKWARDS, BAD_BATCH_SIZE, TEST_ONLY = "ok", "backwards", "bad_batch_size", "test_only"
-
 
 def job_specs(schedules: DataFrame) -> DataFrame:
     """Every schedule with its bounds parsed, its defaults filled in, and a `verdict` on it."""
@@ -30,10 +28,10 @@ def job_specs(schedules: DataFrame) -> DataFrame:
     verdict = (
         F.when(start.isNull(), "bad_start")
         .when(end.isNull(), "bad_end")
-        .when(start > end, BACKWARDS)
-        .when(F.col("batch_size") < 1, BAD_BATCH_SIZE)
-        .when(F.col("is_test"), TEST_ONLY)
-        .otherwise(OK)
+        .when(start > end, "backwards")
+        .when(F.col("batch_size") < 1, "bad_batch_size")
+        .when(F.col("is_test"), "test_only")
+        .otherwise("ok")
     )
     return schedules.select(
         F.col("id").alias("scheduler_id"),
@@ -55,10 +53,15 @@ def transfers(schedules: DataFrame) -> DataFrame:
     return usable.withColumns({"lo": tick(F.col("window_start")), "hi": tick(F.col("window_end"))})
 
 
+def is_due(now: Bound) -> Column:
+    """Whether a spec is unfinished and its time has come."""
+    return ~F.col("is_completed") & (F.col("start_time") <= moment(parse_bound(now)))
+
+
 def due_queue(schedules: DataFrame, now: Bound) -> DataFrame:
-    """The unfinished transfers that are due. They are run in the order of their `turn`."""
-    due = ~F.col("is_completed") & (F.col("start_time") <= moment(parse_bound(now)))
-    return transfers(schedules).where(due).withColumn("turn", F.struct("start_time", "scheduler_id"))
+    """The transfers that are due. They are run in the order of their `turn`."""
+    due = transfers(schedules).where(is_due(now))
+    return due.withColumn("turn", F.struct("start_time", "scheduler_id"))
 
 
 def backlog(schedules: DataFrame, tables: Tables, policies: Policies) -> DataFrame:

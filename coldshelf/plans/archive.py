@@ -16,11 +16,12 @@ from dataclasses import dataclass, replace
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from coldshelf.errors import ConcurrentChange, InvalidJob, VerificationFailed, describe
 from coldshelf.functions.rows import fingerprint
 from coldshelf.operators.census import collect_counts
-from coldshelf.operators.compare import transfer_counts
+from coldshelf.operators.compare import require_transferred, transfer_counts
 from coldshelf.operators.joins import matching, without
 from coldshelf.operators.selection import as_foreign_keys
 from coldshelf.operators.upserts import distinct_rows
@@ -30,7 +31,7 @@ from coldshelf.scope import Scope, Selection
 from coldshelf.scratch import materialize
 from coldshelf.session import concurrently
 from coldshelf.sources.base import Database, Table
-from coldshelf.status import Status
+from coldshelf.status import Outcome, Status
 
 log = logging.getLogger(__name__)
 
@@ -75,6 +76,11 @@ class Archiver:
         """
         return _Attempt(self, job).run()
 
+    def check_connections(self) -> None:
+        """Raise unless both databases can be reached."""
+        for database in (self.live, self.archive):
+            log.debug("%s holds %d tables", database.location, len(database.table_names()))
+
     def copied_rows(self, run: RunLog, name: str) -> DataFrame:
         """The rows that a run wrote to a keyed table of the archive."""
         schema = self.archive.table(name).schema
@@ -92,6 +98,9 @@ def _writing() -> Iterator[None]:
     except VerificationFailed:
         raise
     except Exception as error:
+        # Reading is lazy, so a damaged source file shows only once its rows are being written.
+        if "[FAILED_READ_FILE" in str(error):
+            raise
         raise _WriteFailed from error
 
 
@@ -99,10 +108,10 @@ class _Attempt:
     def __init__(self, archiver: Archiver, job: ArchiveJob):
         self.archiver, self.job, self.policies = archiver, job, archiver.policies
         self.live, self.archive, self.spark = archiver.live, archiver.archive, archiver.live.spark
-        if self.live.location == self.archive.location:
+        if self.live.is_same_as(self.archive):
             raise InvalidJob("the live database and the archive are the same database")
+        archiver.check_connections()
         available = self.live.table_names()
-        self.archive.table_names()
         self.names = self.policies.requested(available, job.tables)
 
         needed = {table for name in self.names for table in self.policies.lineage(name)}
@@ -115,7 +124,7 @@ class _Attempt:
         planned = [(name, COPY) for name in self.names] + [(name, DELETE) for name in self.moved]
         self.log = archiver.ledger.open(job.run_id, str(job), planned)
 
-    def _inspect(self, name: str):
+    def _inspect(self, name: str) -> StructType | None:
         """A table's schema, or None if it is unreadable: that fails its copy, not the whole run."""
         try:
             table = self.live.table(name)
@@ -133,7 +142,8 @@ class _Attempt:
         for names in self.policies.delete_order(self.moved):
             self._run_phase(DELETE, self._delete, names)
         self.log.write_report()
-        log.info("run %s, attempt %d: %s", self.job.run_id, self.log.attempt, self.log.outcome)
+        level = logging.ERROR if self.log.outcome == Outcome.FAILED else logging.INFO
+        log.log(level, "run %s, attempt %d: %s", self.job.run_id, self.log.attempt, self.log.outcome)
         return self.log
 
     def _run_phase(self, phase: str, work: Callable[[Step], Step], names: list[str]) -> None:
@@ -186,23 +196,23 @@ class _Attempt:
     def _copied(self, name: str) -> DataFrame:
         return self.archiver.copied_rows(self.log, name)
 
-    def _slice(self, name: str, rows: DataFrame) -> DataFrame:
+    def _slice(self, table: Table) -> DataFrame:
         """A child follows the parents that were written, so none gets ahead of its parent."""
-        policy = self.policies[name]
+        name, rows, policy = table.name, table.rows, self.policies[table.name]
         if policy.kind == Kind.DATED:
-            return self.job.scope.select(name, rows, policy)
+            return table.pruned(self.job.scope.select(name, rows, policy), policy.key)
         if policy.kind != Kind.CHILD:
             return rows
         if self.log.step(policy.parent, COPY).completed:
             parents = self._copied(policy.parent)
         else:
-            parents = self._slice(policy.parent, self.live.read(policy.parent))
+            parents = self._slice(self.live.table(policy.parent))
         return matching(rows, as_foreign_keys(parents, self.policies, name))
 
     def _copy(self, step: Step) -> Step:
         name = step.table_name
         source = self.live.table(name)
-        selected = source.stable(self._slice(name, source.rows))
+        selected = source.stable(self._slice(source))
         store = self._upsert if self.keys[name] else self._append
         step = replace(step, live_version=source.version, **store(name, selected, source))
         shortfall = step.target_total_rows - step.converted_rows
@@ -237,6 +247,8 @@ class _Attempt:
             return replace(step, status=Status.PENDING, waiting_for=obstacle)
         copy, copied = self.log.step(name, COPY), self._copied(name)
         keys = copied.select(*self.keys[name])
+        if copy.attempt != self.log.attempt:
+            require_transferred(keys, self.archive.read(name), keys.columns, name)
         table = self.live.table(name)
         undisturbed = _undisturbed(table, copy)
         doomed = self._childless(name, keys if undisturbed else self._unchanged(table, copied))

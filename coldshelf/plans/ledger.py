@@ -26,7 +26,7 @@ COPY, DELETE = "copy", "delete"
 REPORT_SCHEMA = (
     "run_id string, table_name string, target_total_rows bigint, converted_rows bigint,"
     " deleted_rows bigint, source_total_rows bigint, dest_total_rows bigint, status string,"
-    " error_msg string, waiting_for string, updated_at timestamp_ntz"
+    " error_msg string, waiting_for string, updated_at timestamp_ntz, run_outcome string"
 )
 _EVENT_SCHEMA = f"id bigint, phase string, attempt int, {REPORT_SCHEMA}"
 
@@ -128,7 +128,7 @@ class RunLog:
         return Outcome.COMPLETED if finished else Outcome.UNFINISHED
 
     def overtaken_tables(self) -> list[str]:
-        """The tables whose delete found live rows that no longer agree with their copy."""
+        """The tables whose delete found that one side no longer agrees with what was copied."""
         deletes = (step for step in self._steps.values() if step.phase == DELETE)
         return [step.table_name for step in deletes if step.status == Status.COUNTS_DISAGREE]
 
@@ -193,4 +193,5 @@ class RunLog:
             "error_msg": current.error_msg,
             "waiting_for": current.waiting_for,
             "updated_at": self._updated.get(table),
+            "run_outcome": self.outcome,
         }

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from datetime import date
 from itertools import accumulate, chain
+from posixpath import dirname
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -83,26 +84,34 @@ def expire_months(database: ParquetDatabase, policies: Policies, cutoff: Bound)
         database.for_tables(expire, names)
 
 
-def compact(table: ParquetTable, key: Key, file_bytes: int = TARGET_FILE_BYTES) -> None:
-    """Rewrite each period that holds several writes into files near `file_bytes`, one row per key.
+def fragmented_periods(table: ParquetTable) -> list[date | None]:
+    """The periods that hold the files of more than one write."""
+    periods = table.files_by_period().items()
+    return [period for period, files in periods if len({dirname(file) for file in files}) > 1]
+
+
+def compact(
+    table: ParquetTable,
+    key: Key,
+    file_bytes: int = TARGET_FILE_BYTES,
+    periods: Collection[date | None] | None = None,
+) -> None:
+    """Rewrite some `periods`, or all, into files near `file_bytes` with one row per key.
 
     Only exact copies are merged. The old files are given up only once the new ones are seen to hold
     every key exactly once; otherwise `VerificationFailed` is raised and the table stays as it was.
     """
     if not table.period:
         raise InvalidJob(f"{table.name} is not stored by period")
-    fragmented = {
-        period: files
-        for period, files in table.files_by_period().items()
-        if len({file.rpartition("/")[0] for file in files}) > 1
-    }
-    if not fragmented:
+    stored = table.files_by_period().items()
+    chosen = {period: files for period, files in stored if periods is None or period in periods}
+    if not chosen:
         return
     file_counts = {
         period: math.ceil(estimated_bytes(table.read_files(files)) / file_bytes)
-        for period, files in fragmented.items()
+        for period, files in chosen.items()
     }
-    old_files = list(chain.from_iterable(fragmented.values()))
+    old_files = list(chain.from_iterable(chosen.values()))
     old = table.read_files(old_files)
     new = table.stage(distinct_rows(old), _into_files(file_counts, key))
     require_transferred(old, new.rows, key, table.name)

@@ -12,11 +12,11 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from coldshelf.errors import InvalidJob
+from coldshelf.errors import DatabaseError, InvalidJob
 from coldshelf.functions.times import moment
 from coldshelf.operators.history import RUN_AND_TABLE
 from coldshelf.operators.joins import matching
-from coldshelf.operators.schedules import due_queue, job_specs, queue_fates, queue_report
+from coldshelf.operators.schedules import due_queue, is_due, job_specs, queue_fates, queue_report
 from coldshelf.operators.selection import select_slice
 from coldshelf.operators.upserts import distinct_rows
 from coldshelf.pace import DEFAULT_BATCH_SIZE, Pace
@@ -51,6 +51,12 @@ class Control:
         """The spec of the oldest due, unfinished transfer."""
         return due_queue(self.database.read(SCHEDULES), now).orderBy("turn").first()
 
+    def next_connection_test(self, now: Bound, after: int | None = None) -> int | None:
+        """The least id, above `after`, of a due schedule that only asks for a connection test."""
+        due = job_specs(self.database.read(SCHEDULES)).where(F.col("is_test") & is_due(now))
+        later = due if after is None else due.where(F.col("scheduler_id") > after)
+        return later.agg(F.min("scheduler_id")).first()[0]
+
     def pace(self, scheduler_id: int) -> Pace:
         """A schedule's batch size and pause as they are now. Unusable values mean the defaults."""
         spec = job_specs(self._schedule(scheduler_id)).first()
@@ -154,6 +160,20 @@ class Worker:
                 self._mark(number, Status.COMPLETED)
         return Poll(number, run)
 
+    def test_connections(self) -> dict[int, bool]:
+        """Answer the due connection tests. One that passes is completed; one that fails stays open."""
+        passed, number = {}, None
+        while (number := self.control.next_connection_test(self.clock(), number)) is not None:
+            try:
+                self.archiver_for(number).check_connections()
+            except DatabaseError as error:
+                log.error("the connection test of schedule %d failed: %s", number, error)
+                passed[number] = False
+            else:
+                self._mark(number, Status.COMPLETED)
+                passed[number] = True
+        return passed
+
     def _mark(self, scheduler_id: int, status: str) -> None:
         values = {"status": status, "process_id": self.process_id, "updated_at": self.clock()}
         self.control.mark(scheduler_id, **values)

@@ -18,6 +18,7 @@ from coldshelf.queries import shop
 from coldshelf.queries.shop import ARCHIVED, ITEMS, ORDERS, POLICIES, SHOP_USERS, Workspace
 from coldshelf.scope import Scope
 from coldshelf.session import concurrently
+from coldshelf.sources.parquet import ParquetDatabase
 
 QUARTERS = ("2025-07-01", "2025-10-01", "2026-01-01", "2026-04-01", "2026-07-01")
 
@@ -117,7 +118,8 @@ def _orphans(tables: dict[str, DataFrame], sign: int) -> DataFrame:
 def archive_configured_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy two years of the wholesale database, which is described by configuration alone."""
     policies = Policies.preset("wholesale")
-    work = Workspace(spark, data_dir, policies.requested(list(policies)), policies=policies)
+    present = [name for name in ParquetDatabase(spark, data_dir).table_names() if name in policies]
+    work = Workspace(spark, data_dir, present, policies=policies)
     report = work.run(Scope.between("1996-07-01", "1998-07-01")).report()
     return report.select("table_name", "target_total_rows", "dest_total_rows", "status")
 

@@ -36,7 +36,8 @@ def scan_full_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_database(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tables that a job over all tables opens, with their columns and sizes."""
-    tables = shop.read_tables(spark, data_dir, POLICIES.requested(shop.ALL_TABLES))
+    live = shop.Workspace(spark, data_dir, shop.ALL_TABLES).live
+    tables = live.read_all(POLICIES.requested(live.table_names()))
 
     def described(rows: DataFrame) -> DataFrame:
         columns = F.lit(",".join(rows.columns)).alias("column_names")

@@ -8,15 +8,20 @@ application ends.
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from coldshelf.errors import InvalidJob
-from coldshelf.files import Folder, literal_glob
+from coldshelf.files import Folder, TemporaryFolder, literal_glob
 from coldshelf.session import is_local
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_SCOPE: ContextVar[list[TemporaryFolder] | None] = ContextVar("scratch_scope", default=None)
+
 
 def _shared_location(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -31,7 +36,26 @@ def _shared_location(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> Folder:
     """A new, empty folder that all executors can reach."""
-    return Folder(spark, _shared_location(spark)).make_temporary("coldshelf")
+    made = TemporaryFolder(Folder(spark, _shared_location(spark)), "coldshelf")
+    if (scope := _SCOPE.get()) is not None:
+        scope.append(made)
+    return made.folder
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders that this thread makes inside the block as soon as it ends.
+
+    For work that repeats without end, such as the batches of a stream.
+    """
+    made: list[TemporaryFolder] = []
+    token = _SCOPE.set(made)
+    try:
+        yield
+    finally:
+        _SCOPE.reset(token)
+        for folder in made:
+            folder.remove()
 
 
 def store(rows: DataFrame, folder: Folder) -> DataFrame:

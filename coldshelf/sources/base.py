@@ -63,6 +63,10 @@ class Table(ABC):
         """One row with the number of rows, so that several counts can share one query."""
         return self.rows.agg(F.count("*").alias(column))
 
+    def pruned(self, rows: DataFrame, key: Key) -> DataFrame:
+        """Rows selected from this table by time, with any further filter that lets it skip data."""
+        return rows
+
     def stable(self, rows: DataFrame) -> DataFrame:
         """Rows selected from this table, in a form that reads the same every time."""
         return rows
@@ -139,7 +143,7 @@ class Database(ABC):
     spark: SparkSession
     tables_at_once: int = CONCURRENT_TABLES
 
-    # Tells this database from others. It holds no credentials.
+    # Names the database in messages. It holds no credentials.
     location: str
 
     @abstractmethod
@@ -150,6 +154,9 @@ class Database(ABC):
     def table(self, name: str) -> Table:
         """The table as it is now."""
 
+    def is_same_as(self, other: Database) -> bool:
+        return self.location == other.location
+
     def read(self, name: str) -> DataFrame:
         return self.table(name).rows
 

@@ -33,7 +33,7 @@ from coldshelf.errors import ConcurrentChange, InvalidJob
 from coldshelf.files import Folder, Journal, literal_glob, plain_uri
 from coldshelf.functions.rows import holds
 from coldshelf.operators.census import row_counts
-from coldshelf.operators.joins import KeySet
+from coldshelf.operators.joins import KeySet, near_keys
 from coldshelf.operators.unions import union_all
 from coldshelf.operators.upserts import Key
 from coldshelf.session import concurrently, literal_frame
@@ -144,13 +144,24 @@ class ParquetTable(Table):
     def read_files(self, files: Sequence[str]) -> DataFrame:
         return union_all(self._readers(files)) if files else literal_frame(self.spark, [], self.schema)
 
+    def pruned(self, rows: DataFrame, key: Key) -> DataFrame:
+        """Spark skips no row groups for a filter on zoneless times, but it does for one on ids."""
+        return near_keys(rows, rows, key) if key else rows
+
     def retired_files(self) -> list[str]:
-        """The table's own files that earlier versions used and this one does not."""
-        listings = [self._load(number) for number in range(1, self.version or 0)]
-        listings.append(self._list_plain())
-        own = [place.uri + "/" for place in (self.folder, *self._plain_places)]
-        used = {file for listing in listings if listing for file in listing.files}
-        return sorted(file for file in used - set(self.files) if f"{file}/".startswith(tuple(own)))
+        """The table's own files that neither this version nor any later one can use.
+
+        These are replaced files, and those of writes that were never published. A write that is
+        still in progress is not among them, as its files are newer than this version.
+        """
+        if not self.version:
+            return []
+        plain = self._list_plain()
+        options = {"recursiveFileLookup": True, "pathGlobFilter": "*" + _PLAIN_SUFFIX}
+        found = self.spark.read.load(literal_glob(self.folder.uri), "binaryFile", **options)
+        older = F.unix_millis("modificationTime") < self._versions.written_at(self.version)
+        own = [plain_uri(row[0]) for row in found.where(older).select("_metadata.file_path").collect()]
+        return sorted({*own, *(plain.files if plain else ())} - set(self.files))
 
     def create(self, schema: StructType, period: str | None = None) -> None:
         """Create the table empty. `period` is SQL for a date; each date gets its own folder."""

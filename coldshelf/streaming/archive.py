@@ -13,12 +13,13 @@ from coldshelf.errors import InvalidJob
 from coldshelf.files import Folder, Journal
 from coldshelf.functions.rows import holds
 from coldshelf.operators.compare import require_transferred
-from coldshelf.operators.joins import join_lookup
+from coldshelf.operators.joins import join_lookup, matching, will_be_broadcast
 from coldshelf.operators.selection import as_foreign_keys, select_slice
 from coldshelf.operators.unions import union_all
 from coldshelf.operators.upserts import distinct_rows
 from coldshelf.policy import Kind, Policies
 from coldshelf.scope import Scope
+from coldshelf.scratch import materialize
 from coldshelf.sources.base import Database
 from coldshelf.sources.parquet import ParquetDatabase
 from coldshelf.streaming.feed import for_each_batch, stream_identity
@@ -70,9 +71,10 @@ class StreamArchiver:
             rows = self._selected(name, batch)
             path = self._store(name, rows, batch_id)
             moved = require_transferred(rows, self.archive.read(name), policy.key, name)
-            written = self.archive.spark.read.schema(rows.schema).parquet(path)
-            deleted = live.table(name).delete(written.select(*policy.key))
-            counts = {"batch_id": batch_id, "moved": moved, "deleted": deleted}
+            keys = self.archive.spark.read.schema(rows.schema).parquet(path).select(*policy.key)
+            deleted = live.table(name).delete(keys)
+            # A batch that is delivered again may have been deleted the first time.
+            counts = {"batch_id": batch_id, "moved": moved, "deleted": deleted or moved}
             self.moved_batches.write(batch_id + 1, counts)
 
         return for_each_batch(stream, self._place("progress"), apply)
@@ -147,14 +149,23 @@ class StreamArchiver:
     def _decisions(self, child: str, parents: DataFrame) -> DataFrame:
         """For the foreign key of each of these parents, whether its children are archived."""
         policy = self.policies[self.policies[child].parent]
+        if policy.kind != Kind.DATED:
+            raise InvalidJob(f"{child} is not the child of a dated table")
         flagged = parents.withColumn(_SELECTED, holds(self.scope.condition(policy)))
         return as_foreign_keys(flagged, self.policies, child, _SELECTED)
 
     def _decide(
         self, child: str, rows: DataFrame, decisions: DataFrame
     ) -> tuple[DataFrame, DataFrame]:
-        """The child rows to archive, and those whose parent is unknown."""
-        decided = join_lookup(rows, decisions, self.policies[child].foreign_key, "left")
+        """The child rows to archive, and those whose parent is unknown.
+
+        A batch is small beside all the parents, so a large parent table is first cut down to the
+        batch's own parents, which spares it a shuffle per batch.
+        """
+        link = self.policies[child].foreign_key
+        if not will_be_broadcast(decisions):
+            decisions = materialize(matching(decisions, rows.select(*link).distinct()))
+        decided = join_lookup(rows, decisions, link, "left")
         selected = F.col(_SELECTED)
         return decided.where(selected).drop(_SELECTED), decided.where(selected.isNull()).drop(_SELECTED)
 

@@ -13,6 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from coldshelf.files import Folder, literal_glob
+from coldshelf.scratch import scratch_scope
 
 _PART = "replay_part"
 
@@ -32,7 +33,12 @@ def for_each_batch(
     output_mode: str = "append",
 ) -> DataStreamWriter:
     """A job that applies each batch in turn, and stores its progress in the folder `progress`."""
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(apply)
+
+    def apply_and_tidy(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope():
+            apply(batch, batch_id)
+
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(apply_and_tidy)
     return writer.option("checkpointLocation", os.fspath(progress))
 
 

@@ -1,24 +1,28 @@
 """Tables that are kept current from a stream: a retention census, run progress and stalls.
 
-Each is a streaming aggregation whose result does not depend on the order of arrival. Rows are
-aggregated before the shuffle, so a month or a run with a third of all rows is one state entry.
+Each is one streaming aggregation whose result does not depend on the order of arrival. Rows are
+aggregated before the shuffle, so no month, run or repeated write can overload a task. Ledger writes
+are counted as bits in words of ids (see `coldshelf.functions.bits`): a repeat sets the same bit
+again, and the state is far smaller than one entry per write.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from coldshelf.functions.rows import holds, or_zero
+from coldshelf.functions.bits import bit_of, word_of
+from coldshelf.functions.rows import holds, or_zero, total
 from coldshelf.functions.times import month_start, seconds_between, tick
-from coldshelf.operators.history import RUN_AND_TABLE, since_restart
+from coldshelf.operators.history import RUN_AND_TABLE
 from coldshelf.operators.joins import matching
 from coldshelf.operators.unions import union_labelled
+from coldshelf.operators.upserts import Key
 from coldshelf.policy import Policies
 from coldshelf.scope import Bound, Scope
 from coldshelf.sources.parquet import ParquetDatabase
@@ -28,7 +32,6 @@ from coldshelf.streaming.feed import for_each_batch
 CENSUS = "retention_census"
 PROGRESS = "run_progress"
 STRETCHES = "run_stretches"
-_SLOTS = "run_activity"
 
 
 def retention_census(
@@ -64,31 +67,32 @@ def retention_census(
 def run_progress(
     writes: DataFrame, views: ParquetDatabase, progress: str | os.PathLike
 ) -> DataStreamWriter:
-    """Keep the current attempt of each run and table in `views`, from a stream of ledger writes.
-
-    A repeated write changes no result but the number of attempts, so only the ids of the writes
-    that start an attempt have to be remembered.
-    """
+    """Keep the current attempt of each run and table in `views`, from a stream of ledger writes."""
     starts = F.col("status") == Status.ACTIVE
     counts = ("target_total_rows", "converted_rows")
-    writes = writes.select(*RUN_AND_TABLE, "id", "status", *counts)
-    current = (
-        writes.where(starts)
-        .dropDuplicates([*RUN_AND_TABLE, "id"])
-        .unionByName(writes.where(~starts))
-        .groupBy(*RUN_AND_TABLE)
-        .agg(
-            F.count_if(starts).alias("attempts"),
-            F.max_by("status", "id").alias("last_status"),
-            *(or_zero(since_restart(name)).alias(name) for name in counts),
-        )
-        .withColumn("done_share", F.try_divide("converted_rows", "target_total_rows"))
+    having = {"active": starts, **{name: F.col(name).isNotNull() for name in counts}}
+    last_ids = {name: F.when(condition, F.col("id")) for name, condition in having.items()}
+    words = writes.groupBy(*RUN_AND_TABLE, word_of("id").alias("word")).agg(
+        F.bit_count(F.bit_or(F.when(starts, bit_of("id")))).alias("attempts"),
+        F.max_by("status", "id").alias("last_status"),
+        *(F.max_by(name, last_ids[name]).alias(name) for name in counts),
+        *(F.max(last_id).alias(f"{name}_id") for name, last_id in last_ids.items()),
     )
 
-    def apply(changed: DataFrame, batch_id: int) -> None:
-        views.table(PROGRESS).upsert(changed, RUN_AND_TABLE)
+    def since_restart(name: str) -> Column:
+        was_reset = holds(F.max(f"{name}_id") < F.max("active_id"))
+        return or_zero(F.when(~was_reset, F.max_by(name, f"{name}_id"))).alias(name)
+
+    def fold(words: DataFrame) -> DataFrame:
+        current = words.groupBy(*RUN_AND_TABLE).agg(
+            total("attempts").alias("attempts"),
+            F.max_by("last_status", "word").alias("last_status"),
+            *map(since_restart, counts),
+        )
+        return current.withColumn("done_share", F.try_divide("converted_rows", "target_total_rows"))
 
-    return for_each_batch(current, progress, apply, "update")
+    apply = _refolding(views, PROGRESS, RUN_AND_TABLE, ["word"], fold)
+    return for_each_batch(words, progress, apply, "update")
 
 
 def run_stretches(
@@ -98,45 +102,57 @@ def run_stretches(
 
     Session windows could not do this without dropping late writes or emitting every session in
     every batch. Instead, writes are counted per time slot as long as the silence, so that no slot
-    spans two stretches, and only the runs that a batch touches have their slots merged again.
+    spans two stretches, and neighbouring slots are then merged.
     """
-    slot = F.floor(tick(F.col("written_at")) / (2 * int(silence.total_seconds())))
-    slots = (
-        writes.select("scheduler_id", "id", "status", "written_at")
-        .where("written_at IS NOT NULL")
-        .dropDuplicates(["scheduler_id", "id"])
-        .groupBy("scheduler_id", slot.alias("slot"))
+    seconds = int(silence.total_seconds())
+    slot = F.floor(tick(F.col("written_at")) / (2 * seconds)).alias("slot")
+    failed = F.when(F.col("status").isin(*FAILURES), bit_of("id"))
+    words = (
+        writes.where("written_at IS NOT NULL")
+        .groupBy("scheduler_id", slot, word_of("id").alias("word"))
         .agg(
             F.min("written_at").alias("first_write"),
             F.max("written_at").alias("last_write"),
-            F.count("*").alias("writes"),
-            F.count_if(F.col("status").isin(*FAILURES)).alias("error_writes"),
+            F.bit_count(F.bit_or(bit_of("id"))).alias("writes"),
+            F.bit_count(F.bit_or(failed)).alias("error_writes"),
         )
     )
+    apply = _refolding(
+        views, STRETCHES, ["scheduler_id"], ["slot", "word"], lambda rows: _merge_slots(rows, seconds)
+    )
+    return for_each_batch(words, progress, apply, "update")
+
+
+def _refolding(
+    views: ParquetDatabase, name: str, group: Key, part: Key, fold: Callable[[DataFrame], DataFrame]
+) -> Callable[[DataFrame, int], None]:
+    """Stores a batch's changed parts, and folds all the parts of just their groups into a view."""
 
     def apply(changed: DataFrame, batch_id: int) -> None:
-        stored = views.table(_SLOTS)
-        path = stored.upsert(changed, ["scheduler_id", "slot"])
-        runs = views.spark.read.schema(changed.schema).parquet(path).select("scheduler_id")
-        stretches = _merge_slots(matching(stored.rows, runs.distinct()), silence)
-        views.table(STRETCHES).replace_groups(stretches, ["scheduler_id"])
+        parts = views.table(f"{name}_parts")
+        path = parts.upsert(changed, [*group, *part])
+        touched = views.spark.read.schema(changed.schema).parquet(path).select(*group).distinct()
+        views.table(name).replace_groups(fold(matching(parts.rows, touched)), group)
 
-    return for_each_batch(slots, progress, apply, "update")
+    return apply
 
 
-def _merge_slots(slots: DataFrame, silence: timedelta) -> DataFrame:
+def _merge_slots(words: DataFrame, silence_seconds: int) -> DataFrame:
     """The window is bounded by how long a run lasts, not by how much it writes."""
+    merged = (
+        F.min("first_write").alias("first_write"),
+        F.max("last_write").alias("last_write"),
+        total("writes").alias("writes"),
+        total("error_writes").alias("error_writes"),
+    )
     in_order = Window.partitionBy("scheduler_id").orderBy("slot")
     quiet_for = seconds_between(F.lag("last_write").over(in_order), F.col("first_write"))
     return (
-        slots.withColumn("resumes", holds(quiet_for > int(silence.total_seconds())).cast("int"))
+        words.groupBy("scheduler_id", "slot")
+        .agg(*merged)
+        .withColumn("resumes", holds(quiet_for > silence_seconds).cast("int"))
         .withColumn("stretch", F.sum("resumes").over(in_order))
         .groupBy("scheduler_id", "stretch")
-        .agg(
-            F.min("first_write").alias("first_write"),
-            F.max("last_write").alias("last_write"),
-            F.sum("writes").alias("writes"),
-            F.sum("error_writes").alias("error_writes"),
-        )
+        .agg(*merged)
         .drop("stretch")
     )

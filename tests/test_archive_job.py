@@ -1,4 +1,5 @@
 from dataclasses import replace
+from pathlib import Path
 
 import pytest
 
@@ -144,6 +145,28 @@ def test_rows_missing_from_the_archive_prevent_the_delete(archiver):
     assert ids_by_table(archiver.live, edge.ALL) == edge.ALL
 
 
+def test_a_resumed_move_notices_rows_that_the_archive_has_lost_meanwhile(spark, archiver):
+    _stop_before_the_deletes(archiver, FAMILY_MOVE)
+    archiver.archive.table("items").delete(spark.range(13, 14))
+    assert archiver.run(FAMILY_MOVE).outcome == Outcome.FAILED
+    assert ids_by_table(archiver.live, edge.ALL) == edge.ALL
+
+    archiver.run(FAMILY_MOVE).require_completed()
+    assert ids(archiver.archive.read("items")) == edge.IN_WINDOW["items"]
+
+
+def test_a_damaged_source_file_fails_only_its_own_table(spark, archiver):
+    table = archiver.live.table("extra")
+    table.overwrite(spark.range(3, numPartitions=1))
+    # The damage is made up for the test.
+    Path(table.files[0].removeprefix("file:")).write_bytes(b"no longer Parquet")
+    run = archiver.run(ArchiveJob("run", edge.WINDOW, ["extra", "shops"]))
+    assert _report(run, "status", "run_outcome") == {
+        "extra": ("error3", "failed"),
+        "shops": ("completed", "failed"),
+    }
+
+
 @pytest.mark.parametrize("time", ["2025-08-02", "2020-01-01"], ids=["inside", "outside"])
 def test_differing_rows_that_share_a_key_are_never_deleted(archiver, time):
     table = archiver.live.table("activity")

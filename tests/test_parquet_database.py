@@ -100,11 +100,12 @@ def test_a_shared_table_is_independent_and_never_retires_its_sources_files(spark
     assert (table.count(), copy.count(), copy.retired_files()) == (40, 25, [])
 
 
-def test_replaced_files_are_listed_as_retired_but_kept(spark, table):
-    before = set(table.files)
+def test_replaced_and_abandoned_files_are_listed_as_retired_but_kept(spark, table):
+    before, abandoned = set(table.files), table.stage(_numbers(spark, 50, 51))
     table.delete_where(F.col("id") < 15)
-    assert set(table.retired_files()) == before - set(table.files)
-    assert spark.read.parquet(*table.retired_files()).count() == 20
+    table.stage(_numbers(spark, 60, 61, "still in progress"))
+    assert set(table.retired_files()) == before - set(table.files) | set(abandoned.files)
+    assert spark.read.parquet(*table.retired_files()).count() == 21
 
 
 def test_a_missing_table_cannot_be_read(archive):

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from coldshelf.errors import InvalidJob, VerificationFailed
 from coldshelf.operators.joins import estimated_bytes
-from coldshelf.plans.periods import compact, expire_months, period_of, store_by_month
+from coldshelf.plans.periods import compact, expire_months, fragmented_periods, period_of, store_by_month
 from coldshelf.session import literal_frame
 from tests import edge
 from tests.support import ids_by_table, tuples
@@ -60,9 +60,11 @@ def test_compaction_merges_copies_into_files_of_the_set_size(fragmented):
     assert tuples(table.rows) == tuples(rows)
     assert set(tuples(table.period_sizes())) == {(date(2025, 1, 1), 5900, 3), (None, 100, 1)}
 
-    version = table.version
-    compact(table, ["id"])
-    assert table.version == version
+
+def test_compaction_can_be_limited_to_the_fragmented_periods(fragmented):
+    table, _ = fragmented
+    compact(table, ["id"], periods=[None])
+    assert fragmented_periods(table) == [date(2025, 1, 1)]
 
 
 def test_compaction_keeps_the_old_files_if_rows_with_one_key_differ(archive, fragmented):

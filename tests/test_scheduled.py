@@ -4,7 +4,7 @@ from datetime import datetime, timedelta
 
 import pytest
 
-from coldshelf import ParquetDatabase
+from coldshelf import JdbcDatabase, ParquetDatabase
 from coldshelf.files import Folder
 from coldshelf.plans.lease import Lease
 from coldshelf.plans.scheduled import (
@@ -93,6 +93,13 @@ def test_a_worker_that_still_writes_to_the_progress_log_is_not_replaced(spark, c
     assert _worker(control, archiver, minutes=31, tables=["shops"]).poll().run is not None
 
 
+def test_a_connection_test_is_completed_only_if_it_passes_and_transfers_nothing(spark, control, archiver):
+    unreachable = replace(archiver, archive=JdbcDatabase(spark, control.endpoints(2, "absent")[1]))
+    assert _worker(control, unreachable).test_connections() == {2: False}
+    assert _worker(control, archiver).test_connections() == {2: True}
+    assert (_status(control, 2), archiver.archive.table_names()) == ("completed", [])
+
+
 def test_a_lease_is_renewed_while_held_and_free_once_released(spark, tmp_path):
     first, second = (
         Lease(Folder(spark, tmp_path), holder, timedelta(seconds=1.5), datetime.now) for holder in (1, 2)
