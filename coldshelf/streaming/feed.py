@@ -16,6 +16,22 @@ from coldshelf.files import Folder, literal_glob
 from coldshelf.scratch import scratch_scope
 
 _PART = "replay_part"
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
+
+def stream_session(spark: SparkSession) -> SparkSession:
+    """A session like `spark`, with no more shuffle partitions than the cluster has cores.
+
+    A stream commits one state store per shuffle partition in every batch, and adaptive execution
+    cannot merge those, so the generous number that suits batch jobs only slows it down.
+    """
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items():
+        if session.conf.isModifiable(name):
+            session.conf.set(name, value)
+    partitions = min(int(spark.conf.get(_PARTITIONS)), spark.sparkContext.defaultParallelism)
+    session.conf.set(_PARTITIONS, partitions)
+    return session
 
 
 def read_feed(
@@ -65,7 +81,7 @@ class Replay:
             rows.limit(0).write.parquet((self._waiting / f"{_PART}=0").uri)
         files = spark.read.schema(rows.schema).parquet(literal_glob(self._waiting.uri)).inputFiles()
         limit = max(1, math.ceil(len(files) / parts))
-        self.stream = read_feed(spark, self._arrived, rows.schema, limit)
+        self.stream = read_feed(stream_session(spark), self._arrived, rows.schema, limit)
 
     def deliver(self, parts: int | None = None) -> None:
         """Let the next `parts` arrive, or all that are left."""
