@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from coldshelf.functions.rows import total
 from coldshelf.operators.running import running
-from coldshelf.operators.selection import ROWS, Tables, count_by_traits
+from coldshelf.operators.selection import ROWS, Tables, weighted_traits
 from coldshelf.operators.unions import union_labelled
 from coldshelf.policy import Policies, TablePolicy
 from coldshelf.scope import Scope
@@ -35,7 +35,7 @@ def rank_tenants(
     def traits(policy: TablePolicy):
         return {TENANT: F.col(policy.tenant), "old": purge.condition(policy), "owned": F.lit(True)}
 
-    counts = {name: count_by_traits(tables, policies, name, traits) for name in columns.values()}
+    counts = {name: weighted_traits(tables, policies, name, traits) for name in columns.values()}
     per_table = (total(ROWS, F.col("table_name") == t).alias(name) for name, t in columns.items())
     tenants, totals = materialize_with_totals(
         union_labelled(counts)

@@ -13,7 +13,7 @@ from coldshelf.operators.selection import (
     ROWS,
     Tables,
     as_foreign_keys,
-    count_by_traits,
+    weighted_traits,
     select_slice,
 )
 from coldshelf.operators.unions import union_all, union_labelled
@@ -71,7 +71,7 @@ def preview_archive(tables: Tables, policies: Policies, scopes: Mapping[str, Sco
 
     def sizes(name: str) -> DataFrame:
         traits = in_scopes if policies[name].transactional else whole_or_nothing
-        return count_by_traits(tables, policies, name, traits).agg(
+        return weighted_traits(tables, policies, name, traits).agg(
             F.lit(policies[name].kind.value).alias("policy"),
             total(ROWS).alias("total_rows"),
             *(total(ROWS, F.col(column)).alias(column) for column in scopes),
@@ -92,7 +92,7 @@ def sweep_cutoffs(tables: Tables, policies: Policies, cutoffs: Iterable[Bound])
         return {"place": F.expr(_place_among(quoted(policy.time), times))}
 
     def histogram(name: str) -> DataFrame:
-        counts = count_by_traits(tables, policies, name, place)
+        counts = weighted_traits(tables, policies, name, place).groupBy("place").agg(total(ROWS).alias(ROWS))
         return counts.agg(F.collect_list(F.struct("place", ROWS)).alias("histogram"))
 
     def rows_where(test):

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coldshelf.functions.rows import total
-from coldshelf.operators.selection import ROWS, Tables, count_by_traits, with_traits
+from coldshelf.operators.selection import ROWS, Tables, weighted_traits, with_traits
 from coldshelf.operators.unions import union_all, union_labelled
 from coldshelf.policy import Policies
 from coldshelf.scope import Scope
@@ -31,7 +31,7 @@ def sampled_preview(
 
     def estimate(name: str) -> DataFrame:
         sampled = {**tables, name: tables[name].sample(fraction=fraction, seed=seed)}
-        counts = count_by_traits(sampled, policies, name, lambda p: {"inside": scope.condition(p)})
+        counts = weighted_traits(sampled, policies, name, lambda p: {"inside": scope.condition(p)})
         scaled_up = F.round(total(ROWS, F.col("inside")) / fraction).cast("long")
         return counts.agg(total(ROWS).alias("sampled_rows"), scaled_up.alias("estimated_rows"))
 

@@ -16,6 +16,7 @@ from coldshelf.functions.rows import holds, is_set, or_zero
 from coldshelf.functions.times import seconds_between
 from coldshelf.operators.joins import matching
 from coldshelf.operators.running import running
+from coldshelf.operators.unions import union_all
 from coldshelf.status import FAILURES, RUNNING, Outcome, Status
 
 RUN_AND_TABLE = ("scheduler_id", "table_name")
@@ -33,20 +34,28 @@ def _since_restart(column: str) -> Column:
     return F.when(~holds(F.max(written) < restarted), F.max_by(column, written))
 
 
+def _with_latest(writes: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add the greatest `value` of each write's run and table so far."""
+    # The partition a row comes from breaks ties, which lets very many copies of one write be split.
+    tagged = writes.withColumn("_origin", F.spark_partition_id())
+    return running(tagged, ["id", "_origin"], RUN_AND_TABLE, maxima={name: value}).drop("_origin")
+
+
 def current_report(writes: DataFrame) -> DataFrame:
     """The state of each run and table once all its writes are applied in order.
 
     A count mismatch that follows a failed write is only its symptom, and is ignored. That is the
-    one rule that needs neighbouring writes, so only tables with a failed write are put in order.
+    one rule that needs neighbouring writes, so only the tables with a mismatch are put in order.
     """
-    failed = writes.where(_has_status(Status.WRITE_FAILED)).select(*RUN_AND_TABLE).distinct()
-    suspects = matching(writes.select(*RUN_AND_TABLE, "id", "status"), failed).distinct()
     mismatch = _has_status(Status.COUNTS_DISAGREE)
+    mismatches, others = writes.where(mismatch), writes.where(~mismatch)
+    affected = mismatches.select(*RUN_AND_TABLE).distinct()
+    neighbours = matching(others.select(*RUN_AND_TABLE, "id", "status"), affected)
     other = F.when(~mismatch, F.struct("id", "status"))
-    ordered = running(suspects, ["id"], RUN_AND_TABLE, maxima={"last_other": other})
-    ignored = ordered.where(mismatch & (F.col("last_other.status") == Status.WRITE_FAILED))
+    ordered = _with_latest(union_all([mismatches, neighbours]), "last_other", other)
+    genuine = ordered.where(mismatch & ~holds(F.col("last_other.status") == Status.WRITE_FAILED))
     return (
-        writes.join(ignored, [*RUN_AND_TABLE, "id"], "left_anti")
+        others.unionByName(genuine.drop("last_other"))
         .groupBy(*RUN_AND_TABLE)
         .agg(
             *(or_zero(_since_restart(name)).alias(name) for name in COUNTS),
@@ -125,9 +134,7 @@ def attempts(writes: DataFrame) -> DataFrame:
     """
     columns = (*RUN_AND_TABLE, "id", "status", "target_total_rows", "converted_rows", "written_at")
     start = F.when(_has_status(Status.ACTIVE), F.col("id"))
-    numbered = running(
-        writes.select(*columns).distinct(), ["id"], RUN_AND_TABLE, maxima={"start_id": start}
-    )
+    numbered = _with_latest(writes.select(*columns), "start_id", start)
     last_status = F.max_by("status", "id")
     failed = F.bool_or(_has_status(Status.WRITE_FAILED))
     return (

@@ -14,7 +14,7 @@ from coldshelf.functions.rows import holds, is_set, or_zero
 from coldshelf.functions.times import bound_or_null, moment, tick
 from coldshelf.operators import intervals
 from coldshelf.operators.running import running
-from coldshelf.operators.selection import ROWS, Tables, count_by_traits, with_child_counts
+from coldshelf.operators.selection import ROWS, Tables, weighted_traits, with_child_counts
 from coldshelf.operators.unions import union_all
 from coldshelf.pace import DEFAULT_BATCH_SIZE
 from coldshelf.policy import Policies, TablePolicy
@@ -69,7 +69,7 @@ def backlog(schedules: DataFrame, tables: Tables, policies: Policies) -> DataFra
     names = policies.transactional()
 
     def per_tick(name: str) -> DataFrame:
-        counts = count_by_traits(tables, policies, name, lambda p: {"tick": tick(F.col(p.time))})
+        counts = weighted_traits(tables, policies, name, lambda p: {"tick": tick(F.col(p.time))})
         return counts.withColumnRenamed(ROWS, name)
 
     unfinished = transfers(schedules).where("NOT is_completed")

@@ -75,11 +75,11 @@ def with_traits(tables: Tables, policies: Policies, name: str, traits: Traits) -
     return join_lookup(rows, lookup, policy.foreign_key, "left")
 
 
-def count_by_traits(tables: Tables, policies: Policies, name: str, traits: Traits) -> DataFrame:
-    """The `row_count` of each combination of traits, as `with_traits` would assign them.
+def weighted_traits(tables: Tables, policies: Policies, name: str, traits: Traits) -> DataFrame:
+    """The traits that `with_traits` would assign, each row standing for `row_count` table rows.
 
-    Children are counted per parent before the join, so a parent with a third of all the rows
-    reaches it as one row.
+    For counting. Children are counted per parent before the join, so a parent with a third of all
+    the rows reaches it as one row.
     """
     rows, policy = tables[name], policies[name]
     if policy.kind == Kind.CHILD:
@@ -87,8 +87,8 @@ def count_by_traits(tables: Tables, policies: Policies, name: str, traits: Trait
         per_parent = rows.groupBy(link).agg(F.count("*").alias(ROWS))
         weighted = per_parent.join(_parent_traits(tables, policies, name, traits), link, "left")
     else:
-        weighted = rows.withColumns({**traits(policy), ROWS: F.lit(1)})
-    return weighted.groupBy(_trait_names(policies, name, traits)).agg(F.sum(ROWS).alias(ROWS))
+        weighted = rows.withColumns({**traits(policy), ROWS: F.lit(1).cast("long")})
+    return weighted.select(*_trait_names(policies, name, traits), ROWS)
 
 
 def with_child_counts(

@@ -12,7 +12,7 @@ from coldshelf.functions.times import moment
 from coldshelf.operators import chains
 from coldshelf.operators.integrity import verify_families
 from coldshelf.operators.joins import join_lookup
-from coldshelf.operators.selection import ROWS, count_by_traits, with_child_counts
+from coldshelf.operators.selection import ROWS, weighted_traits, with_child_counts
 from coldshelf.operators.unions import union_labelled
 from coldshelf.plans.purge import delete_families, delete_slice
 from coldshelf.policy import Policies, TablePolicy
@@ -67,7 +67,7 @@ def purge_by_tenant(
     }
     deleted = total(ROWS, F.col("old"))
     report = materialize(
-        union_labelled({name: count_by_traits(tables, policies, name, traits) for name in names})
+        union_labelled({name: weighted_traits(tables, policies, name, traits) for name in names})
         .groupBy("table_name", "tenant", cutoff.alias("cutoff"))
         .agg(deleted.alias("deleted_rows"), (total(ROWS) - deleted).alias("kept_rows"))
     )

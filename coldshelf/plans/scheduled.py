@@ -221,7 +221,7 @@ def drain_queue(
 
     A row ends up archived if any queued window covers it, and leaves the live database if one of
     those is a move. That is worked out once and stored in the ledger, so a stopped drain resumes
-    with the same plan.
+    with the same plan. Full tables are copied once, not once per schedule.
 
     Returns:
         The `queue_report` for the dated table `parent`.

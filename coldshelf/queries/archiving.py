@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from coldshelf.functions.rows import holds, total
 from coldshelf.operators.joins import join_lookup
-from coldshelf.operators.selection import ROWS, count_by_traits, select_slice
+from coldshelf.operators.selection import ROWS, select_slice, weighted_traits
 from coldshelf.operators.unions import union_all, union_labelled
 from coldshelf.operators.upserts import last_per_key
 from coldshelf.plans import repair
@@ -109,7 +109,7 @@ def archive_incomplete_move(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _orphans(tables: dict[str, DataFrame], sign: int) -> DataFrame:
     def count(name: str) -> DataFrame:
-        counts = count_by_traits(tables, POLICIES, name, lambda policy: {"found": F.lit(True)})
+        counts = weighted_traits(tables, POLICIES, name, lambda policy: {"found": F.lit(True)})
         return counts.agg((sign * total(ROWS, F.col("found").isNull())).alias("new_orphans"))
 
     return union_labelled({name: count(name) for name in POLICIES.children(ORDERS)})

@@ -54,7 +54,11 @@ def archive_guarded_move(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archive_resume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A move that dies after writing the logs, and again before deleting the orders, then ends."""
+    """Which attempt completed each step of a move that dies twice.
+
+    The first attempt dies after writing the logs, and the second before deleting the orders. The
+    third finishes, and the fourth finds nothing to do.
+    """
     work = Workspace(spark, data_dir, shop.ORDER_FAMILY, ARCHIVED)
     job = ArchiveJob("resumed", shop.WINDOW, move=True)
     unrecorded_copy = Interruption(LOGS, "upsert", raising(Stop()), after=True)
@@ -63,7 +67,8 @@ def archive_resume(spark: SparkSession, data_dir: str) -> DataFrame:
         replace(work.archiver, archive=Interrupted(work.archive, unrecorded_copy)).run(job)
     with suppress(Stop):
         replace(work.archiver, live=Interrupted(work.live, last_delete)).run(job)
-    phases = _phases(work, work.archiver.run(job).require_completed())
+    work.archiver.run(job).require_completed()
+    phases = _phases(work, work.archiver.run(job))
     return phases.select("table_name", "phase", "attempt", "phase_rows", "table_rows")
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from coldshelf.functions.rows import holds, total
 from coldshelf.operators import capacity
-from coldshelf.operators.selection import ROWS, count_by_traits
+from coldshelf.operators.selection import ROWS, weighted_traits
 from coldshelf.operators.unions import union_all, union_labelled
 from coldshelf.operators.upserts import upsert
 from coldshelf.plans.tenants import export_tenants, offboard
@@ -41,7 +41,7 @@ def offboard_closed_shops(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def per_shop(tables: dict[str, DataFrame], column: str) -> DataFrame:
         counts = {
-            name: count_by_traits(tables, POLICIES, name, lambda p: {"shop_id": F.col(p.tenant)})
+            name: weighted_traits(tables, POLICIES, name, lambda p: {"shop_id": F.col(p.tenant)})
             for name in tables
         }
         return union_labelled(counts).withColumnRenamed(ROWS, column)

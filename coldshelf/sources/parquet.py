@@ -108,6 +108,7 @@ class ParquetTable(Table):
         self._versions = Journal(self.folder / "versions")
         self.version = self._versions.last_number() or None
         self._listing = self._load(self.version) if self.version else self._list_plain()
+        self._rows: DataFrame | None = None
 
     @property
     def exists(self) -> bool:
@@ -290,7 +291,9 @@ class ParquetTable(Table):
         return affected
 
     def _read(self) -> DataFrame:
-        return self.read_files(self.files)
+        if self._rows is None:
+            self._rows = self.read_files(self.files)
+        return self._rows
 
     def _scan(self, files: Sequence[str]) -> DataFrame:
         """The rows of some files, each with the name of its file."""
@@ -330,7 +333,7 @@ class ParquetTable(Table):
         version = (self.version or 0) + 1
         if not self._versions.write(version, asdict(listing)):
             raise ConcurrentChange(f"{self.name} was changed by another writer")
-        self.version, self._listing = version, listing
+        self.version, self._listing, self._rows = version, listing, None
 
 
 def _files_of(rows: DataFrame) -> list[str]:

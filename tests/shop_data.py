@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import ExitStack, contextmanager
@@ -14,6 +15,7 @@ from tests import odd_shop
 from tests.support import as_if_large, run_sql, settings
 
 _QUERIES_AT_ONCE = 5
+_FORBIDDEN_STEPS = "CartesianProduct|NestedLoopJoin|EvalPython|InPandas|InArrow"
 
 
 class ShopData:
@@ -36,7 +38,10 @@ class ShopData:
         return run_sql(self.folder, statement)
 
     def _run(self, query: Callable) -> pa.Table:
-        return query(self._spark, str(self.folder)).toArrow()
+        rows = query(self._spark, str(self.folder))
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        assert not re.search(_FORBIDDEN_STEPS, plan), plan
+        return rows.toArrow()
 
 
 @contextmanager
