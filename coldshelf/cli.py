@@ -271,7 +271,7 @@ def _add_slice_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--start-date", required=True, help="YYYY-MM-DD [HH:MM:SS], included")
     parser.add_argument("--end-date", required=True, help="YYYY-MM-DD [HH:MM:SS], included")
     parser.add_argument("--tables", nargs="*", default=(), help="all tables by default")
-    parser.add_argument("--shop-ids", nargs="*", default=(), help="all tenants by default")
+    parser.add_argument("--shop-ids", "--tenants", nargs="*", default=(), help="all tenants by default")
 
 
 def _add_jdbc_options(group, roles: Sequence[str]) -> None:

@@ -54,6 +54,11 @@ class Folder:
         names = (entry.getPath().getName() for entry in self._fs.listStatus(self._path(self.uri)))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def last_name(self, pattern: str) -> str | None:
+        """The greatest name that matches a glob pattern. The others never leave the JVM."""
+        matches = self._fs.globStatus(self._path(f"{literal_glob(self.uri)}/{pattern}"))
+        return matches[len(matches) - 1].getPath().getName() if matches else None
+
     def modified_at(self) -> int:
         """Milliseconds since 1970, by the file system's clock."""
         return self._fs.getFileStatus(self._path(self.uri)).getModificationTime()
@@ -127,17 +132,8 @@ class Journal:
         return f"{number:010d}.json"
 
     def last_number(self) -> int:
-        """The number of the latest record, or 0. Found by bisection, as numbers have no gaps."""
-        present, absent = 0, 1
-        while (self.folder / self._name(absent)).exists():
-            present, absent = absent, absent * 2
-        while absent - present > 1:
-            middle = (present + absent) // 2
-            if (self.folder / self._name(middle)).exists():
-                present = middle
-            else:
-                absent = middle
-        return present
+        """The number of the latest record, or 0."""
+        return int((self.folder.last_name("[0-9]*.json") or "0").removesuffix(".json"))
 
     def read(self, number: int) -> dict:
         return json.loads(self.folder.read_text(self._name(number)))

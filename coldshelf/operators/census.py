@@ -13,8 +13,8 @@ from coldshelf.operators.selection import (
     ROWS,
     Tables,
     as_foreign_keys,
-    weighted_traits,
     select_slice,
+    weighted_traits,
 )
 from coldshelf.operators.unions import union_all, union_labelled
 from coldshelf.policy import Kind, Policies, TablePolicy

@@ -32,7 +32,7 @@ def count_status(target: Column | str, converted: Column | str) -> Column:
 
 
 def transfer_counts(
-    selected: DataFrame, archive: DataFrame, key: Key, *others: DataFrame
+    selected: DataFrame, archive: DataFrame, key: Key, *others: DataFrame, written: DataFrame | None = None
 ) -> dict[str, int]:
     """The selected `target_total_rows`, and the `converted_rows` among them.
 
@@ -42,9 +42,10 @@ def transfer_counts(
 
     Args:
         others: One-row frames of further counts to take in the same query.
+        written: The stored copy of the selected rows, from which their key range is cheaper to get.
     """
     keys = selected.select(*key)
-    sides = _both_sides(keys, near_keys(archive.select(*key), keys, key))
+    sides = _both_sides(keys, near_keys(archive.select(*key), keys if written is None else written, key))
     if len(key) == 1 and is_integer(key[0], sides):
         counts = collect_counts(_transfer_counts_by_word(sides, key[0]), *others)
         if counts["converted_rows"] == counts["target_total_rows"]:

@@ -8,13 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coldshelf.functions.rows import total
-from coldshelf.operators.selection import ROWS, Tables, weighted_traits, with_traits
+from coldshelf.operators.selection import ROWS, Tables, weighted_traits
 from coldshelf.operators.unions import union_all, union_labelled
-from coldshelf.policy import Policies
+from coldshelf.policy import Policies, TablePolicy
 from coldshelf.scope import Scope
 
-# A quantile's rank is off by at most the inverse of this, as a share of the rows.
-QUANTILE_ACCURACY = 2000
+# The sketch and the grid of points taken from it each move a rank by at most 0.1%.
+_QUANTILE_ACCURACY, _POINTS = 1000, 500
 
 # 2 ** 14 registers give distinct counts a standard error of about 0.8%.
 SKETCH_PRECISION = 14
@@ -38,23 +38,46 @@ def sampled_preview(
     return union_labelled({name: estimate(name) for name in policies.transactional()})
 
 
+def weighted_percentiles(rows: DataFrame, value: str, weight: str, percents: Sequence[int]) -> DataFrame:
+    """Per `percent`, a `value` from the rows whose rank is within 0.2% of it, and the `total_weight`.
+
+    Spark's quantile sketch takes no weights, and repeating each row would undo the aggregation that
+    made them. So a weight is split into its binary digits, and the rows of each digit, which weigh
+    alike, get a sketch of their own. The at most 63 sketches are then merged as weighted points.
+    """
+    digits = F.expr(f"sequence(0, length(bin({weight})) - 1)")
+    split = rows.withColumn("_digit", F.explode(digits)).where(f"getbit({weight}, _digit) = 1")
+    grid = F.expr(f"array({', '.join(f'{(step + 0.5) / _POINTS}D' for step in range(_POINTS))})")
+    sketches = split.groupBy("_digit").agg(
+        F.percentile_approx(value, grid, _QUANTILE_ACCURACY).alias("values"),
+        F.expr("shiftleft(count(*), _digit)").alias("weight"),
+    )
+    points = F.transform("values", lambda each: F.struct(each.alias("value"), "weight"))
+    merged = sketches.agg(
+        F.sort_array(F.flatten(F.collect_list(points))).alias("points"), F.sum("weight").alias("total_weight")
+    )
+
+    def walk(state: Column, point: Column) -> Column:
+        left = state["left"] - point["weight"] / _POINTS
+        onwards = F.struct(left.alias("left"), point["value"].alias("value"))
+        return F.when(state["left"] > 0, onwards).otherwise(state)
+
+    rank = F.col("total_weight") * (F.col("percent") / 100)
+    start = F.struct(rank.alias("left"), F.get("points", 0)["value"].alias("value"))
+    each = merged.dropna().withColumn("percent", F.explode(F.lit(list(percents))))
+    return each.select("percent", F.aggregate("points", start, walk)["value"].alias("value"), "total_weight")
+
+
 def cutoffs_for_shares(tables: Tables, policies: Policies, percents: Sequence[int]) -> DataFrame:
     """The `cutoff` that frees each `target_percent` of all the `dated_rows` in the database."""
 
-    def times(name: str) -> DataFrame:
-        timed = with_traits(
-            tables, policies, name, lambda p: {"_time": F.col(p.time).cast("timestamp_ntz")}
-        )
-        return timed.select("_time").dropna()
+    def deciding_time(policy: TablePolicy):
+        return {"time": F.col(policy.time).cast("timestamp_ntz")}
 
-    shares = [percent / 100 for percent in percents]
-    pool = union_all(map(times, policies.transactional())).agg(
-        F.percentile_approx("_time", shares, QUANTILE_ACCURACY).alias("cutoffs"),
-        F.count("*").alias("dated_rows"),
-    )
-    percent = F.lit(list(percents))[F.col("position")].alias("target_percent")
-    each = pool.select(F.posexplode("cutoffs").alias("position", "cutoff"), "dated_rows")
-    return each.select(percent, "cutoff", "dated_rows")
+    names = policies.transactional()
+    pool = union_all(weighted_traits(tables, policies, name, deciding_time) for name in names)
+    cutoffs = weighted_percentiles(pool.dropna(), "time", ROWS, percents)
+    return cutoffs.toDF("target_percent", "cutoff", "dated_rows")
 
 
 def distinct_sketches(rows: DataFrame, group: Column, columns: Mapping[str, str]) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from coldshelf.functions.rows import fingerprint, holds, or_zero, total, whole_row
+from coldshelf.functions.rows import fingerprint, holds, total, whole_row
 from coldshelf.functions.times import month_start
 from coldshelf.operators.compare import DIFFERS, MISSING, SAME, VERDICT, with_copy_verdict
 from coldshelf.operators.joins import join_lookup, matching, without
@@ -44,10 +44,10 @@ def find_orphans(own: Tables, other: Tables, policies: Policies, child: str) ->
     policy = policies[child]
     link = policy.foreign_key
     here, there = (as_foreign_keys(side[policy.parent], policies, child) for side in (own, other))
-    orphans = without(own[child].select(*dict.fromkeys(policy.key + link)), here)
+    orphans = materialize(without(own[child].select(*dict.fromkeys(policy.key + link)), here).distinct())
     located = join_lookup(orphans, there.withColumn("_elsewhere", F.lit(True)), link, "left")
     reason = F.when(has_null(link), "null_key").when(F.col("_elsewhere"), "other_store")
-    return located.withColumn("reason", reason.otherwise("nowhere")).drop("_elsewhere").distinct()
+    return located.withColumn("reason", reason.otherwise("nowhere")).drop("_elsewhere")
 
 
 def endangered_rows(
@@ -90,8 +90,8 @@ def verify_families(
 
     def members(name: str) -> DataFrame:
         owned = with_traits(candidates, policies, name, lambda policy: owner)
-        judged = with_copy_verdict(owned.dropna(subset=[*owner]), archive[name], policies[name].key)
-        return judged.select(*owner, VERDICT, F.lit(name == parent).alias("_is_parent"))
+        compared = with_copy_verdict(owned.dropna(subset=[*owner]), archive[name], policies[name].key)
+        return compared.select(*owner, VERDICT, F.lit(name == parent).alias("_is_parent"))
 
     is_parent, verdict = F.col("_is_parent"), F.col(VERDICT)
     own_verdict = (
@@ -127,5 +127,5 @@ def spot_check(
     sizes = dated.groupBy("month_start").agg(F.count("*").alias("month_rows"))
     sample = materialize(drawn.drop("_draw").join(sizes, "month_start"))
     sampled_copies = matching(copies, sample.select(*key))
-    judged = with_copy_verdict(join_lookup(rows, sample, key, "inner"), sampled_copies, key)
-    return judged.select(*key, "month_start", "month_rows", VERDICT)
+    compared = with_copy_verdict(join_lookup(rows, sample, key, "inner"), sampled_copies, key)
+    return compared.select(*key, "month_start", "month_rows", VERDICT)

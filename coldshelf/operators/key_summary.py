@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 
 from coldshelf.files import Folder, literal_glob
 from coldshelf.functions.rows import holds
-from coldshelf.operators.joins import join_lookup
 from coldshelf.operators.upserts import Key
 
 BITS_PER_KEY = 12
@@ -66,7 +65,7 @@ class KeySummary:
         placed = rows.select("*", _block(self.key_types, self.block_count))
         masks = _masks(self.key_types).items()
         all_set = reduce(and_, (F.col(word).bitwiseAND(mask) != 0 for word, mask in masks))
-        probed = join_lookup(placed, self.blocks, [_BLOCK], "left")
+        probed = placed.join(self.blocks, _BLOCK, "left")
         return probed.where(~holds(all_set)).drop(_BLOCK, *_WORDS)
 
 

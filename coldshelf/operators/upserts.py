@@ -49,7 +49,7 @@ def last_on_every_key(rows: DataFrame, keys: Sequence[Key], order: Sequence[str]
     """The rows left when they are applied one by one in `order`, which must have no ties.
 
     A row is left exactly if no later row shares any of its keys. Whether that later row is itself
-    evicted makes no difference, so every key is judged against all the rows.
+    evicted makes no difference, so every key is tested against all the rows.
     """
     position = F.struct(*order)
     left = rows

@@ -83,8 +83,7 @@ class Archiver:
 
     def copied_rows(self, run: RunLog, name: str) -> DataFrame:
         """The rows that a run wrote to a keyed table of the archive."""
-        schema = self.archive.table(name).schema
-        return self.archive.spark.read.schema(schema).parquet(run.step(name, COPY).copy_path)
+        return self.archive.table(name).read_written(run.step(name, COPY).copy_path)
 
 
 class _WriteFailed(Exception):
@@ -216,7 +215,7 @@ class _Attempt:
         store = self._upsert if self.keys[name] else self._append
         step = replace(step, live_version=source.version, **store(name, selected, source))
         shortfall = step.target_total_rows - step.converted_rows
-        return _judged(step, shortfall, f"{shortfall} rows are not in the archive exactly once")
+        return _concluded(step, shortfall, f"{shortfall} rows are not in the archive exactly once")
 
     def _upsert(self, name: str, selected: DataFrame, source: Table) -> dict:
         policy, key = self.policies[name], self.keys[name]
@@ -225,7 +224,8 @@ class _Attempt:
             path = self.archive.table(name).upsert(rows, key, policy.unique)
         stored = self.archive.table(name)
         sizes = stored.count_as("dest_total_rows"), source.count_as("source_total_rows")
-        return {**transfer_counts(selected, stored.rows, key, *sizes), "copy_path": path}
+        counts = transfer_counts(selected, stored.rows, key, *sizes, written=stored.read_written(path))
+        return {**counts, "copy_path": path}
 
     def _append(self, name: str, selected: DataFrame, source: Table) -> dict:
         """Rows without a key cannot be looked up, so the table must grow by just their number."""
@@ -264,10 +264,10 @@ class _Attempt:
             deleted = copy.source_total_rows - remaining
         else:
             deleted = copy.converted_rows - matching(after.rows, keys).count()
-        version = table.version if undisturbed else None
-        step = replace(step, deleted_rows=deleted, source_total_rows=remaining, live_version=version)
+        step = replace(copy, phase=DELETE, deleted_rows=deleted, source_total_rows=remaining)
+        step = replace(step, live_version=table.version if undisturbed else None)
         left = copy.converted_rows - deleted
-        return _judged(step, left, f"{left} rows have changed or gained children since their copy")
+        return _concluded(step, left, f"{left} rows have changed or gained children since their copy")
 
     def _obstacle(self, name: str) -> str | None:
         """Why a table must not be deleted from yet, if there is a reason."""
@@ -308,7 +308,7 @@ def _undisturbed(table: Table, step: Step) -> bool:
     return table.version is not None and table.version == step.live_version
 
 
-def _judged(step: Step, unaccounted_rows: int, complaint: str) -> Step:
+def _concluded(step: Step, unaccounted_rows: int, complaint: str) -> Step:
     if unaccounted_rows:
         return replace(step, status=Status.COUNTS_DISAGREE, error_msg=complaint)
     return replace(step, status=Status.COMPLETED, error_msg="")

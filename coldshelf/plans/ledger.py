@@ -14,7 +14,7 @@ from collections.abc import Iterable
 from dataclasses import asdict, dataclass, fields, replace
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from coldshelf.errors import ConcurrentChange, InvalidJob, VerificationFailed
@@ -74,6 +74,28 @@ class Ledger:
             raise InvalidJob(f"the run id {run_id!r} must be letters, digits, '_', '.' and '-'")
         return self.folder / run_id
 
+    def progress_log(self) -> DataFrame:
+        """The steps of all runs as the writes that `coldshelf.operators.history` reads.
+
+        `scheduler_id` holds the run's id. A step learns its target only at its end, so the write
+        that starts it is given that target here.
+        """
+        options = {"recursiveFileLookup": True, "pathGlobFilter": "[0-9]*.json"}
+        reader = self.spark.read.schema(_EVENT_SCHEMA).options(**options)
+        events = reader.json(literal_glob(self.folder.uri)).where(F.col("status") != Status.PENDING)
+        same_step = Window.partitionBy("run_id", "table_name", "phase", "attempt")
+        ended = F.col("status") != Status.ACTIVE
+        return events.select(
+            "id",
+            F.col("run_id").alias("scheduler_id"),
+            "table_name",
+            "status",
+            F.max("target_total_rows").over(same_step).alias("target_total_rows"),
+            *(F.when(ended, F.col(name)).alias(name) for name in ("converted_rows", "dest_total_rows")),
+            "error_msg",
+            F.col("updated_at").alias("written_at"),
+        )
+
     def open(self, run_id: str, job: str, planned: Iterable[tuple[str, str]]) -> RunLog:
         """Begin the next attempt of a run that consists of the `planned` tables and phases."""
         return RunLog(self.spark, self.run_folder(run_id), run_id, job, planned)

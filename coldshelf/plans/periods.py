@@ -20,7 +20,7 @@ from coldshelf.operators.selection import Tables, as_foreign_keys, select_slice,
 from coldshelf.operators.upserts import Key, distinct_rows
 from coldshelf.policy import Policies
 from coldshelf.scope import Bound, Scope, parse_bound
-from coldshelf.sources.parquet import NO_PERIOD, ParquetDatabase, ParquetTable
+from coldshelf.sources.parquet import NO_PERIOD, Arrangement, ParquetDatabase, ParquetTable
 
 # The added column in which a stored child row holds the month of its parent.
 PARENT_MONTH = "parent_month"
@@ -118,7 +118,7 @@ def compact(
     table.publish([new], old_files)
 
 
-def _into_files(file_counts: Mapping[date | None, int], key: Key):
+def _into_files(file_counts: Mapping[date | None, int], key: Key) -> Arrangement:
     """Gives each period its own tasks, one per file, and divides its rows among them by key."""
     labels = [str(period or NO_PERIOD) for period in file_counts]
     counts = list(file_counts.values())

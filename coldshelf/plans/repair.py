@@ -49,9 +49,9 @@ def repair_archive(live: Database, archive: Database, policies: Policies, scope:
         selected, key = slices[name], policies[name].key
         verdict = F.col(VERDICT)
         table = archive.table(name)
-        judged = with_copy_verdict(selected, table.rows if table.exists else selected.limit(0), key)
+        compared = with_copy_verdict(selected, table.rows if table.exists else selected.limit(0), key)
         changes, found = materialize_with_totals(
-            judged.where(verdict != SAME),
+            compared.where(verdict != SAME),
             inserted=F.count_if(verdict == MISSING),
             replaced=F.count_if(verdict == DIFFERS),
         )
@@ -60,8 +60,8 @@ def repair_archive(live: Database, archive: Database, policies: Policies, scope:
             table.upsert(changes.drop(VERDICT), key, policies[name].unique)
 
         table = archive.table(name)
-        judged = with_copy_verdict(selected, table.rows, key)
-        rows, differing = judged.agg(F.count("*"), F.count_if(verdict != SAME)).first()
+        compared = with_copy_verdict(selected, table.rows, key)
+        rows, differing = compared.agg(F.count("*"), F.count_if(verdict != SAME)).first()
         if differing:
             raise VerificationFailed(f"{differing} rows of {name} still differ after the repair")
         return name, found["inserted"], found["replaced"], rows - changed, table.count()
@@ -90,9 +90,9 @@ def restore(
     def bring_back(name: str) -> DataFrame:
         key, table = list(policies[name].key), live.table(name)
         present = table.rows.select(*key).distinct().withColumn("restored", F.lit(False))
-        judged = materialize(slices[name].join(present, key, "left").fillna({"restored": True}))
-        table.upsert(judged.where("restored").drop("restored"), key)
-        return judged
+        compared = materialize(slices[name].join(present, key, "left").fillna({"restored": True}))
+        table.upsert(compared.where("restored").drop("restored"), key)
+        return compared
 
     results = {}
     for names in policies.write_order(slices):

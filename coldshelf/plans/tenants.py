@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coldshelf.errors import InvalidJob, VerificationFailed
@@ -59,44 +59,51 @@ def export_tenants(
     if not tenants or root.exists():
         raise InvalidJob("an export needs at least one tenant, and a folder that does not exist yet")
 
-    def owner(policy: TablePolicy):
-        return {_OWNER: F.col(policy.tenant).cast("long")}
+    def of_listed_tenants(name: str) -> DataFrame:
+        policy = policies[name]
+        return tables[name] if policy.parent else tables[name].where(F.col(policy.tenant).isin(*tenants))
 
-    listed = {
-        name: rows if policies[name].parent else rows.where(F.col(policies[name].tenant).isin(*tenants))
-        for name, rows in tables.items()
-    }
+    listed = {name: of_listed_tenants(name) for name in tables}
 
     def export(name: str) -> DataFrame:
-        """One pass and no shuffle for all tenants; their folders are then renamed into place."""
-        written = root / "_written" / name
-        owned = with_traits(listed, policies, name, owner).dropna(subset=_OWNER)
-        owned.write.partitionBy(_OWNER).parquet(written.uri)
-        copies = {}
-        for tenant in tenants:
-            part, target = written / f"{_OWNER}={tenant}", root / str(tenant) / f"{name}.parquet"
-            if part.exists():
-                part.move_to(target)
-            else:
-                tables[name].limit(0).write.parquet(target.uri)
-            copies[tenant] = spark.read.schema(tables[name].schema).parquet(literal_glob(target.uri))
-        return union_labelled(copies, _FOLDER)
-
-    exported = concurrently(spark, export, tables)
+        owned = with_traits(listed, policies, name, _owner).dropna(subset=_OWNER)
+        return _write_per_tenant(owned, name, tenants, root)
+
+    return _audited_counts(concurrently(spark, export, tables), policies, tenants)
+
+
+def _owner(policy: TablePolicy) -> dict[str, Column]:
+    return {_OWNER: F.col(policy.tenant).cast("long")}
+
+
+def _write_per_tenant(owned: DataFrame, name: str, tenants: Sequence[int], root: Folder) -> DataFrame:
+    """Write all tenants' rows in one pass without a shuffle, and read them back with their folder."""
+    written, plain = root / "_written" / name, owned.drop(_OWNER)
+    owned.write.partitionBy(_OWNER).parquet(written.uri)
+    copies = {}
+    for tenant in tenants:
+        part, target = written / f"{_OWNER}={tenant}", root / str(tenant) / f"{name}.parquet"
+        if part.exists():
+            part.move_to(target)
+        else:
+            plain.limit(0).write.parquet(target.uri)
+        copies[tenant] = owned.sparkSession.read.schema(plain.schema).parquet(literal_glob(target.uri))
+    return union_labelled(copies, _FOLDER)
+
+
+def _audited_counts(exported: Tables, policies: Policies, tenants: Sequence[int]) -> DataFrame:
+    """Count the exported rows, and check from the exports alone that each is in its owner's folder."""
+    spark = next(iter(exported.values())).sparkSession
+    every_folder = literal_frame(spark, zip(tenants), f"{_FOLDER} bigint")
 
     def audit(name: str) -> DataFrame:
         foreign = ~F.col(_OWNER).eqNullSafe(F.col(_FOLDER))
-        per_folder = with_traits(exported, policies, name, owner).groupBy(_FOLDER)
-        return per_folder.agg(F.count("*").alias(ROWS), F.count_if(foreign).alias("foreign"))
-
-    pairs = [(tenant, name) for tenant in tenants for name in tables]
-    expected = literal_frame(spark, pairs, f"{_FOLDER} bigint, table_name string")
-    counts = (
-        union_all([expected, union_labelled({name: audit(name) for name in tables})])
-        .groupBy(F.col(_FOLDER).alias("tenant"), "table_name")
-        .agg(total(ROWS).alias(ROWS), total("foreign").alias("foreign"))
-    )
-    counts, found = materialize_with_totals(counts, foreign=total("foreign"))
+        rows = with_traits(exported, policies, name, _owner).select(_FOLDER, foreign.alias("foreign"))
+        per_folder = union_all([rows, every_folder]).groupBy(F.col(_FOLDER).alias("tenant"))
+        return per_folder.agg(F.count("foreign").alias(ROWS), F.count_if("foreign").alias("foreign"))
+
+    audits = union_labelled({name: audit(name) for name in exported})
+    counts, found = materialize_with_totals(audits, foreign=total("foreign"))
     if found["foreign"]:
         raise VerificationFailed(f"{found['foreign']} exported rows belong to another tenant")
-    return counts.drop("foreign")
+    return counts.select("tenant", "table_name", ROWS)

@@ -105,8 +105,8 @@ def upsert_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
 def project_moved_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys by which a move of the window's calls deletes: those of the rows it has written."""
     rows, key = _slice(spark, data_dir, CALLS, shop.WINDOW), POLICIES[CALLS].key
-    written = shop.Workspace(spark, data_dir).archive.table(CALLS).upsert(rows, key)
-    return spark.read.schema(rows.schema).parquet(written).select(*key)
+    archived = shop.Workspace(spark, data_dir).archive.table(CALLS)
+    return archived.read_written(archived.upsert(rows, key)).select(*key)
 
 
 def delete_moved_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -50,7 +50,7 @@ def approx_distinct_census(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_missing_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The items of old orders that the archive lacks, judged from a stored summary of its ids."""
+    """The items of old orders that the archive lacks, decided from a stored summary of its ids."""
     tables = shop.read_tables(spark, data_dir, [ORDERS, ITEMS, shop.ARCHIVED[ITEMS]])
     location = scratch_folder(spark) / "archived_ids"
     KeySummary.of(tables[shop.ARCHIVED[ITEMS]], POLICIES[ITEMS].key).save(location)

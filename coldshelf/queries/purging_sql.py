@@ -49,14 +49,14 @@ FROM candidates
 
 PURGE_BY_SHOP_RETENTION = f"""
 WITH {LIVE_ROWS},
-judged AS (
+with_cutoffs AS (
     SELECT table_name, shop_id, decided_at,
            if(retention_days > 0, {NOW} - to_days(retention_days), {CUTOFF}) AS cutoff
     FROM timed LEFT JOIN shops ON shops.id = shop_id WHERE table_name <> 'activity_log'
 )
 SELECT table_name, shop_id, cutoff, count(*) FILTER (decided_at < cutoff) AS deleted_rows,
        count(*) - deleted_rows AS kept_rows
-FROM judged GROUP BY table_name, shop_id, cutoff
+FROM with_cutoffs GROUP BY table_name, shop_id, cutoff
 """
 
 CASCADE_PURGE = f"""

@@ -30,6 +30,7 @@ def schema_differences(left: StructType, right: StructType) -> list[str]:
 class Table(ABC):
     """One table, which is created by the first write to it."""
 
+    spark: SparkSession
     name: str
 
     # Changes with every write; `rows` stay as they were at this version. None if the store gives
@@ -80,7 +81,7 @@ class Table(ABC):
                 evicts every row that it collides with on any key.
 
         Returns:
-            A path from which Spark reads exactly the written rows, as Parquet.
+            A path that can be stored, and from which `read_written` reads exactly the written rows.
         """
         rows = self._fitted(rows)
         if not unique:
@@ -89,6 +90,9 @@ class Table(ABC):
         evicted = [rows.select(*columns).distinct() for columns in (key, *unique)]
         return self._upsert(last_on_every_key(rows, unique, key), key, evicted)
 
+    def read_written(self, path: str) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(path)
+
     def update(self, keys: DataFrame, values: Mapping[str, object]) -> None:
         """Set columns to constants in the rows that `keys` identify."""
         schema = self.schema

@@ -25,7 +25,7 @@ from dataclasses import asdict, dataclass, field, replace
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -92,6 +92,9 @@ class _Condition:
 
 _Match = KeySet | _Condition
 
+# Divides rows among the tasks that write a table stored by period, given the column with the period.
+Arrangement = Callable[[DataFrame, str], DataFrame]
+
 
 def _rebalanced(rows: DataFrame, period: str) -> DataFrame:
     """Gives a small period one file, and splits a large one over many tasks."""
@@ -174,32 +177,29 @@ class ParquetTable(Table):
             raise InvalidJob(f"no such table: {source.name}")
         self._create(replace(source._listing, appended={}))
 
-    def stage(
-        self, rows: DataFrame, arrange: Callable[[DataFrame, str], DataFrame] = _rebalanced
-    ) -> Staged:
-        """Write `rows` beside the table, where they stay unseen until they are published.
-
-        Args:
-            arrange: For a table stored by period, divides the rows among the writing tasks. It is
-                given the rows and the name of an added column that holds their period.
-        """
-        rows = self._fitted(rows)
-        write = uuid.uuid4().hex
-        target = self.folder / write
+    def stage(self, rows: DataFrame, arrange: Arrangement = _rebalanced) -> Staged:
+        """Write `rows` beside the table, where they stay unseen until they are published."""
+        rows, write = self._fitted(rows), uuid.uuid4().hex
         if self.period:
-            label = F.coalesce(F.expr(self.period).cast("date").cast("string"), F.lit(NO_PERIOD))
-            arranged = arrange(rows.withColumn(_PERIOD, label), _PERIOD)
-            arranged.write.partitionBy(_PERIOD).parquet(target.uri)
-            parts = target.names()
-            for part in parts:
-                (target / part).move_to(self.folder / f"period={part.partition('=')[2]}" / write)
-            place = f"period=*/{write}" if parts else write
+            has_rows = self._write_periods(rows, write, arrange)
         else:
-            rows.write.parquet(target.uri)
-            place = write
+            written = Observation()
+            rows.observe(written, F.count("*").alias("rows")).write.parquet((self.folder / write).uri)
+            has_rows = written.get["rows"] > 0
+        place = f"period=*/{write}" if self.period and has_rows else write
         path = f"{literal_glob(self.folder.uri)}/{place}"
-        written = self.spark.read.schema(rows.schema).parquet(path)
-        return Staged(path, _files_of(written), written)
+        staged = self.spark.read.schema(rows.schema).parquet(path)
+        return Staged(path, _files_of(staged) if has_rows else [], staged)
+
+    def _write_periods(self, rows: DataFrame, write: str, arrange: Arrangement) -> bool:
+        """Write in one job, then give each period's files their place. False if there are none."""
+        target = self.folder / write
+        label = F.coalesce(F.expr(self.period).cast("date").cast("string"), F.lit(NO_PERIOD))
+        arrange(rows.withColumn(_PERIOD, label), _PERIOD).write.partitionBy(_PERIOD).parquet(target.uri)
+        parts = target.names()
+        for part in parts:
+            (target / part).move_to(self.folder / f"period={part.partition('=')[2]}" / write)
+        return bool(parts)
 
     def publish(
         self,
@@ -215,7 +215,7 @@ class ParquetTable(Table):
         self._commit(replace(listing, files=files, appended=listing.appended | (appended or {})))
 
     def overwrite(self, rows: DataFrame) -> None:
-        """Make `rows`, which may be computed from the table itself, its whole content."""
+        """Make `rows` the table's whole content. With its own rows, this merges small files."""
         self.publish([self.stage(rows)], self.files)
 
     def append_once(self, rows: DataFrame, writer: str, batch: int = 0) -> bool:
@@ -245,9 +245,11 @@ class ParquetTable(Table):
 
     def _exchange(self, evicted: Sequence[DataFrame], staged: Staged) -> None:
         """Publish `staged` in place of the rows that match any of the `evicted` keys."""
-        matches = [KeySet(keys) for keys in evicted] if self.files else []
-        affected, survivors = self._rewrite(matches, self.files)
-        self.publish([*survivors, staged], affected)
+        if staged.files and self.files:
+            affected, survivors = self._rewrite([KeySet(keys) for keys in evicted], self.files)
+            self.publish([*survivors, staged], affected)
+        elif staged.files or not self.exists:
+            self.publish([staged])
 
     def _delete(self, match: _Match, at_most: int | None, files: Sequence[str] | None) -> int:
         affected, survivors = self._rewrite([match], self.files if files is None else files)

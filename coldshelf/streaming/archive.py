@@ -71,7 +71,7 @@ class StreamArchiver:
             rows = self._selected(name, batch)
             path = self._store(name, rows, batch_id)
             moved = require_transferred(rows, self.archive.read(name), policy.key, name)
-            keys = self.archive.spark.read.schema(rows.schema).parquet(path).select(*policy.key)
+            keys = self.archive.table(name).read_written(path).select(*policy.key)
             deleted = live.table(name).delete(keys)
             # A batch that is delivered again may have been deleted the first time.
             counts = {"batch_id": batch_id, "moved": moved, "deleted": deleted or moved}

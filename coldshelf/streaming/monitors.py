@@ -130,8 +130,7 @@ def _refolding(
 
     def apply(changed: DataFrame, batch_id: int) -> None:
         parts = views.table(f"{name}_parts")
-        path = parts.upsert(changed, [*group, *part])
-        touched = views.spark.read.schema(changed.schema).parquet(path).select(*group).distinct()
+        touched = parts.read_written(parts.upsert(changed, [*group, *part])).select(*group).distinct()
         views.table(name).replace_groups(fold(matching(parts.rows, touched)), group)
 
     return apply

@@ -3,8 +3,10 @@ from pathlib import Path
 
 import pytest
 
-from coldshelf import ArchiveJob, Kind, Scope, TablePolicy
+from coldshelf import ArchiveJob, Archiver, Kind, Ledger, ParquetDatabase, Scope, TablePolicy
 from coldshelf.errors import ConcurrentChange, InvalidJob, VerificationFailed
+from coldshelf.files import Journal
+from coldshelf.operators import history
 from coldshelf.plans.backfill import backfill, move_under_writes
 from coldshelf.plans.ledger import COPY, DELETE, Step
 from coldshelf.session import literal_frame
@@ -223,6 +225,25 @@ def test_a_write_during_the_delete_itself_is_not_overwritten(archiver):
     assert ids_by_table(archiver.live, edge.ALL) == edge.all_but(edge.IN_WINDOW)
 
 
+def test_the_ledger_can_be_read_as_a_progress_log(archiver):
+    run = archiver.run(FAMILY_MOVE)
+    writes, columns = archiver.ledger.progress_log(), ("table_name", "status", *history.COUNTS)
+    assert tuples(history.current_report(writes).select(*columns)) == tuples(run.report().select(*columns))
+    attempts = history.attempts(writes).where("table_name = 'orders' AND seconds > 0")
+    assert tuples(attempts.select("target_total_rows", "outcome")) == {(5, "completed"): 2}
+
+
+def test_a_move_works_on_a_file_system_that_is_not_mounted(spark, edge_database, tmp_path):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.remote.link./data", tmp_path.as_uri())
+    live, archive = (ParquetDatabase(spark, f"viewfs://remote/data/{side}") for side in ("live", "archive"))
+    live.share(edge_database, edge.POLICIES)
+    archiver = Archiver(live, archive, edge.POLICIES, Ledger(spark, "viewfs://remote/data/ledger"))
+    for number, scope in enumerate((edge.LISTED_WINDOW, edge.WINDOW, Scope.before("2030-01-01"))):
+        archiver.run(ArchiveJob(str(number), scope, FAMILY_MOVE.tables, move=True)).require_completed()
+    assert ids(archive.read("orders")) == [1, 2, 3, 4, 5, 6, 8]
+    assert not Journal(live.table("orders").folder / "versions").write(1, {})
+
+
 def test_a_replaced_worker_cannot_record_anything_more(archiver):
     first, second = (archiver.ledger.open("run", "job", []) for _ in range(2))
     second.record(Step("orders", COPY))

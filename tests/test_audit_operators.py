@@ -7,6 +7,7 @@ from coldshelf import TablePolicy
 from coldshelf.files import Folder
 from coldshelf.operators.compare import group_digests, transfer_counts
 from coldshelf.operators.durations import DurationModel
+from coldshelf.operators.estimates import weighted_percentiles
 from coldshelf.operators.integrity import spot_check
 from coldshelf.operators.key_summary import KeySummary
 from coldshelf.session import literal_frame
@@ -72,6 +73,19 @@ def test_a_key_summary_is_small_and_reports_only_missing_keys(spark, tmp_path, s
     assert reported.count() >= 0.98 * (size + 100)
 
 
+def test_weighted_percentiles_equal_those_of_the_repeated_rows(spark):
+    chance = random.Random(4)
+    weights = {value: chance.choice((1, 1, 2, 3, 7, 100)) for value in range(20_000)}
+    weights[12_345] = sum(weights.values()) // 2
+    rows = literal_frame(spark, weights.items(), "value int, weight bigint")
+    found = weighted_percentiles(rows, "value", "weight", range(5, 100, 5)).collect()
+    assert len(found) == 19
+    for percent, value, total in found:
+        below = sum(weight for other, weight in weights.items() if other < value)
+        assert total == sum(weights.values())
+        assert 100 * below / total - 0.2 <= percent <= 100 * (below + weights[value]) / total + 0.2
+
+
 def test_a_duration_model_recovers_the_costs_despite_stalls(spark, tmp_path):
     chance, transfers = random.Random(2), []
     for number in range(600):
