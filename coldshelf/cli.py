@@ -86,7 +86,7 @@ class _Commands:
             sizes = preview_archive(tables, policies, {"target_total_rows": scope})
             return _show(sizes.where(sizes.table_name.isin(names)))
         run_id = options.run_id or f"{datetime.now():%Y%m%d-%H%M%S}-{uuid.uuid4().hex[:6]}"
-        print(f"run {run_id}: to resume it, repeat this command with --run-id {run_id}")
+        print(f"run {run_id}: to resume it, repeat this command with --run-id {run_id}", flush=True)
         job = ArchiveJob(run_id, scope, options.tables, options.move, options.allow_orphans)
         return _show_run(archiver.run(job))
 

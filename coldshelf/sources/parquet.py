@@ -59,6 +59,7 @@ class _Listing:
         period: SQL for the date that names a row's folder, if the table is stored by period.
         appended: The last batch that each writer has appended.
         origin: The plain table that the first files came from, if it has partition folders.
+        adopted: In version 1, all the files of the plain table that it takes the place of.
     """
 
     schema: dict
@@ -66,6 +67,7 @@ class _Listing:
     period: str | None = None
     appended: dict[str, int] = field(default_factory=dict)
     origin: str | None = None
+    adopted: list[str] = field(default_factory=list)
 
 
 @dataclass(frozen=True)
@@ -160,12 +162,11 @@ class ParquetTable(Table):
         """
         if not self.version:
             return []
-        plain = self._list_plain()
         options = {"recursiveFileLookup": True, "pathGlobFilter": "*" + _PLAIN_SUFFIX}
         found = self.spark.read.load(literal_glob(self.folder.uri), "binaryFile", **options)
         older = F.unix_millis("modificationTime") < self._versions.written_at(self.version)
         own = [plain_uri(row[0]) for row in found.where(older).select("_metadata.file_path").collect()]
-        return sorted({*own, *(plain.files if plain else ())} - set(self.files))
+        return sorted({*own, *self._load(1).adopted} - set(self.files))
 
     def create(self, schema: StructType, period: str | None = None) -> None:
         """Create the table empty. `period` is SQL for a date; each date gets its own folder."""
@@ -333,6 +334,7 @@ class ParquetTable(Table):
 
     def _commit(self, listing: _Listing) -> None:
         version = (self.version or 0) + 1
+        listing = replace(listing, adopted=[] if self.version else self.files)
         if not self._versions.write(version, asdict(listing)):
             raise ConcurrentChange(f"{self.name} was changed by another writer")
         self.version, self._listing, self._rows = version, listing, None

@@ -6,7 +6,6 @@ from enum import StrEnum
 class Status(StrEnum):
     PENDING = "pending"
     ACTIVE = "active"
-    PROCESSING = "processing"
     COMPLETED = "completed"
     WRITE_FAILED = "error1"
     COUNTS_DISAGREE = "error2"

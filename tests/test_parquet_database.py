@@ -93,6 +93,15 @@ def test_a_partitioned_plain_table_is_changed_without_being_touched(spark, tmp_p
     assert files_under(root / "plain") == before
 
 
+def test_a_file_that_never_was_part_of_a_plain_table_is_not_retired(spark, archive):
+    plain = (archive.folder / "plain").uri
+    spark.range(4, numPartitions=2).write.parquet(plain)
+    first, _ = archive.table("plain").files
+    archive.table("plain").delete(spark.range(2))
+    spark.range(9, 10).write.mode("append").parquet(plain)
+    assert archive.table("plain").retired_files() == [first]
+
+
 def test_a_shared_table_is_independent_and_never_retires_its_sources_files(spark, table, tmp_path):
     copy = ParquetDatabase(spark, tmp_path / "copy").table("numbers")
     copy.share(table)
