@@ -6,7 +6,9 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BinaryType, StringType, StructField, StructType
+
+_DIGEST_LENGTH = 64
 
 
 def quoted(name: str) -> str:
@@ -45,8 +47,20 @@ def comparable(schema: StructType) -> list[Column]:
 
 
 def whole_row(schema: StructType) -> Column:
-    """A row as one value. Two are equal if all columns are, with null equal to null only."""
-    return F.struct(*comparable(schema))
+    """A row as one value to compare. Two are equal if all columns are, null equalling null only.
+
+    Long text and bytes stand in it as their SHA-256, so that a comparison does not shuffle them.
+    """
+    fields = sorted(schema, key=lambda field: field.name)
+    return F.struct(*map(_shortened, fields, comparable(schema)))
+
+
+def _shortened(field: StructField, value: Column) -> Column:
+    if not isinstance(field.dataType, (StringType, BinaryType)):
+        return value
+    # A value that is kept is shorter than any digest, so the two cannot be mistaken for each other.
+    digest = F.sha2(value, 256).cast(field.dataType)
+    return F.when(F.octet_length(value) < _DIGEST_LENGTH, value).otherwise(digest).alias(field.name)
 
 
 def differing_columns(left: Column, right: Column, names: Iterable[str]) -> Column:

@@ -109,13 +109,13 @@ def reconcile_totals(
 def with_copy_verdict(rows: DataFrame, copies: DataFrame, key: Key) -> DataFrame:
     """`rows` with a `verdict`: whether `copies` is `missing` a row, `differs` or holds the `same`.
 
-    All the columns of `copies`, which has one row per key, are compared exactly.
+    All the columns of `copies`, which has one row per key, are compared.
     """
-    row = whole_row(copies.schema)
+    row, own, copy = whole_row(copies.schema), F.col("_own"), F.col("_copy")
     copied = near_keys(copies, rows, key).select(*key, row.alias("_copy"))
-    copy = F.col("_copy")
-    verdict = F.when(copy.isNull(), MISSING).when(row.eqNullSafe(copy), SAME).otherwise(DIFFERS)
-    return rows.join(copied, list(key), "left").withColumn(VERDICT, verdict).drop("_copy")
+    verdict = F.when(copy.isNull(), MISSING).when(own.eqNullSafe(copy), SAME).otherwise(DIFFERS)
+    paired = rows.withColumn("_own", row).join(copied, list(key), "left")
+    return paired.withColumn(VERDICT, verdict).drop("_own", "_copy")
 
 
 def content_diff(live: DataFrame, archive: DataFrame, key: Key) -> DataFrame:

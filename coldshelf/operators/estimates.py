@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coldshelf.functions.rows import total
-from coldshelf.operators.selection import ROWS, Tables, weighted_traits
+from coldshelf.operators.selection import ROWS, Tables, select_slice, weighted_traits
 from coldshelf.operators.unions import union_all, union_labelled
 from coldshelf.policy import Policies, TablePolicy
 from coldshelf.scope import Scope
@@ -25,12 +25,14 @@ def sampled_preview(
 ) -> DataFrame:
     """Per transactional table, the `sampled_rows` and from them the `estimated_rows` in `scope`.
 
-    Child rows are sampled one by one and looked up among all the parents. Sampling by parent would
-    be cheaper, but one very large parent would then swing the estimate.
+    Child rows are sampled one by one and looked up among the parents in scope. Sampling by parent
+    would be cheaper, but one very large parent would then swing the estimate.
     """
 
     def estimate(name: str) -> DataFrame:
-        sampled = {**tables, name: tables[name].sample(fraction=fraction, seed=seed)}
+        root = policies.root(name)
+        sampled = {**tables, root: select_slice(tables, policies, root, scope)}
+        sampled[name] = tables[name].sample(fraction=fraction, seed=seed)
         counts = weighted_traits(sampled, policies, name, lambda p: {"inside": scope.condition(p)})
         scaled_up = F.round(total(ROWS, F.col("inside")) / fraction).cast("long")
         return counts.agg(total(ROWS).alias("sampled_rows"), scaled_up.alias("estimated_rows"))

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from coldshelf.errors import InvalidJob, VerificationFailed
 from coldshelf.operators.compare import DIFFERS, MISSING, SAME, VERDICT, with_copy_verdict
-from coldshelf.operators.joins import without
+from coldshelf.operators.joins import matching, without
 from coldshelf.operators.selection import select_slice
 from coldshelf.operators.upserts import distinct_rows
 from coldshelf.plans.archive import ArchiveJob, Archiver
@@ -51,13 +51,13 @@ def repair_archive(live: Database, archive: Database, policies: Policies, scope:
         table = archive.table(name)
         compared = with_copy_verdict(selected, table.rows if table.exists else selected.limit(0), key)
         changes, found = materialize_with_totals(
-            compared.where(verdict != SAME),
+            compared.where(verdict != SAME).select(*key, VERDICT),
             inserted=F.count_if(verdict == MISSING),
             replaced=F.count_if(verdict == DIFFERS),
         )
         changed = found["inserted"] + found["replaced"]
         if changed or not table.exists:
-            table.upsert(changes.drop(VERDICT), key, policies[name].unique)
+            table.upsert(matching(selected, changes.drop(VERDICT)), key, policies[name].unique)
 
         table = archive.table(name)
         compared = with_copy_verdict(selected, table.rows, key)

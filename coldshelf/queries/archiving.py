@@ -36,13 +36,11 @@ def archive_copy(spark: SparkSession, data_dir: str) -> DataFrame:
 def archive_copy_shops(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the listed shops' window; list every keyed archived row and whether it was `copied`."""
     work = Workspace(spark, data_dir, shop.ALL_TABLES, ARCHIVED)
-    work.run(shop.LISTED_WINDOW).require_completed()
+    run = work.run(shop.LISTED_WINDOW).require_completed()
     keyed = [*shop.TRANSACTIONAL, shop.SHOPS]
-    live = work.live.read_all(keyed)
 
     def listed(name: str) -> DataFrame:
-        selected = select_slice(live, POLICIES, name, shop.LISTED_WINDOW)
-        copied = selected.select("id", F.lit(True).alias("copied")).distinct()
+        copied = work.archiver.copied_rows(run, name).selectExpr("id", "true AS copied")
         return work.archive.read(name).select("id", "created_at").join(copied, "id", "left")
 
     return union_labelled({name: listed(name) for name in keyed}).fillna({"copied": False})

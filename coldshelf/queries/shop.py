@@ -13,6 +13,7 @@ from coldshelf.plans.ledger import Ledger, RunLog
 from coldshelf.policy import Policies
 from coldshelf.scope import Scope
 from coldshelf.scratch import scratch_folder
+from coldshelf.session import concurrently
 from coldshelf.sources.parquet import ParquetDatabase
 
 POLICIES = Policies.preset("shop")
@@ -84,8 +85,8 @@ class Workspace:
         self.spark, self.given = spark, ParquetDatabase(spark, data_dir)
         self.folder = scratch_folder(spark)
         self.policies = POLICIES.only(live) if policies is None else policies
-        self.live = self.database("live", live)
-        self.archive = self.database("archive", archive or {})
+        sides = {"live": live, "archive": archive or {}}
+        self.live, self.archive = concurrently(spark, lambda s: self.database(s, sides[s]), sides).values()
         self.ledger = Ledger(spark, self.folder / "ledger")
         self.archiver = Archiver(self.live, self.archive, self.policies, self.ledger)
 

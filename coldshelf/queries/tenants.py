@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from coldshelf.functions.rows import holds, total
 from coldshelf.operators import capacity
+from coldshelf.operators.joins import matching
 from coldshelf.operators.selection import ROWS, weighted_traits
 from coldshelf.operators.unions import union_all, union_labelled
 from coldshelf.operators.upserts import upsert
@@ -36,7 +37,8 @@ def offboard_closed_shops(spark: SparkSession, data_dir: str) -> DataFrame:
     """Move everything that closed shops own into the archive, and count it per shop and table."""
     work = shop.Workspace(spark, data_dir, POLICIES.with_tenants())
     closed = work.given.read(SHOPS).where(F.lower(F.trim("status")) == "closed").select("id")
-    before = work.live.read_all()
+    moved = work.live.read_all()
+    moved |= {name: matching(moved[name], closed.toDF("shop_id")) for name in (ORDERS, CALLS)}
     offboard(work.archiver, closed, "closed-shops").require_completed()
 
     def per_shop(tables: dict[str, DataFrame], column: str) -> DataFrame:
@@ -44,18 +46,11 @@ def offboard_closed_shops(spark: SparkSession, data_dir: str) -> DataFrame:
             name: weighted_traits(tables, POLICIES, name, lambda p: {"shop_id": F.col(p.tenant)})
             for name in tables
         }
-        return union_labelled(counts).withColumnRenamed(ROWS, column)
+        return union_labelled(counts).dropna().withColumnRenamed(ROWS, column)
 
-    states = {"before": before, "left": work.live.read_all(), "stored": work.archive.read_all()}
-    return (
-        union_all(per_shop(tables, column) for column, tables in states.items())
-        .groupBy("shop_id", "table_name")
-        .agg(
-            (total("before") - total("left")).alias("deleted_rows"),
-            total("stored").alias("archived_rows"),
-        )
-        .where("deleted_rows > 0")
-    )
+    counted = {"deleted_rows": moved, "archived_rows": work.archive.read_all()}
+    both = union_all(per_shop(tables, column) for column, tables in counted.items())
+    return both.groupBy("shop_id", "table_name").agg(*(total(name).alias(name) for name in counted))
 
 
 def tenant_footprint(spark: SparkSession, data_dir: str) -> DataFrame:

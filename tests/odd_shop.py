@@ -16,6 +16,7 @@ import pyarrow.parquet as pq
 _BOUNDS = ("2024-01-01", "2024-01-15", "2025-07-01", "2025-10-01", "2026-07-01", "2026-10-01")
 _SKIPPED_BY_DAYLIGHT_SAVING = datetime(2026, 3, 8, 2, 30)
 _TEXTS = ("", " ", "NULL", "\\N", "\\\\N", "a\\", 'say "hi", twice', "a\r\nb\n", "\\n", "é", "é", "📦")
+_TEXTS += ("long " * 20 + "a", "long " * 20 + "b")
 _STATUSES = ("active", "processing", "completed", "error1", "error2", "error2", "error3", "Active")
 _BAD_BOUNDS = ("", "2025-02-30", " 2025-07-01", "2025-07-01\n", "0000-00-00 00:00:00", "2025-7-1")
 
