@@ -9,9 +9,10 @@ import re
 import uuid
 from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _LOCAL = "file:"
+_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
 def plain_uri(reported: str) -> str:
@@ -92,6 +93,11 @@ class Folder:
         return False
 
 
+def write_parquet(rows: DataFrame, folder: Folder, partition_by: str | None = None) -> None:
+    """Write to a folder that does not exist yet. Nobody else waits for it, so it gets no marker."""
+    rows.write.option(_MARK_SUCCESS, False).parquet(folder.uri, partitionBy=partition_by)
+
+
 class TemporaryFolder:
     """A new, uniquely named `folder`, which goes away on request or when the application ends."""
 

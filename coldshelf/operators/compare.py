@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from coldshelf.errors import VerificationFailed
 from coldshelf.functions.bits import bit_of, word_of
-from coldshelf.functions.rows import differing_columns, fingerprint, holds, total, whole_row
+from coldshelf.functions.rows import differing_columns, fingerprint, holds, quoted, total, whole_row
 from coldshelf.operators.census import collect_counts
 from coldshelf.operators.joins import is_integer, near_keys
 from coldshelf.operators.unions import union_labelled
@@ -79,6 +79,17 @@ def _transfer_totals(groups: GroupedData, converted: Column) -> DataFrame:
     )
 
 
+def unchanged_keys(live: DataFrame, copies: DataFrame, key: Key) -> DataFrame:
+    """The keys of `copies` that can be deleted from `live`: no live row with that key differs.
+
+    Rows are reduced to their fingerprints, so only keys and three numbers per key are shuffled.
+    """
+    compared = (near_keys(live, copies, key), copies)
+    sides = _both_sides(*(rows.select(*key, fingerprint(rows.schema).alias("_hash")) for rows in compared))
+    all_as_copied = F.bool_or(~F.col(_IS_LIVE)) & (F.min("_hash") == F.max("_hash"))
+    return sides.groupBy(*key).agg(all_as_copied.alias("_same")).where("_same").select(*key)
+
+
 def reconcile_keys(selected: DataFrame, archive: DataFrame, key: Key, by: Sequence[str]) -> DataFrame:
     """Per group of selected rows: how many there are, how many are archived, and a `status`."""
     stored = near_keys(archive.select(*key), selected, key).distinct()
@@ -164,8 +175,9 @@ def unify(live: DataFrame, archive: DataFrame, key: Key) -> DataFrame:
     theirs = archive.withColumn("_archived", F.lit(True)).alias("theirs")
     is_live, is_archived = F.col("_live"), F.col("_archived")
     store = F.when(is_live & is_archived, "both").when(is_live, "live").otherwise("archive")
-    winning = (
-        F.when(is_live, F.col(f"ours.{name}")).otherwise(F.col(f"theirs.{name}")).alias(name)
-        for name in payload
-    )
-    return ours.join(theirs, list(key), "full").select(*key, store.alias("store"), *winning)
+
+    def winning(name: str) -> Column:
+        own, other = (F.col(f"{side}.{quoted(name)}") for side in ("ours", "theirs"))
+        return F.when(is_live, own).otherwise(other).alias(name)
+
+    return ours.join(theirs, list(key), "full").select(*key, store.alias("store"), *map(winning, payload))

@@ -19,9 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from coldshelf.errors import ConcurrentChange, InvalidJob, VerificationFailed, describe
-from coldshelf.functions.rows import fingerprint
 from coldshelf.operators.census import collect_counts
-from coldshelf.operators.compare import require_transferred, transfer_counts
+from coldshelf.operators.compare import require_transferred, transfer_counts, unchanged_keys
 from coldshelf.operators.joins import matching, without
 from coldshelf.operators.selection import as_foreign_keys
 from coldshelf.operators.upserts import distinct_rows
@@ -251,7 +250,8 @@ class _Attempt:
             require_transferred(keys, self.archive.read(name), keys.columns, name)
         table = self.live.table(name)
         undisturbed = _undisturbed(table, copy)
-        doomed = self._childless(name, keys if undisturbed else self._unchanged(table, copied))
+        unchanged = keys if undisturbed else materialize(unchanged_keys(table.rows, copied, keys.columns))
+        doomed = self._childless(name, unchanged)
         with _writing():
             try:
                 table.delete(doomed, at_most=copy.converted_rows)
@@ -285,13 +285,6 @@ class _Attempt:
                 return f"its child {child} {lack} and would be orphaned"
         return None
 
-    def _unchanged(self, table: Table, copied: DataFrame) -> DataFrame:
-        """The keys of the live rows that are still just as they were copied."""
-        key = self.keys[table.name]
-        identity = [*key, fingerprint(copied.schema).alias("_fingerprint")]
-        same = matching(table.rows.select(*identity), copied.select(*identity))
-        return materialize(same.select(*key).distinct())
-
     def _childless(self, name: str, keys: DataFrame) -> DataFrame:
         """`keys` without the parents of any child rows that have arrived since the copy."""
         for child in self.policies.children(name):

@@ -15,7 +15,7 @@ from contextvars import ContextVar
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from coldshelf.errors import InvalidJob
-from coldshelf.files import Folder, TemporaryFolder, literal_glob
+from coldshelf.files import Folder, TemporaryFolder, literal_glob, write_parquet
 from coldshelf.session import is_local
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -60,7 +60,7 @@ def scratch_scope() -> Iterator[None]:
 
 def store(rows: DataFrame, folder: Folder) -> DataFrame:
     """Write `rows` to a folder that does not exist yet, and read them from there."""
-    rows.write.parquet(folder.uri)
+    write_parquet(rows, folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(literal_glob(folder.uri))
 
 

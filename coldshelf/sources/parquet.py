@@ -6,7 +6,7 @@ table. Readers see the table before the change or after it, and a failed change
 Only files holding an affected row are rewritten, so a change costs what it touches and not what
 the table weighs.
 
-    orders.parquet                              a plain table: read, but never modified
+    orders.parquet                              a plain table: never modified, but others may add to it
     orders.table/versions/0000000002.json       the current list of files
     orders.table/<write>/part-*.parquet         the files of one write
     orders.table/period=2025-07-01/<write>/...  the same, for a table stored by period
@@ -21,7 +21,7 @@ import re
 import uuid
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import dataclass, replace
 from datetime import date
 from functools import reduce
 
@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from coldshelf.errors import ConcurrentChange, InvalidJob
-from coldshelf.files import Folder, Journal, literal_glob, plain_uri
+from coldshelf.files import Folder, Journal, literal_glob, plain_uri, write_parquet
 from coldshelf.functions.rows import holds
 from coldshelf.operators.census import row_counts
 from coldshelf.operators.joins import KeySet, near_keys
@@ -38,6 +38,7 @@ from coldshelf.operators.unions import union_all
 from coldshelf.operators.upserts import Key
 from coldshelf.session import concurrently, literal_frame
 from coldshelf.sources.base import Database, Table
+from coldshelf.sources.listing import Listing, files_of
 
 # Names the folder of the rows whose period is null.
 NO_PERIOD = "none"
@@ -49,27 +50,6 @@ _TABLE_SUFFIX = ".table"
 _PLAIN_SUFFIX = ".parquet"
 
 
-@dataclass(frozen=True)
-class _Listing:
-    """One version of a table.
-
-    Attributes:
-        schema: The table's schema as JSON.
-        files: Its data files.
-        period: SQL for the date that names a row's folder, if the table is stored by period.
-        appended: The last batch that each writer has appended.
-        origin: The plain table that the first files came from, if it has partition folders.
-        adopted: In version 1, all the files of the plain table that it takes the place of.
-    """
-
-    schema: dict
-    files: list[str] = field(default_factory=list)
-    period: str | None = None
-    appended: dict[str, int] = field(default_factory=dict)
-    origin: str | None = None
-    adopted: list[str] = field(default_factory=list)
-
-
 @dataclass(frozen=True)
 class Staged:
     """Rows that are written but not yet part of their table."""
@@ -107,12 +87,13 @@ class ParquetTable(Table):
     """A table at one version. A change fails if somebody else has published a later one."""
 
     def __init__(self, spark: SparkSession, database: Folder, name: str):
-        self.spark, self.name = spark, name
-        self._plain_places = [database / (name + _PLAIN_SUFFIX), database / name]
+        self.spark, self.name, self._database = spark, name, database
         self.folder = database / (name + _TABLE_SUFFIX)
         self._versions = Journal(self.folder / "versions")
-        self.version = self._versions.last_number() or None
-        self._listing = self._load(self.version) if self.version else self._list_plain()
+        self._last_number = self._versions.last_number()
+        places = (database / (name + _PLAIN_SUFFIX), database / name)
+        self._plain = next((place for place in places if place.exists()), None)
+        self.version, self._listing = self._open()
         self._rows: DataFrame | None = None
 
     @property
@@ -121,7 +102,7 @@ class ParquetTable(Table):
 
     @property
     def schema(self) -> StructType:
-        return StructType.fromJson(self._listing.schema) if self.exists else super().schema
+        return self._listing.schema if self.exists else super().schema
 
     @property
     def files(self) -> list[str]:
@@ -160,23 +141,23 @@ class ParquetTable(Table):
         These are replaced files, and those of writes that were never published. A write that is
         still in progress is not among them, as its files are newer than this version.
         """
-        if not self.version:
+        if not self._last_number:
             return []
         options = {"recursiveFileLookup": True, "pathGlobFilter": "*" + _PLAIN_SUFFIX}
         found = self.spark.read.load(literal_glob(self.folder.uri), "binaryFile", **options)
-        older = F.unix_millis("modificationTime") < self._versions.written_at(self.version)
+        older = F.unix_millis("modificationTime") < self._versions.written_at(self._last_number)
         own = [plain_uri(row[0]) for row in found.where(older).select("_metadata.file_path").collect()]
-        return sorted({*own, *self._load(1).adopted} - set(self.files))
+        return sorted({*own, *self._listing.superseded} - set(self.files))
 
     def create(self, schema: StructType, period: str | None = None) -> None:
         """Create the table empty. `period` is SQL for a date; each date gets its own folder."""
-        self._create(_Listing(schema.jsonValue(), period=period))
+        self._create(Listing(schema, period=period))
 
     def share(self, source: ParquetTable) -> None:
         """Create the table from the files of `source`. Later changes affect only one of the two."""
         if not source.exists:
             raise InvalidJob(f"no such table: {source.name}")
-        self._create(replace(source._listing, appended={}))
+        self._create(replace(source._listing, appended={}, superseded=[]))
 
     def stage(self, rows: DataFrame, arrange: Arrangement = _rebalanced) -> Staged:
         """Write `rows` beside the table, where they stay unseen until they are published."""
@@ -185,18 +166,18 @@ class ParquetTable(Table):
             has_rows = self._write_periods(rows, write, arrange)
         else:
             written = Observation()
-            rows.observe(written, F.count("*").alias("rows")).write.parquet((self.folder / write).uri)
+            write_parquet(rows.observe(written, F.count("*").alias("rows")), self.folder / write)
             has_rows = written.get["rows"] > 0
         place = f"period=*/{write}" if self.period and has_rows else write
         path = f"{literal_glob(self.folder.uri)}/{place}"
         staged = self.spark.read.schema(rows.schema).parquet(path)
-        return Staged(path, _files_of(staged) if has_rows else [], staged)
+        return Staged(path, files_of(staged) if has_rows else [], staged)
 
     def _write_periods(self, rows: DataFrame, write: str, arrange: Arrangement) -> bool:
         """Write in one job, then give each period's files their place. False if there are none."""
         target = self.folder / write
         label = F.coalesce(F.expr(self.period).cast("date").cast("string"), F.lit(NO_PERIOD))
-        arrange(rows.withColumn(_PERIOD, label), _PERIOD).write.partitionBy(_PERIOD).parquet(target.uri)
+        write_parquet(arrange(rows.withColumn(_PERIOD, label), _PERIOD), target, partition_by=_PERIOD)
         parts = target.names()
         for part in parts:
             (target / part).move_to(self.folder / f"period={part.partition('=')[2]}" / write)
@@ -209,11 +190,15 @@ class ParquetTable(Table):
         appended: Mapping[str, int] | None = None,
     ) -> None:
         """Take files out of the table and put staged rows in, as one step."""
-        listing = self._listing or _Listing(added[0].rows.schema.jsonValue())
-        removed = set(removed)
-        files = [file for file in listing.files if file not in removed]
-        files += [file for staged in added for file in staged.files]
-        self._commit(replace(listing, files=files, appended=listing.appended | (appended or {})))
+        listing, removed = self._listing or Listing(added[0].rows.schema), set(removed)
+        kept = [file for file in listing.files if file not in removed]
+        changed = replace(
+            listing,
+            files=kept + [file for staged in added for file in staged.files],
+            appended=listing.appended | (appended or {}),
+            superseded=listing.superseded + sorted(filter(self._is_plain, removed)),
+        )
+        self._commit(changed)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Make `rows` the table's whole content. With its own rows, this merges small files."""
@@ -315,33 +300,28 @@ class ParquetTable(Table):
             reader = reader.option("basePath", base) if base else reader
             yield reader.parquet(*map(literal_glob, members))
 
-    def _list_plain(self) -> _Listing | None:
-        place = next((place for place in self._plain_places if place.exists()), None)
-        if place is None:
-            return None
-        rows = self.spark.read.parquet(literal_glob(place.uri))
-        files = _files_of(rows)
-        partitioned = any("=" in file.removeprefix(place.uri) for file in files)
-        return _Listing(rows.schema.jsonValue(), files, origin=place.uri if partitioned else None)
+    def _is_plain(self, file: str) -> bool:
+        return self._plain is not None and f"{file}/".startswith(f"{self._plain.uri}/")
 
-    def _load(self, version: int) -> _Listing:
-        return _Listing(**self._versions.read(version))
+    def _open(self) -> tuple[int | None, Listing | None]:
+        """The version and its files. With plain files that no version lists yet, there is none."""
+        if not self._last_number:
+            return None, self._plain and Listing.of_plain(self.spark, self._plain)
+        stored = Listing.from_record(self._versions.read(self._last_number), self._database)
+        listing = stored.with_arrivals(self.spark, self._plain) if self._plain else stored
+        return (self._last_number if listing.files == stored.files else None), listing
 
-    def _create(self, listing: _Listing) -> None:
+    def _create(self, listing: Listing) -> None:
         if self.exists:
             raise InvalidJob(f"the table {self.name} already exists")
         self._commit(listing)
 
-    def _commit(self, listing: _Listing) -> None:
-        version = (self.version or 0) + 1
-        listing = replace(listing, adopted=[] if self.version else self.files)
-        if not self._versions.write(version, asdict(listing)):
+    def _commit(self, listing: Listing) -> None:
+        number = self._last_number + 1
+        if not self._versions.write(number, listing.to_record(self._database)):
             raise ConcurrentChange(f"{self.name} was changed by another writer")
-        self.version, self._listing, self._rows = version, listing, None
-
-
-def _files_of(rows: DataFrame) -> list[str]:
-    return sorted(map(plain_uri, rows.inputFiles()))
+        self.version = self._last_number = number
+        self._listing, self._rows = listing, None
 
 
 class ParquetDatabase(Database):

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from coldshelf.errors import InvalidJob
 from coldshelf.files import Folder, Journal
 from coldshelf.functions.rows import holds
-from coldshelf.operators.compare import require_transferred
+from coldshelf.operators.compare import require_transferred, unchanged_keys
 from coldshelf.operators.joins import join_lookup, matching, will_be_broadcast
 from coldshelf.operators.selection import as_foreign_keys, select_slice
 from coldshelf.operators.unions import union_all
@@ -62,7 +62,10 @@ class StreamArchiver:
         return for_each_batch(stream, self._place("progress"), apply)
 
     def move(self, name: str, stream: DataFrame, live: Database) -> DataStreamWriter:
-        """Archive a dated table, deleting each batch from `live` once it is committed and checked."""
+        """Archive a dated table, deleting each batch from `live` once it is committed and checked.
+
+        A live row that has changed since it was streamed stays until its new version arrives.
+        """
         policy = self.policies[name]
         if policy.kind != Kind.DATED or not policy.key or self.policies.children(name):
             raise InvalidJob(f"{name} is not a dated table with a key and without children")
@@ -71,10 +74,12 @@ class StreamArchiver:
             rows = self._selected(name, batch)
             path = self._store(name, rows, batch_id)
             moved = require_transferred(rows, self.archive.read(name), policy.key, name)
-            keys = self.archive.table(name).read_written(path).select(*policy.key)
-            deleted = live.table(name).delete(keys)
-            # A batch that is delivered again may have been deleted the first time.
-            counts = {"batch_id": batch_id, "moved": moved, "deleted": deleted or moved}
+            copies, table = self.archive.table(name).read_written(path), live.table(name)
+            deleted = table.delete(materialize(unchanged_keys(table.rows, copies, policy.key)))
+            if deleted < moved:
+                # A batch that is delivered again may have been deleted the first time.
+                deleted = max(moved - matching(table.rows, copies.select(*policy.key)).count(), 0)
+            counts = {"batch_id": batch_id, "moved": moved, "deleted": deleted}
             self.moved_batches.write(batch_id + 1, counts)
 
         return for_each_batch(stream, self._place("progress"), apply)

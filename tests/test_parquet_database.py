@@ -1,3 +1,5 @@
+import posixpath
+import shutil
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -102,6 +104,43 @@ def test_a_file_that_never_was_part_of_a_plain_table_is_not_retired(spark, archi
     assert archive.table("plain").retired_files() == [first]
 
 
+def test_files_added_to_a_plain_table_are_seen_after_it_has_been_changed(spark, archive):
+    plain = (archive.folder / "plain").uri
+    _numbers(spark, 0, 4).write.partitionBy("value").parquet(plain)
+    archive.table("plain").delete(spark.range(2))
+    _numbers(spark, 4, 6, "new").write.partitionBy("value").mode("append").parquet(plain)
+
+    table = archive.table("plain")
+    assert table.version is None
+    assert table.delete(spark.range(3, 5)) == 2
+    assert archive.table("plain").version == 2
+    assert set(tuples(archive.read("plain"))) == {(2, "old"), (5, "new")}
+
+
+@pytest.mark.parametrize("changed_before", [False, True])
+def test_a_column_that_only_later_files_have_survives_a_rewrite(spark, archive, changed_before):
+    plain = archive.folder / "plain"
+    spark.range(3).write.parquet((plain / "day=1").uri)
+    if changed_before:
+        archive.table("plain").delete(spark.range(1))
+    _numbers(spark, 3, 5).write.parquet((plain / "day=2").uri)
+
+    archive.table("plain").delete_where(F.col("id").isin(0, 1, 3))
+    assert set(tuples(archive.read("plain").select("id", "day", "value"))) == {(2, 1, None), (4, 2, "old")}
+
+
+def test_a_copy_of_a_database_reads_its_own_files_and_needs_no_retired_one(spark, tmp_path):
+    _numbers(spark, 0, 20, files=2).write.parquet(str(tmp_path / "first" / "plain"))
+    table = ParquetDatabase(spark, tmp_path / "first").table("plain")
+    table.delete(spark.range(5))
+    retired = [posixpath.basename(file) for file in table.retired_files()]
+    shutil.copytree(tmp_path / "first", tmp_path / "second", ignore=shutil.ignore_patterns(*retired))
+
+    copy = ParquetDatabase(spark, tmp_path / "second").table("plain")
+    assert all("/second/" in file for file in copy.files)
+    assert (len(retired), copy.retired_files(), ids(copy.rows)) == (1, [], [*range(5, 20)])
+
+
 def test_a_shared_table_is_independent_and_never_retires_its_sources_files(spark, table, tmp_path):
     copy = ParquetDatabase(spark, tmp_path / "copy").table("numbers")
     copy.share(table)

@@ -1,10 +1,12 @@
 from datetime import datetime, timedelta
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from coldshelf import ParquetDatabase
 from coldshelf.errors import InvalidJob
 from coldshelf.session import literal_frame
+from coldshelf.sources.faults import Interrupted, Interruption, raising
 from coldshelf.streaming import monitors
 from coldshelf.streaming.archive import StreamArchiver
 from coldshelf.streaming.feed import drain, read_feed
@@ -54,6 +56,26 @@ def test_a_move_records_each_batch(streamer, live, inbox):
     assert ids(live.read("activity")) == [21, 23]
 
 
+def test_a_move_spares_a_row_that_has_changed_since_it_was_streamed(spark, streamer, live, inbox):
+    activity = inbox("activity")
+    activity.deliver(22)
+    live.table("activity").update(spark.range(22, 23), {"user_id": 2})
+    drain(streamer.move("activity", activity.stream, live))
+    assert streamer.moved_batches.read(1) == {"batch_id": 0, "moved": 1, "deleted": 0}
+    assert ids(live.read("activity").where("user_id = 2")) == [22]
+
+
+def test_a_batch_that_was_deleted_just_before_a_stop_is_still_recorded(streamer, live, inbox):
+    activity = inbox("activity")
+    activity.deliver(22)
+    stop = Interruption("activity", "delete", raising(RuntimeError("stop")), after=True)
+    with pytest.raises(StreamingQueryException):
+        drain(streamer.move("activity", activity.stream, Interrupted(live, stop)))
+    drain(streamer.move("activity", activity.stream, live))
+    assert streamer.moved_batches.read(1) == {"batch_id": 0, "moved": 1, "deleted": 1}
+    assert (ids(live.read("activity")), ids(streamer.archive.read("activity"))) == ([21, 23], [22])
+
+
 def test_a_parent_cannot_be_moved_from_a_stream(streamer, live, inbox):
     with pytest.raises(InvalidJob):
         streamer.move("orders", inbox("orders").stream, live)
