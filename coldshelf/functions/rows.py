@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,6 +16,14 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def constants(values: Mapping[str, object], schema: StructType) -> dict[str, Column]:
+    """Values for named columns, each as the type that its column has in `schema`."""
+    return {
+        name: F.lit(None if value is None else str(value)).cast(schema[name].dataType)
+        for name, value in values.items()
+    }
+
+
 def holds(condition: Column) -> Column:
     """A condition with null read as false, so that negating it keeps the undecided rows."""
     return F.coalesce(condition, F.lit(False))

@@ -84,7 +84,7 @@ def unchanged_keys(live: DataFrame, copies: DataFrame, key: Key) -> DataFrame:
 
     Rows are reduced to their fingerprints, so only keys and three numbers per key are shuffled.
     """
-    compared = (near_keys(live, copies, key), copies)
+    compared = near_keys(live, copies, key), copies.drop(*set(copies.columns) - set(live.columns))
     sides = _both_sides(*(rows.select(*key, fingerprint(rows.schema).alias("_hash")) for rows in compared))
     all_as_copied = F.bool_or(~F.col(_IS_LIVE)) & (F.min("_hash") == F.max("_hash"))
     return sides.groupBy(*key).agg(all_as_copied.alias("_same")).where("_same").select(*key)

@@ -7,9 +7,15 @@ from pyspark.sql import functions as F
 
 from coldshelf.functions.rows import fingerprint, holds, total, whole_row
 from coldshelf.functions.times import month_start
-from coldshelf.operators.compare import DIFFERS, MISSING, SAME, VERDICT, with_copy_verdict
+from coldshelf.operators.compare import DIFFERS, MISSING, SAME, VERDICT, reconcile_keys, with_copy_verdict
 from coldshelf.operators.joins import join_lookup, matching, without
-from coldshelf.operators.selection import Tables, as_foreign_keys, select_slice, with_traits
+from coldshelf.operators.selection import (
+    Tables,
+    as_foreign_keys,
+    select_slice,
+    with_traits,
+    without_repeats,
+)
 from coldshelf.operators.unions import union_all
 from coldshelf.operators.upserts import Key, has_null
 from coldshelf.policy import Policies, TablePolicy
@@ -50,6 +56,17 @@ def find_orphans(own: Tables, other: Tables, policies: Policies, child: str) ->
     return located.withColumn("reason", reason.otherwise("nowhere")).drop("_elsewhere")
 
 
+def reconcile_months(
+    live: Tables, archive: Tables, policies: Policies, name: str, scope: Scope
+) -> DataFrame:
+    """The result of `reconcile_keys` for each `month_start` of a table's slice of a window."""
+    root = policies.root(name)
+    narrowed = {**live, root: select_slice(live, policies, root, scope)}
+    dated = with_traits(narrowed, policies, name, lambda p: {"month_start": month_start(p.time)})
+    selected = dated.dropna(subset="month_start")
+    return reconcile_keys(selected, archive[name], policies[name].key, ["month_start"])
+
+
 def endangered_rows(
     live: Tables, archive: Tables, policies: Policies, name: str, cutoff: Bound
 ) -> DataFrame:
@@ -62,7 +79,8 @@ def endangered_rows(
 
     def side(tables: Tables, scope: Scope, row: str, deleted: str) -> DataFrame:
         flagged = with_traits(tables, policies, name, lambda p: {deleted: scope.condition(p)})
-        return flagged.select(*key, whole_row(tables[name].schema).alias(row), deleted)
+        compared = flagged.select(*key, whole_row(tables[name].schema).alias(row), deleted)
+        return without_repeats(compared, policies[name])
 
     pairs = side(live, Scope.before(cutoff), "_live", "_purged").join(
         side(archive, Scope.after(cutoff), "_archive", "_trimmed"), key, "full"
@@ -90,7 +108,8 @@ def verify_families(
 
     def members(name: str) -> DataFrame:
         owned = with_traits(candidates, policies, name, lambda policy: owner)
-        compared = with_copy_verdict(owned.dropna(subset=[*owner]), archive[name], policies[name].key)
+        copies = without_repeats(archive[name], policies[name])
+        compared = with_copy_verdict(owned.dropna(subset=[*owner]), copies, policies[name].key)
         return compared.select(*owner, VERDICT, F.lit(name == parent).alias("_is_parent"))
 
     is_parent, verdict = F.col("_is_parent"), F.col(VERDICT)

@@ -8,7 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coldshelf.functions.rows import holds, or_zero
+from coldshelf.functions.times import month_start
 from coldshelf.operators.joins import join_lookup, matching, without
+from coldshelf.operators.upserts import distinct_rows
 from coldshelf.policy import Kind, Policies, TablePolicy
 from coldshelf.scope import Scope, Selection
 
@@ -19,6 +21,14 @@ Traits = Callable[[TablePolicy], Mapping[str, Column]]
 
 ROWS = "row_count"
 
+# The added column in which a child row holds the month of its parent, where it is stored by that.
+PARENT_MONTH = "parent_month"
+
+
+def without_repeats(rows: DataFrame, policy: TablePolicy) -> DataFrame:
+    """One row per key. Only a table that is declared to repeat rows pays for a shuffle."""
+    return distinct_rows(rows) if policy.repeats else rows
+
 
 def as_foreign_keys(parents: DataFrame, policies: Policies, child: str, *others: str) -> DataFrame:
     """The keys of parent rows under the names that they have in `child`, and other columns."""
@@ -75,6 +85,10 @@ def with_traits(tables: Tables, policies: Policies, name: str, traits: Traits) -
     return join_lookup(rows, lookup, policy.foreign_key, "left")
 
 
+def with_parent_month(tables: Tables, policies: Policies, child: str) -> DataFrame:
+    return with_traits(tables, policies, child, lambda policy: {PARENT_MONTH: month_start(policy.time)})
+
+
 def weighted_traits(tables: Tables, policies: Policies, name: str, traits: Traits) -> DataFrame:
     """The traits that `with_traits` would assign, each row standing for `row_count` table rows.
 

@@ -18,18 +18,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from coldshelf.errors import ConcurrentChange, InvalidJob, VerificationFailed, describe
+from coldshelf.errors import ConcurrentChange, VerificationFailed, describe
 from coldshelf.operators.census import collect_counts
 from coldshelf.operators.compare import require_transferred, transfer_counts, unchanged_keys
 from coldshelf.operators.joins import matching, without
-from coldshelf.operators.selection import as_foreign_keys
-from coldshelf.operators.upserts import distinct_rows
+from coldshelf.operators.selection import (
+    PARENT_MONTH,
+    as_foreign_keys,
+    with_parent_month,
+    without_repeats,
+)
 from coldshelf.plans.ledger import COPY, DELETE, Ledger, RunLog, Step
 from coldshelf.policy import Kind, Policies
 from coldshelf.scope import Scope, Selection
 from coldshelf.scratch import materialize
 from coldshelf.session import concurrently
-from coldshelf.sources.base import Database, Table
+from coldshelf.sources.base import Database, Table, require_separate
 from coldshelf.status import Outcome, Status
 
 log = logging.getLogger(__name__)
@@ -106,15 +110,14 @@ class _Attempt:
     def __init__(self, archiver: Archiver, job: ArchiveJob):
         self.archiver, self.job, self.policies = archiver, job, archiver.policies
         self.live, self.archive, self.spark = archiver.live, archiver.archive, archiver.live.spark
-        if self.live.is_same_as(self.archive):
-            raise InvalidJob("the live database and the archive are the same database")
+        require_separate(self.live, self.archive)
         archiver.check_connections()
         available = self.live.table_names()
         self.names = self.policies.requested(available, job.tables)
 
-        needed = {table for name in self.names for table in self.policies.lineage(name)}
+        needed = self.policies.with_parents(self.names)
         self.keys: dict[str, tuple[str, ...]] = {name: self.policies[name].key for name in needed}
-        schemas = self.live.for_tables(self._inspect, sorted(needed & set(available)))
+        schemas = self.live.for_tables(self._inspect, (name for name in needed if name in available))
         self.policies.check(available, {name: s for name, s in schemas.items() if s is not None})
 
         deletable = (n for n in self.names if self.policies[n].transactional and self.keys[n])
@@ -201,11 +204,19 @@ class _Attempt:
             return table.pruned(self.job.scope.select(name, rows, policy), policy.key)
         if policy.kind != Kind.CHILD:
             return rows
-        if self.log.step(policy.parent, COPY).completed:
-            parents = self._copied(policy.parent)
-        else:
-            parents = self._slice(self.live.table(policy.parent))
-        return matching(rows, as_foreign_keys(parents, self.policies, name))
+        return matching(rows, as_foreign_keys(self._parents(policy.parent), self.policies, name))
+
+    def _parents(self, name: str) -> DataFrame:
+        if self.log.step(name, COPY).completed:
+            return self._copied(name).drop(PARENT_MONTH)
+        return self._slice(self.live.table(name))
+
+    def _placed(self, stored: Table, rows: DataFrame) -> DataFrame:
+        """`rows` with their parent's month, if that is what the archived table is stored by."""
+        if not stored.needs_parent_month(rows):
+            return rows
+        above = {name: self._parents(name) for name in self.policies.lineage(stored.name)[1:]}
+        return with_parent_month({**above, stored.name: rows}, self.policies, stored.name)
 
     def _copy(self, step: Step) -> Step:
         name = step.table_name
@@ -219,8 +230,8 @@ class _Attempt:
     def _upsert(self, name: str, selected: DataFrame, source: Table) -> dict:
         policy, key = self.policies[name], self.keys[name]
         with _writing():
-            rows = distinct_rows(selected) if policy.repeats else selected
-            path = self.archive.table(name).upsert(rows, key, policy.unique)
+            stored = self.archive.table(name)
+            path = stored.upsert(self._placed(stored, without_repeats(selected, policy)), key, policy.unique)
         stored = self.archive.table(name)
         sizes = stored.count_as("dest_total_rows"), source.count_as("source_total_rows")
         counts = transfer_counts(selected, stored.rows, key, *sizes, written=stored.read_written(path))

@@ -13,18 +13,20 @@ from pyspark.sql import functions as F
 
 from coldshelf.errors import InvalidJob
 from coldshelf.functions.rows import quoted
-from coldshelf.functions.times import month_start
 from coldshelf.operators.compare import require_transferred
 from coldshelf.operators.joins import estimated_bytes
-from coldshelf.operators.selection import Tables, as_foreign_keys, select_slice, with_traits
+from coldshelf.operators.selection import (
+    PARENT_MONTH,
+    Tables,
+    as_foreign_keys,
+    select_slice,
+    with_parent_month,
+)
 from coldshelf.operators.upserts import Key, distinct_rows
 from coldshelf.policy import Policies
 from coldshelf.scope import Bound, Scope, parse_bound
 from coldshelf.sources.parquet import NO_PERIOD, Arrangement, ParquetDatabase, ParquetTable
 
-# The added column in which a stored child row holds the month of its parent.
-PARENT_MONTH = "parent_month"
-
 TARGET_FILE_BYTES = 256 << 20
 
 
@@ -41,13 +43,11 @@ def store_by_month(database: ParquetDatabase, tables: Tables, policies: Policies
     """Create tables with one folder per month, and fill them.
 
     A child row lies in its parent's month, so that a whole month can expire unread. Rows without a
-    time and orphans share one more folder.
+    time and orphans share one more folder. Archive jobs and repairs keep up this layout.
     """
 
     def store(name: str) -> None:
-        rows = tables[name]
-        if policies[name].parent:
-            rows = with_traits(tables, policies, name, lambda p: {PARENT_MONTH: month_start(p.time)})
+        rows = with_parent_month(tables, policies, name) if policies[name].parent else tables[name]
         table = database.table(name)
         table.create(rows.schema, _month_period(policies, name))
         table.overwrite(rows)
@@ -59,7 +59,9 @@ def store_by_month(database: ParquetDatabase, tables: Tables, policies: Policies
 def expire_months(database: ParquetDatabase, policies: Policies, cutoff: Bound) -> None:
     """Purge tables made by `store_by_month`, reading no month but the one with the cutoff in it.
 
-    Earlier months are dropped from the tables as a whole, and later ones are not looked at.
+    Earlier months are dropped from the tables as a whole, and later ones are not looked at. A child
+    goes by the month it was stored under, so use a plain purge if a parent's time has been corrected
+    without its children being copied again.
     """
     scope, boundary = Scope.before(cutoff), parse_bound(cutoff).date().replace(day=1)
     tables = database.for_tables(database.table, policies.transactional())

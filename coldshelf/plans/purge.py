@@ -56,8 +56,7 @@ class _Deletion:
         return self._delete(keys, lambda t: t.delete_where(scope.condition(self.policies[t.name])))
 
     def of_selection(self, selection: Selection) -> dict[str, int]:
-        if keyless := [name for name in self.dated if not self.policies[name].key]:
-            raise InvalidJob(f"{', '.join(keyless)} has no key to delete by")
+        self.policies.require_keys(self.dated)
         return self.of_keys(
             self.database.for_tables(lambda n: materialize(self._keys(n, selection)), self.dated)
         )

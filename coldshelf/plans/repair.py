@@ -11,8 +11,12 @@ from pyspark.sql.types import StructType
 from coldshelf.errors import InvalidJob, VerificationFailed
 from coldshelf.operators.compare import DIFFERS, MISSING, SAME, VERDICT, with_copy_verdict
 from coldshelf.operators.joins import matching, without
-from coldshelf.operators.selection import select_slice
-from coldshelf.operators.upserts import distinct_rows
+from coldshelf.operators.selection import (
+    PARENT_MONTH,
+    select_slice,
+    with_parent_month,
+    without_repeats,
+)
 from coldshelf.plans.archive import ArchiveJob, Archiver
 from coldshelf.plans.ledger import RunLog
 from coldshelf.policy import Policies
@@ -26,13 +30,12 @@ from coldshelf.sources.dump import read_dump
 def _slices(database: Database, policies: Policies, scope: Scope) -> dict[str, DataFrame]:
     """The slice of every transactional table, with one row per key."""
     names = policies.transactional()
-    if keyless := [name for name in names if not policies[name].key]:
-        raise InvalidJob(f"{', '.join(keyless)} has no key to compare rows by")
+    policies.require_keys(names)
     tables = database.read_checked(policies.only(names), names)
 
     def keyed_slice(name: str) -> DataFrame:
         rows = database.table(name).stable(select_slice(tables, policies, name, scope))
-        return distinct_rows(rows) if policies[name].repeats else rows
+        return without_repeats(rows, policies[name])
 
     return database.for_tables(keyed_slice, names)
 
@@ -49,6 +52,8 @@ def repair_archive(live: Database, archive: Database, policies: Policies, scope:
         selected, key = slices[name], policies[name].key
         verdict = F.col(VERDICT)
         table = archive.table(name)
+        if table.needs_parent_month(selected):
+            selected = with_parent_month(slices, policies, name)
         compared = with_copy_verdict(selected, table.rows if table.exists else selected.limit(0), key)
         changes, found = materialize_with_totals(
             compared.where(verdict != SAME).select(*key, VERDICT),
@@ -90,7 +95,8 @@ def restore(
     def bring_back(name: str) -> DataFrame:
         key, table = list(policies[name].key), live.table(name)
         present = table.rows.select(*key).distinct().withColumn("restored", F.lit(False))
-        compared = materialize(slices[name].join(present, key, "left").fillna({"restored": True}))
+        selected = slices[name].drop(*{PARENT_MONTH} - set(table.schema.names))
+        compared = materialize(selected.join(present, key, "left").fillna({"restored": True}))
         table.upsert(compared.where("restored").drop("restored"), key)
         return compared
 
@@ -102,9 +108,9 @@ def restore(
 
 def sweep_orphans(archiver: Archiver, parent: str, run_id: str) -> RunLog:
     """Move the live child rows whose parent is in the archive and no longer live."""
-    key = archiver.policies[parent].key
-    archived, live = (side.read(parent).select(*key) for side in (archiver.archive, archiver.live))
-    gone = materialize(without(archived, live))
+    policy = archiver.policies.require_dated(parent)
+    archived = archiver.archive.read(parent).select(*policy.key, policy.time)
+    gone = materialize(without(archived, archiver.live.read(parent).select(*policy.key)))
     selection = Selection(f"{parent} that are only archived", lambda name, rows, policy: gone)
     children = [name for name in archiver.policies.family(parent) if name != parent]
     if not children:

@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from coldshelf.errors import InvalidJob, SchemaMismatch
 from coldshelf.functions.rows import total
 from coldshelf.functions.times import moment
 from coldshelf.operators import chains
@@ -18,7 +19,10 @@ from coldshelf.plans.purge import delete_families, delete_slice
 from coldshelf.policy import Policies, TablePolicy
 from coldshelf.scope import Bound, Scope, Selection, parse_bound
 from coldshelf.scratch import materialize
-from coldshelf.sources.base import Database
+from coldshelf.sources.base import Database, read_copies, require_separate, schema_differences
+
+# About as far back as a timestamp can reach; any longer retention keeps everything too.
+_LONGEST_RETENTION_DAYS = 100_000_000
 
 
 def purge_verified(
@@ -29,13 +33,29 @@ def purge_verified(
     Returns:
         The result of `verify_families` for every old parent, as it was before the purge.
     """
-    family = policies.family(parent)
-    sides = live.read_all(family), archive.read_all(family)
-    verdicts = materialize(verify_families(*sides, policies, parent, Scope.before(cutoff)))
+    policies.require_dated(parent)
+    policies.require_keys(policies.family(parent))
+    require_separate(live, archive)
+    tables = live.read_all(policies.family(parent))
+    copies = read_copies(archive, tables)
+    for name, copy in copies.items():
+        if differing := schema_differences(tables[name].schema, copy.schema):
+            raise SchemaMismatch(name, differing)
+    verdicts = materialize(verify_families(tables, copies, policies, parent, Scope.before(cutoff)))
     delete_families(live, policies, parent, verdicts.where("verified").select(*policies[parent].key))
     return verdicts
 
 
+def tenant_cutoffs(settings: DataFrame, tenant: str, days: str, now: Bound) -> DataFrame:
+    """The `cutoff` of each `tenant` that keeps its rows for a positive number of `days`.
+
+    Of several settings for one tenant, the longest counts.
+    """
+    kept_for = F.make_dt_interval(F.least(F.max(days), F.lit(_LONGEST_RETENTION_DAYS)).cast("int"))
+    per_tenant = settings.where(F.col(days) > 0).groupBy(F.col(tenant).alias("tenant"))
+    return per_tenant.agg((moment(parse_bound(now)) - kept_for).alias("cutoff"))
+
+
 def purge_by_tenant(
     database: Database, policies: Policies, cutoffs: DataFrame, default_cutoff: Bound
 ) -> DataFrame:
@@ -48,12 +68,13 @@ def purge_by_tenant(
         Per `table_name` and `tenant`: the `cutoff`, the `deleted_rows` and the `kept_rows`.
         Orphans count under the null tenant.
     """
-    names = policies.with_tenants()
+    if not (names := policies.with_tenants()):
+        raise InvalidJob("no transactional table has a tenant column")
+    cutoffs = materialize(cutoffs.select("tenant", "cutoff"))
     cutoff = F.coalesce("_cutoff", moment(parse_bound(default_cutoff)))
 
     def with_cutoffs(rows: DataFrame, tenant: str) -> DataFrame:
-        lookup = cutoffs.select("tenant", "cutoff").toDF(tenant, "_cutoff")
-        return join_lookup(rows, lookup, [tenant], "left")
+        return join_lookup(rows, cutoffs.toDF(tenant, "_cutoff"), [tenant], "left")
 
     def expired(name: str, rows: DataFrame, policy: TablePolicy) -> DataFrame:
         return with_cutoffs(rows, policy.tenant).where(F.col(policy.time) < cutoff).drop("_cutoff")
@@ -77,8 +98,9 @@ def purge_by_tenant(
 
 def linked_rows(rows: DataFrame, policy: TablePolicy, link: str, scope: Scope) -> DataFrame:
     """A self-linked table as the chain operators take it, with the rows in `scope` marked."""
-    (key,) = policy.key
-    return rows.select(key, link, scope.condition(policy)).toDF("id", "parent", "marked")
+    if len(policy.key) != 1 or link not in rows.columns:
+        raise InvalidJob(f"following links needs a key of one column, and a column {link}")
+    return rows.select(*policy.key, link, scope.condition(policy)).toDF("id", "parent", "marked")
 
 
 def purge_with_descendants(
@@ -98,7 +120,7 @@ def purge_with_descendants(
         Each deleted row's key, its `depth` below its nearest old ancestor `root_id`, and its
         deleted child rows.
     """
-    policy, tables = policies[name], database.read_all(policies.family(name))
+    policy, tables = policies.require_dated(name), database.read_all(policies.family(name))
     doomed = chains.descendants(linked_rows(tables[name], policy, link, Scope.before(cutoff)))
     doomed = doomed.withColumnRenamed("id", *policy.key)
     report = materialize(with_child_counts(doomed, tables, policies, counted))
@@ -123,7 +145,7 @@ def purge_old_chains(
         Each old row's key, its `chain_id` and `chain_rows`, whether it was `purged`, and its
         deleted child rows.
     """
-    policy, tables = policies[name], database.read_all(policies.family(name))
+    policy, tables = policies.require_dated(name), database.read_all(policies.family(name))
     rows = chains.with_chains(linked_rows(tables[name], policy, link, Scope.before(cutoff)))
     old = rows.where("marked").select("id", "chain_id", "chain_rows", "all_marked")
     old = old.toDF(*policy.key, "chain_id", "chain_rows", "purged")

@@ -9,95 +9,26 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coldshelf.errors import DatabaseError, InvalidJob
-from coldshelf.functions.times import moment
-from coldshelf.operators.history import RUN_AND_TABLE
+from coldshelf.errors import DatabaseError
 from coldshelf.operators.joins import matching
-from coldshelf.operators.schedules import due_queue, is_due, job_specs, queue_fates, queue_report
-from coldshelf.operators.selection import select_slice
-from coldshelf.operators.upserts import distinct_rows
-from coldshelf.pace import DEFAULT_BATCH_SIZE, Pace
+from coldshelf.operators.schedules import due_queue, queue_fates, queue_report
+from coldshelf.operators.selection import select_slice, without_repeats
 from coldshelf.plans.archive import ArchiveJob, Archiver
+from coldshelf.plans.control import SCHEDULES, Control
 from coldshelf.plans.lease import Lease
-from coldshelf.plans.ledger import REPORT_SCHEMA, RunLog
+from coldshelf.plans.ledger import RunLog
 from coldshelf.plans.paced import BATCH_SCHEMA, copy_paced
 from coldshelf.policy import Kind, TablePolicy
 from coldshelf.scope import Bound, Scope, Selection
 from coldshelf.session import literal_frame
-from coldshelf.sources.base import Database
-from coldshelf.sources.connection import Endpoint
 from coldshelf.sources.parquet import ParquetDatabase
 from coldshelf.status import RUNNING, Outcome, Status
 
 log = logging.getLogger(__name__)
 
-SCHEDULES = "schedules"
-PROGRESS_LOG = "process_log"
-REPORTS = "run_reports"
-
-_REPORT_SCHEMA = f"scheduler_id bigint, {REPORT_SCHEMA}"
-
-
-@dataclass(frozen=True)
-class Control:
-    """The control database: the requested runs, and one report row per run and table."""
-
-    database: Database
-
-    def next_due(self, now: Bound) -> Row | None:
-        """The spec of the oldest due, unfinished transfer."""
-        return due_queue(self.database.read(SCHEDULES), now).orderBy("turn").first()
-
-    def next_connection_test(self, now: Bound, after: int | None = None) -> int | None:
-        """The least id, above `after`, of a due schedule that only asks for a connection test."""
-        due = job_specs(self.database.read(SCHEDULES)).where(F.col("is_test") & is_due(now))
-        later = due if after is None else due.where(F.col("scheduler_id") > after)
-        return later.agg(F.min("scheduler_id")).first()[0]
-
-    def pace(self, scheduler_id: int) -> Pace:
-        """A schedule's batch size and pause as they are now. Unusable values mean the defaults."""
-        spec = job_specs(self._schedule(scheduler_id)).first()
-        size = spec.batch_size if spec.batch_size > 0 else DEFAULT_BATCH_SIZE
-        return Pace(size, max(spec.sleep_time, 0))
-
-    def endpoints(self, scheduler_id: int, kind: str = "mysql") -> tuple[Endpoint, Endpoint]:
-        """The live database and the archive that a schedule names."""
-        row = self._schedule(scheduler_id).first()
-        source, destination = (
-            Endpoint(
-                f"jdbc:{kind}://{row[f'{side}_host']}:{row[f'{side}_port']}/{row[f'{side}_db_name']}",
-                user=row[f"{side}_user_name"],
-                password=row[f"{side}_pass"],
-                ca_certificate=row[f"{side}_ca_cert"],
-            )
-            for side in ("src", "dest")
-        )
-        return source, destination
-
-    def mark(self, scheduler_id: int, **values) -> None:
-        key = literal_frame(self.database.spark, [(scheduler_id,)], "id bigint")
-        self.database.table(SCHEDULES).update(key, values)
-
-    def has_progress_after(self, scheduler_id: int, since: datetime) -> bool:
-        """Whether the progress log, if there is one, shows later work on a schedule."""
-        writes = self.database.table(PROGRESS_LOG)
-        recent = (F.col("scheduler_id") == scheduler_id) & (F.col("written_at") > moment(since))
-        return writes.exists and not writes.rows.where(recent).isEmpty()
-
-    def reports(self) -> DataFrame:
-        table = self.database.table(REPORTS)
-        return table.rows if table.exists else literal_frame(self.database.spark, [], _REPORT_SCHEMA)
-
-    def store_report(self, scheduler_id: int, run: RunLog) -> None:
-        rows = run.report().select(F.lit(scheduler_id).cast("long").alias("scheduler_id"), "*")
-        self.database.table(REPORTS).upsert(rows, RUN_AND_TABLE)
-
-    def _schedule(self, scheduler_id: int) -> DataFrame:
-        return self.database.read(SCHEDULES).where(F.col("id") == scheduler_id)
-
 
 @dataclass(frozen=True)
 class Poll:
@@ -194,16 +125,15 @@ def copy_due_table_paced(
     Returns:
         The `scheduler_id` and the batches of `copy_paced`; no rows if nothing is due.
     """
+    archiver.policies.require_keys([name])
     spec, policy = control.next_due(now), archiver.policies[name]
-    if not policy.key:
-        raise InvalidJob(f"{name} needs a key to be copied in batches")
     if spec is None:
         return literal_frame(archiver.live.spark, [], f"scheduler_id bigint, {BATCH_SCHEMA}")
     number, window = spec.scheduler_id, Scope.between(spec.window_start, spec.window_end)
     tables = archiver.live.read_all(archiver.policies.lineage(name))
     rows = select_slice(tables, archiver.policies, name, window)
     batches = copy_paced(
-        distinct_rows(rows) if policy.repeats else rows,
+        without_repeats(rows, policy),
         policy.key,
         archiver.archive,
         name,
@@ -227,6 +157,7 @@ def drain_queue(
         The `queue_report` for the dated table `parent`.
     """
     spark, policies = archiver.live.spark, archiver.policies
+    policies.require_dated(parent)
     plan = ParquetDatabase(spark, archiver.ledger.run_folder(run_id) / "plan")
 
     def planned(name: str, compute: Callable[[], DataFrame]) -> DataFrame:

@@ -144,6 +144,22 @@ class Policies:
             line.append(parent)
         return line
 
+    def with_parents(self, names: Iterable[str]) -> list[str]:
+        """These tables and those above them, which decide what is selected from them."""
+        return sorted({table for name in names for table in self.lineage(name)})
+
+    def require_keys(self, names: Iterable[str]) -> None:
+        """Reject a job that has to find rows again in a table without a key."""
+        if keyless := [name for name in names if not self[name].key]:
+            raise InvalidJob(f"this job needs a key for {', '.join(keyless)}")
+
+    def require_dated(self, name: str) -> TablePolicy:
+        """The policy of a table for a job that picks whole families by their parent's key."""
+        if self[name].kind != Kind.DATED:
+            raise InvalidJob(f"{name} is not a dated table")
+        self.require_keys([name])
+        return self[name]
+
     def write_order(self, names: Iterable[str]) -> list[list[str]]:
         """Groups of tables that can be written side by side, parents before their children."""
         return _grouped(names, lambda name: len(self.lineage(name)))

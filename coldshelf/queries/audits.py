@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from coldshelf.functions.rows import or_zero
 from coldshelf.functions.times import month_start
 from coldshelf.operators import compare, id_ranges, integrity
-from coldshelf.operators.selection import select_slice, with_traits
+from coldshelf.operators.selection import select_slice
 from coldshelf.operators.unions import union_all, union_labelled
 from coldshelf.operators.upserts import upsert
 from coldshelf.queries import shop
@@ -55,15 +55,10 @@ def id_gap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_transfer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month by month, how much of what earlier runs should have copied is in the archive."""
-    live, archive = shop.read_both_sides(spark, data_dir)
-    live[ORDERS] = select_slice(live, POLICIES, ORDERS, EARLIER_WINDOW)
-
-    def reconciled(name: str) -> DataFrame:
-        dated = with_traits(live, POLICIES, name, lambda p: {"month_start": month_start(p.time)})
-        selected = dated.dropna(subset="month_start")
-        return compare.reconcile_keys(selected, archive[name], POLICIES[name].key, ["month_start"])
-
-    return union_labelled({name: reconciled(name) for name in ARCHIVED})
+    sides = shop.read_both_sides(spark, data_dir)
+    return union_labelled(
+        {name: integrity.reconcile_months(*sides, POLICIES, name, EARLIER_WINDOW) for name in ARCHIVED}
+    )
 
 
 def reconcile_shop_months(spark: SparkSession, data_dir: str) -> DataFrame:

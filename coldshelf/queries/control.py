@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from coldshelf.operators import history, schedules
-from coldshelf.plans.scheduled import PROGRESS_LOG, REPORTS, SCHEDULES, Control, Worker, drain_queue
+from coldshelf.plans.control import PROGRESS_LOG, REPORTS, SCHEDULES, Control
+from coldshelf.plans.scheduled import Worker, drain_queue
 from coldshelf.queries import shop
 from coldshelf.queries.shop import ARCHIVED, ITEMS, ORDERS, POLICIES, Workspace
 

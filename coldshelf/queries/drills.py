@@ -17,8 +17,9 @@ from coldshelf.operators.census import census
 from coldshelf.operators.selection import ROWS
 from coldshelf.operators.unions import union_labelled
 from coldshelf.plans.archive import ArchiveJob, Archiver
+from coldshelf.plans.control import PROGRESS_LOG, SCHEDULES, Control
 from coldshelf.plans.ledger import COPY, DELETE, RunLog
-from coldshelf.plans.scheduled import PROGRESS_LOG, SCHEDULES, Control, Worker
+from coldshelf.plans.scheduled import Worker
 from coldshelf.queries import shop
 from coldshelf.queries.shop import ARCHIVED, CALLS, LOGS, ORDERS, SHOP_USERS, Workspace
 from coldshelf.queries.streams import replay, stream_archiver

@@ -12,7 +12,7 @@ from coldshelf.operators.joins import heavy_values
 from coldshelf.operators.key_summary import KeySummary
 from coldshelf.operators.selection import select_slice
 from coldshelf.operators.unions import union_labelled
-from coldshelf.plans.scheduled import PROGRESS_LOG, SCHEDULES
+from coldshelf.plans.control import PROGRESS_LOG, SCHEDULES
 from coldshelf.queries import shop
 from coldshelf.queries.shop import CALLS, ITEMS, LOGS, ORDERS, POLICIES, TRANSACTIONAL
 from coldshelf.scratch import materialize, scratch_folder, store

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coldshelf.functions.times import moment
 from coldshelf.operators import chains
 from coldshelf.operators.compare import DIFFERS, MISSING, VERDICT
 from coldshelf.operators.selection import with_child_counts
@@ -18,9 +17,6 @@ from coldshelf.sources.base import Database
 # The column in which an order names the order that it exchanges or renews.
 EARLIER_ORDER = "parent_order_id"
 
-# About as far back as a timestamp can reach; any longer retention keeps everything too.
-LONGEST_RETENTION_DAYS = 100_000_000
-
 
 def _survivors(database: Database) -> DataFrame:
     tables = database.read_all(shop.TRANSACTIONAL)
@@ -66,9 +62,7 @@ def verified_purge(spark: SparkSession, data_dir: str) -> DataFrame:
 def purge_by_shop_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purge each shop by its own retention setting, and the rest at the standard cutoff."""
     work = Workspace(spark, data_dir, POLICIES.with_tenants())
-    days = F.make_dt_interval(F.least("retention_days", F.lit(LONGEST_RETENTION_DAYS)))
-    own_setting = work.given.read(shop.SHOPS).where("retention_days > 0")
-    cutoffs = own_setting.select("id", moment(shop.NOW) - days).toDF("tenant", "cutoff")
+    cutoffs = retention.tenant_cutoffs(work.given.read(shop.SHOPS), "id", "retention_days", shop.NOW)
     report = retention.purge_by_tenant(work.live, work.policies, cutoffs, CUTOFF)
     return report.withColumnRenamed("tenant", "shop_id")
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from coldshelf.operators.joins import join_lookup
-from coldshelf.plans.scheduled import PROGRESS_LOG
+from coldshelf.plans.control import PROGRESS_LOG
 from coldshelf.queries import shop
 from coldshelf.queries.shop import ITEMS, LOGS, ORDERS, POLICIES, Workspace
 from coldshelf.scope import Scope

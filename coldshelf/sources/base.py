@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from coldshelf.errors import InvalidJob, SchemaMismatch, VerificationFailed
-from coldshelf.functions.rows import quoted
+from coldshelf.functions.rows import constants, quoted
 from coldshelf.operators.joins import matching
+from coldshelf.operators.selection import PARENT_MONTH, Tables
 from coldshelf.operators.upserts import Key, last_on_every_key
 from coldshelf.policy import Policies
 from coldshelf.scratch import materialize
@@ -57,6 +58,10 @@ class Table(ABC):
         """The key of a table without a declared policy."""
         return ("id",) if "id" in self.schema.names else ()
 
+    def needs_parent_month(self, rows: DataFrame) -> bool:
+        """Whether `rows` must be given their parent's month before they can be stored here."""
+        return self.exists and PARENT_MONTH in set(self.schema.names) - set(rows.columns)
+
     def count(self) -> int:
         return self.rows.count()
 
@@ -95,12 +100,7 @@ class Table(ABC):
 
     def update(self, keys: DataFrame, values: Mapping[str, object]) -> None:
         """Set columns to constants in the rows that `keys` identify."""
-        schema = self.schema
-        constants = {
-            name: F.lit(None if value is None else str(value)).cast(schema[name].dataType)
-            for name, value in values.items()
-        }
-        self.upsert(matching(self.rows, keys).withColumns(constants), keys.columns)
+        self.upsert(matching(self.rows, keys).withColumns(constants(values, self.schema)), keys.columns)
 
     @abstractmethod
     def append_once(self, rows: DataFrame, writer: str, batch: int = 0) -> bool:
@@ -179,13 +179,30 @@ class Database(ABC):
         return concurrently(self.spark, work, names, self.tables_at_once)
 
 
+def require_separate(live: Database, archive: Database) -> None:
+    """A job that deletes what it finds archived would otherwise delete the only copy."""
+    if live.is_same_as(archive):
+        raise InvalidJob("the live database and the archive are the same database")
+
+
+def read_copies(archive: Database, live: Tables) -> dict[str, DataFrame]:
+    """The archived rows of each live table; none if it has never been archived."""
+
+    def copy(name: str) -> DataFrame:
+        stored = archive.table(name)
+        if stored.needs_parent_month(live[name]):
+            return stored.rows.drop(PARENT_MONTH)
+        return stored.rows if stored.exists else live[name].where(F.lit(False))
+
+    return archive.for_tables(copy, live)
+
+
 def schema_drift(
     live: Database, archive: Database, names: Iterable[str]
 ) -> dict[str, list[str] | None]:
     """Per table, the columns for which the archive would refuse its rows; None if it is absent."""
-
-    def drift(name: str) -> list[str] | None:
-        stored = archive.table(name)
-        return schema_differences(live.table(name).schema, stored.schema) if stored.exists else None
-
-    return live.for_tables(drift, names)
+    tables, archived = live.read_all(names), archive.table_names()
+    return {
+        name: schema_differences(tables[name].schema, copy.schema) if name in archived else None
+        for name, copy in read_copies(archive, tables).items()
+    }

@@ -14,13 +14,13 @@ from coldshelf.files import Folder, Journal
 from coldshelf.functions.rows import holds
 from coldshelf.operators.compare import require_transferred, unchanged_keys
 from coldshelf.operators.joins import join_lookup, matching, will_be_broadcast
-from coldshelf.operators.selection import as_foreign_keys, select_slice
+from coldshelf.operators.selection import as_foreign_keys, select_slice, without_repeats
 from coldshelf.operators.unions import union_all
 from coldshelf.operators.upserts import distinct_rows
 from coldshelf.policy import Kind, Policies
 from coldshelf.scope import Scope
 from coldshelf.scratch import materialize
-from coldshelf.sources.base import Database
+from coldshelf.sources.base import Database, require_separate
 from coldshelf.sources.parquet import ParquetDatabase
 from coldshelf.streaming.feed import for_each_batch, stream_identity
 
@@ -66,9 +66,10 @@ class StreamArchiver:
 
         A live row that has changed since it was streamed stays until its new version arrives.
         """
-        policy = self.policies[name]
-        if policy.kind != Kind.DATED or not policy.key or self.policies.children(name):
-            raise InvalidJob(f"{name} is not a dated table with a key and without children")
+        policy = self.policies.require_dated(name)
+        if self.policies.children(name):
+            raise InvalidJob(f"moving {name} from a stream would orphan its children")
+        require_separate(live, self.archive)
 
         def apply(batch: DataFrame, batch_id: int) -> None:
             rows = self._selected(name, batch)
@@ -100,9 +101,9 @@ class StreamArchiver:
 
     def release_held(self, name: str, parents: DataFrame) -> None:
         """Archive or let go of the held rows whose parent has become known. Safe to repeat."""
-        self._require_keys(name)
         held = self.holding.table(name)
-        if held.exists:
+        if held.files:
+            self.policies.require_keys([name])
             chosen, unknown = self._decide(name, held.rows, self._decisions(name, parents))
             self._store(name, chosen)
             held.overwrite(unknown)
@@ -116,7 +117,7 @@ class StreamArchiver:
         can be committed before their children.
         """
         parent = self.policies[name].parent
-        self._require_keys(name, parent)
+        self.policies.require_keys([name, parent])
         known = ParquetDatabase(self.archive.spark, self._place("known"))
 
         def apply(batch: DataFrame, batch_id: int) -> None:
@@ -144,10 +145,6 @@ class StreamArchiver:
     def _identity(self) -> str:
         return stream_identity(self.archive.spark, self._place("progress"))
 
-    def _require_keys(self, *names: str) -> None:
-        if keyless := [name for name in names if not self.policies[name].key]:
-            raise InvalidJob(f"{', '.join(keyless)} needs a key")
-
     def _selected(self, name: str, rows: DataFrame) -> DataFrame:
         return select_slice({name: rows}, self.policies, name, self.scope)
 
@@ -179,4 +176,4 @@ class StreamArchiver:
         if not policy.key:
             table.append_once(rows, self._identity(), batch_id)
             return None
-        return table.upsert(distinct_rows(rows) if policy.repeats else rows, policy.key, policy.unique)
+        return table.upsert(without_repeats(rows, policy), policy.key, policy.unique)

@@ -1,16 +1,23 @@
+from datetime import date
+
 import pytest
+from pyspark.sql import functions as F
 
+from coldshelf import Pace, ParquetDatabase
 from coldshelf.cli import FAILURE, SUCCESS, UNUSABLE, main
+from coldshelf.plans.control import Control
 from coldshelf.sources.embedded import embedded_database
 from tests import edge
-from tests.support import files_under, ids, ids_by_table
+from tests.support import files_under, ids, ids_by_table, tuples
 
 WINDOW = ("--start-date", "2025-07-01", "--end-date", "2026-07-01")
+CUTOFF = ("--cutoff", edge.CUTOFF)
+SHOPS_POLICY = 'shops = { kind = "full", key = "id", tenant = "id" }'
 
 
 @pytest.fixture
 def run(spark, tmp_path):
-    (tmp_path / "policies.toml").write_text(edge.POLICIES_TOML)
+    (tmp_path / "policies.toml").write_text(edge.POLICIES_TOML + SHOPS_POLICY)
     return lambda *arguments: main([*arguments, "--policies", str(tmp_path / "policies.toml")])
 
 
@@ -81,6 +88,139 @@ def test_the_archive_may_be_a_relational_database(spark, run, live, tmp_path):
         assert ids(database.read("orders")) == edge.IN_WINDOW["orders"]
 
 
+def test_a_backlog_is_moved_window_by_window(run, sides, archive):
+    assert run("backfill", *sides, "--bounds", "2026-01-01", edge.CUTOFF) == UNUSABLE
+    assert run("backfill", *sides, "--bounds", edge.CUTOFF, "2026-07-01") == SUCCESS
+    assert ids_by_table(archive, edge.ALL) == edge.IN_WINDOW
+
+
+def test_a_streamed_child_is_archived_once_its_parent_is_live(spark, run, sides, live, archive, tmp_path):
+    live.read("items").write.parquet(str(tmp_path / "feed"))
+    folders = "--feed", str(tmp_path / "feed"), "--progress", str(tmp_path / "job")
+    assert run("stream", *sides, "--table", "items", *folders, *WINDOW) == SUCCESS
+    assert ids(archive.read("items")) == edge.IN_WINDOW["items"]
+
+    late_order = live.read("orders").where("id = 3").withColumn("id", F.col("id") + 401)
+    live.table("orders").upsert(late_order, ["id"])
+    assert run("stream", *sides, "--table", "items", *folders, *WINDOW) == SUCCESS
+    assert ids(archive.read("items")) == [*edge.IN_WINDOW["items"], 17]
+
+
+def test_orphans_are_found_and_those_of_moved_parents_are_swept(run, sides, live, capsys):
+    run("archive", *sides, *WINDOW, "--tables", "orders", "--shop-ids", "9999", "--move", "--allow-orphans")
+    capsys.readouterr()
+    assert run("audit-orphans", *sides) == FAILURE
+    reasons = {row[1]: row[3] for row in _shown_rows(capsys)[1:]}
+    assert reasons == {"15": "other_store", "17": "nowhere", "18": "null_key"}
+    assert run("sweep", *sides, "--parent", "orders") == SUCCESS
+    assert ids(live.read("items")) == [11, 12, 13, 14, 16, 17, 18]
+
+
+def test_audits_fail_until_the_archive_is_repaired(run, sides, tmp_path):
+    old = ("--start-date", "2020-01-01", "--end-date", edge.CUTOFF)
+    audits = [("audit-loss", *sides, *CUTOFF), ("reconcile", *sides, *old)]
+    assert [run(*audit) for audit in audits] == [FAILURE, FAILURE]
+    assert run("repair", *sides, *old) == SUCCESS
+    assert [run(*audit) for audit in audits] == [SUCCESS, SUCCESS]
+
+
+def test_the_whole_result_of_an_audit_goes_to_a_new_folder(spark, run, sides, live, archive, tmp_path):
+    archive.share(live, ["orders"])
+    assert run("diff", *sides, "--tables", "orders") == SUCCESS
+    archive.table("orders").update(spark.range(2, 3), {"shop_id": None})
+    command = ("diff", *sides, "--tables", "orders", "--output", str(tmp_path / "found"))
+    assert [run(*command), run(*command)] == [FAILURE, UNUSABLE]
+    assert tuples(spark.read.parquet(str(tmp_path / "found"))) == {("orders", 2, "changed", "shop_id"): 1}
+
+
+def test_keys_and_gaps_are_audited(spark, run, sides, live, capsys):
+    audits = [("audit-keys", "--database", live.location), ("audit-gaps", *sides, "--tables", "orders")]
+    assert [run(*audit) for audit in audits] == [SUCCESS, SUCCESS]
+    orders = live.table("orders")
+    orders.overwrite(orders.rows.replace(3, 4, "id"))
+    assert [run(*audit) for audit in audits] == [FAILURE, FAILURE]
+    assert _shown_rows(capsys)[-1] == ["orders", "3", "3", "1"]
+
+
+def test_several_cutoffs_are_compared(run, live, capsys):
+    assert run("compare-cutoffs", "--database", live.location, "--cutoffs", edge.CUTOFF, "2030-01-01") == SUCCESS
+    assert ["2025-07-01 00:00:00", "orders", "1", "1", "5", "1"] in _shown_rows(capsys)
+
+
+def test_a_verified_purge_takes_nothing_that_the_archive_lacks(run, sides, live, archive):
+    purge = ("purge-verified", *sides, "--table", "orders", *CUTOFF)
+    assert run(*purge, "--archive", live.location) == UNUSABLE
+    assert run(*purge) == SUCCESS
+    assert ids(live.read("orders")) == edge.ALL["orders"]
+    archive.share(live, ["orders", "items"])
+    assert run(*purge) == SUCCESS
+    assert ids_by_table(live, edge.ALL) == edge.all_but({"orders": [1], "items": [11]})
+
+
+@pytest.mark.parametrize(("flags", "left"), [((), [21, 22, 23]), (("--cascade",), [23])])
+def test_a_linked_purge_breaks_no_link(spark, run, live, flags, left):
+    live.table("activity").update(spark.range(22, 23), {"user_id": 21})
+    linked = ("--table", "activity", "--link", "user_id")
+    assert run("purge-linked", "--database", live.location, *linked, *CUTOFF, *flags) == SUCCESS
+    assert ids(live.read("activity")) == left
+
+
+def test_tenants_are_purged_by_their_own_settings(spark, run, live):
+    live.table("shops").update(spark.range(2023, 2024), {"owner_id": 2**40})
+    settings = ("--tenants-in", "shops", "--days", "owner_id", "--now", "2026-07-02")
+    assert run("purge-by-tenant", "--database", live.location, *settings, *CUTOFF) == SUCCESS
+    assert ids(live.read("orders")) == [3, 5, 6, 7, 8]
+
+
+def test_a_tenant_is_exported_and_then_moved_out(spark, run, sides, live, archive, tmp_path):
+    owned, target = {"orders": [1, 2, 7], "items": [11, 12, 16]}, tmp_path / "export"
+    assert run("export", "--database", live.location, "--tenants", "2444", "--to", str(target)) == SUCCESS
+    assert ids_by_table(ParquetDatabase(spark, target / "2444"), owned) == owned
+    assert run("offboard", *sides, "--tenants-in", "shops", "--where", "id = 2444") == SUCCESS
+    assert ids_by_table(archive, owned) == owned
+    assert ids_by_table(live, edge.ALL) == edge.all_but(owned)
+
+
+def test_a_submitted_run_is_retuned_run_and_reported(spark, run, sides, archive, tmp_path, capsys):
+    control = ("--control", str(tmp_path / "control"))
+    assert run("submit", *control, *WINDOW, "--due", "2999-01-01") == SUCCESS
+    assert run("submit", *control, *WINDOW, "--batch-size", "5", "--pause", "2") == SUCCESS
+    assert run("retune", *control, "--id", "3", "--pause", "0") == UNUSABLE
+    assert run("retune", *control, "--id", "2", "--pause", "0") == SUCCESS
+    assert Control(ParquetDatabase(spark, tmp_path / "control")).pace(2) == Pace(5, 0)
+
+    assert run("schedule", *control, *sides) == SUCCESS
+    assert ids_by_table(archive, edge.ALL) == edge.IN_WINDOW
+    capsys.readouterr()
+    assert run("queue", *control) == SUCCESS
+    assert [row[0] for row in _shown_rows(capsys)[1:]] == ["1"]
+    assert main(["runs", "--ledger", f"{archive.location}/_ledger"]) == SUCCESS
+    assert ["schedule-2", "orders", "5", "5", "5", "completed"] in [row[:6] for row in _shown_rows(capsys)]
+
+
+def test_an_archive_stored_by_month_is_compacted_and_expired(spark, run, live, archive, capsys):
+    assert run("store-by-month", "--database", live.location, "--to", archive.location) == SUCCESS
+    items, december = archive.table("items"), date(2025, 12, 1)
+    items.append_once(items.rows.where("id = 13"), "a retried delivery")
+    fragments = items.files_by_period()[december]
+
+    assert run("compact", archive.location) == SUCCESS
+    assert len(archive.table("items").files_by_period()[december]) == 1
+    assert run("expire", archive.location, *CUTOFF) == SUCCESS
+    assert ids_by_table(archive, edge.ALL) == edge.all_but(edge.BEFORE_CUTOFF)
+    assert main(["retired", archive.location]) == SUCCESS
+    assert set(fragments) <= set(capsys.readouterr().out.splitlines())
+
+
+def test_a_dump_is_loaded_only_once(run, live, archive, tmp_path):
+    text = str(tmp_path / "text")
+    assert run("dump", "--database", live.location, "--table", "orders", "--to", text) == SUCCESS
+    source = ("--dump", text, "--schema", edge.ORDER_SCHEMA, "--quarantine", str(tmp_path / "invalid"))
+    for _ in range(2):
+        assert run("load", "--database", archive.location, "--table", "orders", *source) == SUCCESS
+    assert tuples(archive.read("orders")) == tuples(live.read("orders"))
+
+
 def test_ready_made_queries_can_be_listed_and_run(spark, data_root, tmp_path, capsys):
     assert main(["query"]) == SUCCESS
     assert "preview_purge: " in capsys.readouterr().out

@@ -1,12 +1,16 @@
+from dataclasses import replace
 from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
+from coldshelf import ArchiveJob, ParquetDatabase
 from coldshelf.errors import InvalidJob, VerificationFailed
 from coldshelf.operators.joins import estimated_bytes
 from coldshelf.plans.periods import compact, expire_months, fragmented_periods, period_of, store_by_month
+from coldshelf.plans.repair import repair_archive, restore
 from coldshelf.session import literal_frame
+from coldshelf.sources.base import schema_drift
 from tests import edge
 from tests.support import ids_by_table, tuples
 
@@ -38,6 +42,25 @@ def test_expiry_takes_children_by_their_parents_month(monthly):
     assert monthly.table("items").files_by_period() == kept
 
 
+def test_jobs_keep_children_in_their_parents_months(spark, archiver, edge_database, monthly, tmp_path):
+    def empty_the_window():
+        monthly.table("items").delete(spark.range(12, 16))
+
+    live = ParquetDatabase(spark, edge.write_tables(tmp_path))
+    stored = tuples(monthly.read("items"))
+    assert schema_drift(live, monthly, FAMILY) == {"orders": [], "items": []}
+    empty_the_window()
+    repair_archive(live, monthly, FAMILY, edge.WINDOW)
+    assert tuples(monthly.read("items")) == stored
+
+    empty_the_window()
+    move = ArchiveJob("run", edge.WINDOW, list(FAMILY), move=True)
+    replace(archiver, live=live, policies=FAMILY).run(move).require_completed()
+    assert tuples(monthly.read("items")) == stored
+    restore(live, monthly, FAMILY, edge.WINDOW)
+    assert tuples(live.read("items")) == tuples(edge_database.read("items"))
+
+
 def test_only_tables_stored_by_month_can_expire_by_month(live):
     with pytest.raises(InvalidJob):
         expire_months(live, FAMILY, "2025-12-16")

@@ -4,18 +4,14 @@ from datetime import datetime, timedelta
 
 import pytest
 
-from coldshelf import JdbcDatabase, ParquetDatabase
+from coldshelf import JdbcDatabase, Pace, ParquetDatabase
+from coldshelf.errors import InvalidJob
 from coldshelf.files import Folder
+from coldshelf.plans.control import PROGRESS_LOG, SCHEDULES, Control
 from coldshelf.plans.lease import Lease
-from coldshelf.plans.scheduled import (
-    PROGRESS_LOG,
-    SCHEDULES,
-    Control,
-    Worker,
-    copy_due_table_paced,
-    drain_queue,
-)
+from coldshelf.plans.scheduled import Worker, copy_due_table_paced, drain_queue
 from coldshelf.session import literal_frame
+from coldshelf.sources.embedded import embedded_database
 from coldshelf.sources.faults import Interrupted, Interruption, Stop, raising
 from tests import edge
 from tests.support import files_under, ids, ids_by_table, tuples
@@ -143,3 +139,21 @@ def test_a_paced_copy_can_be_retuned_and_resumes_after_its_last_batch(control, a
     batches = copy_due_table_paced(control, archiver, "orders", NOW, retune_and_stop)
     assert set(tuples(batches)) == {(5, 1, 2, 9, 2, 2, 5), (5, 2, 10, 0, 3, 5, 5)}
     assert ids(archiver.archive.read("orders")) == edge.IN_WINDOW["orders"]
+
+
+@pytest.mark.parametrize("relational", [False, True], ids=["Parquet", "JDBC"])
+def test_submitted_schedules_never_reuse_an_id_and_name_no_endpoints(spark, archive, relational):
+    with embedded_database(spark) as database:
+        control = Control(database if relational else archive)
+        assert control.submit("2025-01-01", "2025-02-01", NOW, Pace()) == 1
+        control.database.table(SCHEDULES).delete(spark.range(1, 2))
+        assert control.submit("2025-07-01", "2026-07-01 12:00:00", NOW, Pace(7, 3), move=True) == 2
+
+        spec = control.next_due(NOW)
+        assert (spec.scheduler_id, spec.window_end, spec.is_move) == (2, datetime(2026, 7, 1, 12), True)
+        control.retune(2, Pace(9, 1))
+        assert control.pace(2) == Pace(9, 1)
+        with pytest.raises(InvalidJob, match="does not name"):
+            control.endpoints(2)
+        with pytest.raises(InvalidJob, match="ends before"):
+            control.submit("2025-02-01", "2025-01-01", NOW, Pace())

@@ -81,6 +81,11 @@ def test_a_parent_cannot_be_moved_from_a_stream(streamer, live, inbox):
         streamer.move("orders", inbox("orders").stream, live)
 
 
+def test_a_stream_cannot_move_a_database_into_itself(streamer, archive, inbox):
+    with pytest.raises(InvalidJob, match="same database"):
+        streamer.move("activity", inbox("activity").stream, archive)
+
+
 def test_children_of_unknown_parents_are_held_for_a_later_run(streamer, archive, edge_database, inbox):
     items, orders = inbox("items"), edge_database.read("orders")
     items.deliver(*edge.ALL["items"])
