@@ -3,7 +3,8 @@
 from coldshelf.pace import Pace
 from coldshelf.plans.archive import ArchiveJob, Archiver
 from coldshelf.plans.ledger import Ledger
-from coldshelf.plans.purge import purge_before, split_database, trim_after
+from coldshelf.plans.purge import purge_before, trim_after
+from coldshelf.plans.split import split_database
 from coldshelf.policy import Kind, Policies, TablePolicy
 from coldshelf.scope import Scope
 from coldshelf.session import build_session

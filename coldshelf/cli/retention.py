@@ -9,7 +9,8 @@ from coldshelf.cli.context import Context
 from coldshelf.errors import InvalidJob
 from coldshelf.operators.census import preview_delete
 from coldshelf.plans import retention
-from coldshelf.plans.purge import delete_slice, split_database
+from coldshelf.plans.purge import delete_slice
+from coldshelf.plans.split import split_database
 from coldshelf.scope import Scope
 from coldshelf.session import literal_frame
 
@@ -38,10 +39,12 @@ def trim(context: Context) -> None:
     _delete(context, Scope.after(context.options.cutoff))
 
 
-@args.command(args.BOTH_SIDES, args.CUTOFF)
+@args.command(args.BOTH_SIDES, args.CUTOFF, *args.RESUMABLE)
 def split(context: Context) -> None:
     """Clone a database into an empty archive, then purge the one and trim the other."""
-    context.show(split_database(*context.sides(), context.policies, context.options.cutoff))
+    live, archive = context.sides()
+    progress = context.ledger(archive).run_folder(context.announce_run()) / "split"
+    context.show(split_database(live, archive, context.policies, context.options.cutoff, progress))
 
 
 @args.command(args.BOTH_SIDES, _DATED_TABLE, args.CUTOFF, args.OUTPUT)

@@ -9,7 +9,7 @@ from coldshelf.cli.context import SUCCESS, Context
 from coldshelf.errors import InvalidJob
 from coldshelf.operators import history
 from coldshelf.operators.schedules import job_specs
-from coldshelf.pace import Pace
+from coldshelf.pace import Pace, polled
 from coldshelf.plans.archive import Archiver
 from coldshelf.plans.control import SCHEDULES, Control
 from coldshelf.plans.ledger import Ledger
@@ -60,9 +60,7 @@ def schedule(context: Context) -> int:
         raise InvalidJob("give both --live and --archive, or neither to use each schedule's own")
 
     def archiver_for(scheduler_id: int) -> Archiver:
-        def pace() -> Pace:
-            return control.pace(scheduler_id)
-
+        pace = polled(lambda: control.pace(scheduler_id))
         if options.live:
             return context.archiver(pace)
         endpoints = control.endpoints(scheduler_id, options.database_kind)

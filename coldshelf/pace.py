@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import time
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import lru_cache
 
 from coldshelf.errors import InvalidJob
 
@@ -19,3 +22,9 @@ class Pace:
     def __post_init__(self):
         if self.batch_size < 1 or self.pause_seconds < 0:
             raise InvalidJob("the batch size must be positive, and the pause must not be negative")
+
+
+def polled(read: Callable[[], Pace], every_seconds: float = 5) -> Callable[[], Pace]:
+    """`read`, asked at most once per interval, since asking can take longer than a small batch."""
+    read_in = lru_cache(maxsize=1)(lambda interval: read())
+    return lambda: read_in(time.monotonic() // every_seconds)

@@ -73,7 +73,7 @@ class Control:
         return number
 
     def retune(self, scheduler_id: int, pace: Pace) -> None:
-        """Change a schedule's pace. A run that is under way follows it from its next batch on."""
+        """Change a schedule's pace. A run that is under way picks it up between two batches."""
         self.mark(scheduler_id, updated_at=datetime.now(), **_pace_columns(pace))
 
     def next_due(self, now: Bound) -> Row | None:

@@ -1,18 +1,17 @@
-"""Deleting a slice from one database, and splitting a database in two at a cutoff."""
+"""Deleting a slice from one database."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
-from coldshelf.errors import InvalidJob, VerificationFailed
-from coldshelf.operators.census import preview_delete, row_counts
 from coldshelf.operators.joins import matching
 from coldshelf.operators.selection import as_foreign_keys
 from coldshelf.policy import Kind, Policies
 from coldshelf.scope import Bound, Scope, Selection
 from coldshelf.scratch import materialize
-from coldshelf.session import concurrently, literal_frame
-from coldshelf.sources.base import Database
+from coldshelf.sources.base import Database, Table
 
 
 def purge_before(database: Database, policies: Policies, cutoff: Bound) -> dict[str, int]:
@@ -25,24 +24,23 @@ def trim_after(database: Database, policies: Policies, cutoff: Bound) -> dict[st
     return delete_slice(database, policies, Scope.after(cutoff))
 
 
-def delete_families(
-    database: Database, policies: Policies, parent: str, keys: DataFrame
-) -> dict[str, int]:
-    """Delete the rows of a dated table that have one of `keys`, with all their child rows."""
-    return _Deletion(database, policies.only(policies.family(parent))).of_keys({parent: keys})
-
-
 def delete_slice(database: Database, policies: Policies, scope: Scope | Selection) -> dict[str, int]:
     """Delete a slice from every transactional table, and return how many rows each one lost.
 
     Children go before their parents. A parent therefore outlives every row that is found through
     it, and a rerun after a stop reaches the same end.
     """
-    deletion = _Deletion(database, policies)
+    deletion = Deletion(database, policies)
     return deletion.of_scope(scope) if isinstance(scope, Scope) else deletion.of_selection(scope)
 
 
-class _Deletion:
+class Deletion:
+    """Deletes rows of the dated tables with all their children, and counts what each table lost.
+
+    The tables are opened once. What is decided from `rows` is therefore applied to just those rows,
+    and a store with versions refuses the delete if they have changed meanwhile.
+    """
+
     def __init__(self, database: Database, policies: Policies):
         self.database, self.policies = database, policies.only(policies.transactional())
         available = database.table_names()
@@ -50,6 +48,16 @@ class _Deletion:
         self.policies.check(available, {name: t.schema for name, t in self.tables.items()})
         self.dated = [name for name in self.policies if self.policies[name].kind == Kind.DATED]
 
+    @classmethod
+    def in_family(cls, database: Database, policies: Policies, parent: str) -> Deletion:
+        """A deletion from one dated table and its children."""
+        policies.require_dated(parent)
+        return cls(database, policies.only(policies.family(parent)))
+
+    @property
+    def rows(self) -> dict[str, DataFrame]:
+        return {name: table.rows for name, table in self.tables.items()}
+
     def of_scope(self, scope: Scope) -> dict[str, int]:
         parents = [name for name in self.dated if self.policies.children(name)]
         keys = {name: self.tables[name].stable(self._keys(name, scope)) for name in parents}
@@ -68,7 +76,7 @@ class _Deletion:
         policy = self.policies[name]
         return scope.select(name, self.tables[name].rows, policy).select(*policy.key)
 
-    def _delete(self, dated_keys: dict[str, DataFrame], delete_dated) -> dict[str, int]:
+    def _delete(self, dated_keys: dict[str, DataFrame], delete_dated: Callable[[Table], int]) -> dict[str, int]:
         def links(child: str) -> DataFrame:
             parent = self.policies[child].parent
             if parent in self.dated:
@@ -85,58 +93,3 @@ class _Deletion:
         for names in self.policies.delete_order(self.policies):
             deleted |= self.database.for_tables(delete, names)
         return deleted
-
-
-def split_database(
-    live: Database, archive: Database, policies: Policies, cutoff: Bound
-) -> DataFrame:
-    """Clone `live` into the empty `archive`, then purge the one and trim the other.
-
-    Both cutoffs are strict, so rows at the cutoff stay on both sides, like those without a time.
-    Every step is checked against counts taken beforehand. If the job stops once the clone is
-    complete, finish with `purge_before` and `trim_after`.
-
-    Returns:
-        Per table, its `rows_before`, the `live_rows` and `archive_rows` left, and the `both_rows`
-        kept on both sides.
-    """
-    old, new = Scope.before(cutoff), Scope.after(cutoff)
-    if archive.table_names():
-        raise InvalidJob("a database can only be split into an empty archive")
-    tables = live.read_checked(policies, live.table_names())
-    before = row_counts(tables)
-
-    archive.for_tables(lambda name: archive.table(name).append_once(tables[name], "split"), tables)
-    _expect(archive, before, "after cloning")
-
-    scopes = {live: old, archive: new}
-    previews = concurrently(
-        live.spark, lambda side: dict(preview_delete(tables, policies, scopes[side]).collect()), scopes
-    )
-
-    def cut(side: Database) -> dict[str, int]:
-        delete_slice(side, policies, scopes[side])
-        expected = {name: rows - previews[side].get(name, 0) for name, rows in before.items()}
-        return _expect(side, expected, "after deleting")
-
-    left = concurrently(live.spark, cut, scopes)
-    accounts = (
-        (name, rows, left[live][name], left[archive][name], left[live][name] + left[archive][name] - rows)
-        for name, rows in before.items()
-    )
-    return literal_frame(
-        live.spark,
-        accounts,
-        "table_name string, rows_before bigint, live_rows bigint, archive_rows bigint,"
-        " both_rows bigint",
-    )
-
-
-def _expect(database: Database, expected: dict[str, int], when: str) -> dict[str, int]:
-    found = row_counts(database.read_all(expected))
-    for name, rows in expected.items():
-        if found[name] != rows:
-            raise VerificationFailed(
-                f"{name} in {database.location} has {found[name]} rows {when}, not {rows}"
-            )
-    return found

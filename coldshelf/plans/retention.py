@@ -15,7 +15,7 @@ from coldshelf.operators.integrity import verify_families
 from coldshelf.operators.joins import join_lookup
 from coldshelf.operators.selection import ROWS, weighted_traits, with_child_counts
 from coldshelf.operators.unions import union_labelled
-from coldshelf.plans.purge import delete_families, delete_slice
+from coldshelf.plans.purge import Deletion
 from coldshelf.policy import Policies, TablePolicy
 from coldshelf.scope import Bound, Scope, Selection, parse_bound
 from coldshelf.scratch import materialize
@@ -33,16 +33,16 @@ def purge_verified(
     Returns:
         The result of `verify_families` for every old parent, as it was before the purge.
     """
-    policies.require_dated(parent)
     policies.require_keys(policies.family(parent))
     require_separate(live, archive)
-    tables = live.read_all(policies.family(parent))
+    deletion = Deletion.in_family(live, policies, parent)
+    tables = deletion.rows
     copies = read_copies(archive, tables)
     for name, copy in copies.items():
         if differing := schema_differences(tables[name].schema, copy.schema):
             raise SchemaMismatch(name, differing)
     verdicts = materialize(verify_families(tables, copies, policies, parent, Scope.before(cutoff)))
-    delete_families(live, policies, parent, verdicts.where("verified").select(*policies[parent].key))
+    deletion.of_keys({parent: verdicts.where("verified").select(*policies[parent].key)})
     return verdicts
 
 
@@ -82,9 +82,10 @@ def purge_by_tenant(
     def traits(policy: TablePolicy):
         return {"tenant": F.col(policy.tenant), "_cutoff": cutoff, "old": F.col(policy.time) < cutoff}
 
+    deletion = Deletion(database, policies.only(names))
     tables = {
         name: rows if policies[name].parent else with_cutoffs(rows, policies[name].tenant)
-        for name, rows in database.read_all(names).items()
+        for name, rows in deletion.rows.items()
     }
     deleted = total(ROWS, F.col("old"))
     report = materialize(
@@ -92,7 +93,7 @@ def purge_by_tenant(
         .groupBy("table_name", "tenant", cutoff.alias("cutoff"))
         .agg(deleted.alias("deleted_rows"), (total(ROWS) - deleted).alias("kept_rows"))
     )
-    delete_slice(database, policies.only(names), Selection("each tenant's retention", expired))
+    deletion.of_selection(Selection("each tenant's retention", expired))
     return report
 
 
@@ -120,11 +121,12 @@ def purge_with_descendants(
         Each deleted row's key, its `depth` below its nearest old ancestor `root_id`, and its
         deleted child rows.
     """
-    policy, tables = policies.require_dated(name), database.read_all(policies.family(name))
+    deletion = Deletion.in_family(database, policies, name)
+    policy, tables = policies[name], deletion.rows
     doomed = chains.descendants(linked_rows(tables[name], policy, link, Scope.before(cutoff)))
     doomed = doomed.withColumnRenamed("id", *policy.key)
     report = materialize(with_child_counts(doomed, tables, policies, counted))
-    delete_families(database, policies, name, report.select(*policy.key))
+    deletion.of_keys({name: report.select(*policy.key)})
     return report
 
 
@@ -145,11 +147,12 @@ def purge_old_chains(
         Each old row's key, its `chain_id` and `chain_rows`, whether it was `purged`, and its
         deleted child rows.
     """
-    policy, tables = policies.require_dated(name), database.read_all(policies.family(name))
+    deletion = Deletion.in_family(database, policies, name)
+    policy, tables = policies[name], deletion.rows
     rows = chains.with_chains(linked_rows(tables[name], policy, link, Scope.before(cutoff)))
     old = rows.where("marked").select("id", "chain_id", "chain_rows", "all_marked")
     old = old.toDF(*policy.key, "chain_id", "chain_rows", "purged")
     if_purged = {column: F.when(F.col("purged"), F.col(column)).otherwise(0) for column in counted}
     report = materialize(with_child_counts(old, tables, policies, counted).withColumns(if_purged))
-    delete_families(database, policies, name, report.where("purged").select(*policy.key))
+    deletion.of_keys({name: report.where("purged").select(*policy.key)})
     return report

@@ -9,7 +9,7 @@ from coldshelf.operators import chains
 from coldshelf.operators.compare import DIFFERS, MISSING, VERDICT
 from coldshelf.operators.selection import with_child_counts
 from coldshelf.operators.unions import union_labelled
-from coldshelf.plans import purge, retention
+from coldshelf.plans import purge, retention, split
 from coldshelf.queries import shop
 from coldshelf.queries.shop import CUTOFF, ITEMS, LOGS, ORDERS, POLICIES, Workspace
 from coldshelf.sources.base import Database
@@ -41,7 +41,7 @@ def trim_database(spark: SparkSession, data_dir: str) -> DataFrame:
 def split_database(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the live database in two at the cutoff, and account for every table's rows."""
     work = Workspace(spark, data_dir, shop.ALL_TABLES)
-    return purge.split_database(work.live, work.archive, POLICIES, CUTOFF)
+    return split.split_database(work.live, work.archive, POLICIES, CUTOFF)
 
 
 def verified_purge(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 import pytest
 
 from coldshelf import Kind, ParquetDatabase, TablePolicy, purge_before, split_database, trim_after
-from coldshelf.errors import InvalidJob, VerificationFailed
+from coldshelf.errors import ConcurrentChange, InvalidJob, VerificationFailed
 from coldshelf.plans.archive import ArchiveJob
 from coldshelf.plans.repair import repair_archive, restore, sweep_orphans
 from coldshelf.plans.retention import purge_verified
@@ -56,12 +56,36 @@ def test_a_split_deletes_nothing_if_the_clone_is_incomplete(spark, live, archive
     def lose_a_row():
         archive.table("orders").delete(spark.range(1, 2))
 
-    lossy = Interrupted(archive, Interruption("orders", "append_once", lose_a_row, after=True))
+    lossy = Interrupted(archive, Interruption("orders", "publish", lose_a_row, after=True))
     with pytest.raises(VerificationFailed):
         split_database(live, lossy, edge.POLICIES, edge.CUTOFF)
     assert ids_by_table(live, edge.ALL) == edge.ALL
 
 
+@pytest.mark.parametrize("side", ["archive", "live"], ids=["while cloning", "while deleting"])
+def test_a_stopped_split_is_finished_by_the_same_job_only(live, archive, tmp_path, side):
+    sides = {"live": live, "archive": archive}
+    stopping = sides | {side: Interrupted(sides[side], Interruption("orders", "publish", raising(Stop())))}
+    with pytest.raises(Stop):
+        split_database(*stopping.values(), edge.POLICIES, edge.CUTOFF, tmp_path / "split")
+    with pytest.raises(InvalidJob, match="another job"):
+        split_database(live, archive, edge.POLICIES, "2030-01-01", tmp_path / "split")
+
+    accounts = split_database(live, archive, edge.POLICIES, edge.CUTOFF, tmp_path / "split")
+    assert {("items", 8, 7, 5, 4), ("batches", 1, 1, 1, 1)} <= set(tuples(accounts))
+
+
+def test_a_verified_purge_stops_if_a_table_changes_after_it_was_verified(spark, live, archive):
+    def change_an_item():
+        live.table("items").update(spark.range(11, 12), {"created_at": None})
+
+    archive.share(live, edge.POLICIES.family("orders"))
+    busy = Interrupted(archive, Interruption("items", "open", change_an_item))
+    with pytest.raises(ConcurrentChange):
+        purge_verified(live, busy, edge.POLICIES, "orders", edge.CUTOFF)
+    assert ids_by_table(live, edge.ALL) == edge.ALL
+
+
 def test_a_verified_purge_spares_a_family_with_one_differing_child(live, archive):
     archive.share(live, edge.POLICIES.family("orders"))
     _write(archive, "items", (14, 3, None))

@@ -1,12 +1,14 @@
 import time
 from dataclasses import replace
 from datetime import datetime, timedelta
+from unittest import mock
 
 import pytest
 
 from coldshelf import JdbcDatabase, Pace, ParquetDatabase
 from coldshelf.errors import InvalidJob
 from coldshelf.files import Folder
+from coldshelf.pace import polled
 from coldshelf.plans.control import PROGRESS_LOG, SCHEDULES, Control
 from coldshelf.plans.lease import Lease
 from coldshelf.plans.scheduled import Worker, copy_due_table_paced, drain_queue
@@ -157,3 +159,9 @@ def test_submitted_schedules_never_reuse_an_id_and_name_no_endpoints(spark, arch
             control.endpoints(2)
         with pytest.raises(InvalidJob, match="ends before"):
             control.submit("2025-02-01", "2025-01-01", NOW, Pace())
+
+
+def test_a_polled_pace_is_read_once_per_interval():
+    pace = polled(mock.Mock(side_effect=[Pace(1), Pace(2)]), every_seconds=5)
+    with mock.patch("coldshelf.pace.time", monotonic=mock.Mock(side_effect=[0, 4, 5])):
+        assert [pace().batch_size for _ in range(3)] == [1, 1, 2]
