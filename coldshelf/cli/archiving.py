@@ -79,7 +79,11 @@ def stream(context: Context) -> None:
         drain(job)
 
 
-@args.command(args.BOTH_SIDES, args.required("--parent", "the table whose children are swept"), *args.RESUMABLE)
+@args.command(
+    args.BOTH_SIDES,
+    args.required("--parent", "the table whose children are swept"),
+    *args.RESUMABLE,
+)
 def sweep(context: Context) -> int:
     """Move the child rows that came after their parent had been moved, which no window reaches."""
     archiver, parent = context.archiver(), context.options.parent

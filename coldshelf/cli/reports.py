@@ -81,8 +81,8 @@ def audit_orphans(context: Context) -> int:
 def audit_gaps(context: Context) -> int:
     """List the ranges of ids that are on neither side, which may be rows lost in a move."""
     names = _audited(context, lambda policy: policy.transactional and len(policy.key) == 1)
-    sides = _read_both_sides(context, names)
-    ids = {name: union_all(side[name].select(*context.policies[name].key) for side in sides) for name in names}
+    sides, policies = _read_both_sides(context, names), context.policies
+    ids = {name: union_all(side[name].select(*policies[name].key) for side in sides) for name in names}
     if others := [name for name, rows in ids.items() if not is_integer(rows.columns[0], rows)]:
         raise InvalidJob(f"the key of {', '.join(others)} is not an integer")
     return _conclude(context, id_gaps(ids))
@@ -123,15 +123,17 @@ def diff(context: Context) -> int:
     args.option("name", nargs="?"), args.option("--data", help="the folder with the shop tables"), args.OUTPUT
 )
 def query(context: Context) -> None:
-    """Run a ready-made query on the shop tables in a folder, or list those queries."""
+    """Run a ready-made query on the shop tables in a folder, describe it, or list them all."""
     options, queries = context.options, ready_made()
     if options.name is None:
         for name, function in queries.items():
             print(f"{name}: {inspect.getdoc(function).splitlines()[0]}")
-    elif options.name in queries and options.data:
+    elif options.name not in queries:
+        raise InvalidJob(f"no such query: {options.name}")
+    elif options.data:
         context.show(queries[options.name](context.spark, options.data))
     else:
-        raise InvalidJob("give the name of a listed query, and its tables' folder with --data")
+        print(inspect.getdoc(queries[options.name]))
 
 
 def _audited(context: Context, applies: Callable[[TablePolicy], bool]) -> list[str]:

@@ -76,7 +76,9 @@ class Deletion:
         policy = self.policies[name]
         return scope.select(name, self.tables[name].rows, policy).select(*policy.key)
 
-    def _delete(self, dated_keys: dict[str, DataFrame], delete_dated: Callable[[Table], int]) -> dict[str, int]:
+    def _delete(
+        self, dated_keys: dict[str, DataFrame], delete_dated: Callable[[Table], int]
+    ) -> dict[str, int]:
         def links(child: str) -> DataFrame:
             parent = self.policies[child].parent
             if parent in self.dated:

@@ -26,7 +26,11 @@ _ARCHIVED_ORDERS = {ORDERS: ARCHIVED[ORDERS]}
 
 
 def archive_copy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Copy the window of all tables and shops, and report each table."""
+    """Copy the window of all tables and shops, and report each table.
+
+    The routine job: it can be repeated safely, and it leaves the live tables alone. A table is
+    `completed` once every selected row has been found again in the archive.
+    """
     report = Workspace(spark, data_dir, shop.ALL_TABLES, ARCHIVED).run(shop.WINDOW).report()
     return report.select(
         "table_name", "target_total_rows", "converted_rows", "dest_total_rows", "status"
@@ -34,7 +38,11 @@ def archive_copy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archive_copy_shops(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Copy the listed shops' window; list every keyed archived row and whether it was `copied`."""
+    """Copy the listed shops' window; list every keyed archived row and whether it was `copied`.
+
+    Shows how far a shop list reaches: children follow their order's shop, while full tables and the
+    activity log, which has no shop, are copied for everyone.
+    """
     work = Workspace(spark, data_dir, shop.ALL_TABLES, ARCHIVED)
     run = work.run(shop.LISTED_WINDOW).require_completed()
     keyed = [*shop.TRANSACTIONAL, shop.SHOPS]
@@ -47,14 +55,22 @@ def archive_copy_shops(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archive_copy_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Copy only the orders, from 2024 to the window's end, and return the archived orders."""
+    """Copy only the orders, from 2024 to the window's end, and return the archived orders.
+
+    Refreshes stale copies: the live row replaces the archived row with its id, whichever of the two
+    looks newer.
+    """
     work = Workspace(spark, data_dir, [ORDERS], _ARCHIVED_ORDERS)
     work.run(Scope.between("2024-01-01", shop.WINDOW_END), [ORDERS]).require_completed()
     return work.archive.read(ORDERS)
 
 
 def archive_copy_tables_shops(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Copy the listed shops' orders and items; return the archived items and `order_archived`."""
+    """Copy the listed shops' orders and items; return the archived items and `order_archived`.
+
+    The narrowest kind of job. Orders are written first, so a false `order_archived` marks an item
+    that some earlier run left without its order.
+    """
     work = Workspace(spark, data_dir, [ORDERS, ITEMS], ARCHIVED)
     work.run(shop.LISTED_WINDOW, [ORDERS, ITEMS]).require_completed()
     orders = work.archive.read(ORDERS).selectExpr("id AS order_id", "true AS order_archived")
@@ -63,7 +79,11 @@ def archive_copy_tables_shops(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archive_move(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Move the window of all tables and shops, and report each table's copy and delete."""
+    """Move the window of all tables and shops, and report each table's copy and delete.
+
+    This is what shrinks the live database. Nothing is deleted before its copy is verified, children
+    go before their orders, and full tables are only copied.
+    """
     run = Workspace(spark, data_dir, shop.ALL_TABLES, ARCHIVED).run(shop.WINDOW, move=True)
     return run.report().select(
         "table_name",
@@ -77,7 +97,11 @@ def archive_move(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archive_move_shops(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Move the listed shops' window, and show on which sides each transactional id then lies."""
+    """Move the listed shops' window, and show on which sides each transactional id then lies.
+
+    Accounts for every id after a partial move. The activity log has no shop, so all of its window
+    moves.
+    """
     work = Workspace(spark, data_dir, shop.ALL_TABLES, ARCHIVED)
     work.run(shop.LISTED_WINDOW, move=True).require_completed()
     sides = {
@@ -90,7 +114,11 @@ def archive_move_shops(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archive_incomplete_move(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Move orders and items but not the logs: once refusing to orphan them, and once accepting it."""
+    """Move orders and items but not the logs: once refusing to orphan them, and once accepting it.
+
+    Shows the guard against forgetting a child table, and the price of overriding it: `new_orphans`
+    counts the live rows that have lost their order.
+    """
 
     def outcome(allow_orphans: bool) -> DataFrame:
         work = Workspace(spark, data_dir, shop.ORDER_FAMILY)
@@ -114,7 +142,11 @@ def _orphans(tables: dict[str, DataFrame], sign: int) -> DataFrame:
 
 
 def archive_configured_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Copy two years of the wholesale database, which is described by configuration alone."""
+    """Copy two years of the wholesale database, which is described by configuration alone.
+
+    Another schema needs a policy file and no code. This one has other key names, a child without a
+    key and columns of lists.
+    """
     policies = Policies.preset("wholesale")
     present = [name for name in ParquetDatabase(spark, data_dir).table_names() if name in policies]
     work = Workspace(spark, data_dir, present, policies=policies)
@@ -123,7 +155,11 @@ def archive_configured_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarterly_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Move the window's orders, items and logs as four consecutive quarters, and report each."""
+    """Move the window's orders, items and logs as four consecutive quarters, and report each.
+
+    Smaller moves bound the work that a failure can cost. An order on the bound between two quarters
+    goes with the earlier one.
+    """
     reports = backfill(Workspace(spark, data_dir, shop.ORDER_FAMILY).archiver, "quarter", QUARTERS)
     return reports.select(
         "run_no", "table_name", "deleted_rows", "source_total_rows", "dest_total_rows"
@@ -131,7 +167,11 @@ def quarterly_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_multi_unique(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The archived orders after an upsert in which the tracking code is a second unique key."""
+    """The archived orders after an upsert in which the tracking code is a second unique key.
+
+    For archives that must honour several unique keys: an incoming order evicts every order that
+    shares its id or its code, as if they came one by one in id order.
+    """
     work = Workspace(spark, data_dir, archive=_ARCHIVED_ORDERS)
     incoming = select_slice(work.given.read_all([ORDERS]), POLICIES, ORDERS, shop.WINDOW)
     work.archive.table(ORDERS).upsert(incoming, ["id"], unique=[["tracking_code"]])
@@ -139,7 +179,11 @@ def upsert_multi_unique(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_composite_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The role grants archived under the key of shop and user, where the latest grant wins."""
+    """The role grants archived under the key of shop and user, where the latest grant wins.
+
+    For link tables whose key repeats among the incoming rows. A grant with a null in its key
+    collides with nothing, so all of those are kept.
+    """
     work, key = Workspace(spark, data_dir), ["shop_id", "user_id"]
     latest = last_per_key(work.given.read(SHOP_USERS), key, order=["created_at", "role_name"])
     work.archive.table(SHOP_USERS).upsert(latest, key)
@@ -147,7 +191,11 @@ def upsert_composite_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def append_keyless(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Copy the keyless role grants in one run, the same run again, and a second run."""
+    """Copy the keyless role grants in one run, the same run again, and a second run.
+
+    Without a key nothing can be replaced, so the run's id is what makes a retry harmless. Returns
+    each distinct archived row with its `copies`: twice as many as are live.
+    """
     work = Workspace(spark, data_dir, [SHOP_USERS])
     for run_id in ("a", "a", "b"):
         work.archiver.run(ArchiveJob(run_id, shop.WINDOW)).require_completed()
@@ -155,13 +203,21 @@ def append_keyless(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archive_delta_sync(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Repair the window's archived orders and items by writing only what is missing or differs."""
+    """Repair the window's archived orders and items by writing only what is missing or differs.
+
+    Cheaper than copying a window again when most of it is already there. Reports the rows inserted,
+    replaced and found unchanged in each table.
+    """
     work = Workspace(spark, data_dir, [ORDERS, ITEMS], ARCHIVED)
     return repair.repair_archive(work.live, work.archive, work.policies, shop.WINDOW)
 
 
 def orphan_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Move the items and logs that came after their order was moved, and list the swept ids."""
+    """Move the items and logs that came after their order was moved, and list the swept ids.
+
+    No window selects such rows, as they have no live order to be dated by, so they would otherwise
+    stay live for ever.
+    """
     work = Workspace(spark, data_dir, shop.ORDER_FAMILY, ARCHIVED)
     live_before, archive_before = work.live.read_all(), work.archive.read_all()
     run = repair.sweep_orphans(work.archiver, ORDERS, "sweep").require_completed()
@@ -178,7 +234,11 @@ def orphan_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def restore_shops(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Restore the listed shops' orders and items up to the cutoff, never overwriting a live row."""
+    """Restore the listed shops' orders and items up to the cutoff, never overwriting a live row.
+
+    For a shop that needs its history back. Lists each selected archived id, and whether it had to
+    be `restored`.
+    """
     work = Workspace(spark, data_dir, [ORDERS, ITEMS], ARCHIVED)
     scope = Scope.between("2023-01-01", shop.CUTOFF, shop.LISTED_SHOPS)
     selected = repair.restore(work.live, work.archive, work.policies, scope)

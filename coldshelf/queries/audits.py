@@ -29,7 +29,11 @@ ORDERS_PER_SAMPLED_MONTH = 50
 
 
 def key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each candidate key is filled and unique enough to upsert and delete by."""
+    """Whether each candidate key is filled and unique enough to upsert and delete by.
+
+    Parquet enforces no key, and a move that trusted a bad one would delete rows it never copied.
+    Exact repeats do no harm; nulls and differing rows under one key do.
+    """
     tables = shop.read_tables(spark, data_dir, list(CANDIDATE_KEYS))
     audits = {
         name: union_all(integrity.audit_key(tables[name], key) for key in keys)
@@ -39,7 +43,11 @@ def key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def orphan_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The child rows whose order is not in their own database, which no job will ever reach."""
+    """The child rows whose order is not in their own database, which no job will ever reach.
+
+    The `reason` tells the remedy: rows whose order is in the `other_store` can be swept after it,
+    while `null_key` and `nowhere` need a decision.
+    """
     live, archive = shop.read_both_sides(spark, data_dir, shop.ORDER_FAMILY)
     orphans = {name: integrity.find_orphans(live, archive, POLICIES, name) for name in (ITEMS, LOGS)}
     orphans[ARCHIVED[ITEMS]] = integrity.find_orphans(archive, live, POLICIES, ITEMS)
@@ -47,14 +55,22 @@ def orphan_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def id_gap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ranges of order and item ids that are on neither side, which may be rows lost in a move."""
+    """The ranges of order and item ids that are on neither side, which may be rows lost in a move.
+
+    One row per range, with its bounds and length, so that a gap of billions costs no more than a
+    gap of one.
+    """
     sides = shop.read_both_sides(spark, data_dir)
     ids = {name: union_all(side[name].select("id") for side in sides) for name in ARCHIVED}
     return id_ranges.id_gaps(ids)
 
 
 def reconcile_transfer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Month by month, how much of what earlier runs should have copied is in the archive."""
+    """Month by month, how much of what earlier runs should have copied is in the archive.
+
+    Looks up the ids themselves, since a run's own counters can be wrong and extra archived rows
+    must not hide missing ones. Items go by their order's month.
+    """
     sides = shop.read_both_sides(spark, data_dir)
     return union_labelled(
         {name: integrity.reconcile_months(*sides, POLICIES, name, EARLIER_WINDOW) for name in ARCHIVED}
@@ -62,7 +78,10 @@ def reconcile_transfer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reconcile_shop_months(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Order counts and money on both sides, per shop and month of the earlier window."""
+    """Order counts and money on both sides, per shop and month of the earlier window.
+
+    The accountant's check: it joins no rows, yet a group that is not `balanced` says where to look.
+    """
     sides = shop.read_both_sides(spark, data_dir, [ORDERS])
     live, archive = (select_slice(side, POLICIES, ORDERS, EARLIER_WINDOW) for side in sides)
     groups = ["shop_id", month_start("created_at").alias("month_start")]
@@ -70,13 +89,20 @@ def reconcile_shop_months(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archive_content_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every order that is not identical on both sides, with the columns that differ."""
+    """Every order that is not identical on both sides, with the columns that differ.
+
+    Finds the stale copies that a comparison of ids or of update times would miss.
+    """
     live, archive = shop.read_both_sides(spark, data_dir, [ORDERS])
     return compare.content_diff(live[ORDERS], archive[ORDERS], POLICIES[ORDERS].key)
 
 
 def daily_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A digest of each day's items on both sides, which finds differing days without moving rows."""
+    """A digest of each day's items on both sides, which finds differing days without moving rows.
+
+    Each side needs to send only one short digest per day; the days that are not `identical` can
+    then be compared in full.
+    """
     day = F.to_date("created_at").alias("created_day")
     sides = shop.read_both_sides(spark, data_dir, [ITEMS])
     live, archive = (compare.group_digests(side[ITEMS], day) for side in sides)
@@ -84,14 +110,21 @@ def daily_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def retention_loss_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The orders and items that a purge and a trim at the cutoff would lose or leave stale."""
+    """The orders and items that a purge and a trim at the cutoff would lose or leave stale.
+
+    Run it before both: an empty result means that every row they delete lives on at the other side.
+    """
     sides = shop.read_both_sides(spark, data_dir)
     risks = {name: integrity.endangered_rows(*sides, POLICIES, name, shop.CUTOFF) for name in ARCHIVED}
     return union_labelled(risks)
 
 
 def audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A spot check of the archive: as many random orders from each month that a purge would take."""
+    """A spot check of the archive: as many random orders from each month that a purge would take.
+
+    Gives small months the same scrutiny as large ones, at a fraction of the cost of a full
+    comparison. The same tables always give the same sample.
+    """
     live, archive = shop.read_both_sides(spark, data_dir, [ORDERS])
     old = select_slice(live, POLICIES, ORDERS, shop.OLD)
     sample = integrity.spot_check(old, archive[ORDERS], POLICIES[ORDERS], ORDERS_PER_SAMPLED_MONTH)
@@ -99,7 +132,10 @@ def audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unified_order_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Live and archived orders as one history with their item totals, counting each row once."""
+    """Live and archived orders as one history with their item totals, counting each row once.
+
+    Lets reports ignore where the cutoff lies. Where both sides hold an id, the live row wins whole.
+    """
     live, archive = shop.read_both_sides(spark, data_dir)
     orders = compare.unify(live[ORDERS], archive[ORDERS], ["id"])
     amount = F.sum(F.col("quantity") * F.col("unit_price"))

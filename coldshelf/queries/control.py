@@ -15,7 +15,11 @@ RUN_TABLES = (ORDERS, shop.ACTIVITY, shop.CALLS, ITEMS, shop.LOGS, shop.SHOP_USE
 
 
 def archive_scheduled_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the oldest due schedule over all tables, and report each table."""
+    """Run the oldest due schedule over all tables, and report each table.
+
+    What a worker started by cron does: claim the schedule, copy or move its window, store the
+    report, and close the schedule only if every table completed.
+    """
     work = Workspace(spark, data_dir, shop.ALL_TABLES, ARCHIVED)
     control = Control(work.database("control", [SCHEDULES]))
     Worker(control, lambda scheduler_id: work.archiver, clock=lambda: shop.NOW).poll()
@@ -25,7 +29,11 @@ def archive_scheduled_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def schedule_queue_drain(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Work off all due schedules, and report what each run found and left at its turn."""
+    """Work off all due schedules, and report what each run found and left at its turn.
+
+    Catches up after an outage. Windows overlap and a move takes rows from the runs behind it, yet
+    the tables are written only twice, however long the queue is.
+    """
     work = Workspace(spark, data_dir, [ORDERS, ITEMS])
     control = Control(work.database("control", [SCHEDULES]))
     report = drain_queue(control, work.archiver, ORDERS, shop.NOW, "drain")
@@ -35,7 +43,11 @@ def schedule_queue_drain(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def schedule_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each schedule as a checked job, with the verdict that keeps an unusable one from running."""
+    """Each schedule as a checked job, with the verdict that keeps an unusable one from running.
+
+    Operators enter windows as free text, so a mistake should show here and not halfway through a
+    run.
+    """
     specs = schedules.job_specs(shop.read_table(spark, data_dir, SCHEDULES))
     return specs.select(
         "scheduler_id", "window_start", "window_end", "batch_size", "is_move", "verdict"
@@ -43,7 +55,11 @@ def schedule_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def schedule_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows that each unfinished schedule would select from each transactional table today."""
+    """The rows that each unfinished schedule would select from each transactional table today.
+
+    For planning maintenance windows. Each schedule is sized on its own, so overlapping ones count
+    the same rows.
+    """
     tables = shop.read_tables(spark, data_dir, [SCHEDULES, *shop.TRANSACTIONAL])
     return schedules.backlog(tables[SCHEDULES], tables, POLICIES)
 
@@ -53,7 +69,11 @@ def _schedules_and_orders(spark: SparkSession, data_dir: str) -> list[DataFrame]
 
 
 def coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stretches of time that no completed run covered, with the live orders that fell in them."""
+    """The stretches of time that no completed run covered, with the live orders that fell in them.
+
+    Finds the windows that still have to be scheduled, such as the day lost when an end date is
+    taken to include more than its midnight.
+    """
     gaps = schedules.uncovered_stretches(*_schedules_and_orders(spark, data_dir), POLICIES[ORDERS])
     return gaps.withColumnsRenamed(
         {"live_rows": "live_orders", "unarchived_rows": "unarchived_orders"}
@@ -61,13 +81,21 @@ def coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_rows_after_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The live orders that changed after the last completed run over their time."""
+    """The live orders that changed after the last completed run over their time.
+
+    Their copy is stale or, if they are not `archived`, was never made, although their window counts
+    as done.
+    """
     tables = _schedules_and_orders(spark, data_dir)
     return schedules.changed_since_last_run(*tables, POLICIES[ORDERS], "updated_at")
 
 
 def run_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fold the progress log into a stored table with the current row of every run and table."""
+    """Fold the progress log into a stored table with the current row of every run and table.
+
+    Gives operators one line per table in place of every write. A restart resets the counts, and a
+    count mismatch never hides the failed write that caused it.
+    """
     work = Workspace(spark, data_dir)
     reports = work.database("control").table(REPORTS)
     reports.overwrite(history.current_report(work.given.read(PROGRESS_LOG)))
@@ -75,17 +103,27 @@ def run_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each run's true outcome, flagging the schedules that were closed without completing."""
+    """Each run's true outcome, flagging the schedules that were closed without completing.
+
+    Goes by what the tables reported, since a schedule's own status may say `completed` although
+    some of them failed or never ran.
+    """
     tables = shop.read_tables(spark, data_dir, [SCHEDULES, PROGRESS_LOG])
     return history.run_outcomes(tables[SCHEDULES], tables[PROGRESS_LOG], RUN_TABLES)
 
 
 def resume_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The work, in order, that remains for every run that was started but not finished."""
+    """The work, in order, that remains for every run that was started but not finished.
+
+    Tells an operator what a restart will do. A move always ends with the delete of its orders.
+    """
     tables = shop.read_tables(spark, data_dir, [SCHEDULES, PROGRESS_LOG])
     return history.remaining_steps(tables[SCHEDULES], tables[PROGRESS_LOG], RUN_TABLES, ORDERS)
 
 
 def ledger_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Past transfer attempts per table and outcome: how many, how many rows, and how fast."""
+    """Past transfer attempts per table and outcome: how many, how many rows, and how fast.
+
+    Shows which tables are slow or fail often, and so where a change of batch size would pay.
+    """
     return history.throughput(shop.read_table(spark, data_dir, PROGRESS_LOG))

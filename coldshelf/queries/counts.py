@@ -17,7 +17,10 @@ PARALLEL_RANGES = 16
 
 
 def census_all_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exact number of rows in every live table, the one that is never archived included."""
+    """The exact number of rows in every live table, the one that is never archived included.
+
+    Taken before and after a job, it accounts for every row. An empty table is listed with 0.
+    """
     return census.census(shop.read_tables(spark, data_dir, shop.ALL_TABLES))
 
 
@@ -27,19 +30,29 @@ def census_transactional(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def preview_purge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many rows each live table would lose in a purge at the cutoff."""
+    """How many rows each live table would lose in a purge at the cutoff.
+
+    The dry run of the purge. Children go by their order's time; rows at the cutoff, rows without a
+    time and orphans would stay.
+    """
     tables = shop.read_tables(spark, data_dir, TRANSACTIONAL)
     return census.preview_delete(tables, POLICIES, shop.OLD)
 
 
 def preview_trim(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many rows each archived table would lose in a trim at the cutoff."""
+    """How many rows each archived table would lose in a trim at the cutoff.
+
+    The dry run of the trim. Children go by the time of their archived order, not of the live one.
+    """
     tables = shop.read_tables(spark, data_dir, shop.WHOLE_ARCHIVE)
     return census.preview_delete(tables, POLICIES, shop.NEW)
 
 
 def count_target_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The size of each table's slice of the window, for all shops and for the listed ones."""
+    """The size of each table's slice of the window, for all shops and for the listed ones.
+
+    The dry run of an archive job, with the policy by which each table is selected.
+    """
     scopes = {"target_total_rows": shop.WINDOW, "target_shop_rows": shop.LISTED_WINDOW}
     tables = shop.read_tables(spark, data_dir, shop.ALL_TABLES)
     return census.preview_archive(tables, POLICIES, scopes)
@@ -52,7 +65,10 @@ def count_destination_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cutoff_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Purge and trim previews for the start of every month from January 2024 until now."""
+    """Purge and trim previews for the start of every month from January 2024 until now.
+
+    For choosing a cutoff: all the candidates together cost one pass over each table.
+    """
     months = (date(year, month, 1) for year in range(2024, shop.NOW.year + 1) for month in range(1, 13))
     cutoffs = [month for month in months if month <= shop.NOW.date()]
     return census.sweep_cutoffs(shop.read_tables(spark, data_dir, TRANSACTIONAL), POLICIES, cutoffs)
@@ -64,7 +80,11 @@ def _window_ids(spark: SparkSession, data_dir: str, names: tuple[str, ...]) -> d
 
 
 def batch_progress(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The commit batches of a move of the window, with the rows moved and deleted after each."""
+    """The commit batches of a move of the window, with the rows moved and deleted after each.
+
+    Tells beforehand how many commits a throttled move takes, and turns the last id it has reached
+    into its progress.
+    """
     ids = _window_ids(spark, data_dir, (*TRANSACTIONAL, shop.SHOPS))
     moved = F.col("ids_so_far")
     return id_ranges.batches_of(ids, DEFAULT_BATCH_SIZE).select(
@@ -80,7 +100,10 @@ def batch_progress(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def balanced_id_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each table's slice of the window as id ranges of equal size, however gappy the ids are."""
+    """Each table's slice of the window as id ranges of equal size, however gappy the ids are.
+
+    Ranges of equal width would leave some connections idle and overload others.
+    """
     ranges = id_ranges.balanced_ranges(_window_ids(spark, data_dir, TRANSACTIONAL), PARALLEL_RANGES)
     return ranges.select(
         "table_name", F.col("range_no").cast("int"), "first_id", "last_id", "id_count"

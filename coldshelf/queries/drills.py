@@ -23,9 +23,9 @@ from coldshelf.plans.scheduled import Worker
 from coldshelf.queries import shop
 from coldshelf.queries.shop import ARCHIVED, CALLS, LOGS, ORDERS, SHOP_USERS, Workspace
 from coldshelf.queries.streams import replay, stream_archiver
+from coldshelf.rehearsal.faults import Interrupted, Interruption, Stop, raising
 from coldshelf.session import literal_frame
 from coldshelf.sources.base import Database
-from coldshelf.sources.faults import Interrupted, Interruption, Stop, raising
 from coldshelf.streaming.feed import drain
 
 _PLANNED_STOP = "the drill stops the job here"
@@ -40,7 +40,11 @@ def _phases(work: Workspace, run: RunLog) -> DataFrame:
 
 
 def archive_guarded_move(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A move in which the logs cannot be written and the calls cannot be read; orders stay live."""
+    """A move in which the logs cannot be written and the calls cannot be read; orders stay live.
+
+    Shows that one failure neither stops the other tables nor lets a parent go while its child is
+    stuck. One row per table and phase gives the status and the error.
+    """
     work = Workspace(spark, data_dir, shop.TRANSACTIONAL, ARCHIVED)
     unwritable = Interruption(LOGS, "publish", raising(OSError("the archive refuses the write")))
     unreadable = Interruption(CALLS, "open", raising(OSError("the table cannot be read")))
@@ -120,7 +124,10 @@ def _stop_and_restart(
 
 
 def stream_move_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both sides' calls after a streaming move that stops between a commit and its delete."""
+    """Both sides' calls after a streaming move that stops between a commit and its delete.
+
+    The interrupted batch is delivered again, and every call still ends up on exactly one side.
+    """
     work = Workspace(spark, data_dir, [CALLS])
     feed, archiver = replay(work, [CALLS])[CALLS], stream_archiver(work, shop.WINDOW)
     feed.deliver()
@@ -131,7 +138,11 @@ def stream_move_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_append_keyless(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keyless role grants archived from a stream that delivers one written batch again."""
+    """The keyless role grants archived from a stream that delivers one written batch again.
+
+    The replayed batch adds nothing, while rows that the table itself repeats keep all their
+    `copies`.
+    """
     work = Workspace(spark, data_dir)
     feed, archiver = replay(work, [SHOP_USERS])[SHOP_USERS], stream_archiver(work, shop.WINDOW)
     feed.deliver()

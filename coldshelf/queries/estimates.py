@@ -25,19 +25,30 @@ REPORTED_SHARE = 0.0075
 
 
 def preview_purge_sampled(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many rows each table would lose in a purge, estimated from a tenth of its rows."""
+    """How many rows each table would lose in a purge, estimated from a tenth of its rows.
+
+    For a first idea of the size of a purge: only the sampled children are matched with their
+    orders.
+    """
     tables = shop.read_tables(spark, data_dir, TRANSACTIONAL)
     return estimates.sampled_preview(tables, POLICIES, shop.OLD, SAMPLED_SHARE)
 
 
 def approx_cutoff_for_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cutoffs that would free a tenth, two tenths and so on of the live database's rows."""
+    """The cutoffs that would free a tenth, two tenths and so on of the live database's rows.
+
+    Turns a goal, such as freeing a third of the database, into a date without sorting any table.
+    """
     tables = shop.read_tables(spark, data_dir, TRANSACTIONAL)
     return estimates.cutoffs_for_shares(tables, POLICIES, range(10, 100, 10))
 
 
 def approx_distinct_census(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct orders and customers per side and month, and over all, from stored sketches."""
+    """Distinct orders and customers per side and month, and over all, from stored sketches.
+
+    Distinct counts do not add up, as one order can be on both sides. Sketches can be merged, so any
+    total needs no second look at the rows.
+    """
     month = F.regexp_replace(month_start("created_at").cast("string"), "-01$", "").alias("period")
     counted = {"approx_orders": "id", "approx_customers": "customer_id"}
     sides = zip(("live", "archive"), shop.read_both_sides(spark, data_dir, [ORDERS]))
@@ -50,7 +61,11 @@ def approx_distinct_census(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_missing_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The items of old orders that the archive lacks, decided from a stored summary of its ids."""
+    """The items of old orders that the archive lacks, decided from a stored summary of its ids.
+
+    For an archive at another site, which need send under two bytes per id. Every listed item is
+    truly missing; a few in a thousand go unnoticed.
+    """
     tables = shop.read_tables(spark, data_dir, [ORDERS, ITEMS, shop.ARCHIVED[ITEMS]])
     location = scratch_folder(spark) / "archived_ids"
     KeySummary.of(tables[shop.ARCHIVED[ITEMS]], POLICIES[ITEMS].key).save(location)
@@ -59,7 +74,10 @@ def approx_missing_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The orders and shops that own about 1% or more of a table, and would unbalance a run."""
+    """The orders and shops that own about 1% or more of a table, and would unbalance a run.
+
+    Found with a sketch of fixed size, so the rows of a key are approximate and nothing is shuffled.
+    """
     keys = {ITEMS: "order_id", LOGS: "order_id", ORDERS: "shop_id", CALLS: "shop_id"}
     tables = shop.read_tables(spark, data_dir, list(keys))
     return union_labelled(
@@ -68,7 +86,11 @@ def heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def transfer_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn transfer times from the attempts before the cutoff, and predict the later attempts."""
+    """Learn transfer times from the attempts before the cutoff, and predict the later attempts.
+
+    For fitting runs into a maintenance window. Each prediction stands beside the time that was
+    really taken, which the model has never seen.
+    """
     tables = shop.read_tables(spark, data_dir, [PROGRESS_LOG, SCHEDULES])
     transfers = materialize(timed_transfers(tables[PROGRESS_LOG], tables[SCHEDULES]))
     earlier = shop.OLD.covers(F.col("started_at"))

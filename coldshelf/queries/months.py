@@ -30,7 +30,11 @@ def _per_month(*counts: DataFrame) -> DataFrame:
 
 
 def archive_month_folders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Copy the window's orders into an archive stored by month, and account for every month."""
+    """Copy the window's orders into an archive stored by month, and account for every month.
+
+    Only the months with affected rows are rewritten. An order whose time was corrected leaves its
+    old month for the new one.
+    """
     work = Workspace(spark, data_dir, [ORDERS])
     earlier = work.given.read(ARCHIVED[ORDERS])
     periods.store_by_month(work.archive, {ORDERS: earlier}, POLICIES)
@@ -44,7 +48,11 @@ def archive_month_folders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def expire_archive_months(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Expire the oldest orders and their items from an archive stored by month; report each month."""
+    """Expire the oldest orders and their items from an archive stored by month; report each month.
+
+    Items are stored in their order's month, so all months before the cutoff's own are `dropped`
+    without being read.
+    """
     archive, policies = Workspace(spark, data_dir).archive, POLICIES.only(ARCHIVED)
     periods.store_by_month(archive, shop.read_tables(spark, data_dir, ARCHIVED), policies)
     before = {name: _stored_rows(archive, name, "rows_before") for name in ARCHIVED}

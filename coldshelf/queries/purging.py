@@ -25,27 +25,42 @@ def _survivors(database: Database) -> DataFrame:
 
 
 def purge_database(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Delete everything before the cutoff from the live database, and list what survives."""
+    """Delete everything before the cutoff from the live database, and list what survives.
+
+    For data that is archived or no longer wanted. Children go before their orders, so a stopped
+    purge leaves no orphans and can simply be run again.
+    """
     work = Workspace(spark, data_dir, shop.TRANSACTIONAL)
     purge.purge_before(work.live, POLICIES, CUTOFF)
     return _survivors(work.live)
 
 
 def trim_database(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Delete everything after the cutoff from the archive, and list what survives."""
+    """Delete everything after the cutoff from the archive, and list what survives.
+
+    The counterpart of the purge: it takes from the archive what the live database is to keep.
+    """
     work = Workspace(spark, data_dir, archive=shop.WHOLE_ARCHIVE)
     purge.trim_after(work.archive, POLICIES, CUTOFF)
     return _survivors(work.archive)
 
 
 def split_database(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split the live database in two at the cutoff, and account for every table's rows."""
+    """Split the live database in two at the cutoff, and account for every table's rows.
+
+    Starts an archive as a clone, then purges the original and trims the clone. Rows that neither
+    delete selects are the `both_rows`.
+    """
     work = Workspace(spark, data_dir, shop.ALL_TABLES)
     return split.split_database(work.live, work.archive, POLICIES, CUTOFF)
 
 
 def verified_purge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Purge the old orders that are archived unchanged with all their items; say why others stay."""
+    """Purge the old orders that are archived unchanged with all their items; say why others stay.
+
+    The purge that cannot lose data, for an archive whose earlier runs are in doubt. One row per old
+    order gives its `outcome`.
+    """
     work = Workspace(spark, data_dir, [ORDERS, ITEMS], shop.ARCHIVED)
     verdicts = retention.purge_verified(work.live, work.archive, work.policies, ORDERS, CUTOFF)
     outcome = (
@@ -60,7 +75,11 @@ def verified_purge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def purge_by_shop_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Purge each shop by its own retention setting, and the rest at the standard cutoff."""
+    """Purge each shop by its own retention setting, and the rest at the standard cutoff.
+
+    For shops that have agreed on different terms. Reports the rows deleted and kept per table and
+    shop.
+    """
     work = Workspace(spark, data_dir, POLICIES.with_tenants())
     cutoffs = retention.tenant_cutoffs(work.given.read(shop.SHOPS), "id", "retention_days", shop.NOW)
     report = retention.purge_by_tenant(work.live, work.policies, cutoffs, CUTOFF)
@@ -68,7 +87,11 @@ def purge_by_shop_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cascade_purge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Purge the old orders, all orders descending from them, and the children of both."""
+    """Purge the old orders, all orders descending from them, and the children of both.
+
+    Leaves no exchange or renewal that refers to a deleted order, at the price of taking newer
+    orders too. Lists each deleted order with the old one that doomed it.
+    """
     work = Workspace(spark, data_dir, shop.ORDER_FAMILY)
     counted = {"item_rows": ITEMS, "log_rows": LOGS}
     return retention.purge_with_descendants(
@@ -77,7 +100,11 @@ def cascade_purge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def purge_whole_chains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Purge old orders only where their whole chain of exchanges and renewals is old."""
+    """Purge old orders only where their whole chain of exchanges and renewals is old.
+
+    The cautious way to break no link: one recent order keeps its whole chain live. Lists each old
+    order with its chain and whether it was `purged`.
+    """
     work = Workspace(spark, data_dir, [ORDERS, ITEMS])
     report = retention.purge_old_chains(
         work.live, work.policies, ORDERS, EARLIER_ORDER, CUTOFF, {"deleted_items": ITEMS}
@@ -86,7 +113,11 @@ def purge_whole_chains(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def slice_reference_closure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The window's orders and every earlier order they lead back to, which make it self-contained."""
+    """The window's orders and every earlier order they lead back to, which make it self-contained.
+
+    Shows what else a copy must take so that no archived exchange or renewal refers to an absent
+    order. `hops` is the distance from the window.
+    """
     tables = shop.read_tables(spark, data_dir, [ORDERS, ITEMS])
     orders = retention.linked_rows(tables[ORDERS], POLICIES[ORDERS], EARLIER_ORDER, shop.WINDOW)
     return with_child_counts(chains.ancestors(orders), tables, POLICIES, {"item_rows": ITEMS})

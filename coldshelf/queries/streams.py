@@ -12,10 +12,11 @@ from coldshelf.operators.joins import join_lookup
 from coldshelf.plans.control import PROGRESS_LOG
 from coldshelf.queries import shop
 from coldshelf.queries.shop import ITEMS, LOGS, ORDERS, POLICIES, Workspace
+from coldshelf.rehearsal.replay import Replay
 from coldshelf.scope import Scope
 from coldshelf.streaming import monitors
 from coldshelf.streaming.archive import StreamArchiver
-from coldshelf.streaming.feed import Replay, drain
+from coldshelf.streaming.feed import drain
 
 DELIVERIES = 3
 LONGEST_SILENCE = timedelta(minutes=30)
@@ -43,7 +44,11 @@ def _run_with_restart(feeds: dict[str, Replay], job: Callable[[], DataStreamWrit
 
 
 def archive_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The archived orders after the window has been streamed in, one commit per batch."""
+    """The archived orders after the window has been streamed in, one commit per batch.
+
+    Spreads the work of a copy over time. The job is restarted on the way, and still ends as a
+    single copy would.
+    """
     work = Workspace(spark, data_dir, archive={ORDERS: shop.ARCHIVED[ORDERS]})
     feeds, archiver = replay(work, [ORDERS]), stream_archiver(work, shop.WINDOW)
     _run_with_restart(feeds, lambda: archiver.copy(ORDERS, feeds[ORDERS].stream))
@@ -51,7 +56,10 @@ def archive_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_children_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The log rows archived from a stream because their order is a listed shop's, in the window."""
+    """The log rows archived from a stream because their order is a listed shop's, in the window.
+
+    A row whose order is unknown is neither archived nor dropped: it is held back for a later run.
+    """
     work = Workspace(spark, data_dir)
     feeds, archiver = replay(work, [LOGS]), stream_archiver(work, shop.LISTED_WINDOW)
     orders = work.given.read(ORDERS)
@@ -60,7 +68,11 @@ def stream_children_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_order_families(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The items archived from two streams, before or after their order, with its shop and time."""
+    """The items archived from two streams, before or after their order, with its shop and time.
+
+    An early item waits, across restarts, until its order has been committed, so the archive never
+    holds an orphan.
+    """
     work = Workspace(spark, data_dir)
     feeds, archiver = replay(work, [ORDERS, ITEMS]), stream_archiver(work, shop.WINDOW)
     _run_with_restart(
@@ -73,7 +85,10 @@ def stream_order_families(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_retention_census(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows per dated table and month, with purge and trim previews, kept current from streams."""
+    """Rows per dated table and month, with purge and trim previews, kept current from streams.
+
+    Answers at any moment what a purge would take, without counting the tables again.
+    """
     work = Workspace(spark, data_dir)
     feeds, views = replay(work, [ORDERS, shop.CALLS, shop.ACTIVITY]), work.database("views")
     streams = {name: feed.stream for name, feed in feeds.items()}
@@ -85,7 +100,11 @@ def stream_retention_census(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_run_progress(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current attempt of every run and table, kept current from the stream of ledger writes."""
+    """The current attempt of every run and table, kept current from the stream of ledger writes.
+
+    For a live view of running jobs. Writes may come late, twice or out of order without changing
+    the result.
+    """
     work = Workspace(spark, data_dir)
     feeds, views = replay(work, [PROGRESS_LOG]), work.database("views")
     writes = feeds[PROGRESS_LOG].stream
@@ -94,7 +113,11 @@ def stream_run_progress(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_run_stalls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each run's stretches of activity, between which lie stalls, dead workers and restarts."""
+    """Each run's stretches of activity, between which lie stalls, dead workers and restarts.
+
+    A stretch ends at a silence of more than half an hour. A late write can join two stretches
+    again.
+    """
     work = Workspace(spark, data_dir)
     feeds, views = replay(work, [PROGRESS_LOG]), work.database("views")
     writes = feeds[PROGRESS_LOG].stream

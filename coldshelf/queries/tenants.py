@@ -26,7 +26,11 @@ OWNERSHIP = POLICIES | {
 
 
 def tenant_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export each listed shop's own rows to its own folder, and count what each export holds."""
+    """Export each listed shop's own rows to its own folder, and count what each export holds.
+
+    For handing a shop its data. Unlike an archive job limited to shops, it carries no row of any
+    other shop, and checks that.
+    """
     tables = shop.read_tables(spark, data_dir, POLICIES.requested(shop.ALL_TABLES))
     tables[ACTIVITY] = tables[ACTIVITY].where(F.col("subject_type") == "order")
     counts = export_tenants(tables, OWNERSHIP, shop.LISTED_SHOPS, scratch_folder(spark) / "exports")
@@ -34,7 +38,11 @@ def tenant_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def offboard_closed_shops(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Move everything that closed shops own into the archive, and count it per shop and table."""
+    """Move everything that closed shops own into the archive, and count it per shop and table.
+
+    The shops are joined from their table, so there may be any number of them, and their rows go
+    whatever their age.
+    """
     work = shop.Workspace(spark, data_dir, POLICIES.with_tenants())
     closed = work.given.read(SHOPS).where(F.lower(F.trim("status")) == "closed").select("id")
     moved = work.live.read_all()
@@ -54,7 +62,10 @@ def offboard_closed_shops(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tenant_footprint(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Shops ranked by the live rows they hold, with what a purge at the cutoff would free."""
+    """Shops ranked by the live rows they hold, with what a purge at the cutoff would free.
+
+    For choosing which shops to archive first. Children count for their order's shop.
+    """
     columns = {"order_rows": ORDERS, "item_rows": ITEMS, "log_rows": LOGS, "call_rows": CALLS}
     tables = shop.read_tables(spark, data_dir, [*columns.values(), SHOPS])
     ranked = capacity.rank_tenants(tables, POLICIES, columns, shop.OLD)
@@ -67,7 +78,11 @@ def tenant_footprint(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def growth_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each shop's order trend over two years of live and archived history, and its next year."""
+    """Each shop's order trend over two years of live and archived history, and its next year.
+
+    For capacity planning. The archive is included because moves would otherwise make the past look
+    small and the growth steep.
+    """
     live, archive = shop.read_both_sides(spark, data_dir, [ORDERS])
     history = upsert(archive[ORDERS], live[ORDERS], POLICIES[ORDERS].key)
     trends = capacity.forecast_growth(

@@ -9,8 +9,8 @@ from coldshelf.files import Journal
 from coldshelf.operators import history
 from coldshelf.plans.backfill import backfill, move_under_writes
 from coldshelf.plans.ledger import COPY, DELETE, Step
+from coldshelf.rehearsal.faults import Interrupted, Interruption, Stop, raising
 from coldshelf.session import literal_frame
-from coldshelf.sources.faults import Interrupted, Interruption, Stop, raising
 from coldshelf.status import Outcome
 from tests import edge
 from tests.support import files_under, ids, ids_by_table, tuples

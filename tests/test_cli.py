@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from coldshelf import Pace, ParquetDatabase
 from coldshelf.cli import FAILURE, SUCCESS, UNUSABLE, main
 from coldshelf.plans.control import Control
-from coldshelf.sources.embedded import embedded_database
+from coldshelf.rehearsal.embedded import embedded_database
 from tests import edge
 from tests.support import files_under, ids, ids_by_table, tuples
 
@@ -143,7 +143,8 @@ def test_keys_and_gaps_are_audited(spark, run, sides, live, capsys):
 
 
 def test_several_cutoffs_are_compared(run, live, capsys):
-    assert run("compare-cutoffs", "--database", live.location, "--cutoffs", edge.CUTOFF, "2030-01-01") == SUCCESS
+    cutoffs = ("--cutoffs", edge.CUTOFF, "2030-01-01")
+    assert run("compare-cutoffs", "--database", live.location, *cutoffs) == SUCCESS
     assert ["2025-07-01 00:00:00", "orders", "1", "1", "5", "1"] in _shown_rows(capsys)
 
 

@@ -6,8 +6,8 @@ from coldshelf.plans.archive import ArchiveJob
 from coldshelf.plans.repair import repair_archive, restore, sweep_orphans
 from coldshelf.plans.retention import purge_verified
 from coldshelf.plans.tenants import export_tenants
+from coldshelf.rehearsal.faults import Interrupted, Interruption, Stop, raising
 from coldshelf.session import literal_frame
-from coldshelf.sources.faults import Interrupted, Interruption, Stop, raising
 from tests import edge
 from tests.support import files_under, ids, ids_by_table, tuples
 

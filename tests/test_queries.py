@@ -5,6 +5,7 @@ import math
 import statistics
 from bisect import bisect_left, bisect_right
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
@@ -145,3 +146,8 @@ def test_durations_of_held_out_transfers_are_predicted_well(spark, data_root):
     median = statistics.median(row["actual_seconds"] for row in transfers if row["is_training"])
     error = statistics.mean(abs(row.actual_seconds - row.predicted_seconds) for row in predictions)
     assert error <= statistics.mean(abs(row.actual_seconds - median) for row in predictions) / 2
+
+
+def test_every_query_is_in_the_overview():
+    overview = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert [name for name in ready_made() if f"`{name}`" not in overview] == []

@@ -12,9 +12,9 @@ from coldshelf.pace import polled
 from coldshelf.plans.control import PROGRESS_LOG, SCHEDULES, Control
 from coldshelf.plans.lease import Lease
 from coldshelf.plans.scheduled import Worker, copy_due_table_paced, drain_queue
+from coldshelf.rehearsal.embedded import embedded_database
+from coldshelf.rehearsal.faults import Interrupted, Interruption, Stop, raising
 from coldshelf.session import literal_frame
-from coldshelf.sources.embedded import embedded_database
-from coldshelf.sources.faults import Interrupted, Interruption, Stop, raising
 from tests import edge
 from tests.support import files_under, ids, ids_by_table, tuples
 

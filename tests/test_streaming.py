@@ -5,8 +5,8 @@ from pyspark.errors import StreamingQueryException
 
 from coldshelf import ParquetDatabase
 from coldshelf.errors import InvalidJob
+from coldshelf.rehearsal.faults import Interrupted, Interruption, raising
 from coldshelf.session import literal_frame
-from coldshelf.sources.faults import Interrupted, Interruption, raising
 from coldshelf.streaming import monitors
 from coldshelf.streaming.archive import StreamArchiver
 from coldshelf.streaming.feed import drain, read_feed
