@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coldshelf.functions.rows import quoted, total
-from coldshelf.operators.joins import near_keys
+from coldshelf.operators.joins import near_keys, will_be_broadcast
 from coldshelf.operators.selection import (
     ROWS,
     Tables,
@@ -39,13 +39,19 @@ def collect_counts(*frames: DataFrame) -> dict[str, int]:
 
 
 def count_slice(tables: Tables, policies: Policies, name: str, scope: Scope) -> DataFrame:
-    """One row with the `row_count` of a table's slice. Children are counted before the join."""
+    """One row with the `row_count` of a table's slice.
+
+    Where the join needs a shuffle, children are first counted per parent, so that none is hot.
+    """
     policy = policies[name]
     if policy.kind != Kind.CHILD:
         return select_slice(tables, policies, name, scope).agg(F.count("*").alias(ROWS))
     link = list(policy.foreign_key)
     parents = as_foreign_keys(select_slice(tables, policies, policy.parent, scope), policies, name)
-    per_parent = near_keys(tables[name], parents, link).groupBy(link).count()
+    children = near_keys(tables[name], parents, link)
+    if will_be_broadcast(parents):
+        return children.join(parents, link, "left_semi").agg(F.count("*").alias(ROWS))
+    per_parent = children.groupBy(link).count()
     # An outer join, because Spark would move a semi join below the count.
     flagged = per_parent.join(parents.withColumn("_chosen", F.lit(True)), link, "left")
     return flagged.agg(total("count", F.col("_chosen")).alias(ROWS))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coldshelf.functions.rows import fingerprint, holds, total, whole_row
@@ -62,8 +62,9 @@ def reconcile_months(
     """The result of `reconcile_keys` for each `month_start` of a table's slice of a window."""
     root = policies.root(name)
     narrowed = {**live, root: select_slice(live, policies, root, scope)}
-    dated = with_traits(narrowed, policies, name, lambda p: {"month_start": month_start(p.time)})
-    selected = dated.dropna(subset="month_start")
+    selected = with_traits(
+        narrowed, policies, name, lambda policy: {"month_start": month_start(policy.time)}, orphans=False
+    )
     return reconcile_keys(selected, archive[name], policies[name].key, ["month_start"])
 
 
@@ -77,17 +78,19 @@ def endangered_rows(
     """
     key = list(policies[name].key)
 
-    def side(tables: Tables, scope: Scope, row: str, deleted: str) -> DataFrame:
+    def side(tables: Tables, scope: Scope, row: str, deleted: str, compared: Column) -> DataFrame:
         flagged = with_traits(tables, policies, name, lambda p: {deleted: scope.condition(p)})
-        compared = flagged.select(*key, whole_row(tables[name].schema).alias(row), deleted)
-        return without_repeats(compared, policies[name])
+        values = F.when(compared, whole_row(tables[name].schema)).alias(row)
+        sent = flagged.fillna({deleted: False}).select(*key, values, deleted)
+        return without_repeats(sent, policies[name])
 
-    pairs = side(live, Scope.before(cutoff), "_live", "_purged").join(
-        side(archive, Scope.after(cutoff), "_archive", "_trimmed"), key, "full"
+    # Only a row that goes is compared, and only with a copy that stays, so no others are shuffled.
+    purged, trimmed = holds(F.col("_purged")), holds(F.col("_trimmed"))
+    pairs = side(live, Scope.before(cutoff), "_live", "_purged", purged).join(
+        side(archive, Scope.after(cutoff), "_archive", "_trimmed", ~trimmed), key, "full"
     )
     ours, theirs = F.col("_live"), F.col("_archive")
-    purged, trimmed = holds(F.col("_purged")), holds(F.col("_trimmed"))
-    stays_live, stays_archived = ours.isNotNull() & ~purged, theirs.isNotNull() & ~trimmed
+    stays_live, stays_archived = holds(~F.col("_purged")), holds(~F.col("_trimmed"))
     risk = F.when(~stays_live & ~stays_archived, "lost")
     risk = risk.when(purged & ~ours.eqNullSafe(theirs), "stale")
     cause = F.when(purged & trimmed, "both").when(purged, "purge").otherwise("trim")
@@ -107,7 +110,7 @@ def verify_families(
     candidates = {**live, parent: select_slice(live, policies, parent, scope)}
 
     def members(name: str) -> DataFrame:
-        owned = with_traits(candidates, policies, name, lambda policy: owner)
+        owned = with_traits(candidates, policies, name, lambda policy: owner, orphans=False)
         copies = without_repeats(archive[name], policies[name])
         compared = with_copy_verdict(owned.dropna(subset=[*owner]), copies, policies[name].key)
         return compared.select(*owner, VERDICT, F.lit(name == parent).alias("_is_parent"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from coldshelf.functions.bits import bit_of, word_of
-from coldshelf.functions.rows import quoted
+from coldshelf.functions.rows import holds, quoted, total
 from coldshelf.scratch import materialize_with_totals
 
 # A key with this share of a table is spread over many tasks. Adaptive execution handles the rest.
@@ -116,10 +116,13 @@ class KeySet:
     A large set of single integer keys is packed into words and stored. That shrinks it many times
     over and shows its true size, which Spark cannot tell behind a filter. A set that then proves to
     be within the broadcast limit spares the filtered table its shuffle.
+
+    Args:
+        implied_by: A condition that only matching rows meet. `without` drops those unshuffled.
     """
 
-    def __init__(self, keys: DataFrame):
-        self._keys, self._words = keys, None
+    def __init__(self, keys: DataFrame, implied_by: Column | None = None):
+        self._keys, self._implied_by, self._words = keys, implied_by, None
         self._column, *others = keys.columns
         if not others and is_integer(self._column, keys) and estimated_bytes(keys) > PACKING_BYTES:
             per_word = keys.dropna().groupBy(word_of(self._column).alias(_WORD))
@@ -133,12 +136,32 @@ class KeySet:
         return self._join(rows, "left_semi")
 
     def without(self, rows: DataFrame) -> DataFrame:
-        return self._join(rows, "left_anti")
+        undecided = rows if self._implied_by is None else rows.where(~holds(self._implied_by))
+        return self._join(undecided, "left_anti")
+
+    def hits_per(self, group: str, rows: DataFrame) -> DataFrame:
+        """Each `group` with a matching row, and `hits`: its size if all its rows match, else less.
+
+        Against a packed set the rows are packed as well, so only words are joined and no key is hot.
+        """
+        if not self._is_packed_for(rows):
+            return self.matching(rows).groupBy(group).agg(F.count("*").alias("hits"))
+        per_word = self._near(rows).groupBy(group, word_of(self._column).alias(_WORD))
+        words = per_word.agg(F.bit_or(bit_of(self._column)).alias("own"), F.count("*").alias("rows"))
+        shared = F.col("own").bitwiseAND(F.col(_BITS))
+        touched = words.join(self._words, _WORD).where(shared != 0)
+        return touched.groupBy(group).agg(total("rows", shared == F.col("own")).alias("hits"))
+
+    def _is_packed_for(self, rows: DataFrame) -> bool:
+        return self._words is not None and is_integer(self._column, rows)
+
+    def _near(self, rows: DataFrame) -> DataFrame:
+        return rows.where(_between(self._column, **self._range))
 
     def _join(self, rows: DataFrame, how: str) -> DataFrame:
-        if self._words is None or not is_integer(self._column, rows):
+        if not self._is_packed_for(rows):
             return join_lookup(rows, self._keys, self._keys.columns, how)
-        near = rows.where(_between(self._column, **self._range)) if how == "left_semi" else rows
+        near = self._near(rows) if how == "left_semi" else rows
         placed = near.withColumn(_WORD, word_of(self._column))
         placed, words, on = _spread_hot_keys(placed, self._words, [_WORD])
         words = words.withColumnsRenamed({name: f"{name}_of_keys" for name in on})

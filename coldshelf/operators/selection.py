@@ -68,21 +68,27 @@ def _trait_names(policies: Policies, name: str, traits: Traits) -> list[str]:
     return list(traits(policies[policies.root(name)]))
 
 
-def _parent_traits(tables: Tables, policies: Policies, child: str, traits: Traits) -> DataFrame:
-    parents = with_traits(tables, policies, policies[child].parent, traits)
+def _parent_traits(
+    tables: Tables, policies: Policies, child: str, traits: Traits, orphans: bool = True
+) -> DataFrame:
+    parents = with_traits(tables, policies, policies[child].parent, traits, orphans)
     return as_foreign_keys(parents, policies, child, *_trait_names(policies, child, traits))
 
 
-def with_traits(tables: Tables, policies: Policies, name: str, traits: Traits) -> DataFrame:
+def with_traits(
+    tables: Tables, policies: Policies, name: str, traits: Traits, orphans: bool = True
+) -> DataFrame:
     """A table with added columns computed from each row or, for a child, from its parent.
 
-    They are null for an orphan.
+    Args:
+        orphans: Whether to keep the rows without a parent, with nulls in those columns. Otherwise
+            only the part of the table near the parents' keys is read.
     """
     rows, policy = tables[name], policies[name]
     if policy.kind != Kind.CHILD:
         return rows.withColumns(dict(traits(policy)))
-    lookup = _parent_traits(tables, policies, name, traits)
-    return join_lookup(rows, lookup, policy.foreign_key, "left")
+    lookup = _parent_traits(tables, policies, name, traits, orphans)
+    return join_lookup(rows, lookup, policy.foreign_key, "left" if orphans else "inner")
 
 
 def with_parent_month(tables: Tables, policies: Policies, child: str) -> DataFrame:

@@ -14,7 +14,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -263,9 +263,10 @@ class _Attempt:
         undisturbed = _undisturbed(table, copy)
         unchanged = keys if undisturbed else materialize(unchanged_keys(table.rows, copied, keys.columns))
         doomed = self._childless(name, unchanged)
+        whole_slice = self._filter(name) if doomed is keys else None
         with _writing():
             try:
-                table.delete(doomed, at_most=copy.converted_rows)
+                table.delete(doomed, at_most=copy.converted_rows, implied_by=whole_slice)
             except ConcurrentChange as error:
                 raise VerificationFailed(f"{error} during the delete") from error
 
@@ -280,6 +281,11 @@ class _Attempt:
         left = copy.converted_rows - deleted
         return _concluded(step, left, f"{left} rows have changed or gained children since their copy")
 
+    def _filter(self, name: str) -> Column | None:
+        """The condition that selected a table's slice, if a plain filter did."""
+        scope, policy = self.job.scope, self.policies[name]
+        return scope.condition(policy) if isinstance(scope, Scope) and policy.kind == Kind.DATED else None
+
     def _obstacle(self, name: str) -> str | None:
         """Why a table must not be deleted from yet, if there is a reason."""
         for table in self.policies.lineage(name):

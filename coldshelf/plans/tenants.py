@@ -66,7 +66,7 @@ def export_tenants(
     listed = {name: of_listed_tenants(name) for name in tables}
 
     def export(name: str) -> DataFrame:
-        owned = with_traits(listed, policies, name, _owner).dropna(subset=_OWNER)
+        owned = with_traits(listed, policies, name, _owner, orphans=False)
         return _write_per_tenant(owned, name, tenants, root)
 
     return _audited_counts(concurrently(spark, export, tables), policies, tenants)

@@ -19,9 +19,13 @@ EARLIER_ORDER = "parent_order_id"
 
 
 def _survivors(database: Database) -> DataFrame:
-    tables = database.read_all(shop.TRANSACTIONAL)
-    ids = {name: rows.select("id", "created_at") for name, rows in tables.items()}
-    return shop.count_copies(union_labelled(ids))
+    def listed(name: str) -> DataFrame:
+        rows = database.read(name).select("id", "created_at")
+        if POLICIES[name].repeats:
+            return shop.count_copies(rows)
+        return rows.withColumn("copies", F.lit(1).cast("long"))
+
+    return union_labelled(database.for_tables(listed, shop.TRANSACTIONAL))
 
 
 def purge_database(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -107,10 +107,12 @@ class Table(ABC):
         """Append all of `rows` or none. False if `writer` has already appended this batch."""
 
     @abstractmethod
-    def delete(self, keys: DataFrame, at_most: int | None = None) -> int:
+    def delete(self, keys: DataFrame, at_most: int | None = None, implied_by: Column | None = None) -> int:
         """Delete the rows that match a row of `keys` in its columns, and return their number.
 
-        If more than `at_most` rows match, none is deleted and `VerificationFailed` is raised.
+        Args:
+            at_most: If more rows match, none is deleted and `VerificationFailed` is raised.
+            implied_by: A condition that only matching rows meet, which spares those the join.
         """
 
     @abstractmethod

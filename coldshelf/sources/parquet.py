@@ -61,12 +61,12 @@ class Staged:
 
 @dataclass(frozen=True)
 class _Condition:
-    """A filter with the methods of a `KeySet`."""
+    """A filter that picks the rows to remove, as a `KeySet` does."""
 
     condition: Column
 
-    def matching(self, rows: DataFrame) -> DataFrame:
-        return rows.where(self.condition)
+    def hits_per(self, group: str, rows: DataFrame) -> DataFrame:
+        return rows.where(self.condition).groupBy(group).agg(F.count("*").alias("hits"))
 
     def without(self, rows: DataFrame) -> DataFrame:
         return rows.where(~holds(self.condition))
@@ -211,10 +211,14 @@ class ParquetTable(Table):
         return True
 
     def delete(
-        self, keys: DataFrame, at_most: int | None = None, files: Sequence[str] | None = None
+        self,
+        keys: DataFrame,
+        at_most: int | None = None,
+        implied_by: Column | None = None,
+        files: Sequence[str] | None = None,
     ) -> int:
         """As `Table.delete`. A caller that knows which `files` can hold the rows may name them."""
-        return self._delete(KeySet(keys), at_most, files)
+        return self._delete(KeySet(keys, implied_by), at_most, files)
 
     def delete_where(self, condition: Column, files: Sequence[str] | None = None) -> int:
         return self._delete(_Condition(condition), None, files)
@@ -270,7 +274,7 @@ class ParquetTable(Table):
     def _affected_files(self, matches: Sequence[_Match], files: Sequence[str]) -> dict[str, bool]:
         """Whether each file with matching rows may have others. Reads only the deciding columns."""
         rows = self._scan(files)
-        hits = [match.matching(rows).groupBy(_FILE).count().toDF(_FILE, "hits") for match in matches]
+        hits = [match.hits_per(_FILE, rows) for match in matches]
         per_file = union_all([*hits, rows.groupBy(_FILE).count()]).groupBy(_FILE)
         found = per_file.agg(F.max("hits") < F.max("count")).toDF(_FILE, "has_survivors").dropna()
         affected = {plain_uri(file): has_survivors for file, has_survivors in found.collect()}

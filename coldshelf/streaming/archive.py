@@ -31,6 +31,9 @@ _SELECTED = "_selected"
 class StreamArchiver:
     """Builds one streaming job that archives the rows in `scope`.
 
+    A row replaces the row with its key from any earlier batch. Within one batch a key may come only
+    once, or as exact copies if the table's policy declares `repeats`.
+
     Attributes:
         folder: Holds the job's progress and the rows it is holding back. A job that is built again
             with the same folder goes on where the last one stopped.
@@ -113,10 +116,10 @@ class StreamArchiver:
 
         A stream-stream join without a watermark would keep every row of both streams in its state
         for ever. Here a child waits in `holding` only until its parent comes, and of a parent just
-        its key and one flag are kept. One job handles both streams, so that within a batch parents
-        can be committed before their children.
+        its key and one flag are kept. Waiting rows are matched only with the parents of each new
+        batch. One job handles both streams, so that parents can be committed before their children.
         """
-        parent = self.policies[name].parent
+        policy, parent = self.policies[name], self.policies[name].parent
         self.policies.require_keys([name, parent])
         known = ParquetDatabase(self.archive.spark, self._place("known"))
 
@@ -125,13 +128,17 @@ class StreamArchiver:
                 batch.where(F.col(side).isNotNull()).select(f"{side}.*") for side in ("up", "down")
             )
             self._store(parent, self._selected(parent, parents))
-            known.table(parent).append_once(self._decisions(name, parents), self._identity(), batch_id)
+            arrived = self._decisions(name, parents)
+            known.table(parent).append_once(arrived, self._identity(), batch_id)
+            chosen, unknown = self._decide(name, children, known.read(parent))
             held = self.holding.table(name)
-            waiting = children.unionByName(held.rows) if held.exists else children
-            chosen, unknown = self._decide(name, waiting, known.read(parent))
-            # A batch that is delivered again finds its own rows among the held ones.
-            self._store(name, distinct_rows(chosen))
-            held.overwrite(distinct_rows(unknown))
+            if held.files:
+                chosen = chosen.unionByName(matching(held.rows, arrived.where(_SELECTED).drop(_SELECTED)))
+            # A held row may be delivered again together with its parent.
+            self.archive.table(name).upsert(distinct_rows(chosen), policy.key, policy.unique)
+            if held.files:
+                held.delete(arrived.drop(_SELECTED))
+            held.append_once(unknown, self._identity(), batch_id)
 
         both = union_all(
             rows.select(F.struct("*").alias(side))

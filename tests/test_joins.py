@@ -52,6 +52,19 @@ def test_packed_keys_match_exactly_at_the_ends_of_words_and_of_the_range(spark,
     assert tuples(key_set.without(rows)) == Counter(zip(values)) - present
 
 
+@pytest.mark.parametrize("packed", [False, True])
+def test_hits_tell_groups_that_match_wholly_from_those_that_match_partly(spark, request, packed):
+    if packed:
+        request.getfixturevalue("large")
+    groups = {"all": [1, 1, 70, -3], "same word": [1, 2], "other word": [1, 999], "null": [70, None]}
+    members = [(group, key) for group, keys in (groups | {"none": [2, None]}).items() for key in keys]
+    key_set = KeySet(literal_frame(spark, zip([-3, 1, 70, 71]), "id bigint"))
+    hits = key_set.hits_per("part", literal_frame(spark, members, "part string, id bigint")).collect()
+    assert {group: count == len(groups[group]) for group, count in hits} == {
+        group: group == "all" for group in groups
+    }
+
+
 def test_an_empty_key_set_matches_nothing(spark, large):
     key_set = KeySet(spark.range(5).where("id > 9"))
     assert (key_set.matching(spark.range(5)).count(), key_set.without(spark.range(5)).count()) == (0, 5)

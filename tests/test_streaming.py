@@ -1,3 +1,4 @@
+from dataclasses import replace
 from datetime import datetime, timedelta
 
 import pytest
@@ -112,6 +113,20 @@ def test_a_child_waits_across_restarts_and_never_gets_ahead_of_its_parent(stream
     assert ids(streamer.holding.read("items")) == [17]
 
 
+def test_a_family_batch_that_is_delivered_again_loses_and_doubles_nothing(streamer, archive, inbox):
+    orders, items = inbox("orders"), inbox("items")
+    items.deliver(13, 15)
+    drain(streamer.copy_family("items", items.stream, orders.stream))
+    orders.deliver(3)
+    items.deliver(13, 14, 17)
+    stop = Interruption("items", "upsert", raising(RuntimeError("stop")), after=True)
+    with pytest.raises(StreamingQueryException):
+        stopping = replace(streamer, archive=Interrupted(archive, stop))
+        drain(stopping.copy_family("items", items.stream, orders.stream))
+    drain(streamer.copy_family("items", items.stream, orders.stream))
+    assert (ids(archive.read("items")), ids(streamer.holding.read("items"))) == ([13, 14], [15, 17])
+
+
 def test_a_late_write_joins_the_stretches_on_either_side_of_it(spark, tmp_path):
     start, half_hour = datetime(2025, 7, 1, 0, 10), timedelta(minutes=30)
     writes = literal_frame(
