@@ -14,6 +14,7 @@ import logging
 import sys
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from coldshelf.cli import archiving, reports, retention, schedules, storage
@@ -35,6 +36,6 @@ def main(arguments: Sequence[str] | None = None) -> int:
     try:
         spark = SparkSession.getActiveSession() or build_session()
         return options.run(Context(spark, options)) or SUCCESS
-    except ColdshelfError as error:
+    except (ColdshelfError, AnalysisException) as error:
         print(f"coldshelf: {error}", file=sys.stderr)
         return UNUSABLE if isinstance(error, InvalidJob) else FAILURE

@@ -115,7 +115,8 @@ def offboard(context: Context) -> int:
     if not (column := context.policies[name].tenant):
         raise InvalidJob(f"the policy of {name} names no tenant column")
     leaving = archiver.live.read(name).where(context.options.where).select(column)
-    return context.show_run(tenants.offboard(archiver, leaving, context.announce_run()))
+    label = f"{name} where {context.options.where}"
+    return context.show_run(tenants.offboard(archiver, leaving, context.announce_run(), label))
 
 
 @args.command(

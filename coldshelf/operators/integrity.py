@@ -1,7 +1,10 @@
-"""Audits that say whether it is safe to upsert by a key, or to purge a slice."""
+"""Audits that say whether it is safe to upsert by a key, or to move or purge a slice."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -56,6 +59,37 @@ def find_orphans(own: Tables, other: Tables, policies: Policies, child: str) ->
     return located.withColumn("reason", reason.otherwise("nowhere")).drop("_elsewhere")
 
 
+def count_late_children(
+    tables: Tables, policies: Policies, child: str, created: str, waits: Sequence[int]
+) -> DataFrame:
+    """How many child rows would have been orphaned, had every parent been moved after `wait_days`.
+
+    Args:
+        created: The child's own time column.
+
+    Returns:
+        Per wait: the `late_rows` created more than that long after their parent, the `late_parents`
+        that they belong to, and all the `timed_rows` for which both times are known.
+    """
+    rows = with_traits(tables, policies, child, lambda policy: {"_since": F.col(policy.time)}, orphans=False)
+    delay = F.col(created).cast("timestamp_ntz") - F.col("_since").cast("timestamp_ntz")
+    late = {days: f"_after_{days}" for days in waits}
+    per_parent = rows.groupBy(*policies[child].foreign_key).agg(
+        F.count(delay).alias("_timed"),
+        *(F.count_if(delay > timedelta(days)).alias(column) for days, column in late.items()),
+    )
+    per_wait = (
+        F.struct(
+            F.lit(days).alias("wait_days"),
+            total(column).alias("late_rows"),
+            F.count_if(F.col(column) > 0).alias("late_parents"),
+            total("_timed").alias("timed_rows"),
+        )
+        for days, column in late.items()
+    )
+    return per_parent.agg(F.array(*per_wait).alias("waits")).select(F.inline("waits"))
+
+
 def reconcile_months(
     live: Tables, archive: Tables, policies: Policies, name: str, scope: Scope
 ) -> DataFrame:

@@ -25,11 +25,11 @@ _OWNER = "export_owner"
 _FOLDER = "export_folder"
 
 
-def offboard(archiver: Archiver, tenants: DataFrame, run_id: str) -> RunLog:
+def offboard(archiver: Archiver, tenants: DataFrame, run_id: str, label: str = "listed tenants") -> RunLog:
     """Move all the transactional rows of the tenants in a one-column frame, whatever their time.
 
     The list is joined, never collected, so it may be of any length. Tables without a tenant are
-    left alone.
+    left alone. The `label` stands for the list in the ledger, and must match when the run resumes.
     """
 
     def owned(name: str, rows: DataFrame, policy: TablePolicy) -> DataFrame:
@@ -37,7 +37,7 @@ def offboard(archiver: Archiver, tenants: DataFrame, run_id: str) -> RunLog:
 
     if not (names := archiver.policies.with_tenants()):
         raise InvalidJob("no transactional table has a tenant column")
-    return archiver.run(ArchiveJob(run_id, Selection("offboarded tenants", owned), names, move=True))
+    return archiver.run(ArchiveJob(run_id, Selection(label, owned), names, move=True))
 
 
 def export_tenants(

@@ -27,6 +27,8 @@ CANDIDATE_KEYS = {
 
 ORDERS_PER_SAMPLED_MONTH = 50
 
+CANDIDATE_WAITS_IN_DAYS = (1, 7, 30, 90, 180, 365)
+
 
 def key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each candidate key is filled and unique enough to upsert and delete by.
@@ -54,6 +56,20 @@ def orphan_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_labelled(orphans)
 
 
+def late_children_by_wait(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many items and logs came more than a day, a week and so on after their order.
+
+    For choosing how old a window must be before it is moved: a row that comes after its order has
+    gone is an orphan, and needs a sweep.
+    """
+    tables = shop.read_tables(spark, data_dir, shop.ORDER_FAMILY)
+    late = {
+        name: integrity.count_late_children(tables, POLICIES, name, "created_at", CANDIDATE_WAITS_IN_DAYS)
+        for name in POLICIES.children(ORDERS)
+    }
+    return union_labelled(late).withColumnRenamed("late_parents", "late_orders")
+
+
 def id_gap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranges of order and item ids that are on neither side, which may be rows lost in a move.
 

@@ -47,6 +47,27 @@ UNION ALL {_orphans("order_logs", "shop_orders", "archive_orders")}
 UNION ALL {_orphans("archive_order_items", "archive_orders", "shop_orders")}
 """
 
+LATE_CHILDREN_BY_WAIT = """
+WITH delays AS (
+    SELECT table_name, order_id, epoch_us(c.created_at) - epoch_us(o.created_at) AS microseconds
+    FROM (
+        SELECT 'order_items' AS table_name, order_id, created_at FROM order_items
+        UNION ALL SELECT 'order_logs', order_id, created_at FROM order_logs
+    ) c
+    JOIN shop_orders o ON o.id = c.order_id
+)
+SELECT table_name, wait_days,
+       count(*) FILTER (microseconds > wait_days * 86400000000) AS late_rows,
+       count(DISTINCT order_id) FILTER (microseconds > wait_days * 86400000000) AS late_orders,
+       count(microseconds) AS timed_rows
+FROM (
+    SELECT table_name, unnest([1, 7, 30, 90, 180, 365]) AS wait_days
+    FROM (VALUES ('order_items'), ('order_logs')) t(table_name)
+)
+LEFT JOIN delays USING (table_name)
+GROUP BY table_name, wait_days
+"""
+
 ID_GAP_AUDIT = f"""
 WITH {ARCHIVED_ROWS},
 ids AS (
