@@ -37,6 +37,10 @@ class Context:
     spark: SparkSession
     options: argparse.Namespace
 
+    def __post_init__(self):
+        # Checked first, so that no job changes tables and then cannot store its result.
+        self._output = self.new_folder(self.options.output) if self.options.output else None
+
     @cached_property
     def policies(self) -> Policies:
         named = self.options.policies
@@ -94,8 +98,8 @@ class Context:
 
     def show(self, rows: DataFrame) -> None:
         """Print the first rows, or write them all if there is an `--output`."""
-        if self.options.output:
-            rows.write.parquet(self.new_folder(self.options.output).uri)
+        if self._output:
+            rows.write.parquet(self._output.uri)
         else:
             rows.show(_SHOWN_ROWS, truncate=False)
 

@@ -88,12 +88,18 @@ def audit_gaps(context: Context) -> int:
     return _conclude(context, id_gaps(ids))
 
 
-@args.command(args.BOTH_SIDES, args.CUTOFF, args.TABLES, args.OUTPUT)
+@args.command(
+    args.BOTH_SIDES,
+    args.CUTOFF,
+    args.flag("--purge-only", "the archive is not going to be trimmed"),
+    args.TABLES,
+    args.OUTPUT,
+)
 def audit_loss(context: Context) -> int:
     """List the rows that a purge and a trim at a cutoff would lose, or leave only in a stale copy."""
     names, cutoff = _audited(context, lambda policy: policy.transactional), context.options.cutoff
-    sides = _read_both_sides(context, names)
-    risks = {name: integrity.endangered_rows(*sides, context.policies, name, cutoff) for name in names}
+    sides, trim = _read_both_sides(context, names), not context.options.purge_only
+    risks = {name: integrity.endangered_rows(*sides, context.policies, name, cutoff, trim) for name in names}
     return _conclude(context, union_labelled(risks))
 
 

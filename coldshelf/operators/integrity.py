@@ -103,17 +103,23 @@ def reconcile_months(
 
 
 def endangered_rows(
-    live: Tables, archive: Tables, policies: Policies, name: str, cutoff: Bound
+    live: Tables, archive: Tables, policies: Policies, name: str, cutoff: Bound, trim: bool = True
 ) -> DataFrame:
     """The keys that purging `live` and trimming `archive` at the cutoff would harm.
 
     The `risk` is `lost` if no copy would be left, and `stale` if only a differing archived copy
     would. The `cause` says which deletes hit the key: `purge`, `trim` or `both`.
+
+    Args:
+        trim: False if only the purge is planned.
     """
     key = list(policies[name].key)
 
-    def side(tables: Tables, scope: Scope, row: str, deleted: str, compared: Column) -> DataFrame:
-        flagged = with_traits(tables, policies, name, lambda p: {deleted: scope.condition(p)})
+    def side(tables: Tables, scope: Scope | None, row: str, deleted: str, compared: Column) -> DataFrame:
+        if scope is None:
+            flagged = tables[name].withColumn(deleted, F.lit(False))
+        else:
+            flagged = with_traits(tables, policies, name, lambda p: {deleted: scope.condition(p)})
         values = F.when(compared, whole_row(tables[name].schema)).alias(row)
         sent = flagged.fillna({deleted: False}).select(*key, values, deleted)
         return without_repeats(sent, policies[name])
@@ -121,7 +127,7 @@ def endangered_rows(
     # Only a row that goes is compared, and only with a copy that stays, so no others are shuffled.
     purged, trimmed = holds(F.col("_purged")), holds(F.col("_trimmed"))
     pairs = side(live, Scope.before(cutoff), "_live", "_purged", purged).join(
-        side(archive, Scope.after(cutoff), "_archive", "_trimmed", ~trimmed), key, "full"
+        side(archive, Scope.after(cutoff) if trim else None, "_archive", "_trimmed", ~trimmed), key, "full"
     )
     ours, theirs = F.col("_live"), F.col("_archive")
     stays_live, stays_archived = holds(~F.col("_purged")), holds(~F.col("_trimmed"))

@@ -116,7 +116,7 @@ def test_orphans_are_found_and_those_of_moved_parents_are_swept(run, sides, live
     assert ids(live.read("items")) == [11, 12, 13, 14, 16, 17, 18]
 
 
-def test_audits_fail_until_the_archive_is_repaired(run, sides, tmp_path):
+def test_audits_fail_until_the_archive_is_repaired(run, sides):
     old = ("--start-date", "2020-01-01", "--end-date", edge.CUTOFF)
     audits = [("audit-loss", *sides, *CUTOFF), ("reconcile", *sides, *old)]
     assert [run(*audit) for audit in audits] == [FAILURE, FAILURE]
@@ -124,6 +124,13 @@ def test_audits_fail_until_the_archive_is_repaired(run, sides, tmp_path):
     assert [run(*audit) for audit in audits] == [SUCCESS, SUCCESS]
 
 
+def test_a_recent_row_that_is_only_archived_is_endangered_by_a_trim_alone(spark, run, sides, live, archive):
+    archive.share(live, ["activity"])
+    live.table("activity").delete(spark.range(22, 23))
+    audit = ("audit-loss", *sides, *CUTOFF, "--tables", "activity")
+    assert [run(*audit), run(*audit, "--purge-only")] == [FAILURE, SUCCESS]
+
+
 def test_the_whole_result_of_an_audit_goes_to_a_new_folder(spark, run, sides, live, archive, tmp_path):
     archive.share(live, ["orders"])
     assert run("diff", *sides, "--tables", "orders") == SUCCESS
@@ -154,6 +161,8 @@ def test_a_verified_purge_takes_nothing_that_the_archive_lacks(run, sides, live,
     assert run(*purge) == SUCCESS
     assert ids(live.read("orders")) == edge.ALL["orders"]
     archive.share(live, ["orders", "items"])
+    assert run(*purge, "--output", live.location) == UNUSABLE
+    assert ids(live.read("orders")) == edge.ALL["orders"]
     assert run(*purge) == SUCCESS
     assert ids_by_table(live, edge.ALL) == edge.all_but({"orders": [1], "items": [11]})
 
