@@ -53,7 +53,7 @@ def count_slice(tables: Tables, policies: Policies, name: str, scope: Scope) ->
         return children.join(parents, link, "left_semi").agg(F.count("*").alias(ROWS))
     per_parent = children.groupBy(link).count()
     # An outer join, because Spark would move a semi join below the count.
-    flagged = per_parent.join(parents.withColumn("_chosen", F.lit(True)), link, "left")
+    flagged = per_parent.join(parents.distinct().withColumn("_chosen", F.lit(True)), link, "left")
     return flagged.agg(total("count", F.col("_chosen")).alias(ROWS))
 
 

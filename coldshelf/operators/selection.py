@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from coldshelf.functions.rows import holds, or_zero
 from coldshelf.functions.times import month_start
 from coldshelf.operators.joins import join_lookup, matching, without
-from coldshelf.operators.upserts import distinct_rows
+from coldshelf.operators.unions import union_all
+from coldshelf.operators.upserts import distinct_rows, has_null
 from coldshelf.policy import Kind, Policies, TablePolicy
 from coldshelf.scope import Scope, Selection
 
@@ -87,7 +88,7 @@ def with_traits(
     rows, policy = tables[name], policies[name]
     if policy.kind != Kind.CHILD:
         return rows.withColumns(dict(traits(policy)))
-    lookup = _parent_traits(tables, policies, name, traits, orphans)
+    lookup = without_repeats(_parent_traits(tables, policies, name, traits, orphans), policies[policy.parent])
     return join_lookup(rows, lookup, policy.foreign_key, "left" if orphans else "inner")
 
 
@@ -98,17 +99,17 @@ def with_parent_month(tables: Tables, policies: Policies, child: str) -> DataFra
 def weighted_traits(tables: Tables, policies: Policies, name: str, traits: Traits) -> DataFrame:
     """The traits that `with_traits` would assign, each row standing for `row_count` table rows.
 
-    For counting. Children are counted per parent before the join, so a parent with a third of all
-    the rows reaches it as one row.
+    For counting. Children meet their parent in one aggregation, so a parent with a third of all the
+    rows is no hot key, and one that occurs several times does not multiply them.
     """
-    rows, policy = tables[name], policies[name]
-    if policy.kind == Kind.CHILD:
-        link = list(policy.foreign_key)
-        per_parent = rows.groupBy(link).agg(F.count("*").alias(ROWS))
-        weighted = per_parent.join(_parent_traits(tables, policies, name, traits), link, "left")
-    else:
-        weighted = rows.withColumns({**traits(policy), ROWS: F.lit(1).cast("long")})
-    return weighted.select(*_trait_names(policies, name, traits), ROWS)
+    rows, policy, names = tables[name], policies[name], _trait_names(policies, name, traits)
+    one = F.lit(1).cast("long").alias(ROWS)
+    if policy.kind != Kind.CHILD:
+        return rows.withColumns(dict(traits(policy))).select(*names, one)
+    parents = _parent_traits(tables, policies, name, traits).where(~has_null(policy.foreign_key))
+    families = union_all([rows.select(*policy.foreign_key, one), parents]).groupBy(*policy.foreign_key)
+    weighted = families.agg(*(F.max(trait).alias(trait) for trait in names), F.count(ROWS).alias(ROWS))
+    return weighted.where(F.col(ROWS) > 0).select(*names, ROWS)
 
 
 def with_child_counts(

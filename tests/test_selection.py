@@ -1,8 +1,10 @@
+from dataclasses import replace
+
 import pytest
 
-from coldshelf import Scope
-from coldshelf.operators.census import preview_delete, row_counts, sweep_cutoffs
-from coldshelf.operators.selection import select_slice, select_survivors
+from coldshelf import Scope, trim_after
+from coldshelf.operators.census import preview_archive, preview_delete, row_counts, sweep_cutoffs
+from coldshelf.operators.selection import select_slice, select_survivors, with_parent_month
 from tests import edge
 from tests.support import final_plan, ids, tuples
 
@@ -30,6 +32,19 @@ def test_slices_survivors_and_previews_agree(tables, scope, expected):
         assert preview[name] == len(selected)
 
 
+@pytest.mark.parametrize("broadcast", [True, False])
+def test_repeated_parents_do_not_multiply_their_children(request, live, broadcast):
+    if not broadcast:
+        request.getfixturevalue("large")
+    live.table("orders").append_once(live.read("orders"), "a retried delivery")
+    policies = edge.POLICIES | {"orders": replace(edge.POLICIES["orders"], repeats=True)}
+    doubled, scope = live.read_all(), Scope.after(edge.CUTOFF)
+
+    assert ("items", "child", 8, 3) in tuples(preview_archive(doubled, policies, {"new": scope}))
+    assert ids(with_parent_month(doubled, policies, "items")) == edge.ALL["items"]
+    assert dict(preview_delete(doubled, policies, scope).collect()) == trim_after(live, policies, edge.CUTOFF)
+
+
 def test_full_tables_go_whole_and_excluded_tables_not_at_all(tables):
     assert len(ids(select_slice(tables, edge.POLICIES, "shops", edge.LISTED_WINDOW))) == 4
     assert len(ids(select_survivors(tables, edge.POLICIES, "shops", edge.WINDOW))) == 4
