@@ -6,10 +6,16 @@ from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructField, StructType
 
 _DIGEST_LENGTH = 64
 
+# By default, JSON would cut times to milliseconds.
+_EXACT_JSON = {
+    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+}
+
 
 def quoted(name: str) -> str:
     """A column name that Spark takes literally, even if it has dots or backticks."""
@@ -50,7 +56,7 @@ def comparable(schema: StructType) -> list[Column]:
     for field in sorted(schema, key=lambda field: field.name):
         value = F.col(quoted(field.name))
         has_map = "map<" in field.dataType.simpleString()
-        values.append(F.to_json(value).alias(field.name) if has_map else value)
+        values.append(F.to_json(value, _EXACT_JSON).alias(field.name) if has_map else value)
     return values
 
 
@@ -78,6 +84,21 @@ def differing_columns(left: Column, right: Column, names: Iterable[str]) -> Colu
 
 
 def fingerprint(schema: StructType, seed: int = 0) -> Column:
-    """A 64-bit hash of a row. Spark's hash skips nulls, so where they are is hashed as well."""
-    values = comparable(schema)
-    return F.xxhash64(F.lit(seed), *values, *(value.isNull() for value in values))
+    """A 64-bit hash of a row."""
+    fields = sorted(schema, key=lambda field: field.name)
+    parts = (part for field in fields for part in _hashed_parts(F.col(quoted(field.name)), field.dataType))
+    return F.xxhash64(F.lit(seed), *parts)
+
+
+def _hashed_parts(value: Column, kind: DataType) -> list[Column]:
+    """Spark's hash skips nulls and the ends of lists, at any depth, so these are spelled out."""
+    if isinstance(kind, StructType):
+        inner = (part for field in kind for part in _hashed_parts(value[field.name], field.dataType))
+        return [value.isNull(), *inner]
+    if isinstance(kind, ArrayType):
+        elements = F.transform(value, lambda element: F.xxhash64(*_hashed_parts(element, kind.elementType)))
+        return [F.coalesce(F.array_size(value), F.lit(-1)), elements]
+    if isinstance(kind, MapType):
+        keys = _hashed_parts(F.map_keys(value), ArrayType(kind.keyType))
+        return [*keys, *_hashed_parts(F.map_values(value), ArrayType(kind.valueType))]
+    return [value.isNull(), value]

@@ -1,8 +1,9 @@
 from datetime import datetime, timedelta
 
+import pytest
 from pyspark.sql import functions as F
 
-from coldshelf.functions.rows import fingerprint
+from coldshelf.functions.rows import fingerprint, whole_row
 from coldshelf.functions.times import bound_or_null, seconds_between, tick
 from coldshelf.session import literal_frame
 from tests.support import settings
@@ -43,6 +44,21 @@ def test_fingerprints_tell_apart_where_nulls_and_letters_are(spark):
     assert rows.select(fingerprint(rows.schema)).distinct().count() == len(pairs)
 
 
+@pytest.mark.parametrize(
+    ("kind", "values"),
+    [
+        ("struct<a:string, b:string>", [{"a": "x"}, {"b": "x"}, {}, None]),
+        ("array<string>", [["x", None], [None, "x"], ["x"], [None], [], None]),
+        ("array<array<int>>", [[[1], [2]], [[1, 2]], [[1, 2], []], [[1, 2], None]]),
+        ("map<string, timestamp_ntz>", [{"k": datetime(2025, 7, 1, 0, 0, 0, n)} for n in (0, 1)] + [{}, None]),
+    ],
+)
+def test_nested_values_differ_by_their_nulls_and_bounds(spark, kind, values):
+    rows = literal_frame(spark, zip(values), f"value {kind}")
+    for identity in (fingerprint, whole_row):
+        assert rows.select(identity(rows.schema)).distinct().count() == len(values)
+
+
 def test_fingerprints_ignore_the_order_of_columns(spark):
     rows = spark.sql("SELECT 1 AS x, 2 AS `y.z`, map('k', 1) AS m")
     reordered = rows.select("m", "`y.z`", "x")
