@@ -21,7 +21,7 @@ from coldshelf.scope import Bound, Scope, Selection, parse_bound
 from coldshelf.scratch import materialize
 from coldshelf.sources.base import Database, read_copies, require_separate, schema_differences
 
-# About as far back as a timestamp can reach; any longer retention keeps everything too.
+# About as far back as a timestamp can reach.
 _LONGEST_RETENTION_DAYS = 100_000_000
 
 
@@ -49,9 +49,10 @@ def purge_verified(
 def tenant_cutoffs(settings: DataFrame, tenant: str, days: str, now: Bound) -> DataFrame:
     """The `cutoff` of each `tenant` that keeps its rows for a positive number of `days`.
 
-    Of several settings for one tenant, the longest counts.
+    Of several settings for one tenant, the longest counts. One that reaches back further than a
+    timestamp can has no cutoff, so that tenant keeps everything.
     """
-    kept_for = F.make_dt_interval(F.least(F.max(days), F.lit(_LONGEST_RETENTION_DAYS)).cast("int"))
+    kept_for = F.make_dt_interval(F.when(F.max(days) <= _LONGEST_RETENTION_DAYS, F.max(days)).cast("int"))
     per_tenant = settings.where(F.col(days) > 0).groupBy(F.col(tenant).alias("tenant"))
     return per_tenant.agg((moment(parse_bound(now)) - kept_for).alias("cutoff"))
 
@@ -62,7 +63,7 @@ def purge_by_tenant(
     """Purge the tables that have tenants, with a cutoff of its own for each tenant.
 
     Args:
-        cutoffs: One row per `tenant` that has its own `cutoff`.
+        cutoffs: One row per `tenant` that has its own `cutoff`. A null one keeps everything.
 
     Returns:
         Per `table_name` and `tenant`: the `cutoff`, the `deleted_rows` and the `kept_rows`.
@@ -70,11 +71,12 @@ def purge_by_tenant(
     """
     if not (names := policies.with_tenants()):
         raise InvalidJob("no transactional table has a tenant column")
-    cutoffs = materialize(cutoffs.select("tenant", "cutoff"))
-    cutoff = F.coalesce("_cutoff", moment(parse_bound(default_cutoff)))
+    cutoffs, cutoff = materialize(cutoffs.select("tenant", "cutoff", F.lit(True))), F.col("_cutoff")
+    applying = F.when(F.col("_own"), cutoff).otherwise(moment(parse_bound(default_cutoff)))
 
     def with_cutoffs(rows: DataFrame, tenant: str) -> DataFrame:
-        return join_lookup(rows, cutoffs.toDF(tenant, "_cutoff"), [tenant], "left")
+        joined = join_lookup(rows, cutoffs.toDF(tenant, "_cutoff", "_own"), [tenant], "left")
+        return joined.withColumn("_cutoff", applying).drop("_own")
 
     def expired(name: str, rows: DataFrame, policy: TablePolicy) -> DataFrame:
         return with_cutoffs(rows, policy.tenant).where(F.col(policy.time) < cutoff).drop("_cutoff")

@@ -4,7 +4,7 @@ from coldshelf import Kind, ParquetDatabase, TablePolicy, purge_before, split_da
 from coldshelf.errors import ConcurrentChange, InvalidJob, VerificationFailed
 from coldshelf.plans.archive import ArchiveJob
 from coldshelf.plans.repair import repair_archive, restore, sweep_orphans
-from coldshelf.plans.retention import purge_verified
+from coldshelf.plans.retention import purge_by_tenant, purge_verified, tenant_cutoffs
 from coldshelf.plans.tenants import export_tenants
 from coldshelf.rehearsal.faults import Interrupted, Interruption, Stop, raising
 from coldshelf.session import literal_frame
@@ -93,6 +93,13 @@ def test_a_verified_purge_spares_a_family_with_one_differing_child(live, archive
     assert ids_by_table(live, edge.ALL) == edge.all_but({"orders": [1, 2, 8], "items": [11, 12]})
 
 
+def test_a_retention_too_long_for_any_time_has_no_cutoff_and_keeps_everything(spark, live):
+    settings = literal_frame(spark, [(2444, 2**40), (2023, 1)], "id bigint, days bigint")
+    cutoffs = tenant_cutoffs(settings, "id", "days", "2026-07-02")
+    report = purge_by_tenant(live, edge.POLICIES, cutoffs, edge.CUTOFF)
+    assert {("orders", 2444, None, 0, 3), ("orders", 2023, edge.at("2026-07-01"), 1, 0)} <= set(tuples(report))
+
+
 def test_a_repair_writes_only_what_differs(live, archive, tmp_path):
     archive.share(live, ["orders"])
     _write(archive, "orders", (3, None, None))
