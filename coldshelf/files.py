@@ -77,16 +77,22 @@ class Folder:
         finally:
             stream.close()
 
+    def write_bytes(self, name: str, data: bytes) -> Folder:
+        """Write a new file that nobody is waiting for, and give its place."""
+        stream = self._fs.create(self._path((self / name).uri), False)
+        try:
+            stream.write(data)
+        finally:
+            stream.close()
+        return self / name
+
     def create(self, name: str, text: str) -> bool:
         """Create a file in one step, so that nobody sees part of it. False if it already exists."""
-        draft, final = (self / f".{uuid.uuid4().hex}").uri, (self / name).uri
+        hidden = f".{uuid.uuid4().hex}"
+        draft, final = (self / hidden).uri, (self / name).uri
         if self.uri.startswith(_LOCAL):
             return _create_by_link(draft.removeprefix(_LOCAL), final.removeprefix(_LOCAL), text)
-        stream = self._fs.create(self._path(draft), False)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
+        self.write_bytes(hidden, text.encode())
         if not (self / name).exists() and self._fs.rename(self._path(draft), self._path(final)):
             return True
         self._fs.delete(self._path(draft), False)
