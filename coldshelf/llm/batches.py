@@ -2,20 +2,22 @@
 
 from __future__ import annotations
 
-import tempfile
+import io
 import zipfile
 from collections.abc import Callable, Iterator, Sequence
+from contextvars import Context
 from itertools import pairwise
 from pathlib import Path
 from weakref import WeakSet
 
 import numpy as np
 import pyarrow as pa
-from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from coldshelf.scratch import scratch_folder
+
 Batches = Iterator[pa.RecordBatch]
 
 _LIBRARY = Path(__file__).parents[1]
@@ -27,11 +29,13 @@ def _ship_library(spark: SparkSession) -> None:
     context = spark.sparkContext
     if context in _SHIPPED_TO or not _LIBRARY.is_dir():
         return
-    bundle = Path(tempfile.mkdtemp(dir=SparkFiles.getRootDirectory())) / "coldshelf-sources.zip"
+    bundle = io.BytesIO()
     with zipfile.ZipFile(bundle, "w", strict_timestamps=False) as archive:
         for source in sorted(_LIBRARY.rglob("*.py")):
             archive.write(source, source.relative_to(_LIBRARY.parent))
-    context.addPyFile(str(bundle.resolve()))
+    # Executors that start later need the file too, so it must lie outside any scratch scope.
+    lasting = Context().run(scratch_folder, spark)
+    context.addPyFile(lasting.write_bytes("coldshelf-sources.zip", bundle.getvalue()).uri)
     _SHIPPED_TO.add(context)
 
 
