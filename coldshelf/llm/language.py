@@ -117,8 +117,12 @@ def _training_texts(labelled: DataFrame, texts_per_language: int) -> DataFrame:
     texts = labelled.where("lang IS NOT NULL AND text != ''").select(
         F.col("lang").cast("string"), as_bytes("text").alias("bytes"), F.xxhash64("text").alias("hash")
     )
+    hashes = stored(texts.select("lang", "hash").distinct())
+    # Hashes are even, so their values tell which can be among the least, and no language is sorted whole.
+    likely_place = (F.col("hash") / 2.0**64 + 0.5) * F.col("count")
+    sized = join_lookup(hashes, stored(hashes.groupBy("lang").count()), ["lang"], "inner")
     place = F.row_number().over(Window.partitionBy("lang").orderBy("hash"))
-    chosen = texts.select("lang", "hash").distinct().withColumn("place", place)
+    chosen = sized.where(likely_place <= 2 * texts_per_language + 64).withColumn("place", place)
     limits = chosen.where(F.col("place") <= texts_per_language).groupBy("lang").agg(F.max("hash").alias("last"))
     sample = join_lookup(texts, stored(limits), ["lang"], "inner").where("hash <= last")
     return sample.select("lang", "bytes").distinct()
