@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from coldshelf.llm import sketch
 from coldshelf.llm.arrays import let
-from coldshelf.llm.tables import WORD, document_key, stored, text_or_empty
+from coldshelf.llm.tables import WORD, document_key, stored, stored_alone, text_or_empty
 from coldshelf.operators.joins import join_lookup
 
 SYMBOL = r"[#*$%&|<>]"
@@ -187,6 +187,8 @@ def judge_quality(documents: DataFrame, policy: QualityPolicy = QualityPolicy())
 
 def keep_good_documents(documents: DataFrame, policy: QualityPolicy = QualityPolicy()) -> DataFrame:
     """The rows of `documents` that `judge_quality` keeps, with all their columns."""
-    rejected = stored(_verdicts(documents, policy).where("NOT kept").select("key", "group"))
+    rejected = stored_alone(
+        documents.sparkSession, lambda: _verdicts(documents, policy).where("NOT kept").select("key", "group")
+    )
     rows = documents.select(*_identity(policy), F.struct("*").alias("row"))
     return rows.join(rejected, ["key", "group"], "left_anti").select("row.*")

@@ -37,7 +37,7 @@ from coldshelf.llm.batches import (
     stretches,
 )
 from coldshelf.llm.bwt import suffix_array
-from coldshelf.llm.tables import document_key, stored, stored_with_totals
+from coldshelf.llm.tables import document_key, stored, stored_alone, stored_with_totals
 from coldshelf.operators.joins import join_lookup
 
 MIN_BYTES = 200
@@ -220,9 +220,13 @@ def _with_spans(documents: DataFrame, min_bytes: int, max_collection: int) -> Da
         raise ValueError(f"min_bytes must be from 1 to {_HASHED_BYTES}")
     key = document_key().alias("key")
     strings = documents.select(key, as_bytes("text").alias("bytes"), F.lit(1).cast("long").alias("copies"))
-    ranges = _repeated_ranges(strings, min_bytes, -(-min_bytes // 3), max_collection)
-    in_order = F.sort_array(F.collect_set(F.struct("start", "end")))
-    spans = stored(ranges.groupBy("key").agg(let(in_order, _merged).alias("spans")))
+
+    def merged_ranges() -> DataFrame:
+        ranges = _repeated_ranges(strings, min_bytes, -(-min_bytes // 3), max_collection)
+        in_order = F.sort_array(F.collect_set(F.struct("start", "end")))
+        return ranges.groupBy("key").agg(let(in_order, _merged).alias("spans"))
+
+    spans = stored_alone(documents.sparkSession, merged_ranges)
     rows = documents.select(key, F.struct("*").alias("row"))
     return rows.join(spans, "key", "left").select("row", F.coalesce("spans", F.array()).alias("spans"))
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from coldshelf.llm.batches import Batches, map_bytes, map_groups
 from coldshelf.llm.components import component_roots, unite
-from coldshelf.llm.tables import document_key, stored, stored_with_totals
+from coldshelf.llm.tables import document_key, stored, stored_alone, stored_with_totals
 from coldshelf.operators.joins import join_lookup
 
 SHINGLE_WORDS = 4
@@ -152,8 +152,12 @@ def drop_near_duplicates(
 
     Ties go to the lesser hash of the text, and any one of rows that are equal in both stays.
     """
-    led = _with_leaders(documents, shingle_words, max_distance, MAX_BUCKET)
+
+    def leaders() -> DataFrame:
+        led = _with_leaders(documents, shingle_words, max_distance, MAX_BUCKET)
+        return led.where("key = leader").select("key")
+
     rows = documents.select(document_key().alias("key"), F.struct("*").alias("row"))
-    leading = rows.join(stored(led.where("key = leader").select("key")), "key", "left_semi")
+    leading = rows.join(stored_alone(documents.sparkSession, leaders), "key", "left_semi")
     place = F.row_number().over(Window.partitionBy("key").orderBy("key"))
     return leading.withColumn("place", place).where("place = 1").select("row.*")

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coldshelf.operators.joins import estimated_bytes
-from coldshelf.scratch import materialize, materialize_with_totals
+from coldshelf.scratch import materialize, materialize_with_totals, scratch_folder, scratch_scope, store
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -61,3 +61,12 @@ def stored_with_totals(rows: DataFrame, /, **totals: Column) -> tuple[DataFrame,
     """`stored`, also evaluating the named aggregates while the rows go by."""
     with _storing(rows.sparkSession):
         return materialize_with_totals(rows, **totals)
+
+
+def stored_alone(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """`stored(compute())`, and then remove the steps that were stored on the way, lest they pile up."""
+    folder = scratch_folder(spark) / "rows"
+    with scratch_scope():
+        rows = compute()
+        with _storing(spark):
+            return store(rows, folder)
