@@ -7,6 +7,8 @@ own, a later stage treats odd rows as its operator's docstring says, and passes
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from coldshelf.llm.quality import keep_good_documents
 from coldshelf.llm.queries import pack_texts, read_documents
 from coldshelf.llm.repeats import remove_repeats
 from coldshelf.llm.simhash import drop_near_duplicates
-from coldshelf.llm.tables import stored
+from coldshelf.llm.tables import stored_alone
 
 
 def _recounted(docs: DataFrame) -> DataFrame:
@@ -62,5 +64,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's `documents`. Each result is written as Parquet and read again."""
     docs = read_documents(spark, sf_dir)
     for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
+        docs = stored_alone(spark, partial(stage, spark, docs, sf_dir))
     return docs
