@@ -11,7 +11,7 @@ from coldshelf.errors import VerificationFailed
 from coldshelf.functions.bits import bit_of, word_of
 from coldshelf.functions.rows import differing_columns, fingerprint, holds, quoted, total, whole_row
 from coldshelf.operators.census import collect_counts
-from coldshelf.operators.joins import is_integer, near_keys
+from coldshelf.operators.joins import KeySet, gathered, is_integer, near_keys
 from coldshelf.operators.unions import union_labelled
 from coldshelf.operators.upserts import Key, has_null
 from coldshelf.status import Status
@@ -32,7 +32,7 @@ def count_status(target: Column | str, converted: Column | str) -> Column:
 
 
 def transfer_counts(
-    selected: DataFrame, archive: DataFrame, key: Key, *others: DataFrame, written: DataFrame | None = None
+    selected: DataFrame | KeySet, archive: DataFrame, key: Key, *others: DataFrame
 ) -> dict[str, int]:
     """The selected `target_total_rows`, and the `converted_rows` among them.
 
@@ -41,11 +41,14 @@ def transfer_counts(
     compared a word at a time, and one by one only if some word is not in order.
 
     Args:
+        selected: The rows, or the set of their keys, whose range then limits what is read.
         others: One-row frames of further counts to take in the same query.
-        written: The stored copy of the selected rows, from which their key range is cheaper to get.
     """
-    keys = selected.select(*key)
-    sides = _both_sides(keys, near_keys(archive.select(*key), keys if written is None else written, key))
+    if isinstance(selected, KeySet):
+        keys, stored = selected.rows, selected.near(archive)
+    else:
+        keys, stored = selected.select(*key), near_keys(archive.select(*key), selected, key)
+    sides = gathered(_both_sides(keys, stored.select(*key)))
     if len(key) == 1 and is_integer(key[0], sides):
         counts = collect_counts(_transfer_counts_by_word(sides, key[0]), *others)
         if counts["converted_rows"] == counts["target_total_rows"]:
@@ -53,7 +56,7 @@ def transfer_counts(
     return collect_counts(_transfer_counts_by_key(sides, key), *others)
 
 
-def require_transferred(selected: DataFrame, archive: DataFrame, key: Key, name: str) -> int:
+def require_transferred(selected: DataFrame | KeySet, archive: DataFrame, key: Key, name: str) -> int:
     """The number of selected rows, provided that the archive holds each one's key exactly once."""
     counts = transfer_counts(selected, archive, key)
     if shortfall := counts["target_total_rows"] - counts["converted_rows"]:

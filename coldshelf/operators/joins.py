@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import copy
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +23,9 @@ RANGE_PRUNING_BYTES = 1 << 30
 # Above this size, a set of integer keys is worth the extra job that packs it.
 PACKING_BYTES = 2 << 20
 
+# The least and the greatest of some integers, or None twice if there are none.
+Bounds = tuple[int | None, int | None]
+
 _SKETCH_COUNTERS = 10_000
 _SALT, _WORD, _BITS = "_salt", "_word", "_bits"
 
@@ -35,6 +40,11 @@ def will_be_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= limit
 
 
+def gathered(rows: DataFrame) -> DataFrame:
+    """`rows` in one task if they are known to be tiny, so that aggregating them needs no shuffle."""
+    return rows.coalesce(1) if estimated_bytes(rows) <= PACKING_BYTES else rows
+
+
 def heavy_values(rows: DataFrame, column: str, share: float) -> DataFrame:
     """The values that hold at least `share` of a column's non-null rows.
 
@@ -118,52 +128,94 @@ class KeySet:
     be within the broadcast limit spares the filtered table its shuffle.
 
     Args:
-        implied_by: A condition that only matching rows meet. `without` drops those unshuffled.
+        bounds: Those of the keys' first column, if they are known.
     """
 
-    def __init__(self, keys: DataFrame, implied_by: Column | None = None):
-        self._keys, self._implied_by, self._words = keys, implied_by, None
-        self._column, *others = keys.columns
-        if not others and is_integer(self._column, keys) and estimated_bytes(keys) > PACKING_BYTES:
-            per_word = keys.dropna().groupBy(word_of(self._column).alias(_WORD))
-            self._words, self._range = materialize_with_totals(
-                per_word.agg(F.bit_or(bit_of(self._column)).alias(_BITS)),
-                least=F.min(_WORD),
-                greatest=F.max(_WORD) + 63,
-            )
+    def __init__(self, keys: DataFrame, bounds: Bounds | None = None):
+        self.rows, self._bounds, self._implied_by = keys, bounds, None
+
+    @classmethod
+    def of(cls, keys: DataFrame | KeySet) -> KeySet:
+        return keys if isinstance(keys, KeySet) else cls(keys)
+
+    def renamed(self, columns: Sequence[str]) -> KeySet:
+        """The same set for a table that has other names for these columns. It is not packed again."""
+        other = copy.copy(self)
+        other.rows = self.rows.toDF(*columns)
+        return other
+
+    def implied_by(self, condition: Column | None) -> KeySet:
+        """The same set with a condition that only matching rows meet: `without` drops them unshuffled."""
+        other = copy.copy(self)
+        other._implied_by = condition
+        return other
+
+    def count(self) -> int:
+        """The number of distinct keys without a null."""
+        return self._packed[1]["keys"] if self._packed else gathered(self.rows).dropna().distinct().count()
+
+    def near(self, rows: DataFrame) -> DataFrame:
+        """`rows` within the range of the keys, as `near_keys` gives them, however small the table is."""
+        if not is_integer(self._column, rows, self.rows):
+            return rows
+        if not self._bounds and self._packed:
+            self._bounds = self._packed[1]["least"], self._packed[1]["greatest"]
+        elif not self._bounds:
+            self._bounds = tuple(gathered(self.rows).agg(F.min(self._column), F.max(self._column)).first())
+        return rows.where(_between(self._column, *self._bounds))
 
     def matching(self, rows: DataFrame) -> DataFrame:
-        return self._join(rows, "left_semi")
+        return self._join(self.near(rows) if self._bounds or self._packed else rows, "left_semi")
 
     def without(self, rows: DataFrame) -> DataFrame:
         undecided = rows if self._implied_by is None else rows.where(~holds(self._implied_by))
         return self._join(undecided, "left_anti")
 
+    @property
+    def shuffles(self) -> bool:
+        """Whether the rows that it filters lose their order."""
+        return not will_be_broadcast(self._packed[0] if self._packed else self.rows)
+
     def hits_per(self, group: str, rows: DataFrame) -> DataFrame:
         """Each `group` with a matching row, and `hits`: its size if all its rows match, else less.
 
         Against a packed set the rows are packed as well, so only words are joined and no key is hot.
         """
+        near = self.near(rows)
         if not self._is_packed_for(rows):
-            return self.matching(rows).groupBy(group).agg(F.count("*").alias("hits"))
-        per_word = self._near(rows).groupBy(group, word_of(self._column).alias(_WORD))
+            return gathered(self._join(near, "left_semi")).groupBy(group).agg(F.count("*").alias("hits"))
+        per_word = near.groupBy(group, word_of(self._column).alias(_WORD))
         words = per_word.agg(F.bit_or(bit_of(self._column)).alias("own"), F.count("*").alias("rows"))
         shared = F.col("own").bitwiseAND(F.col(_BITS))
-        touched = words.join(self._words, _WORD).where(shared != 0)
+        touched = words.join(self._packed[0], _WORD).where(shared != 0)
         return touched.groupBy(group).agg(total("rows", shared == F.col("own")).alias("hits"))
 
-    def _is_packed_for(self, rows: DataFrame) -> bool:
-        return self._words is not None and is_integer(self._column, rows)
+    @property
+    def _column(self) -> str:
+        return self.rows.columns[0]
+
+    @cached_property
+    def _packed(self) -> tuple[DataFrame, dict] | None:
+        """The stored words and their totals, if the keys can be packed and are worth it."""
+        packable = len(self.rows.columns) == 1 and is_integer(self._column, self.rows)
+        if not packable or estimated_bytes(self.rows) <= PACKING_BYTES:
+            return None
+        per_word = self.rows.dropna().groupBy(word_of(self._column).alias(_WORD))
+        return materialize_with_totals(
+            per_word.agg(F.bit_or(bit_of(self._column)).alias(_BITS)),
+            least=F.min(_WORD),
+            greatest=F.max(_WORD) + 63,
+            keys=total(F.bit_count(_BITS)),
+        )
 
-    def _near(self, rows: DataFrame) -> DataFrame:
-        return rows.where(_between(self._column, **self._range))
+    def _is_packed_for(self, rows: DataFrame) -> bool:
+        return is_integer(self._column, rows) and self._packed is not None
 
     def _join(self, rows: DataFrame, how: str) -> DataFrame:
         if not self._is_packed_for(rows):
-            return join_lookup(rows, self._keys, self._keys.columns, how)
-        near = self._near(rows) if how == "left_semi" else rows
-        placed = near.withColumn(_WORD, word_of(self._column))
-        placed, words, on = _spread_hot_keys(placed, self._words, [_WORD])
+            return join_lookup(rows, self.rows, self.rows.columns, how)
+        placed = rows.withColumn(_WORD, word_of(self._column))
+        placed, words, on = _spread_hot_keys(placed, self._packed[0], [_WORD])
         words = words.withColumnsRenamed({name: f"{name}_of_keys" for name in on})
         same_word = [F.col(name) == F.col(f"{name}_of_keys") for name in on]
         has_bit = F.col(_BITS).bitwiseAND(bit_of(self._column)) != 0

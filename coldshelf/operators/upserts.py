@@ -12,11 +12,14 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coldshelf.functions.rows import comparable, holds
+from coldshelf.functions.rows import comparable, holds, quoted
 from coldshelf.operators.joins import join_lookup, without
 
 Key = Sequence[str]
 
+# The added column that says how many exact copies a row stands for. Tables count it, and never store it.
+COPIES = "_copies"
+
 
 def has_null(key: Key) -> Column:
     return reduce(or_, (F.col(name).isNull() for name in key))
@@ -27,12 +30,18 @@ def upsert(stored: DataFrame, incoming: DataFrame, key: Key) -> DataFrame:
     return without(stored, incoming.select(*key)).unionByName(incoming)
 
 
-def distinct_rows(rows: DataFrame) -> DataFrame:
-    """`rows` with exact copies merged. Rows that merely share a key both stay, and are noticed."""
+def merge_copies(rows: DataFrame) -> DataFrame:
+    """Each distinct row with its `COPIES`. Rows that merely share a key both stay, and are noticed."""
+    copies = F.count("*").alias(COPIES)
     if "map<" not in rows.schema.simpleString():
-        return rows.distinct()
+        return rows.groupBy(*map(quoted, rows.columns)).agg(copies)
     any_copy = F.first(F.struct("*")).alias("row")
-    return rows.groupBy(*comparable(rows.schema)).agg(any_copy).select("row.*")
+    return rows.groupBy(*comparable(rows.schema)).agg(any_copy, copies).select("row.*", COPIES)
+
+
+def distinct_rows(rows: DataFrame) -> DataFrame:
+    """`rows.distinct()`, also where they hold maps."""
+    return merge_copies(rows).drop(COPIES) if "map<" in rows.schema.simpleString() else rows.distinct()
 
 
 def last_per_key(rows: DataFrame, key: Key, order: Sequence[str]) -> DataFrame:

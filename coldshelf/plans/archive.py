@@ -9,32 +9,31 @@ both sides and none on neither, and the same job run again continues from the le
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
+from contextlib import suppress
 from dataclasses import dataclass, replace
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from coldshelf.errors import ConcurrentChange, VerificationFailed, describe
-from coldshelf.operators.census import collect_counts
-from coldshelf.operators.compare import require_transferred, transfer_counts, unchanged_keys
-from coldshelf.operators.joins import matching, without
-from coldshelf.operators.selection import (
-    PARENT_MONTH,
-    as_foreign_keys,
-    with_parent_month,
-    without_repeats,
-)
+from coldshelf.operators.compare import require_transferred, unchanged_keys
+from coldshelf.operators.joins import KeySet, matching, without
+from coldshelf.operators.selection import PARENT_MONTH, select_slice, with_parent_month
+from coldshelf.operators.unions import union_all
+from coldshelf.operators.upserts import merge_copies
+from coldshelf.plans.batches import Batching
 from coldshelf.plans.ledger import COPY, DELETE, Ledger, RunLog, Step
+from coldshelf.plans.periods import refile_children
+from coldshelf.plans.transfer import Transfer, WriteFailed, writing
 from coldshelf.policy import Kind, Policies
 from coldshelf.scope import Scope, Selection
 from coldshelf.scratch import materialize
 from coldshelf.session import concurrently
 from coldshelf.sources.base import Database, Table, require_separate
-from coldshelf.status import Outcome, Status
+from coldshelf.sources.staging import stage_in_scratch
+from coldshelf.status import FAILURES, Outcome, Status
 
 log = logging.getLogger(__name__)
 
@@ -64,12 +63,19 @@ class ArchiveJob:
 
 @dataclass(frozen=True)
 class Archiver:
-    """Runs archive jobs from one database to another."""
+    """Runs archive jobs from one database to another.
+
+    Attributes:
+        batching: Without it, each table is copied in a single commit.
+        on_progress: Is told when a table starts, commits a batch, fails, or has finished all its phases.
+    """
 
     live: Database
     archive: Database
     policies: Policies
     ledger: Ledger
+    batching: Batching | None = None
+    on_progress: Callable[[Step], None] | None = None
 
     def run(self, job: ArchiveJob) -> RunLog:
         """Make one attempt at a job and write its report.
@@ -89,23 +95,6 @@ class Archiver:
         return self.archive.table(name).read_written(run.step(name, COPY).copy_path)
 
 
-class _WriteFailed(Exception):
-    """Marks its cause as a failure to write, rather than to read or to verify."""
-
-
-@contextmanager
-def _writing() -> Iterator[None]:
-    try:
-        yield
-    except VerificationFailed:
-        raise
-    except Exception as error:
-        # Reading is lazy, so a damaged source file shows only once its rows are being written.
-        if "[FAILED_READ_FILE" in str(error):
-            raise
-        raise _WriteFailed from error
-
-
 class _Attempt:
     def __init__(self, archiver: Archiver, job: ArchiveJob):
         self.archiver, self.job, self.policies = archiver, job, archiver.policies
@@ -124,6 +113,7 @@ class _Attempt:
         self.moved = list(deletable) if job.move else []
         planned = [(name, COPY) for name in self.names] + [(name, DELETE) for name in self.moved]
         self.log = archiver.ledger.open(job.run_id, str(job), planned)
+        self._key_sets: dict[str, KeySet] = {}
 
     def _inspect(self, name: str) -> StructType | None:
         """A table's schema, or None if it is unreadable: that fails its copy, not the whole run."""
@@ -149,24 +139,31 @@ class _Attempt:
 
     def _run_phase(self, phase: str, work: Callable[[Step], Step], names: list[str]) -> None:
         def perform(name: str) -> None:
-            earlier_rows = self.log.step(name, phase).earlier_rows
-            step = Step(name, phase, Status.ACTIVE, earlier_rows=earlier_rows)
-            self.log.record(step)
+            last = self.log.step(name, phase)
+            step = Step(name, phase, Status.ACTIVE)
+            step = replace(step, earlier_rows=last.earlier_rows, earlier_paths=last.earlier_paths)
             try:
                 step = work(step)
-            except _WriteFailed as error:
+            except WriteFailed as error:
                 step = replace(step, status=Status.WRITE_FAILED, error_msg=describe(error.__cause__))
             except VerificationFailed as error:
                 step = replace(step, status=Status.COUNTS_DISAGREE, error_msg=str(error))
             except Exception as error:
                 step = replace(step, status=Status.OTHER_FAILURE, error_msg=describe(error))
-            self.log.record(step)
+            self._report(step)
             log.info("%s of %s: %s", phase, name, step.error_msg or step.waiting_for or step.status)
 
         remaining = [name for name in names if not self.log.step(name, phase).completed]
         at_once = min(self.live.tables_at_once, self.archive.tables_at_once)
         concurrently(self.spark, perform, remaining, at_once)
 
+    def _report(self, step: Step) -> None:
+        self.log.record(step)
+        last_phase = DELETE if step.table_name in self.moved else COPY
+        is_news = step.status in FAILURES or step.phase == (last_phase if step.completed else COPY)
+        if self.archiver.on_progress and is_news:
+            self.archiver.on_progress(step)
+
     def _reopen_outdated_families(self) -> None:
         """Where a copy can no longer be relied on, start afresh on what is left of its family."""
         outdated = [name for name in self.names if self._is_outdated(name)]
@@ -177,7 +174,8 @@ class _Attempt:
             copy, delete = self.log.step(name, COPY), self.log.step(name, DELETE)
             if copy.status != Status.PENDING:
                 moved = copy.earlier_rows + delete.deleted_rows
-                self.log.record(Step(name, COPY, earlier_rows=moved))
+                paths = [*copy.earlier_paths, copy.copy_path] if copy.copy_path else copy.earlier_paths
+                self.log.record(Step(name, COPY, earlier_rows=moved, earlier_paths=paths))
             if name in self.moved:
                 self.log.record(Step(name, DELETE))
 
@@ -197,6 +195,22 @@ class _Attempt:
     def _copied(self, name: str) -> DataFrame:
         return self.archiver.copied_rows(self.log, name)
 
+    def _copied_keys(self, name: str) -> KeySet:
+        """The one set that a table's children are selected by, and that its delete goes by."""
+        return self._key_sets.get(name) or KeySet(self._copied(name).select(*self.keys[name]))
+
+    def _ever_copied_keys(self, name: str) -> DataFrame:
+        """The keys in the table's copy, and in those earlier ones of this run that are still there."""
+        table, copies = self.archive.table(name), [self._copied(name)]
+        for path in self.log.step(name, COPY).earlier_paths:
+            with suppress(AnalysisException):
+                copies.append(table.read_written(path))
+        return union_all(copies).select(*self.keys[name])
+
+    def _keys_selected_now(self, name: str) -> DataFrame:
+        tables = self.live.read_all(self.policies.lineage(name))
+        return select_slice(tables, self.policies, name, self.job.scope).select(*self.keys[name])
+
     def _slice(self, table: Table) -> DataFrame:
         """A child follows the parents that were written, so none gets ahead of its parent."""
         name, rows, policy = table.name, table.rows, self.policies[table.name]
@@ -204,69 +218,58 @@ class _Attempt:
             return table.pruned(self.job.scope.select(name, rows, policy), policy.key)
         if policy.kind != Kind.CHILD:
             return rows
-        return matching(rows, as_foreign_keys(self._parents(policy.parent), self.policies, name))
+        if self.log.step(policy.parent, COPY).completed:
+            parents = self._copied_keys(policy.parent)
+        else:
+            parents = KeySet(self._parents(policy.parent).select(*self.keys[policy.parent]))
+        return parents.renamed(policy.foreign_key).matching(rows)
 
     def _parents(self, name: str) -> DataFrame:
         if self.log.step(name, COPY).completed:
             return self._copied(name).drop(PARENT_MONTH)
         return self._slice(self.live.table(name))
 
-    def _placed(self, stored: Table, rows: DataFrame) -> DataFrame:
+    def _placed(self, name: str, rows: DataFrame) -> DataFrame:
         """`rows` with their parent's month, if that is what the archived table is stored by."""
-        if not stored.needs_parent_month(rows):
+        if not self.policies[name].parent or not self.archive.table(name).needs_parent_month(rows):
             return rows
-        above = {name: self._parents(name) for name in self.policies.lineage(stored.name)[1:]}
-        return with_parent_month({**above, stored.name: rows}, self.policies, stored.name)
+        above = {table: self._parents(table) for table in self.policies.lineage(name)[1:]}
+        return with_parent_month({**above, name: rows}, self.policies, name)
 
     def _copy(self, step: Step) -> Step:
-        name = step.table_name
+        name, policy = step.table_name, self.policies[step.table_name]
         source = self.live.table(name)
-        selected = source.stable(self._slice(source))
-        store = self._upsert if self.keys[name] else self._append
-        step = replace(step, live_version=source.version, **store(name, selected, source))
-        shortfall = step.target_total_rows - step.converted_rows
+        selected = self._placed(name, source.stable(self._slice(source)))
+        transfer = Transfer(source, self.archive, self.log, step, self._report, self.archiver.batching)
+        if self.keys[name]:
+            merged = merge_copies(selected) if policy.repeats else selected
+            self._key_sets[name] = transfer.upsert(merged, self.keys[name], policy.unique)
+            with writing():
+                refile_children(self.archive, self.policies, name, self._key_sets[name])
+        else:
+            transfer.append(selected)
+        step = replace(transfer.step, live_version=source.version)
+        shortfall = step.target_total_rows - step.converted_rows - step.evicted_rows
         return _concluded(step, shortfall, f"{shortfall} rows are not in the archive exactly once")
 
-    def _upsert(self, name: str, selected: DataFrame, source: Table) -> dict:
-        policy, key = self.policies[name], self.keys[name]
-        with _writing():
-            stored = self.archive.table(name)
-            path = stored.upsert(self._placed(stored, without_repeats(selected, policy)), key, policy.unique)
-        stored = self.archive.table(name)
-        sizes = stored.count_as("dest_total_rows"), source.count_as("source_total_rows")
-        counts = transfer_counts(selected, stored.rows, key, *sizes, written=stored.read_written(path))
-        return {**counts, "copy_path": path}
-
-    def _append(self, name: str, selected: DataFrame, source: Table) -> dict:
-        """Rows without a key cannot be looked up, so the table must grow by just their number."""
-        stored = self.archive.table(name)
-        before = stored.count() if stored.exists else 0
-        with _writing():
-            appended_now = stored.append_once(selected, f"run {self.job.run_id}")
-        counts = collect_counts(
-            selected.agg(F.count("*").alias("target_total_rows")),
-            self.archive.table(name).count_as("dest_total_rows"),
-            source.count_as("source_total_rows"),
-        )
-        grown = counts["dest_total_rows"] - before
-        return {**counts, "converted_rows": grown if appended_now else counts["target_total_rows"]}
-
     def _delete(self, step: Step) -> Step:
         name = step.table_name
+        self._report(step)
         if obstacle := self._obstacle(name):
             return replace(step, status=Status.PENDING, waiting_for=obstacle)
-        copy, copied = self.log.step(name, COPY), self._copied(name)
-        keys = copied.select(*self.keys[name])
+        copy, copied, key = self.log.step(name, COPY), self._copied_keys(name), self.keys[name]
         if copy.attempt != self.log.attempt:
-            require_transferred(keys, self.archive.read(name), keys.columns, name)
+            require_transferred(copied, self.archive.read(name), key, name)
         table = self.live.table(name)
         undisturbed = _undisturbed(table, copy)
-        unchanged = keys if undisturbed else materialize(unchanged_keys(table.rows, copied, keys.columns))
-        doomed = self._childless(name, unchanged)
-        whole_slice = self._filter(name) if doomed is keys else None
-        with _writing():
+        keys = copied.rows if undisturbed else materialize(unchanged_keys(table.rows, self._copied(name), key))
+        keys = self._childless(name, self._of_selected_parents(name, keys))
+        doomed = copied.implied_by(self._filter(name)) if keys is copied.rows else keys
+        with writing():
             try:
-                table.delete(doomed, at_most=copy.converted_rows, implied_by=whole_slice)
+                if keys is not copied.rows or copy.earlier_paths:
+                    self._reunite(name, table)
+                table.delete(doomed, at_most=copy.converted_rows)
             except ConcurrentChange as error:
                 raise VerificationFailed(f"{error} during the delete") from error
 
@@ -275,11 +278,11 @@ class _Attempt:
         if undisturbed and after.version == table.version:
             deleted = copy.source_total_rows - remaining
         else:
-            deleted = copy.converted_rows - matching(after.rows, keys).count()
+            deleted = copy.converted_rows - copied.matching(after.rows).count()
         step = replace(copy, phase=DELETE, deleted_rows=deleted, source_total_rows=remaining)
         step = replace(step, live_version=table.version if undisturbed else None)
         left = copy.converted_rows - deleted
-        return _concluded(step, left, f"{left} rows have changed or gained children since their copy")
+        return _concluded(step, left, f"{left} rows, or their families, have changed since their copy")
 
     def _filter(self, name: str) -> Column | None:
         """The condition that selected a table's slice, if a plain filter did."""
@@ -302,6 +305,34 @@ class _Attempt:
                 return f"its child {child} {lack} and would be orphaned"
         return None
 
+    def _of_selected_parents(self, name: str, keys: DataFrame) -> DataFrame:
+        """`keys` without the children of any parents that have left the slice since their copy."""
+        above = self.policies.lineage(name)[1:]
+        if all(_undisturbed(self.live.table(table), self.log.step(table, COPY)) for table in above):
+            return keys
+        return materialize(matching(keys, self._keys_selected_now(name)))
+
+    def _reunite(self, name: str, table: Table) -> None:
+        """A row that left the slice only after its children's delete stays live, and gets them back."""
+        if set(self.policies.children(name)) & set(self.moved):
+            still_live = matching(table.rows.select(*self.keys[name]), self._ever_copied_keys(name))
+            self._return_children(name, without(still_live, self._keys_selected_now(name)))
+
+    def _return_children(self, name: str, parents: DataFrame) -> None:
+        staying = stage_in_scratch(parents.select(*self.keys[name]), self.keys[name])
+        for child in self.policies.children(name) if staying.row_count else ():
+            if child not in self.moved:
+                continue
+            key, table = self.keys[child], self.live.table(child)
+            links = staying.keys.renamed(self.policies[child].foreign_key)
+            taken = matching(links.matching(self.archive.read(child)), self._ever_copied_keys(child))
+            still_live = matching(table.rows.select(*key), taken.select(*key))
+            returned = table.upsert(without(taken, still_live).to(table.schema), key).offered_rows
+            if returned:
+                step = self.log.step(child, DELETE)
+                self.log.record(replace(step, deleted_rows=step.deleted_rows - returned))
+            self._return_children(child, links.matching(table.rows))
+
     def _childless(self, name: str, keys: DataFrame) -> DataFrame:
         """`keys` without the parents of any child rows that have arrived since the copy."""
         for child in self.policies.children(name):

@@ -39,13 +39,16 @@ def move_under_writes(
     """Move a slice that the application keeps changing, until none of it is live.
 
     A move never deletes a row that has changed since its copy, nor a parent that has gained a
-    child. So no change is lost, and each further attempt has only those few rows left to move.
-    Rows that arrive after a run has copied their table get a further run.
+    child, and a parent that leaves the slice keeps its children. So no change is lost, and each further
+    attempt has only those few rows left to move. Rows that arrive after a run has copied their table
+    get a further run.
 
     Returns:
         The reports of the runs, numbered from 1 in `run_no`.
     """
     names, reports = archiver.policies.transactional(), {}
+    if contested := [name for name in names if archiver.policies[name].unique]:
+        raise InvalidJob(f"a further run could evict rows of {contested[0]} that are no longer live")
     for _ in range(max_attempts):
         number = len(reports) + 1
         run = archiver.run(ArchiveJob(f"{run_id}-{number}", scope, names, move=True))

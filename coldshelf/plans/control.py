@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import threading
+from collections.abc import Callable
+from contextlib import suppress
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -9,18 +12,18 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from coldshelf.errors import InvalidJob
+from coldshelf.errors import ConcurrentChange, InvalidJob
 from coldshelf.functions.rows import constants, or_zero
 from coldshelf.functions.times import moment
 from coldshelf.operators.history import RUN_AND_TABLE
 from coldshelf.operators.schedules import due_queue, is_due, job_specs
 from coldshelf.pace import DEFAULT_BATCH_SIZE, Pace
-from coldshelf.plans.ledger import REPORT_SCHEMA, RunLog
+from coldshelf.plans.ledger import REPORT_SCHEMA, RunLog, Step
 from coldshelf.scope import Bound, parse_bound
 from coldshelf.session import literal_frame
 from coldshelf.sources.base import Database
 from coldshelf.sources.connection import Endpoint
-from coldshelf.status import Status
+from coldshelf.status import FAILURES, Status
 
 SCHEDULES = "schedules"
 PROGRESS_LOG = "process_log"
@@ -31,6 +34,10 @@ _SCHEDULE_SCHEMA = (
     " status string, start_date string, end_date string, delete_source_rows int,"
     " test_connection int, created_at timestamp_ntz, updated_at timestamp_ntz"
 )
+PROGRESS_SCHEMA = (
+    "id bigint, scheduler_id bigint, table_name string, status string, target_total_rows bigint,"
+    " converted_rows bigint, dest_total_rows bigint, error_msg string, written_at timestamp_ntz"
+)
 _REPORT_SCHEMA = f"scheduler_id bigint, {REPORT_SCHEMA}"
 
 
@@ -130,6 +137,41 @@ class Control:
         return row
 
 
+class ProgressWriter:
+    """Appends the steps of one schedule's run to the progress log; an `Archiver.on_progress`.
+
+    Each write is committed before the run goes on. Ids rise over all runs, whose rows stay untouched.
+    """
+
+    def __init__(self, control: Control, scheduler_id: int, clock: Callable[[], datetime] = datetime.now):
+        self._database, self._scheduler_id, self._clock = control.database, scheduler_id, clock
+        self._lock, table = threading.Lock(), self._database.table(PROGRESS_LOG)
+        self._last_id = max(table.rows.agg(or_zero(F.max("id"))).first()[0], 0) if table.exists else 0
+        self._targets: dict[str, int] = {}
+
+    def __call__(self, step: Step) -> None:
+        """A null count leaves the value as it was, so a target is written only when it is new."""
+        name, target = step.table_name, step.target_total_rows
+        if step.status == Status.ACTIVE:
+            self._targets[name], counts = target, (target, None, None)
+        elif step.status in FAILURES:
+            counts = None, None, None
+        else:
+            target = None if target == self._targets.get(name) else target
+            counts = target, step.converted_rows, step.dest_total_rows
+        with self._lock:
+            while not self._append(self._scheduler_id, name, step.status, *counts, step.error_msg):
+                pass
+
+    def _append(self, *values: object) -> bool:
+        """False if another writer has taken the next id, or has changed the log meanwhile."""
+        self._last_id += 1
+        row = literal_frame(self._database.spark, [(self._last_id, *values, self._clock())], PROGRESS_SCHEMA)
+        with suppress(ConcurrentChange):
+            return self._database.table(PROGRESS_LOG).append_once(row, "progress", self._last_id)
+        return False
+
+
 def _pace_columns(pace: Pace) -> dict[str, int]:
     if pace.pause_seconds != int(pace.pause_seconds):
         raise InvalidJob("the pause of a schedule is a whole number of seconds")

@@ -10,7 +10,7 @@ import json
 import os
 import re
 import threading
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass, fields, replace
 from datetime import UTC, datetime
 
@@ -25,8 +25,8 @@ COPY, DELETE = "copy", "delete"
 
 REPORT_SCHEMA = (
     "run_id string, table_name string, target_total_rows bigint, converted_rows bigint,"
-    " deleted_rows bigint, source_total_rows bigint, dest_total_rows bigint, status string,"
-    " error_msg string, waiting_for string, updated_at timestamp_ntz, run_outcome string"
+    " evicted_rows bigint, deleted_rows bigint, source_total_rows bigint, dest_total_rows bigint,"
+    " status string, error_msg string, waiting_for string, updated_at timestamp_ntz, run_outcome string"
 )
 _EVENT_SCHEMA = f"id bigint, phase string, attempt int, {REPORT_SCHEMA}"
 
@@ -37,10 +37,12 @@ class Step:
 
     Attributes:
         attempt: The attempt that recorded this state.
+        evicted_rows: The selected rows that lost a unique key to a later one. They stay live.
         waiting_for: Why a pending delete was held back.
         copy_path: Where the copied rows can be read; the delete takes its keys from there.
         live_version: The live table's version after the step, if no other writer has interfered.
         earlier_rows: The rows that were moved before the table had to be copied afresh.
+        earlier_paths: Where the copies from before then can be read.
     """
 
     table_name: str
@@ -49,6 +51,7 @@ class Step:
     attempt: int = 0
     target_total_rows: int = 0
     converted_rows: int = 0
+    evicted_rows: int = 0
     deleted_rows: int = 0
     source_total_rows: int | None = None
     dest_total_rows: int | None = None
@@ -57,6 +60,7 @@ class Step:
     copy_path: str | None = None
     live_version: int | None = None
     earlier_rows: int = 0
+    earlier_paths: Sequence[str] = ()
 
     @property
     def completed(self) -> bool:
@@ -77,8 +81,8 @@ class Ledger:
     def progress_log(self) -> DataFrame:
         """The steps of all runs as the writes that `coldshelf.operators.history` reads.
 
-        `scheduler_id` holds the run's id. A step learns its target only at its end, so the write
-        that starts it is given that target here.
+        `scheduler_id` holds the run's id. A step of one commit learns its target only at its end, so
+        the write that starts it is given that target here.
         """
         options = {"recursiveFileLookup": True, "pathGlobFilter": "[0-9]*.json"}
         reader = self.spark.read.schema(_EVENT_SCHEMA).options(**options)
@@ -142,6 +146,12 @@ class RunLog:
             self._last += 1
             self._apply(event)
 
+    def settled(self, question: str, answer: int) -> int:
+        """The answer of the first attempt that came to this question, so that all attempts agree."""
+        decisions = self.folder / "decisions"
+        decisions.create(question, str(answer))
+        return int(decisions.read_text(question))
+
     @property
     def outcome(self) -> Outcome:
         if any(step.status in FAILURES for step in self._steps.values()):
@@ -195,7 +205,7 @@ class RunLog:
     def _apply(self, event: dict) -> None:
         if event["job"] != self._job:
             raise InvalidJob(f"the run {self.run_id} was started as another job: {event['job']}")
-        step = Step(**{field.name: event[field.name] for field in fields(Step)})
+        step = Step(**{field.name: event[field.name] for field in fields(Step) if field.name in event})
         self._steps[step.table_name, step.phase] = step
         self._updated[step.table_name] = event["updated_at"]
 
@@ -208,6 +218,7 @@ class RunLog:
             "table_name": table,
             "target_total_rows": copy.earlier_rows + copy.target_total_rows,
             "converted_rows": copy.earlier_rows + copy.converted_rows,
+            "evicted_rows": copy.evicted_rows,
             "deleted_rows": copy.earlier_rows + delete.deleted_rows,
             "source_total_rows": counted.source_total_rows,
             "dest_total_rows": copy.dest_total_rows,

@@ -3,18 +3,19 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Iterable
 from datetime import date
-from itertools import accumulate, chain
+from itertools import chain
 from posixpath import dirname
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
 from coldshelf.errors import InvalidJob
 from coldshelf.functions.rows import quoted
 from coldshelf.operators.compare import require_transferred
-from coldshelf.operators.joins import estimated_bytes
+from coldshelf.operators.joins import KeySet, estimated_bytes, join_lookup
 from coldshelf.operators.selection import (
     PARENT_MONTH,
     Tables,
@@ -22,10 +23,14 @@ from coldshelf.operators.selection import (
     select_slice,
     with_parent_month,
 )
+from coldshelf.operators.unions import union_all
 from coldshelf.operators.upserts import Key, distinct_rows
 from coldshelf.policy import Policies
 from coldshelf.scope import Bound, Scope, parse_bound
-from coldshelf.sources.parquet import NO_PERIOD, Arrangement, ParquetDatabase, ParquetTable
+from coldshelf.session import concurrently
+from coldshelf.sources.base import Database
+from coldshelf.sources.parquet import ParquetTable
+from coldshelf.sources.staging import Staged, stage_in_scratch
 
 TARGET_FILE_BYTES = 256 << 20
 
@@ -39,48 +44,103 @@ def _month_period(policies: Policies, name: str) -> str:
     return PARENT_MONTH if policies[name].parent else period_of(policies[name].time)
 
 
-def store_by_month(database: ParquetDatabase, tables: Tables, policies: Policies) -> None:
+def create_by_month(database: Database, policies: Policies, name: str, schema: StructType) -> ParquetTable:
+    """Create an empty table with one folder per month, for rows with the live `schema`."""
+    table, added = database.table(name), [StructField(PARENT_MONTH, DateType())] if policies[name].parent else []
+    if not isinstance(table, ParquetTable):
+        raise InvalidJob("only a folder of Parquet tables can be stored by month")
+    own = (field for field in schema if field.name != PARENT_MONTH or not added)
+    table.create(StructType([*own, *added]), _month_period(policies, name))
+    return table
+
+
+def tables_by_month(database: Database, policies: Policies, names: Iterable[str]) -> dict[str, ParquetTable]:
+    tables = database.for_tables(database.table, names)
+    for name, table in tables.items():
+        if table.period != _month_period(policies, name):
+            raise InvalidJob(f"{name} is not stored by the month that decides its age")
+    return tables
+
+
+def store_by_month(database: Database, tables: Tables, policies: Policies) -> None:
     """Create tables with one folder per month, and fill them.
 
-    A child row lies in its parent's month, so that a whole month can expire unread. Rows without a
-    time and orphans share one more folder. Archive jobs and repairs keep up this layout.
+    A child row lies in its parent's month, so that a whole month can expire without being rewritten.
+    Rows without a time and orphans share one more folder. Archive jobs, repairs and streams keep up
+    this layout.
     """
 
     def store(name: str) -> None:
         rows = with_parent_month(tables, policies, name) if policies[name].parent else tables[name]
-        table = database.table(name)
-        table.create(rows.schema, _month_period(policies, name))
-        table.overwrite(rows)
+        create_by_month(database, policies, name, rows.schema).overwrite(rows)
 
     for names in policies.write_order(tables):
         database.for_tables(store, names)
 
 
-def expire_months(database: ParquetDatabase, policies: Policies, cutoff: Bound) -> None:
-    """Purge tables made by `store_by_month`, reading no month but the one with the cutoff in it.
+def _stored_months(database: Database, policies: Policies, child: str) -> DataFrame:
+    """The foreign key of each stored parent, and the month that it lies in, as its children name them."""
+    parent = policies[child].parent
+    dated = database.read(parent).withColumn(PARENT_MONTH, F.expr(_month_period(policies, parent)))
+    return as_foreign_keys(dated, policies, child, PARENT_MONTH)
+
+
+def in_stored_parents_month(database: Database, policies: Policies, name: str, rows: DataFrame) -> DataFrame:
+    """`rows` with the month of their parent in `database`, if their table there is stored by that."""
+    link = policies[name].foreign_key
+    if not link or not database.table(name).needs_parent_month(rows):
+        return rows
+    months = KeySet(rows.select(*link)).near(_stored_months(database, policies, name))
+    return join_lookup(rows, months, link, "left")
+
 
-    Earlier months are dropped from the tables as a whole, and later ones are not looked at. A child
-    goes by the month it was stored under, so use a plain purge if a parent's time has been corrected
-    without its children being copied again.
+def refile_children(database: Database, policies: Policies, parent: str, keys: KeySet) -> None:
+    """Put the stored descendants of the `parent` rows with these keys into those rows' present months.
+
+    Only their links and months are read, unless they have to move. Tables that are not stored by
+    their parent's month are left alone.
+    """
+    for child in policies.children(parent):
+        table, link = database.table(child), policies[child].foreign_key
+        if table.period != PARENT_MONTH:
+            continue
+        links = keys.renamed(link)
+        filed = links.near(table.rows).select(*link, F.col(PARENT_MONTH).alias("_filed")).distinct()
+        paired = links.matching(_stored_months(database, policies, child)).join(filed, list(link))
+        misfiled = paired.where(~F.equal_null(PARENT_MONTH, "_filed")).drop("_filed")
+        moves = stage_in_scratch(misfiled.distinct(), link)
+        if moves.row_count:
+            rows = moves.keys.near(table.rows).drop(PARENT_MONTH)
+            table.replace_groups(join_lookup(rows, moves.rows, link, "inner"), link)
+        if policies.children(child):
+            own_keys = links.matching(table.rows).select(*policies[child].key)
+            refile_children(database, policies, child, KeySet(own_keys))
+
+
+def expire_months(database: Database, policies: Policies, cutoff: Bound) -> None:
+    """Purge tables made by `store_by_month`, rewriting no month but the one with the cutoff in it.
+
+    Earlier months are dropped from the tables as a whole. A child's link is read first, and decides:
+    one that another writer has left in the wrong month still shares the fate of its parent.
     """
     scope, boundary = Scope.before(cutoff), parse_bound(cutoff).date().replace(day=1)
-    tables = database.for_tables(database.table, policies.transactional())
-    for name, table in tables.items():
-        if table.period != _month_period(policies, name):
-            raise InvalidJob(f"{name} is not stored by the month that decides its age")
-    months = {name: table.files_by_period() for name, table in tables.items()}
-    in_boundary = {name: months[name].get(boundary, []) for name in tables}
-    boundary_rows = {name: table.read_files(in_boundary[name]) for name, table in tables.items()}
+    tables = tables_by_month(database, policies, policies.transactional())
+    deciding, earlier, in_boundary = {name: table.rows for name, table in tables.items()}, {}, {}
+    for name in (name for name in tables if not policies[name].parent):
+        months = tables[name].files_by_period()
+        earlier[name] = [file for month in months if month and month < boundary for file in months[month]]
+        in_boundary[name] = months.get(boundary, [])
+        deciding[name] = tables[name].read_files(earlier[name] + in_boundary[name])
 
     def expire(name: str) -> None:
         table, policy = tables[name], policies[name]
         if policy.parent:
-            parents = select_slice(boundary_rows, policies, policy.parent, scope)
-            table.delete(as_foreign_keys(parents, policies, name), files=in_boundary[name])
+            parents = select_slice(deciding, policies, policy.parent, scope)
+            table.delete(as_foreign_keys(parents, policies, name))
         else:
-            table.delete_where(scope.condition(policy), files=in_boundary[name])
-        if earlier := [files for month, files in months[name].items() if month and month < boundary]:
-            table.publish(removed=chain.from_iterable(earlier))
+            table.delete_where(scope.condition(policy), in_boundary[name])
+        if earlier.get(name):
+            table.publish(removed=earlier[name])
 
     for names in policies.delete_order(tables):
         database.for_tables(expire, names)
@@ -98,7 +158,7 @@ def compact(
     file_bytes: int = TARGET_FILE_BYTES,
     periods: Collection[date | None] | None = None,
 ) -> None:
-    """Rewrite some `periods`, or all, into files near `file_bytes` with one row per key.
+    """Rewrite some `periods`, or all, into key ranges near `file_bytes` with one row per key.
 
     Only exact copies are merged. The old files are given up only once the new ones are seen to hold
     every key exactly once; otherwise `VerificationFailed` is raised and the table stays as it was.
@@ -109,26 +169,12 @@ def compact(
     chosen = {period: files for period, files in stored if periods is None or period in periods}
     if not chosen:
         return
-    file_counts = {
-        period: math.ceil(estimated_bytes(table.read_files(files)) / file_bytes)
-        for period, files in chosen.items()
-    }
-    old_files = list(chain.from_iterable(chosen.values()))
-    old = table.read_files(old_files)
-    new = table.stage(distinct_rows(old), _into_files(file_counts, key))
-    require_transferred(old, new.rows, key, table.name)
-    table.publish([new], old_files)
-
 
-def _into_files(file_counts: Mapping[date | None, int], key: Key) -> Arrangement:
-    """Gives each period its own tasks, one per file, and divides its rows among them by key."""
-    labels = [str(period or NO_PERIOD) for period in file_counts]
-    counts = list(file_counts.values())
-    firsts = [0, *accumulate(counts)]
+    def merge(period: date | None) -> Staged:
+        rows = table.read_files(chosen[period])
+        return table.stage_in_order(distinct_rows(rows), key, math.ceil(estimated_bytes(rows) / file_bytes))
 
-    def arrange(rows: DataFrame, period: str) -> DataFrame:
-        index = (F.array_position(F.lit(labels), F.col(period)) - 1).cast("int")
-        task = F.lit(firsts)[index] + F.pmod(F.hash(*key), F.lit(counts)[index])
-        return rows.repartitionById(sum(counts), task).sortWithinPartitions(period, *key)
-
-    return arrange
+    old_files = list(chain.from_iterable(chosen.values()))
+    new = list(concurrently(table.spark, merge, chosen).values())
+    require_transferred(table.read_files(old_files), union_all(each.rows for each in new), key, table.name)
+    table.publish(new, old_files)

@@ -10,15 +10,17 @@ from pyspark.sql.types import StructType
 
 from coldshelf.errors import InvalidJob, VerificationFailed
 from coldshelf.operators.compare import DIFFERS, MISSING, SAME, VERDICT, with_copy_verdict
-from coldshelf.operators.joins import matching, without
+from coldshelf.operators.joins import KeySet, matching, without
 from coldshelf.operators.selection import (
     PARENT_MONTH,
     select_slice,
     with_parent_month,
     without_repeats,
 )
+from coldshelf.operators.upserts import last_on_every_key
 from coldshelf.plans.archive import ArchiveJob, Archiver
 from coldshelf.plans.ledger import RunLog
+from coldshelf.plans.periods import refile_children
 from coldshelf.policy import Policies
 from coldshelf.scope import Scope, Selection
 from coldshelf.scratch import materialize, materialize_with_totals
@@ -50,7 +52,7 @@ def repair_archive(live: Database, archive: Database, policies: Policies, scope:
 
     def repair(name: str) -> tuple:
         selected, key = slices[name], policies[name].key
-        verdict = F.col(VERDICT)
+        selected, verdict = last_on_every_key(selected, policies[name].unique, key), F.col(VERDICT)
         table = archive.table(name)
         if table.needs_parent_month(selected):
             selected = with_parent_month(slices, policies, name)
@@ -62,7 +64,8 @@ def repair_archive(live: Database, archive: Database, policies: Policies, scope:
         )
         changed = found["inserted"] + found["replaced"]
         if changed or not table.exists:
-            table.upsert(matching(selected, changes.drop(VERDICT)), key, policies[name].unique)
+            table.upsert(matching(selected, changes.drop(VERDICT)), key, policies[name].unique, checked=True)
+        refile_children(archive, policies, name, KeySet(selected.select(*key)))
 
         table = archive.table(name)
         compared = with_copy_verdict(selected, table.rows, key)
@@ -97,7 +100,7 @@ def restore(
         present = table.rows.select(*key).distinct().withColumn("restored", F.lit(False))
         selected = slices[name].drop(*{PARENT_MONTH} - set(table.schema.names))
         compared = materialize(selected.join(present, key, "left").fillna({"restored": True}))
-        table.upsert(compared.where("restored").drop("restored"), key)
+        table.upsert(compared.where("restored").drop("restored"), key, checked=True)
         return compared
 
     results = {}

@@ -4,9 +4,8 @@ from __future__ import annotations
 
 import logging
 import os
-import time
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
@@ -15,15 +14,12 @@ from pyspark.sql import functions as F
 from coldshelf.errors import DatabaseError
 from coldshelf.operators.joins import matching
 from coldshelf.operators.schedules import due_queue, queue_fates, queue_report
-from coldshelf.operators.selection import select_slice, without_repeats
 from coldshelf.plans.archive import ArchiveJob, Archiver
-from coldshelf.plans.control import SCHEDULES, Control
+from coldshelf.plans.control import SCHEDULES, Control, ProgressWriter
 from coldshelf.plans.lease import Lease
 from coldshelf.plans.ledger import RunLog
-from coldshelf.plans.paced import BATCH_SCHEMA, copy_paced
 from coldshelf.policy import Kind, TablePolicy
 from coldshelf.scope import Bound, Scope, Selection
-from coldshelf.session import literal_frame
 from coldshelf.sources.parquet import ParquetDatabase
 from coldshelf.status import RUNNING, Outcome, Status
 
@@ -64,8 +60,9 @@ class Worker:
     def poll(self) -> Poll:
         """Run or resume the oldest due schedule, unless a live worker has it.
 
-        Later schedules wait their turn, since a move changes what they would find. A schedule is
-        marked completed only if every table completed; otherwise the next poll tries again.
+        Later schedules wait their turn, since a move changes what they would find. The run's progress
+        goes to the control database. A schedule is marked completed only if every table completed;
+        otherwise the next poll tries again.
         """
         spec = self.control.next_due(self.clock())
         if spec is None:
@@ -74,8 +71,9 @@ class Worker:
         archiver = self.archiver_for(number)
         lease_folder = archiver.ledger.run_folder(run_id) / "lease"
         lease = Lease(lease_folder, self.process_id, self.patience, self.clock)
-        silent_since = self.clock() - self.patience
-        reporting = spec.process_id and self.control.has_progress_after(number, silent_since)
+        # A worker of another program takes no lease, so only its writes show that it is alive.
+        foreign, silent_since = spec.process_id and not lease_folder.exists(), self.clock() - self.patience
+        reporting = foreign and self.control.has_progress_after(number, silent_since)
         if reporting or not lease.acquire():
             log.info("schedule %d is being run by another worker", number)
             return Poll(number)
@@ -85,7 +83,8 @@ class Worker:
                 log.warning("taking over schedule %d from worker %d", number, spec.process_id)
             self._mark(number, RUNNING)
             scope = Scope.between(spec.window_start, spec.window_end)
-            run = archiver.run(ArchiveJob(run_id, scope, self.tables, move=spec.is_move))
+            watched = replace(archiver, on_progress=ProgressWriter(self.control, number, self.clock))
+            run = watched.run(ArchiveJob(run_id, scope, self.tables, move=spec.is_move))
             self.control.store_report(number, run)
             if run.outcome == Outcome.COMPLETED:
                 self._mark(number, Status.COMPLETED)
@@ -110,40 +109,6 @@ class Worker:
         self.control.mark(scheduler_id, **values)
 
 
-def copy_due_table_paced(
-    control: Control,
-    archiver: Archiver,
-    name: str,
-    now: Bound,
-    sleep: Callable[[float], None] = time.sleep,
-) -> DataFrame:
-    """Copy one table's slice of the oldest due schedule at that schedule's pace.
-
-    The schedule is read again before every batch, so an operator can retune the running copy. It
-    stays open: its own run later finds these rows in place, and does any deleting.
-
-    Returns:
-        The `scheduler_id` and the batches of `copy_paced`; no rows if nothing is due.
-    """
-    archiver.policies.require_keys([name])
-    spec, policy = control.next_due(now), archiver.policies[name]
-    if spec is None:
-        return literal_frame(archiver.live.spark, [], f"scheduler_id bigint, {BATCH_SCHEMA}")
-    number, window = spec.scheduler_id, Scope.between(spec.window_start, spec.window_end)
-    tables = archiver.live.read_all(archiver.policies.lineage(name))
-    rows = select_slice(tables, archiver.policies, name, window)
-    batches = copy_paced(
-        without_repeats(rows, policy),
-        policy.key,
-        archiver.archive,
-        name,
-        archiver.ledger.run_folder(f"schedule-{number}") / "paced" / name,
-        lambda: control.pace(number),
-        sleep,
-    )
-    return batches.select(F.lit(number).cast("long").alias("scheduler_id"), "*")
-
-
 def drain_queue(
     control: Control, archiver: Archiver, parent: str, now: Bound, run_id: str
 ) -> DataFrame:

@@ -5,10 +5,14 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from coldshelf.errors import InvalidJob, VerificationFailed
 from coldshelf.files import Folder, Journal
+from coldshelf.functions.rows import fingerprint, total
 from coldshelf.operators.census import preview_delete, row_counts
+from coldshelf.operators.joins import gathered
+from coldshelf.operators.unions import union_labelled
 from coldshelf.plans.purge import delete_slice
 from coldshelf.policy import Policies
 from coldshelf.scope import Bound, Scope
@@ -64,13 +68,21 @@ def split_database(
         return _recount(sides[side], expected[side], "after deleting")
 
     kept, archived = concurrently(spark, cut, sides).values()
-    accounts = (
-        (name, rows, kept[name], archived[name], kept[name] + archived[name] - rows)
-        for name, rows in expected["before"].items()
-    )
+    both = live.for_tables(lambda name: _rows_in_common(live.read(name), archive.read(name)), kept)
+    accounts = [(name, rows, kept[name], archived[name], both[name]) for name, rows in expected["before"].items()]
+    for name, rows in expected["before"].items():
+        if kept[name] + archived[name] - both[name] != rows:
+            raise VerificationFailed(f"the two sides do not add up to the {rows} rows of {name}")
     return literal_frame(spark, accounts, _ACCOUNT_SCHEMA)
 
 
+def _rows_in_common(live: DataFrame, archive: DataFrame) -> int:
+    """Repeats count as often as both sides have them. Only fingerprints are shuffled."""
+    prints = {side: rows.select(fingerprint(rows.schema).alias("row")) for side, rows in enumerate((live, archive))}
+    on_both = F.least(F.count_if(F.col("side") == 0), F.count_if(F.col("side") == 1)).alias("rows")
+    return gathered(union_labelled(prints, "side")).groupBy("row").agg(on_both).agg(total("rows")).first()[0]
+
+
 def _clone(
     live: Database, archive: Database, policies: Policies, scopes: dict[str, Scope]
 ) -> dict[str, Counts]:

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coldshelf.functions.rows import holds, total
 from coldshelf.operators.joins import join_lookup
-from coldshelf.operators.selection import ROWS, select_slice, weighted_traits
+from coldshelf.operators.selection import ROWS, weighted_traits
 from coldshelf.operators.unions import union_all, union_labelled
 from coldshelf.operators.upserts import last_per_key
 from coldshelf.plans import repair
@@ -172,9 +174,9 @@ def upsert_multi_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     For archives that must honour several unique keys: an incoming order evicts every order that
     shares its id or its code, as if they came one by one in id order.
     """
-    work = Workspace(spark, data_dir, archive=_ARCHIVED_ORDERS)
-    incoming = select_slice(work.given.read_all([ORDERS]), POLICIES, ORDERS, shop.WINDOW)
-    work.archive.table(ORDERS).upsert(incoming, ["id"], unique=[["tracking_code"]])
+    policies = Policies({ORDERS: replace(POLICIES[ORDERS], unique=(("tracking_code",),))})
+    work = Workspace(spark, data_dir, [ORDERS], _ARCHIVED_ORDERS, policies)
+    work.run(shop.WINDOW).require_completed()
     return work.archive.read(ORDERS)
 
 

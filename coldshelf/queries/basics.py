@@ -106,7 +106,7 @@ def project_moved_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys by which a move of the window's calls deletes: those of the rows it has written."""
     rows, key = _slice(spark, data_dir, CALLS, shop.WINDOW), POLICIES[CALLS].key
     archived = shop.Workspace(spark, data_dir).archive.table(CALLS)
-    return archived.read_written(archived.upsert(rows, key)).select(*key)
+    return archived.upsert(rows, key).stored.keys.rows
 
 
 def delete_moved_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -55,7 +55,7 @@ class Interrupted(Database):
     def __init__(self, database: Database, interruption: Interruption):
         self._database, self._interruption = database, interruption
         self.spark, self.location = database.spark, database.location
-        self.tables_at_once = database.tables_at_once
+        self.tables_at_once, self.keeps_pace = database.tables_at_once, database.keeps_pace
 
     def table_names(self) -> list[str]:
         return self._database.table_names()

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,12 +12,12 @@ from pyspark.sql.types import StructType
 
 from coldshelf.errors import InvalidJob, SchemaMismatch, VerificationFailed
 from coldshelf.functions.rows import constants, quoted
-from coldshelf.operators.joins import matching
+from coldshelf.operators.joins import KeySet, gathered, matching
 from coldshelf.operators.selection import PARENT_MONTH, Tables
-from coldshelf.operators.upserts import Key, last_on_every_key
+from coldshelf.operators.upserts import COPIES, Key, last_on_every_key
 from coldshelf.policy import Policies
-from coldshelf.scratch import materialize
 from coldshelf.session import CONCURRENT_TABLES, Result, concurrently
+from coldshelf.sources.staging import Staged, stage_in_scratch
 
 
 def schema_differences(left: StructType, right: StructType) -> list[str]:
@@ -28,6 +29,18 @@ def schema_differences(left: StructType, right: StructType) -> list[str]:
     return sorted({name for name, _ in typed(left) ^ typed(right)})
 
 
+@dataclass(frozen=True)
+class Upserted:
+    """The rows that an upsert has `stored`, and how many of the incoming ones a later one evicted."""
+
+    stored: Staged
+    evicted_rows: int = 0
+
+    @property
+    def offered_rows(self) -> int:
+        return self.stored.copies + self.evicted_rows
+
+
 class Table(ABC):
     """One table, which is created by the first write to it."""
 
@@ -38,6 +51,9 @@ class Table(ABC):
     # no such guarantee, so that the table may change at any moment.
     version: int | None = None
 
+    # SQL for the date that names a row's folder, if the table is stored by period.
+    period: str | None = None
+
     @property
     @abstractmethod
     def exists(self) -> bool:
@@ -63,11 +79,11 @@ class Table(ABC):
         return self.exists and PARENT_MONTH in set(self.schema.names) - set(rows.columns)
 
     def count(self) -> int:
-        return self.rows.count()
+        return gathered(self.rows.select()).count()
 
     def count_as(self, column: str) -> DataFrame:
         """One row with the number of rows, so that several counts can share one query."""
-        return self.rows.agg(F.count("*").alias(column))
+        return gathered(self.rows.select()).agg(F.count("*").alias(column))
 
     def pruned(self, rows: DataFrame, key: Key) -> DataFrame:
         """Rows selected from this table by time, with any further filter that lets it skip data."""
@@ -77,25 +93,32 @@ class Table(ABC):
         """Rows selected from this table, in a form that reads the same every time."""
         return rows
 
-    def upsert(self, rows: DataFrame, key: Key, unique: Sequence[Key] = ()) -> str:
-        """Store `rows`, each wholly replacing the stored row with its key.
+    def stage(self, rows: DataFrame, key: Key = ()) -> Staged:
+        """Write `rows` where they stay unseen until they are made part of the table."""
+        return stage_in_scratch(self._fitted(rows), key)
+
+    def upsert(self, rows: DataFrame, key: Key, unique: Sequence[Key] = (), checked: bool = False) -> Upserted:
+        """Store `rows`, each wholly replacing the stored row with its key. They are computed once.
 
         Args:
             key: Must not repeat among `rows`; see `last_per_key` where it does.
             unique: Further unique keys. The rows are applied in the order of `key`, and each
                 evicts every row that it collides with on any key.
-
-        Returns:
-            A path that can be stored, and from which `read_written` reads exactly the written rows.
+            checked: Whether a null or repeated `key` raises `VerificationFailed` before any change.
         """
-        rows = self._fitted(rows)
+        offered = stage_in_scratch(rows, key, with_copies=True) if unique else self.stage(rows, key)
+        if checked:
+            offered.require_usable_keys(self.name)
         if not unique:
-            return self._upsert(rows, key, [])
-        rows = materialize(rows)
-        evicted = [rows.select(*columns).distinct() for columns in (key, *unique)]
-        return self._upsert(last_on_every_key(rows, unique, key), key, evicted)
+            self._exchange(offered, [])
+            return Upserted(offered)
+        stored = self.stage(last_on_every_key(offered.rows, unique, key), key)
+        others = (KeySet(offered.rows.select(*columns).distinct()) for columns in unique)
+        self._exchange(stored, [offered.keys, *others])
+        return Upserted(stored, offered.copies - stored.copies)
 
     def read_written(self, path: str) -> DataFrame:
+        """Exactly the rows that an upsert stored, by their `path`."""
         return self.spark.read.schema(self.schema).parquet(path)
 
     def update(self, keys: DataFrame, values: Mapping[str, object]) -> None:
@@ -107,12 +130,11 @@ class Table(ABC):
         """Append all of `rows` or none. False if `writer` has already appended this batch."""
 
     @abstractmethod
-    def delete(self, keys: DataFrame, at_most: int | None = None, implied_by: Column | None = None) -> int:
+    def delete(self, keys: DataFrame | KeySet, at_most: int | None = None) -> int:
         """Delete the rows that match a row of `keys` in its columns, and return their number.
 
         Args:
             at_most: If more rows match, none is deleted and `VerificationFailed` is raised.
-            implied_by: A condition that only matching rows meet, which spares those the join.
         """
 
     @abstractmethod
@@ -124,17 +146,17 @@ class Table(ABC):
         """The rows of the table, which exists."""
 
     @abstractmethod
-    def _upsert(self, rows: DataFrame, key: Key, evicted: Sequence[DataFrame]) -> str:
-        """Upsert fitted rows, also removing the stored rows that match any of `evicted`."""
+    def _exchange(self, staged: Staged, evicted: Sequence[KeySet]) -> None:
+        """Store staged rows in place of those with their keys or, if there are any, with `evicted` ones."""
 
     def _fitted(self, rows: DataFrame) -> DataFrame:
         """`rows` in the table's column order; columns are matched by name, never by position."""
         if not self.exists:
             return rows
         schema = self.schema
-        if differing := schema_differences(schema, rows.schema):
+        if differing := schema_differences(schema, rows.drop(COPIES).schema):
             raise SchemaMismatch(self.name, differing)
-        return rows.select(*map(quoted, schema.names))
+        return rows.select(*map(quoted, schema.names), *{COPIES}.intersection(rows.columns))
 
     def _check_delete(self, matched: int, at_most: int | None) -> None:
         if at_most is not None and matched > at_most:
@@ -149,6 +171,9 @@ class Database(ABC):
     spark: SparkSession
     tables_at_once: int = CONCURRENT_TABLES
 
+    # Whether it rests between small commits of its own accord.
+    keeps_pace: bool = False
+
     # Names the database in messages. It holds no credentials.
     location: str
 

@@ -6,8 +6,10 @@ from collections.abc import Callable
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from coldshelf.errors import ConcurrentChange
 from coldshelf.files import Folder, literal_glob, plain_uri
 
 # Stands for the database's folder in a stored path, so that the folder can be copied or moved.
@@ -24,6 +26,7 @@ class Listing:
         appended: The last batch that each writer has appended.
         origin: The plain table that files came from, if it has partition folders.
         superseded: The files of the plain table that are no longer part of this one.
+        stamps: The size and time of each of the plain table's files when it was taken in.
     """
 
     schema: StructType
@@ -32,6 +35,7 @@ class Listing:
     appended: dict[str, int] = field(default_factory=dict)
     origin: str | None = None
     superseded: list[str] = field(default_factory=list)
+    stamps: dict[str, list[int]] = field(default_factory=dict)
 
     @classmethod
     def of_plain(cls, spark: SparkSession, plain: Folder) -> Listing:
@@ -50,9 +54,16 @@ class Listing:
         return {**vars(portable), "schema": self.schema.jsonValue()}
 
     def with_arrivals(self, spark: SparkSession, plain: Folder) -> Listing:
-        """Take in the files that have been added to the plain table, and any columns they bring."""
+        """Take in the files that have been added to the plain table, and any columns they bring.
+
+        A file that has been replaced is refused: nothing tells which of its rows are new.
+        """
         present = set(files_of(spark.read.schema(self.schema).parquet(literal_glob(plain.uri))))
-        listing = replace(self, superseded=[file for file in self.superseded if file in present])
+        stamps = file_stamps(spark, plain)
+        known = {*self.files, *self.superseded} & self.stamps.keys() & stamps.keys()
+        if replaced := [file for file in known if stamps[file] != self.stamps[file]]:
+            raise ConcurrentChange(f"{min(replaced)} has been replaced; new rows need a file with a new name")
+        listing = replace(self, superseded=[file for file in self.superseded if file in present], stamps=stamps)
         if not (arrived := sorted(present.difference(self.files, self.superseded))):
             return listing
         columns = spark.read.parquet(*map(literal_glob, arrived), mergeSchema=True).schema
@@ -70,6 +81,7 @@ class Listing:
             files=[change(file) for file in self.files],
             origin=self.origin and change(self.origin),
             superseded=[change(file) for file in self.superseded],
+            stamps={change(file): stamp for file, stamp in self.stamps.items()},
         )
 
 
@@ -77,6 +89,13 @@ def files_of(rows: DataFrame) -> list[str]:
     return sorted(map(plain_uri, rows.inputFiles()))
 
 
+def file_stamps(spark: SparkSession, place: Folder) -> dict[str, list[int]]:
+    """The bytes of each file at or under `place`, and when it was written, in milliseconds."""
+    found = spark.read.load(literal_glob(place.uri), "binaryFile", recursiveFileLookup=True)
+    stamps = found.select("_metadata.file_path", "length", F.unix_millis("modificationTime"))
+    return {plain_uri(file): stamp for file, *stamp in stamps.collect()}
+
+
 def _origin(plain: Folder, files: list[str]) -> str | None:
     return plain.uri if any("=" in file.removeprefix(plain.uri) for file in files) else None
 

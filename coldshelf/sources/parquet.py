@@ -3,8 +3,8 @@
 Parquet files cannot be changed, and overwriting a folder that is being read destroys it. A change
 therefore writes new files and then publishes, in one step, the list of files that now make up the
 table. Readers see the table before the change or after it, and a failed change is never seen.
-Only files holding an affected row are rewritten, so a change costs what it touches and not what
-the table weighs.
+A change reads only the row groups within the range of its keys, and rewrites only the files that
+hold an affected row. Rewritten rows stay in key order, so that later changes can skip them too.
 
     orders.parquet                              a plain table: never modified, but others may add to it
     orders.table/versions/0000000002.json       the current list of files
@@ -20,29 +20,32 @@ import os
 import re
 import uuid
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from coldshelf.errors import ConcurrentChange, InvalidJob
 from coldshelf.files import Folder, Journal, literal_glob, plain_uri, write_parquet
 from coldshelf.functions.rows import holds
-from coldshelf.operators.census import row_counts
-from coldshelf.operators.joins import KeySet, near_keys
+from coldshelf.operators.joins import KeySet, estimated_bytes, gathered, near_keys
 from coldshelf.operators.unions import union_all
 from coldshelf.operators.upserts import Key
 from coldshelf.session import concurrently, literal_frame
 from coldshelf.sources.base import Database, Table
-from coldshelf.sources.listing import Listing, files_of
+from coldshelf.sources.listing import Listing, file_stamps
+from coldshelf.sources.staging import Staged, Tally
 
 # Names the folder of the rows whose period is null.
 NO_PERIOD = "none"
 
+# A file below this size costs less to rewrite than to keep apart.
+SMALL_FILE_BYTES = 4 << 20
+
 _FILE = "_file"
 _PERIOD = "period_folder"
 _PERIOD_IN_PATH = r"\.table/period=([0-9-]{10})/[^/]+/[^/]+$"
@@ -50,23 +53,15 @@ _TABLE_SUFFIX = ".table"
 _PLAIN_SUFFIX = ".parquet"
 
 
-@dataclass(frozen=True)
-class Staged:
-    """Rows that are written but not yet part of their table."""
-
-    path: str
-    files: list[str]
-    rows: DataFrame
-
-
 @dataclass(frozen=True)
 class _Condition:
     """A filter that picks the rows to remove, as a `KeySet` does."""
 
     condition: Column
+    shuffles = False
 
     def hits_per(self, group: str, rows: DataFrame) -> DataFrame:
-        return rows.where(self.condition).groupBy(group).agg(F.count("*").alias("hits"))
+        return gathered(rows.where(self.condition)).groupBy(group).agg(F.count("*").alias("hits"))
 
     def without(self, rows: DataFrame) -> DataFrame:
         return rows.where(~holds(self.condition))
@@ -74,13 +69,9 @@ class _Condition:
 
 _Match = KeySet | _Condition
 
-# Divides rows among the tasks that write a table stored by period, given the column with the period.
-Arrangement = Callable[[DataFrame, str], DataFrame]
 
-
-def _rebalanced(rows: DataFrame, period: str) -> DataFrame:
-    """Gives a small period one file, and splits a large one over many tasks."""
-    return rows.hint("rebalance", period)
+def _period_of_file() -> Column:
+    return F.regexp_extract(_FILE, _PERIOD_IN_PATH, 1).try_cast("date")
 
 
 class ParquetTable(Table):
@@ -110,7 +101,6 @@ class ParquetTable(Table):
 
     @property
     def period(self) -> str | None:
-        """SQL for the date that names a row's folder, if the table is stored by period."""
         return self._listing.period if self._listing else None
 
     def files_by_period(self) -> dict[date | None, list[str]]:
@@ -120,11 +110,14 @@ class ParquetTable(Table):
             periods[date.fromisoformat(named[1]) if named else None].append(file)
         return dict(periods)
 
+    def with_folders(self, column: str) -> DataFrame:
+        """The rows, each with the period of the folder in which it lies."""
+        return self._scan(self.files).withColumn(column, _period_of_file()).drop(_FILE)
+
     def period_sizes(self) -> DataFrame:
         """The `row_count` and `file_count` of each `period`, going by the folders on disk."""
-        folder = F.regexp_extract(_FILE, _PERIOD_IN_PATH, 1).try_cast("date").alias("period")
         per_file = self._scan(self.files).groupBy(_FILE).count()
-        return per_file.groupBy(folder).agg(
+        return per_file.groupBy(_period_of_file().alias("period")).agg(
             F.sum("count").alias("row_count"), F.count("*").alias("file_count")
         )
 
@@ -143,10 +136,8 @@ class ParquetTable(Table):
         """
         if not self._last_number:
             return []
-        options = {"recursiveFileLookup": True, "pathGlobFilter": "*" + _PLAIN_SUFFIX}
-        found = self.spark.read.load(literal_glob(self.folder.uri), "binaryFile", **options)
-        older = F.unix_millis("modificationTime") < self._versions.written_at(self._last_number)
-        own = [plain_uri(row[0]) for row in found.where(older).select("_metadata.file_path").collect()]
+        published = self._versions.written_at(self._last_number)
+        own = [file for file, (_, written) in self._own_files().items() if written < published]
         return sorted({*own, *self._listing.superseded} - set(self.files))
 
     def create(self, schema: StructType, period: str | None = None) -> None:
@@ -157,31 +148,40 @@ class ParquetTable(Table):
         """Create the table from the files of `source`. Later changes affect only one of the two."""
         if not source.exists:
             raise InvalidJob(f"no such table: {source.name}")
-        self._create(replace(source._listing, appended={}, superseded=[]))
+        self._create(replace(source._listing, appended={}, superseded=[], stamps={}))
 
-    def stage(self, rows: DataFrame, arrange: Arrangement = _rebalanced) -> Staged:
-        """Write `rows` beside the table, where they stay unseen until they are published."""
-        rows, write = self._fitted(rows), uuid.uuid4().hex
-        if self.period:
-            has_rows = self._write_periods(rows, write, arrange)
-        else:
-            written = Observation()
-            write_parquet(rows.observe(written, F.count("*").alias("rows")), self.folder / write)
-            has_rows = written.get["rows"] > 0
-        place = f"period=*/{write}" if self.period and has_rows else write
-        path = f"{literal_glob(self.folder.uri)}/{place}"
-        staged = self.spark.read.schema(rows.schema).parquet(path)
-        return Staged(path, files_of(staged) if has_rows else [], staged)
-
-    def _write_periods(self, rows: DataFrame, write: str, arrange: Arrangement) -> bool:
-        """Write in one job, then give each period's files their place. False if there are none."""
-        target = self.folder / write
+    def stage(self, rows: DataFrame, key: Key = ()) -> Staged:
+        """Write `rows` beside the table, where they stay unseen until they are published.
+
+        A small period gets one file, and a large one is split over many tasks.
+        """
+        rows = self._with_period(rows)
+        return self._write(rows.hint("rebalance", _PERIOD) if self.period else rows, key, bool(self.period))
+
+    def stage_in_order(self, rows: DataFrame, key: Key, files: int | None = None) -> Staged:
+        """`stage`, with one range of `key` in each of the `files`; by default Spark picks their number."""
+        # The partition that a row comes from breaks ties, so that no key is too large for a task.
+        order = (*key, F.spark_partition_id())
+        rows = self._with_period(rows)
+        ranged = rows.repartitionByRange(files, *order) if files else rows.repartitionByRange(*order)
+        return self._write(ranged, key, sort=True)
+
+    def _with_period(self, rows: DataFrame) -> DataFrame:
+        if not self.period:
+            return self._fitted(rows)
         label = F.coalesce(F.expr(self.period).cast("date").cast("string"), F.lit(NO_PERIOD))
-        write_parquet(arrange(rows.withColumn(_PERIOD, label), _PERIOD), target, partition_by=_PERIOD)
-        parts = target.names()
-        for part in parts:
+        return self._fitted(rows).withColumn(_PERIOD, label)
+
+    def _write(self, rows: DataFrame, key: Key, sort: bool) -> Staged:
+        """Write in one job, then give each period's files their place."""
+        tally, write, folders = Tally(rows, key), uuid.uuid4().hex, [_PERIOD] if self.period else []
+        target = self.folder / write
+        write_parquet(tally.rows.sortWithinPartitions(*folders, *key) if sort else tally.rows, target, *folders)
+        periods = target.names() if self.period else []
+        for part in periods:
             (target / part).move_to(self.folder / f"period={part.partition('=')[2]}" / write)
-        return bool(parts)
+        place = f"period=*/{write}" if periods else write
+        return tally.written_to(f"{literal_glob(self.folder.uri)}/{place}", *folders)
 
     def publish(
         self,
@@ -210,44 +210,37 @@ class ParquetTable(Table):
         self.publish([self.stage(rows)], appended={writer: batch})
         return True
 
-    def delete(
-        self,
-        keys: DataFrame,
-        at_most: int | None = None,
-        implied_by: Column | None = None,
-        files: Sequence[str] | None = None,
-    ) -> int:
-        """As `Table.delete`. A caller that knows which `files` can hold the rows may name them."""
-        return self._delete(KeySet(keys, implied_by), at_most, files)
+    def delete(self, keys: DataFrame | KeySet, at_most: int | None = None) -> int:
+        return self._delete(KeySet.of(keys), at_most, self.files)
 
     def delete_where(self, condition: Column, files: Sequence[str] | None = None) -> int:
-        return self._delete(_Condition(condition), None, files)
+        """A caller that knows which `files` can hold the rows may name them."""
+        return self._delete(_Condition(condition), None, self.files if files is None else files)
 
-    def replace_groups(self, rows: DataFrame, group: Key) -> None:
+    def replace_groups(self, rows: DataFrame, group: Key) -> Staged:
         """Store `rows` in place of all the stored rows that share their `group` columns."""
-        staged = self.stage(rows)
-        self._exchange([staged.rows.select(*group).distinct()], staged)
-
-    def _upsert(self, rows: DataFrame, key: Key, evicted: Sequence[DataFrame]) -> str:
-        staged = self.stage(rows)
-        self._exchange(evicted or [staged.rows.select(*key)], staged)
-        return staged.path
-
-    def _exchange(self, evicted: Sequence[DataFrame], staged: Staged) -> None:
-        """Publish `staged` in place of the rows that match any of the `evicted` keys."""
+        staged = self.stage(rows, group)
+        self._exchange(staged, [staged.distinct_keys])
+        return staged
+
+    def merge_small_files(self, key: Key) -> None:
+        """Rewrite the small files that many changes have left as a few, by ranges of `key`."""
+        own = self._own_files()
+        small = [file for file in self.files if file in own and own[file][0] < SMALL_FILE_BYTES]
+        if len(small) > 1:
+            self.publish([self.stage_in_order(self.read_files(small), key)], small)
+
+    def _exchange(self, staged: Staged, evicted: Sequence[KeySet]) -> None:
         if staged.files and self.files:
-            affected, survivors = self._rewrite([KeySet(keys) for keys in evicted], self.files)
+            affected, survivors = self._rewrite(evicted or [staged.keys], self.files)
             self.publish([*survivors, staged], affected)
         elif staged.files or not self.exists:
             self.publish([staged])
 
-    def _delete(self, match: _Match, at_most: int | None, files: Sequence[str] | None) -> int:
-        affected, survivors = self._rewrite([match], self.files if files is None else files)
-        if not affected:
-            return 0
-        kept = self.read_files([file for staged in survivors for file in staged.files])
-        sizes = row_counts({"before": self.read_files(affected), "after": kept})
-        deleted = sizes["before"] - sizes["after"]
+    def _delete(self, match: _Match, at_most: int | None, files: Sequence[str]) -> int:
+        affected, survivors = self._rewrite([match], files)
+        sizes = self._rows_per_file(files) if None in affected.values() else affected
+        deleted = sum(sizes.values()) - sum(staged.row_count for staged in survivors)
         self._check_delete(deleted, at_most)
         if deleted:
             self.publish(survivors, affected)
@@ -255,32 +248,41 @@ class ParquetTable(Table):
 
     def _rewrite(
         self, matches: Sequence[_Match], files: Sequence[str]
-    ) -> tuple[list[str], list[Staged]]:
-        """The files that hold matching rows, and their other rows, staged.
+    ) -> tuple[dict[str, int | None], list[Staged]]:
+        """The files that hold matching rows, with their sizes if known, and their other rows, staged.
 
-        Files in which every row matches are not read again. A table of one file has none to skip,
-        so it is rewritten without a look first.
+        Files in which every row matches are not read again. A table of one small file is rewritten
+        without a look first.
         """
-        if len(files) > 1 or (files and self.period):
-            has_survivors = self._affected_files(matches, files)
+        if len(files) == 1 and not self.period and estimated_bytes(self.read_files(files)) < SMALL_FILE_BYTES:
+            affected, partly = dict.fromkeys(files), files
         else:
-            has_survivors = dict.fromkeys(files, True)
-        partly = [file for file, survivors in has_survivors.items() if survivors]
+            hits = self._hits_per_file(matches, files)
+            affected = self._rows_per_file(list(hits))
+            partly = [file for file, rows in affected.items() if hits[file] < rows]
         if not partly:
-            return list(has_survivors), []
+            return affected, []
         rest = reduce(lambda rows, match: match.without(rows), matches, self.read_files(partly))
-        return list(has_survivors), [self.stage(rest)]
+        if any(match.shuffles for match in matches) and not self.period:
+            return affected, [self.stage_in_order(rest, self.default_key or matches[0].rows.columns)]
+        return affected, [self.stage(rest, self.default_key)]
 
-    def _affected_files(self, matches: Sequence[_Match], files: Sequence[str]) -> dict[str, bool]:
-        """Whether each file with matching rows may have others. Reads only the deciding columns."""
+    def _hits_per_file(self, matches: Sequence[_Match], files: Sequence[str]) -> dict[str, int]:
+        """Reads only the deciding columns. Of several matches, the one with the most hits counts."""
         rows = self._scan(files)
-        hits = [match.hits_per(_FILE, rows) for match in matches]
-        per_file = union_all([*hits, rows.groupBy(_FILE).count()]).groupBy(_FILE)
-        found = per_file.agg(F.max("hits") < F.max("count")).toDF(_FILE, "has_survivors").dropna()
-        affected = {plain_uri(file): has_survivors for file, has_survivors in found.collect()}
-        if strange := set(affected) - set(files):
+        found = union_all(match.hits_per(_FILE, rows) for match in matches).collect() if files else []
+        hits = {plain_uri(file): count for file, count in sorted(found)}
+        if strange := set(hits) - set(files):
             raise InvalidJob(f"{self.name} does not list the file {min(strange)}")
-        return affected
+        return hits
+
+    def _rows_per_file(self, files: Sequence[str]) -> dict[str, int]:
+        counts = gathered(self._scan(files).select(_FILE)).groupBy(_FILE).count().collect() if files else []
+        return {plain_uri(file): rows for file, rows in counts}
+
+    def _own_files(self) -> dict[str, list[int]]:
+        stamps = file_stamps(self.spark, self.folder).items()
+        return {file: stamp for file, stamp in stamps if file.endswith(_PLAIN_SUFFIX)}
 
     def _read(self) -> DataFrame:
         if self._rows is None:
@@ -322,6 +324,8 @@ class ParquetTable(Table):
 
     def _commit(self, listing: Listing) -> None:
         number = self._last_number + 1
+        if self._plain and not self._last_number:
+            listing = replace(listing, stamps=file_stamps(self.spark, self._plain))
         if not self._versions.write(number, listing.to_record(self._database)):
             raise ConcurrentChange(f"{self.name} was changed by another writer")
         self.version = self._last_number = number

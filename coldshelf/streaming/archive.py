@@ -1,8 +1,13 @@
-"""Archiving rows as they arrive, in separately committed batches."""
+"""Archiving rows as they arrive, in separately committed batches.
+
+A batch is stored once, and everything that it is compared with is first cut down to the range of its
+keys. So it costs what it touches, however large the tables have grown.
+"""
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -13,26 +18,28 @@ from coldshelf.errors import InvalidJob
 from coldshelf.files import Folder, Journal
 from coldshelf.functions.rows import holds
 from coldshelf.operators.compare import require_transferred, unchanged_keys
-from coldshelf.operators.joins import join_lookup, matching, will_be_broadcast
+from coldshelf.operators.joins import KeySet, join_lookup, matching, without
 from coldshelf.operators.selection import as_foreign_keys, select_slice, without_repeats
 from coldshelf.operators.unions import union_all
-from coldshelf.operators.upserts import distinct_rows
+from coldshelf.operators.upserts import Key, has_null
+from coldshelf.plans.periods import in_stored_parents_month, refile_children
 from coldshelf.policy import Kind, Policies
 from coldshelf.scope import Scope
-from coldshelf.scratch import materialize
+from coldshelf.scratch import materialize, materialize_with_totals
 from coldshelf.sources.base import Database, require_separate
 from coldshelf.sources.parquet import ParquetDatabase
-from coldshelf.streaming.feed import for_each_batch, stream_identity
+from coldshelf.sources.staging import Staged, stage_in_scratch
+from coldshelf.streaming.feed import ARRIVAL, for_each_batch, stream_identity, tidy, with_arrival
 
-_SELECTED = "_selected"
+_SELECTED, _STORED = "_selected", "_stored"
 
 
 @dataclass(frozen=True)
 class StreamArchiver:
     """Builds one streaming job that archives the rows in `scope`.
 
-    A row replaces the row with its key from any earlier batch. Within one batch a key may come only
-    once, or as exact copies if the table's policy declares `repeats`.
+    Of the selected rows with one key, the last to arrive stays, whatever the size of the batches. A null
+    key fails its batch before anything is changed.
 
     Attributes:
         folder: Holds the job's progress and the rows it is holding back. A job that is built again
@@ -49,44 +56,93 @@ class StreamArchiver:
         """The child rows whose parent is not known yet, under their tables' names."""
         return ParquetDatabase(self.archive.spark, self._place("holding"))
 
+    @property
+    def applied_writes(self) -> ParquetDatabase:
+        """The key and order columns of the write that each archived row holds, under its table's name."""
+        return ParquetDatabase(self.archive.spark, self._place("applied"))
+
     @property
     def moved_batches(self) -> Journal:
-        """The rows `moved` and `deleted` in each batch of a move."""
+        """The rows `moved` into the archive and `deleted` from the live table in each batch of a move."""
         return Journal(self._place("moved"))
 
     def copy(self, name: str, stream: DataFrame) -> DataStreamWriter:
         """Archive a dated or full table. Without a key, each batch is appended exactly once."""
-        if self.policies[name].kind not in (Kind.DATED, Kind.FULL):
-            raise InvalidJob(f"{name} is neither a dated nor a full table")
+        self._require_own_time(name)
 
         def apply(batch: DataFrame, batch_id: int) -> None:
             self._store(name, self._selected(name, batch), batch_id)
 
-        return for_each_batch(stream, self._place("progress"), apply)
+        return self._job(with_arrival(stream), apply)
+
+    def apply_writes(self, name: str, writes: DataFrame, order: Sequence[str]) -> DataStreamWriter:
+        """Archive a dated or full table from versions of its rows that come late, twice or out of order.
+
+        The version that is greatest in the columns `order` stays. The archived table need not have those
+        columns: they are kept in `applied_writes`. A row that has had no write yields to any.
+        """
+        self._require_own_time(name)
+        self.policies.require_keys([name])
+        key, version = self.policies[name].key, F.struct(*order)
+
+        def apply(batch: DataFrame, batch_id: int) -> None:
+            newest = stage_in_scratch(_last_per_key(name, self._selected(name, batch), key, order), key)
+            table, applied, rows = self.archive.table(name), self.applied_writes.table(name), newest.rows
+            if applied.files:
+                stored = newest.keys.matching(applied.rows).select(*key, version.alias(_STORED))
+                is_news = ~holds(version <= F.col(_STORED))
+                rows = materialize(rows.join(stored, list(key), "left").where(is_news).to(rows.schema))
+            # The archive comes first: after a stop in between, the same rows are still news.
+            self._upsert(name, rows.drop(*set(order) - set(table.schema.names if table.exists else order)))
+            applied.upsert(rows.select(*key, *order), key)
+            tidy(applied, key, batch_id)
+
+        return self._job(writes, apply)
 
     def move(self, name: str, stream: DataFrame, live: Database) -> DataStreamWriter:
-        """Archive a dated table, deleting each batch from `live` once it is committed and checked.
+        """Archive a table without children, deleting each batch from `live` once it is committed and checked.
 
-        A live row that has changed since it was streamed stays until its new version arrives.
+        A live row that has changed since it was streamed stays until its new version arrives. A child row
+        is moved only if its parent is archived, so run its stream between `copy_parents` and
+        `delete_parents`.
         """
-        policy = self.policies.require_dated(name)
-        if self.policies.children(name):
-            raise InvalidJob(f"moving {name} from a stream would orphan its children")
+        self.policies.require_keys([name])
+        if not self.policies[name].transactional or self.policies.children(name):
+            raise InvalidJob(f"only a transactional table without children can be moved as a stream, not {name}")
         require_separate(live, self.archive)
+        key, planned = self.policies[name].key, Journal(self._place("planned"))
 
         def apply(batch: DataFrame, batch_id: int) -> None:
-            rows = self._selected(name, batch)
-            path = self._store(name, rows, batch_id)
-            moved = require_transferred(rows, self.archive.read(name), policy.key, name)
-            copies, table = self.archive.table(name).read_written(path), live.table(name)
-            deleted = table.delete(materialize(unchanged_keys(table.rows, copies, policy.key)))
-            if deleted < moved:
-                # A batch that is delivered again may have been deleted the first time.
-                deleted = max(moved - matching(table.rows, copies.select(*policy.key)).count(), 0)
-            counts = {"batch_id": batch_id, "moved": moved, "deleted": deleted}
-            self.moved_batches.write(batch_id + 1, counts)
-
-        return for_each_batch(stream, self._place("progress"), apply)
+            copies = self._store(name, self._movable(name, batch, live))
+            moved = require_transferred(copies.keys, self.archive.read(name), key, name)
+            table = live.table(name)
+            near = copies.keys.near(table.rows)
+            unchanged = unchanged_keys(near, copies.rows, key)
+            doomed = stage_in_scratch(near.select(*key).join(unchanged, list(key), "left_semi"), key)
+            # A batch that is delivered again may have been deleted already, so its first count stands.
+            planned.write(batch_id + 1, {"batch_id": batch_id, "moved": moved, "deleted": doomed.row_count})
+            table.delete(doomed.keys)
+            self.moved_batches.write(batch_id + 1, planned.read(batch_id + 1))
+
+        return self._job(with_arrival(stream), apply)
+
+    def copy_parents(self, name: str, live: Database) -> int:
+        """Copy and check a parent table's slice ahead of the moves of its children. Gives its size."""
+        self.policies.require_keys([name])
+        rows = without_repeats(self._live_slice(name, live), self.policies[name])
+        copies = self._upsert(name, rows, checked=True)
+        return require_transferred(copies.keys, self.archive.read(name), copies.key, name)
+
+    def delete_parents(self, name: str, live: Database) -> int:
+        """Delete the selected parents that are archived unchanged and have no live child; gives their number."""
+        require_separate(live, self.archive)
+        key, table = self.policies[name].key, live.table(name)
+        selected = KeySet(materialize(self._live_slice(name, live).select(*key)))
+        keys = unchanged_keys(selected.near(table.rows), selected.matching(self.archive.read(name)), key)
+        for child in self.policies.children(name):
+            links = live.read(child).select(*self.policies[child].foreign_key).toDF(*key)
+            keys = without(keys, materialize(selected.matching(links).distinct()))
+        return table.delete(materialize(keys))
 
     def copy_children(self, name: str, stream: DataFrame, parents: DataFrame) -> DataStreamWriter:
         """Archive a child table by the fixed table of its `parents`.
@@ -96,20 +152,17 @@ class StreamArchiver:
         decisions = self._decisions(name, parents)
 
         def apply(batch: DataFrame, batch_id: int) -> None:
-            chosen, unknown = self._decide(name, batch, decisions)
-            self._store(name, chosen, batch_id)
-            self.holding.table(name).append_once(unknown, self._identity(), batch_id)
+            self._store_or_hold(name, batch, decisions, batch_id)
 
-        return for_each_batch(stream, self._place("progress"), apply)
+        return self._job(with_arrival(stream), apply)
 
     def release_held(self, name: str, parents: DataFrame) -> None:
         """Archive or let go of the held rows whose parent has become known. Safe to repeat."""
         held = self.holding.table(name)
         if held.files:
             self.policies.require_keys([name])
-            chosen, unknown = self._decide(name, held.rows, self._decisions(name, parents))
-            self._store(name, chosen)
-            held.overwrite(unknown)
+            links = held.rows.select(*self.policies[name].foreign_key).distinct()
+            self._release(name, matching(self._decisions(name, parents), links))
 
     def copy_family(self, name: str, stream: DataFrame, parent_stream: DataFrame) -> DataStreamWriter:
         """Archive a child table and its parent from two streams, whichever of the two comes first.
@@ -119,32 +172,29 @@ class StreamArchiver:
         its key and one flag are kept. Waiting rows are matched only with the parents of each new
         batch. One job handles both streams, so that parents can be committed before their children.
         """
-        policy, parent = self.policies[name], self.policies[name].parent
+        link, parent = self.policies[name].foreign_key, self.policies[name].parent
         self.policies.require_keys([name, parent])
-        known = ParquetDatabase(self.archive.spark, self._place("known"))
 
         def apply(batch: DataFrame, batch_id: int) -> None:
+            batch = materialize(batch)
             parents, children = (
                 batch.where(F.col(side).isNotNull()).select(f"{side}.*") for side in ("up", "down")
             )
             self._store(parent, self._selected(parent, parents))
-            arrived = self._decisions(name, parents)
-            known.table(parent).append_once(arrived, self._identity(), batch_id)
-            chosen, unknown = self._decide(name, children, known.read(parent))
-            held = self.holding.table(name)
-            if held.files:
-                chosen = chosen.unionByName(matching(held.rows, arrived.where(_SELECTED).drop(_SELECTED)))
-            # A held row may be delivered again together with its parent.
-            self.archive.table(name).upsert(distinct_rows(chosen), policy.key, policy.unique)
-            if held.files:
-                held.delete(arrived.drop(_SELECTED))
-            held.append_once(unknown, self._identity(), batch_id)
+            known = ParquetDatabase(self.archive.spark, self._place("known")).table(parent)
+            known.append_once(self._decisions(name, parents), self._identity(), batch_id)
+            self._release(name, self._decisions(name, parents))
+            self._store_or_hold(name, children, known.rows, batch_id)
+            tidy(known, link, batch_id)
 
         both = union_all(
-            rows.select(F.struct("*").alias(side))
+            with_arrival(rows).select(F.struct("*").alias(side))
             for side, rows in (("up", parent_stream), ("down", stream))
         )
-        return for_each_batch(both, self._place("progress"), apply)
+        return self._job(both, apply)
+
+    def _job(self, stream: DataFrame, apply: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+        return for_each_batch(stream, self._place("progress"), apply)
 
     def _place(self, name: str) -> Folder:
         return Folder(self.archive.spark, self.folder) / name
@@ -152,9 +202,28 @@ class StreamArchiver:
     def _identity(self) -> str:
         return stream_identity(self.archive.spark, self._place("progress"))
 
+    def _require_own_time(self, name: str) -> None:
+        if self.policies[name].kind not in (Kind.DATED, Kind.FULL):
+            raise InvalidJob(f"{name} is neither a dated nor a full table")
+
     def _selected(self, name: str, rows: DataFrame) -> DataFrame:
         return select_slice({name: rows}, self.policies, name, self.scope)
 
+    def _live_slice(self, name: str, live: Database) -> DataFrame:
+        return select_slice(live.read_all(self.policies.lineage(name)), self.policies, name, self.scope)
+
+    def _movable(self, name: str, batch: DataFrame, live: Database) -> DataFrame:
+        """A batch's rows in scope; of a child table, those whose live parent is, and is archived too."""
+        policy = self.policies[name]
+        if not policy.parent:
+            return self._selected(name, batch)
+        stored = stage_in_scratch(batch, policy.foreign_key)
+        selected, archived = (
+            stored.keys.near(as_foreign_keys(parents, self.policies, name))
+            for parents in (self._live_slice(policy.parent, live), self.archive.read(policy.parent))
+        )
+        return matching(stored.rows, matching(selected, archived))
+
     def _decisions(self, child: str, parents: DataFrame) -> DataFrame:
         """For the foreign key of each of these parents, whether its children are archived."""
         policy = self.policies[self.policies[child].parent]
@@ -163,24 +232,52 @@ class StreamArchiver:
         flagged = parents.withColumn(_SELECTED, holds(self.scope.condition(policy)))
         return as_foreign_keys(flagged, self.policies, child, _SELECTED)
 
-    def _decide(
-        self, child: str, rows: DataFrame, decisions: DataFrame
-    ) -> tuple[DataFrame, DataFrame]:
-        """The child rows to archive, and those whose parent is unknown.
-
-        A batch is small beside all the parents, so a large parent table is first cut down to the
-        batch's own parents, which spares it a shuffle per batch.
-        """
-        link = self.policies[child].foreign_key
-        if not will_be_broadcast(decisions):
-            decisions = materialize(matching(decisions, rows.select(*link).distinct()))
-        decided = join_lookup(rows, decisions, link, "left")
-        selected = F.col(_SELECTED)
-        return decided.where(selected).drop(_SELECTED), decided.where(selected.isNull()).drop(_SELECTED)
-
-    def _store(self, name: str, rows: DataFrame, batch_id: int = 0) -> str | None:
-        policy, table = self.policies[name], self.archive.table(name)
-        if not policy.key:
-            table.append_once(rows, self._identity(), batch_id)
+    def _store_or_hold(self, child: str, rows: DataFrame, decisions: DataFrame, batch_id: int) -> None:
+        """Archive the rows of selected parents, and hold those of unknown ones."""
+        key, link = self.policies[child].key, self.policies[child].foreign_key
+        batch, selected = stage_in_scratch(rows, link), F.col(_SELECTED)
+        own = batch.distinct_keys.matching(decisions).groupBy(*link).agg(F.bool_or(selected).alias(_SELECTED))
+        decided, totals = materialize_with_totals(
+            join_lookup(batch.rows, own, link, "left").where(~holds(~selected)),
+            unknown=F.count_if(selected.isNull()),
+        )
+        chosen, held = decided.where(selected).drop(_SELECTED), self.holding.table(child)
+        stored = self._store(child, chosen, batch_id)
+        if totals["unknown"] or not held.exists:
+            held.append_once(decided.where(selected.isNull()).drop(_SELECTED), self._identity(), batch_id)
+        if key and held.files:
+            # A held row must not come back over a later version that has another parent.
+            later = stored.keys.near(held.rows).join(chosen.select(*key, F.col(ARRIVAL).alias(_STORED)), list(key))
+            outdated = later.where(F.col(ARRIVAL) < F.col(_STORED)).select(*key, ARRIVAL)
+            if not outdated.isEmpty():
+                held.delete(materialize(outdated))
+        tidy(held, link, batch_id)
+
+    def _release(self, child: str, decisions: DataFrame) -> None:
+        held, link = self.holding.table(child), self.policies[child].foreign_key
+        if held.files:
+            decided = stage_in_scratch(decisions, link)
+            selected = KeySet(decided.rows.where(_SELECTED).select(*link), decided.bounds)
+            self._store(child, selected.matching(held.rows))
+            held.delete(decided.keys)
+
+    def _store(self, name: str, rows: DataFrame, batch_id: int = 0) -> Staged | None:
+        if not (key := self.policies[name].key):
+            rows = in_stored_parents_month(self.archive, self.policies, name, rows.drop(ARRIVAL))
+            self.archive.table(name).append_once(rows, self._identity(), batch_id)
             return None
-        return table.upsert(without_repeats(rows, policy), policy.key, policy.unique)
+        return self._upsert(name, _last_per_key(name, rows, key, [ARRIVAL]).drop(ARRIVAL))
+
+    def _upsert(self, name: str, rows: DataFrame, checked: bool = False) -> Staged:
+        policy, rows = self.policies[name], in_stored_parents_month(self.archive, self.policies, name, rows)
+        stored = self.archive.table(name).upsert(rows, policy.key, policy.unique, checked).stored
+        refile_children(self.archive, self.policies, name, stored.keys)
+        return stored
+
+
+def _last_per_key(name: str, rows: DataFrame, key: Key, order: Sequence[str]) -> DataFrame:
+    """The row of each key that is greatest in `order`; of those that tie, the last in the batch."""
+    placed = rows.select(*key, F.struct("*").alias("_row"), F.struct(*order, F.monotonically_increasing_id()))
+    last = placed.toDF(*key, "_row", "_order").groupBy(*key).agg(F.max_by("_row", "_order").alias("_row"))
+    refusal = F.raise_error(f"a row of {name} has a null key")
+    return last.select(F.when(has_null(key), refusal).otherwise(F.col("_row")).alias("_row")).select("_row.*")

@@ -6,12 +6,19 @@ import json
 import os
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from coldshelf.files import Folder
+from coldshelf.operators.upserts import Key
 from coldshelf.scratch import scratch_scope
+from coldshelf.sources.parquet import ParquetTable
+
+ARRIVAL = "_arrival"
+BATCHES_PER_MERGE = 16
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
 
@@ -39,6 +46,25 @@ def read_feed(
     return reader.option("recursiveFileLookup", True).parquet(os.fspath(location))
 
 
+def with_arrival(stream: DataFrame) -> DataFrame:
+    """Add `ARRIVAL`, which orders a feed's rows as its batches take them: by the times of their files.
+
+    Rows from any other source have the time of their batch.
+    """
+    try:
+        file = stream.metadataColumn("_metadata")
+        place = (file[name].alias(name) for name in ("file_modification_time", "file_path", "row_index"))
+        return stream.withColumn(ARRIVAL, F.struct(*place))
+    except AnalysisException:
+        return stream.withColumn(ARRIVAL, F.current_timestamp())
+
+
+def tidy(table: ParquetTable, key: Key, batch_id: int) -> None:
+    """Every so often, merge the files that each batch adds to one of a job's own tables."""
+    if (batch_id + 1) % BATCHES_PER_MERGE == 0:
+        table.merge_small_files(key)
+
+
 def for_each_batch(
     stream: DataFrame,
     progress: str | os.PathLike,

@@ -1,9 +1,10 @@
 """Tables that are kept current from a stream: a retention census, run progress and stalls.
 
-Each is one streaming aggregation whose result does not depend on the order of arrival. Rows are
-aggregated before the shuffle, so no month, run or repeated write can overload a task. Ledger writes
-are counted as bits in words of ids (see `coldshelf.functions.bits`): a repeat sets the same bit
-again, and the state is far smaller than one entry per write.
+No result depends on the order of arrival. Rows are aggregated before the shuffle, so no month, run or
+repeated write can overload a task. Ledger writes are counted as bits in words of ids (see
+`coldshelf.functions.bits`), so a repeat, or a batch that is delivered again, sets the same bits again.
+These words lie in a table and not in the stream's state, which would grow for ever, and a batch reads
+only those of its own runs.
 """
 
 from __future__ import annotations
@@ -20,14 +21,14 @@ from coldshelf.functions.bits import bit_of, word_of
 from coldshelf.functions.rows import holds, or_zero, total
 from coldshelf.functions.times import month_start, seconds_between, tick
 from coldshelf.operators.history import RUN_AND_TABLE
-from coldshelf.operators.joins import matching
-from coldshelf.operators.unions import union_labelled
+from coldshelf.operators.unions import union_all, union_labelled
 from coldshelf.operators.upserts import Key
 from coldshelf.policy import Policies
 from coldshelf.scope import Bound, Scope
 from coldshelf.sources.parquet import ParquetDatabase
+from coldshelf.sources.staging import stage_in_scratch
 from coldshelf.status import FAILURES, Status
-from coldshelf.streaming.feed import for_each_batch
+from coldshelf.streaming.feed import for_each_batch, tidy
 
 CENSUS = "retention_census"
 PROGRESS = "run_progress"
@@ -68,31 +69,27 @@ def run_progress(
     writes: DataFrame, views: ParquetDatabase, progress: str | os.PathLike
 ) -> DataStreamWriter:
     """Keep the current attempt of each run and table in `views`, from a stream of ledger writes."""
-    starts = F.col("status") == Status.ACTIVE
-    counts = ("target_total_rows", "converted_rows")
-    having = {"active": starts, **{name: F.col(name).isNotNull() for name in counts}}
-    last_ids = {name: F.when(condition, F.col("id")) for name, condition in having.items()}
-    words = writes.groupBy(*RUN_AND_TABLE, word_of("id").alias("word")).agg(
-        F.bit_count(F.bit_or(F.when(starts, bit_of("id")))).alias("attempts"),
-        F.max_by("status", "id").alias("last_status"),
-        *(F.max_by(name, last_ids[name]).alias(name) for name in counts),
-        *(F.max(last_id).alias(f"{name}_id") for name, last_id in last_ids.items()),
-    )
+    starts, counts = F.col("status") == Status.ACTIVE, ("target_total_rows", "converted_rows")
+    facts = {
+        "starts": (F.when(starts, bit_of("id")), F.bit_or),
+        "start_id": (F.when(starts, F.col("id")), F.max),
+        **{name: (F.when(F.col(name).isNotNull(), F.struct("id", name)), F.max) for name in ("status", *counts)},
+    }
 
     def since_restart(name: str) -> Column:
-        was_reset = holds(F.max(f"{name}_id") < F.max("active_id"))
-        return or_zero(F.when(~was_reset, F.max_by(name, f"{name}_id"))).alias(name)
+        was_reset = holds(F.max(name).id < F.max("start_id"))
+        return or_zero(F.when(~was_reset, F.max(name)[name])).alias(name)
 
     def fold(words: DataFrame) -> DataFrame:
         current = words.groupBy(*RUN_AND_TABLE).agg(
-            total("attempts").alias("attempts"),
-            F.max_by("last_status", "word").alias("last_status"),
+            total(F.bit_count("starts")).alias("attempts"),
+            F.max("status").status.alias("last_status"),
             *map(since_restart, counts),
         )
         return current.withColumn("done_share", F.try_divide("converted_rows", "target_total_rows"))
 
-    apply = _refolding(views, PROGRESS, RUN_AND_TABLE, ["word"], fold)
-    return for_each_batch(words, progress, apply, "update")
+    apply = _refolding(views, PROGRESS, RUN_AND_TABLE, {"word": word_of("id")}, facts, fold)
+    return for_each_batch(writes, progress, apply)
 
 
 def run_stretches(
@@ -105,33 +102,48 @@ def run_stretches(
     spans two stretches, and neighbouring slots are then merged.
     """
     seconds = int(silence.total_seconds())
-    slot = F.floor(tick(F.col("written_at")) / (2 * seconds)).alias("slot")
-    failed = F.when(F.col("status").isin(*FAILURES), bit_of("id"))
-    words = (
-        writes.where("written_at IS NOT NULL")
-        .groupBy("scheduler_id", slot, word_of("id").alias("word"))
-        .agg(
-            F.min("written_at").alias("first_write"),
-            F.max("written_at").alias("last_write"),
-            F.bit_count(F.bit_or(bit_of("id"))).alias("writes"),
-            F.bit_count(F.bit_or(failed)).alias("error_writes"),
-        )
-    )
-    apply = _refolding(
-        views, STRETCHES, ["scheduler_id"], ["slot", "word"], lambda rows: _merge_slots(rows, seconds)
-    )
-    return for_each_batch(words, progress, apply, "update")
+    part = {"slot": F.floor(tick(F.col("written_at")) / (2 * seconds)), "word": word_of("id")}
+    facts = {
+        "first_write": (F.col("written_at"), F.min),
+        "last_write": (F.col("written_at"), F.max),
+        "writes": (bit_of("id"), F.bit_or),
+        "error_writes": (F.when(F.col("status").isin(*FAILURES), bit_of("id")), F.bit_or),
+    }
+
+    def fold(words: DataFrame) -> DataFrame:
+        counted = words.withColumns({name: F.bit_count(name) for name in ("writes", "error_writes")})
+        return _merge_slots(counted, seconds)
+
+    apply = _refolding(views, STRETCHES, ["scheduler_id"], part, facts, fold)
+    return for_each_batch(writes.where("written_at IS NOT NULL"), progress, apply)
 
 
 def _refolding(
-    views: ParquetDatabase, name: str, group: Key, part: Key, fold: Callable[[DataFrame], DataFrame]
+    views: ParquetDatabase,
+    name: str,
+    group: Key,
+    part: Mapping[str, Column],
+    facts: Mapping[str, tuple[Column, Callable[[str], Column]]],
+    fold: Callable[[DataFrame], DataFrame],
 ) -> Callable[[DataFrame, int], None]:
-    """Stores a batch's changed parts, and folds all the parts of just their groups into a view."""
+    """Merges a batch into the stored parts of its groups, and folds just those groups into a view.
+
+    Args:
+        facts: Each one's value for a row, and an aggregate to which repeated values make no difference.
+    """
 
-    def apply(changed: DataFrame, batch_id: int) -> None:
-        parts = views.table(f"{name}_parts")
-        touched = parts.read_written(parts.upsert(changed, [*group, *part])).select(*group).distinct()
-        views.table(name).replace_groups(fold(matching(parts.rows, touched)), group)
+    def merged(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*group, *part).agg(*(merge(fact).alias(fact) for fact, (_, merge) in facts.items()))
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        values = {**part, **{fact: value for fact, (value, _) in facts.items()}}
+        new = stage_in_scratch(merged(batch.withColumns(values)), group)
+        parts, view = views.table(f"{name}_parts"), views.table(name)
+        earlier = [new.distinct_keys.matching(parts.rows)] if parts.files else []
+        current = parts.replace_groups(merged(union_all([new.rows, *earlier])), group)
+        view.replace_groups(fold(current.rows), group)
+        for table in (parts, view):
+            tidy(table, group, batch_id)
 
     return apply
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+import re
 from collections import Counter
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -10,9 +12,12 @@ from unittest import mock
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from coldshelf.operators import joins
+from coldshelf.sources import parquet
+
+_FORBIDDEN_STEPS = "CartesianProduct|NestedLoopJoin|EvalPython|InPandas|InArrow"
 
 
 def tuples(rows: DataFrame) -> Counter:
@@ -33,6 +38,12 @@ def files_under(folder: Path) -> dict[Path, int]:
     return {file: file.stat().st_mtime_ns for file in folder.rglob("*") if file.is_file()}
 
 
+def assert_files_are_key_ranges(table) -> None:
+    per_file = sorted(ids(table.read_files([file])) for file in table.files)
+    assert len(per_file) > 1
+    assert [key for keys in per_file for key in keys] == ids(table.rows)
+
+
 def final_plan(rows: DataFrame) -> str:
     """The physical plan as it was run."""
     rows.collect()
@@ -63,8 +74,53 @@ def as_if_large(spark: SparkSession) -> Iterator[None]:
         "spark.sql.shuffle.partitions": 4,
     }
     thresholds = mock.patch.multiple(joins, PACKING_BYTES=-1, RANGE_PRUNING_BYTES=0)
-    with settings(spark, values), thresholds:
+    with settings(spark, values), thresholds, mock.patch.object(parquet, "SMALL_FILE_BYTES", 0):
+        yield
+
+
+def assert_scalable_plan(rows: DataFrame) -> None:
+    plan = rows._jdf.queryExecution().sparkPlan().toString()
+    assert not re.search(_FORBIDDEN_STEPS, plan), plan
+
+
+@contextmanager
+def guarded_writes() -> Iterator[None]:
+    """Also hold every write inside a job to `assert_scalable_plan`, even if the job records its failures."""
+    write, refused = DataFrameWriter.parquet, []
+
+    def guarded(writer: DataFrameWriter, *arguments, **options) -> None:
+        try:
+            assert_scalable_plan(writer._df)
+        except AssertionError as error:
+            refused.append(error)
+        write(writer, *arguments, **options)
+
+    with mock.patch.object(DataFrameWriter, "parquet", guarded):
         yield
+    assert refused == []
+
+
+@contextmanager
+def measured(spark: SparkSession, folder: Path) -> Iterator[Counter]:
+    """Counts the `jobs` of a block and the `records` that they read, by an event log in a new folder."""
+    folder.mkdir()
+    context, jvm, totals = spark._jsc.sc(), spark._jvm, Counter()
+    plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "events", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), plain, context.hadoopConfiguration()
+    )
+    context.listenerBus().waitUntilEmpty()
+    log.start()
+    context.addSparkListener(log)
+    try:
+        yield totals
+    finally:
+        context.listenerBus().waitUntilEmpty()
+        context.removeSparkListener(log)
+        log.stop()
+    for event in map(json.loads, (folder / "events").read_text().splitlines()):
+        totals["jobs"] += event["Event"] == "SparkListenerJobStart"
+        totals["records"] += event.get("Task Metrics", {}).get("Input Metrics", {}).get("Records Read", 0)
 
 
 def run_sql(folder: Path, sql: str) -> pa.Table:
@@ -76,7 +132,7 @@ def run_sql(folder: Path, sql: str) -> pa.Table:
 
 
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
-    """The same columns and rows in any order; floating-point values agree to nine digits."""
+    """The same columns, types and rows in any order; floating-point values agree to nine digits."""
 
     def comparable(table: pa.Table) -> Counter:
         return Counter(
@@ -85,5 +141,6 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
         )
 
     assert actual.column_names == expected.column_names
+    assert actual.schema.types == expected.schema.types
     found, wanted = comparable(actual), comparable(expected)
     assert (found - wanted, wanted - found) == ({}, {})

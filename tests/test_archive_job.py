@@ -1,9 +1,10 @@
 from dataclasses import replace
+from functools import cache
 from pathlib import Path
 
 import pytest
 
-from coldshelf import ArchiveJob, Archiver, Kind, Ledger, ParquetDatabase, Scope, TablePolicy
+from coldshelf import ArchiveJob, Archiver, Batching, Kind, Ledger, Pace, ParquetDatabase, Scope, TablePolicy
 from coldshelf.errors import ConcurrentChange, InvalidJob, VerificationFailed
 from coldshelf.files import Journal
 from coldshelf.operators import history
@@ -17,6 +18,8 @@ from tests.support import files_under, ids, ids_by_table, tuples
 
 MOVE = ArchiveJob("run", edge.WINDOW, move=True)
 FAMILY_MOVE = replace(MOVE, tables=("orders", "items", "comments"))
+ONE_BY_ONE = Batching(lambda: Pace(batch_size=1))
+EITHER_WAY = pytest.mark.parametrize("batching", [None, ONE_BY_ONE], ids=["at once", "in batches"])
 
 
 def _interrupted(archiver, side, *interruption, **options):
@@ -177,6 +180,49 @@ def test_differing_rows_that_share_a_key_are_never_deleted(archiver, time):
     assert ids(archiver.live.read("activity")) == [21, 22, 22, 23]
 
 
+@EITHER_WAY
+@pytest.mark.parametrize("key", [22, None], ids=["repeated", "null"])
+def test_attempts_with_an_unusable_key_leave_the_archive_as_it_was(archiver, batching, key):
+    archiver.archive.share(archiver.live, ["activity"])
+    before, table = tuples(archiver.archive.read("activity")), archiver.live.table("activity")
+    table.append_once(literal_frame(table.spark, [(key, 2, edge.at("2025-08-02"))], table.schema), "test")
+    for _ in range(3):
+        run = replace(archiver, batching=batching).run(replace(MOVE, tables=["activity"]))
+        assert _report(run, "status") == {"activity": ("error2",)}
+    assert tuples(archiver.archive.read("activity")) == before
+
+
+@EITHER_WAY
+def test_rows_that_lose_a_second_unique_key_are_counted_apart_and_stay_live(archiver, batching):
+    _write(archiver.live, "activity", (24, 1, "2025-08-02"), (25, 2, "2025-08-02"))
+    archiver.live.table("activity").append_once(archiver.live.read("activity").where("id = 22"), "test")
+    policy = replace(edge.POLICIES["activity"], unique=(("user_id",),), repeats=True)
+    archiver = replace(archiver, policies=edge.POLICIES | {"activity": policy}, batching=batching)
+
+    run = archiver.run(replace(MOVE, tables=["activity"])).require_completed()
+    counts = _report(run, "target_total_rows", "converted_rows", "evicted_rows", "deleted_rows")
+    assert counts == {"activity": (4, 2, 2, 2)}
+    assert ids(archiver.archive.read("activity")) == [24, 25]
+    assert ids(archiver.live.read("activity")) == [21, 22, 22, 23]
+
+
+def test_a_move_in_batches_ends_as_one_in_single_commits(archiver):
+    run = replace(archiver, batching=replace(ONE_BY_ONE, max_commits=3)).run(MOVE).require_completed()
+    assert ids_by_table(archiver.archive, [*edge.ALL, "comments"]) == edge.IN_WINDOW | {"comments": []}
+    assert ids_by_table(archiver.live, edge.ALL) == edge.all_but(edge.IN_WINDOW)
+    assert (archiver.archive.table("orders").version, run.step("orders", DELETE).deleted_rows) == (3, 5)
+
+
+def test_a_keyless_copy_that_stops_between_batches_appends_each_row_once_at_any_later_pace(spark, archiver):
+    archiver.live.table("grants").overwrite(spark.range(40).selectExpr("id % 25 AS user_id"))
+    job, batched = ArchiveJob("run", edge.WINDOW, ["grants"]), replace(archiver, batching=Batching(lambda: Pace(10)))
+    with pytest.raises(Stop):
+        _interrupted(batched, "archive", "grants", "append_once", raising(Stop(), on_call=3)).run(job)
+    assert 0 < archiver.archive.table("grants").count() < 40
+    archiver.run(job).require_completed()
+    assert tuples(archiver.archive.read("grants")) == tuples(archiver.live.read("grants"))
+
+
 @pytest.mark.parametrize("keyless", [False, True], ids=["left out", "keyless"])
 def test_parents_of_a_child_that_cannot_follow_go_only_on_request(archiver, keyless):
     job = FAMILY_MOVE if keyless else replace(MOVE, tables=("orders", "comments"))
@@ -213,6 +259,43 @@ def test_a_parent_that_gained_a_child_since_its_copy_stays_live(archiver):
     assert ids(archiver.live.read("orders")) == [1, 5, 6, 7]
 
 
+@pytest.mark.parametrize(
+    ("side", "operation"), [("archive", "upsert"), ("live", "delete")], ids=["before", "after"]
+)
+def test_an_order_that_leaves_the_window_around_its_items_delete_keeps_them(archiver, side, operation):
+    correction = cache(lambda: _write(archiver.live, "orders", (3, 2023, "2030-01-01")))
+    busy = _interrupted(archiver, side, "items", operation, correction, after=True)
+    reports = move_under_writes(busy, "busy", edge.WINDOW)
+    assert ids_by_table(archiver.live, ["orders", "items"]) == {
+        "orders": [1, 3, 6, 7],
+        "items": [11, 13, 14, 16, 17, 18],
+    }
+    assert ("items", 2) in tuples(reports.select("table_name", "deleted_rows"))
+
+
+def test_an_order_that_leaves_the_window_between_two_attempts_gets_its_items_back(archiver):
+    _stop_before_the_deletes(archiver, FAMILY_MOVE)
+    _write(archiver.live, "orders", (3, 1, "2025-12-15"))
+    assert archiver.run(FAMILY_MOVE).overtaken_tables() == ["orders"]
+    _write(archiver.live, "orders", (3, 1, None))
+    archiver.run(FAMILY_MOVE).require_completed()
+    assert ids(archiver.live.read("items")) == [11, 13, 14, 16, 17, 18]
+
+
+def test_a_change_inside_a_nested_value_survives_a_move(spark, archiver):
+    def shipments(address):
+        return literal_frame(spark, [(1, 12, address)], "id bigint, item_id bigint, address struct<a:string, b:string>")
+
+    archiver.live.table("shipments").overwrite(shipments({"a": "x"}))
+    policy = TablePolicy(Kind.CHILD, ("id",), parent="items", foreign_key=("item_id",))
+    archiver = replace(archiver, policies=edge.POLICIES | {"shipments": policy})
+    swap = cache(lambda: archiver.live.table("shipments").upsert(shipments({"b": "x"}), ["id"]))
+
+    move_under_writes(_interrupted(archiver, "archive", "shipments", "upsert", swap, after=True), "busy", edge.WINDOW)
+    assert tuples(archiver.archive.read("shipments")) == tuples(shipments({"b": "x"}))
+    assert archiver.live.table("shipments").count() == 0
+
+
 def test_a_write_during_the_delete_itself_is_not_overwritten(archiver):
     writes = iter([(9, 2444, "2025-10-01")])
 

@@ -2,6 +2,8 @@ import posixpath
 import shutil
 from concurrent.futures import ThreadPoolExecutor
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -117,6 +119,16 @@ def test_files_added_to_a_plain_table_are_seen_after_it_has_been_changed(spark,
     assert set(tuples(archive.read("plain"))) == {(2, "old"), (5, "new")}
 
 
+@pytest.mark.parametrize("file", ["plain.parquet", "plain/part.parquet"])
+def test_a_plain_file_that_is_replaced_after_a_change_is_refused(spark, tmp_path, file):
+    (tmp_path / file).parent.mkdir(exist_ok=True)
+    pq.write_table(pa.table({"id": [1, 2, 3]}), tmp_path / file)
+    ParquetDatabase(spark, tmp_path).table("plain").delete(spark.range(2))
+    pq.write_table(pa.table({"id": [2, 3, 4]}), tmp_path / file)
+    with pytest.raises(ConcurrentChange, match="has been replaced"):
+        ParquetDatabase(spark, tmp_path).read("plain")
+
+
 @pytest.mark.parametrize("changed_before", [False, True])
 def test_a_column_that_only_later_files_have_survives_a_rewrite(spark, archive, changed_before):
     plain = archive.folder / "plain"

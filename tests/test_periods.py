@@ -7,12 +7,15 @@ from pyspark.sql import functions as F
 from coldshelf import ArchiveJob, ParquetDatabase
 from coldshelf.errors import InvalidJob, VerificationFailed
 from coldshelf.operators.joins import estimated_bytes
+from coldshelf.plans.cycle import run_retention_cycle
 from coldshelf.plans.periods import compact, expire_months, fragmented_periods, period_of, store_by_month
 from coldshelf.plans.repair import repair_archive, restore
+from coldshelf.rehearsal.faults import Interrupted, Interruption, Stop, raising
 from coldshelf.session import literal_frame
 from coldshelf.sources.base import schema_drift
+from coldshelf.streaming.archive import StreamArchiver
 from tests import edge
-from tests.support import ids_by_table, tuples
+from tests.support import assert_files_are_key_ranges, ids_by_table, tuples
 
 FAMILY = edge.POLICIES.only(["orders", "items"])
 
@@ -61,6 +64,54 @@ def test_jobs_keep_children_in_their_parents_months(spark, archiver, edge_databa
     assert tuples(live.read("items")) == tuples(edge_database.read("items"))
 
 
+def _months(database, name):
+    return dict(database.table(name).with_folders("month").select("id", "month").collect())
+
+
+@pytest.mark.parametrize("job", ["copy", "repair", "stream"])
+def test_archived_children_follow_their_parent_into_its_corrected_month(spark, archiver, monthly, tmp_path, job):
+    live = archiver.live
+    live.table("orders").update(spark.range(1, 2), {"created_at": "2026-03-03"})
+    live.table("items").delete(spark.range(11, 12))
+    if job == "copy":
+        archiver.run(ArchiveJob("run", edge.WINDOW, ["orders"])).require_completed()
+    elif job == "repair":
+        repair_archive(live, monthly, FAMILY, edge.WINDOW)
+    else:
+        StreamArchiver(monthly, FAMILY, edge.WINDOW, tmp_path / "job").copy_parents("orders", live)
+    assert _months(monthly, "items")[11] == date(2026, 3, 1)
+
+    expire_months(monthly, FAMILY, "2026-01-01")
+    assert ids_by_table(monthly, FAMILY) == {"orders": [1, 4, 5, 6, 7], "items": [11, 15, 16, 17, 18]}
+
+
+def test_a_child_that_was_left_in_the_wrong_month_shares_its_parents_fate(spark, monthly):
+    monthly.table("orders").update(spark.range(1, 2), {"created_at": "2026-03-03"})
+    monthly.table("orders").update(spark.range(4, 5), {"created_at": "2020-01-01"})
+    expire_months(monthly, FAMILY, "2026-01-01")
+    assert ids_by_table(monthly, FAMILY) == {"orders": [1, 5, 6, 7], "items": [11, 16, 17, 18]}
+
+
+@pytest.mark.parametrize(("side", "operation"), [("live", "delete"), ("archive", "delete_where")])
+def test_a_stopped_cycle_ends_as_an_unbroken_one(archiver, side, operation):
+    stopping = Interrupted(getattr(archiver, side), Interruption("orders", operation, raising(Stop())))
+    with pytest.raises(Stop):
+        run_retention_cycle(replace(archiver, **{side: stopping}), "cycle", "2026-01-01", "2025-08-15")
+    run_retention_cycle(archiver, "cycle", "2026-01-01", "2025-08-15")
+    assert ids_by_table(archiver.live, FAMILY) == {"orders": [4, 5, 6, 7], "items": [15, 16, 17, 18]}
+    assert _months(archiver.archive, "orders") == {3: date(2025, 12, 1), 8: date(2025, 9, 1)}
+    assert _months(archiver.archive, "items") == dict.fromkeys([13, 14], date(2025, 12, 1))
+
+
+def test_a_cycle_refuses_a_flat_archive_and_swapped_cutoffs_before_it_moves_anything(archiver):
+    with pytest.raises(InvalidJob, match="cannot expire"):
+        run_retention_cycle(archiver, "cycle", "2025-08-15", "2026-01-01")
+    archiver.archive.share(archiver.live, ["orders"])
+    with pytest.raises(InvalidJob, match="not stored by"):
+        run_retention_cycle(archiver, "cycle", "2026-01-01", "2025-08-15")
+    assert ids_by_table(archiver.live, edge.ALL) == edge.ALL
+
+
 def test_only_tables_stored_by_month_can_expire_by_month(live):
     with pytest.raises(InvalidJob):
         expire_months(live, FAMILY, "2025-12-16")
@@ -82,6 +133,7 @@ def test_compaction_merges_copies_into_files_of_the_set_size(fragmented):
     compact(table, ["id"], file_bytes=estimated_bytes(table.rows) // 3)
     assert tuples(table.rows) == tuples(rows)
     assert set(tuples(table.period_sizes())) == {(date(2025, 1, 1), 5900, 3), (None, 100, 1)}
+    assert_files_are_key_ranges(table)
 
 
 def test_compaction_can_be_limited_to_the_fragmented_periods(fragmented):

@@ -5,16 +5,20 @@ from unittest import mock
 
 import pytest
 
-from coldshelf import JdbcDatabase, Pace, ParquetDatabase
+from coldshelf import Batching, JdbcDatabase, Pace, ParquetDatabase
 from coldshelf.errors import InvalidJob
 from coldshelf.files import Folder
+from coldshelf.operators import history
 from coldshelf.pace import polled
-from coldshelf.plans.control import PROGRESS_LOG, SCHEDULES, Control
+from coldshelf.plans.control import PROGRESS_LOG, PROGRESS_SCHEMA, SCHEDULES, Control, ProgressWriter
 from coldshelf.plans.lease import Lease
-from coldshelf.plans.scheduled import Worker, copy_due_table_paced, drain_queue
+from coldshelf.plans.ledger import COPY, Step
+from coldshelf.plans.scheduled import Poll, Worker, drain_queue
 from coldshelf.rehearsal.embedded import embedded_database
 from coldshelf.rehearsal.faults import Interrupted, Interruption, Stop, raising
 from coldshelf.session import literal_frame
+from coldshelf.streaming import monitors
+from coldshelf.streaming.feed import drain
 from tests import edge
 from tests.support import files_under, ids, ids_by_table, tuples
 
@@ -85,7 +89,7 @@ def test_a_schedule_with_a_failed_table_stays_open_for_the_next_poll(control, ar
 
 def test_a_worker_that_still_writes_to_the_progress_log_is_not_replaced(spark, control, archiver):
     control.mark(5, status="running", process_id=77)
-    write = literal_frame(spark, [(5, NOW)], "scheduler_id bigint, written_at timestamp_ntz")
+    write = literal_frame(spark, [(1, 5, "shops", "active", 4, None, None, None, NOW)], PROGRESS_SCHEMA)
     control.database.table(PROGRESS_LOG).overwrite(write)
     assert _worker(control, archiver, minutes=29, tables=["shops"]).poll().run is None
     assert _worker(control, archiver, minutes=31, tables=["shops"]).poll().run is not None
@@ -130,17 +134,69 @@ def test_a_stopped_drain_resumes_with_its_plan_and_ends_as_the_polls_would(contr
     assert control.next_due(NOW) is None
 
 
-def test_a_paced_copy_can_be_retuned_and_resumes_after_its_last_batch(control, archiver):
-    def retune_and_stop(seconds):
-        assert (seconds, ids(archiver.archive.read("orders"))) == (9, [2, 3])
-        control.mark(5, batch_size=10, sleep_time=0)
-        raise Stop
+def test_a_run_keeps_its_schedules_pace_and_can_be_retuned_while_it_rests(control, archiver):
+    rests = []
 
+    def retune(seconds):
+        logged = control.database.read(PROGRESS_LOG).orderBy("id").select("status", *history.COUNTS)
+        rests.append((seconds, ids(archiver.archive.read("orders")), list(map(tuple, logged.collect()))))
+        control.retune(5, Pace(10, 0))
+
+    paced = replace(archiver, batching=Batching(lambda: control.pace(5), sleep=retune))
+    _worker(control, paced, tables=edge.POLICIES.family("orders")).poll().run.require_completed()
+    assert rests == [(9, [2, 3], [("active", 5, None, None), ("processing", None, 2, 2)])]
+    assert archiver.archive.table("orders").version == 2
+    assert ids(archiver.live.read("orders")) == edge.all_but(edge.IN_WINDOW)["orders"]
+
+
+def test_a_commit_of_many_batches_is_followed_by_as_many_pauses():
+    batching = Batching(lambda: Pace(1000, 2), max_commits=10, sleep=mock.Mock())
+    batching.rest_after(batching.commit_rows(1_000_000))
+    batching.sleep.assert_called_once_with(200)
+
+
+def test_reports_and_monitors_read_the_progress_log_of_real_runs(spark, control, archiver, tmp_path):
+    tables = ["activity", "shops"]
+    batched = replace(archiver, batching=Batching(lambda: Pace(3)))
+    full = Interruption("shops", "publish", raising(OSError("disk full"), on_call=2))
+    _worker(control, batched, tables=tables).poll()
+    _worker(control, replace(batched, archive=Interrupted(archiver.archive, full)), tables=tables).poll()
+
+    log = control.database.table(PROGRESS_LOG)
+    assert ids(log.rows) == list(range(1, log.count() + 1))
+    outcomes = history.run_outcomes(control.database.read(SCHEDULES), log.rows, tables).where("scheduler_id > 4")
+    assert set(tuples(outcomes)) == {(5, 2, 0, "completed", False), (6, 1, 1, "failed", False)}
+    assert (6, "shops", 4, 3, 4, "error1", "OSError: disk full") in tuples(
+        history.current_report(log.rows).drop("updated_at")
+    )
+
+    views = ParquetDatabase(spark, tmp_path / "views")
+    writes = spark.readStream.schema(log.schema).parquet(f"{log.folder.uri}/*/*.parquet")
+    drain(monitors.run_progress(writes, views, tmp_path / "job"))
+    assert set(tuples(views.read(monitors.PROGRESS).where("table_name = 'shops'"))) == {
+        (5, "shops", 1, "completed", 4, 4, 1.0),
+        (6, "shops", 1, "error1", 4, 3, 0.75),
+    }
+
+
+def test_two_writers_of_the_progress_log_never_share_an_id(control):
+    first, second = ProgressWriter(control, 5), ProgressWriter(control, 6)
+    for writer in (first, second, second, first):
+        writer(Step("orders", COPY, "active"))
+    assert set(tuples(control.database.read(PROGRESS_LOG).select("id", "scheduler_id"))) == {
+        *enumerate((5, 6, 6, 5), 1)
+    }
+
+
+def test_a_dead_workers_run_is_taken_over_only_once_its_lease_has_lapsed(control, archiver):
+    dying = Interrupted(archiver.archive, Interruption("activity", "upsert", raising(Stop()), after=True))
     with pytest.raises(Stop):
-        copy_due_table_paced(control, archiver, "orders", NOW, retune_and_stop)
-    batches = copy_due_table_paced(control, archiver, "orders", NOW, retune_and_stop)
-    assert set(tuples(batches)) == {(5, 1, 2, 9, 2, 2, 5), (5, 2, 10, 0, 3, 5, 5)}
-    assert ids(archiver.archive.read("orders")) == edge.IN_WINDOW["orders"]
+        _worker(control, replace(archiver, archive=dying), tables=["activity"], process_id=1).poll()
+    assert _worker(control, archiver, minutes=5, tables=["activity"], process_id=2).poll() == Poll(5)
+
+    run = _worker(control, archiver, minutes=60, tables=["activity"], process_id=3).poll().run
+    assert (run.attempt, _status(control, 5)) == (2, "completed")
+    assert (ids(archiver.live.read("activity")), ids(archiver.archive.read("activity"))) == ([21, 23], [22])
 
 
 @pytest.mark.parametrize("relational", [False, True], ids=["Parquet", "JDBC"])

@@ -1,5 +1,6 @@
 from dataclasses import replace
 from datetime import datetime, timedelta
+from unittest import mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -8,9 +9,9 @@ from coldshelf import ParquetDatabase
 from coldshelf.errors import InvalidJob
 from coldshelf.rehearsal.faults import Interrupted, Interruption, raising
 from coldshelf.session import literal_frame
-from coldshelf.streaming import monitors
+from coldshelf.streaming import feed, monitors
 from coldshelf.streaming.archive import StreamArchiver
-from coldshelf.streaming.feed import drain, read_feed
+from coldshelf.streaming.feed import ARRIVAL, drain, read_feed, with_arrival
 from tests import edge
 from tests.support import ids, ids_by_table, tuples
 
@@ -24,8 +25,16 @@ class Inbox:
         self.stream = read_feed(rows.sparkSession, folder, rows.schema, files_per_batch=1)
 
     def deliver(self, *keys):
-        chosen = self._rows.where(self._rows.id.isin(*keys))
-        chosen.coalesce(1).write.mode("append").parquet(str(self._folder))
+        self._add(self._rows.where(self._rows.id.isin(*keys)))
+
+    def deliver_versions(self, *rows):
+        self._add(literal_frame(self._rows.sparkSession, [(a, b, edge.at(t)) for a, b, t in rows], self._rows.schema))
+
+    def in_batches_of(self, files):
+        return read_feed(self._rows.sparkSession, self._folder, self._rows.schema, files)
+
+    def _add(self, rows):
+        rows.coalesce(1).write.mode("append").parquet(str(self._folder))
 
 
 @pytest.fixture
@@ -48,6 +57,68 @@ def test_each_batch_is_one_commit_and_a_restart_repeats_none(streamer, archive,
     assert (archive.table("orders").version, ids(archive.read("orders"))) == (3, [2, 3, 4, 5, 8])
 
 
+@pytest.mark.parametrize("files", [1, 2, 3])
+def test_repeated_and_updated_ids_give_one_archive_at_every_batch_size(streamer, archive, inbox, files):
+    orders, inside = inbox("orders"), "2025-08-01"
+    orders.deliver_versions((1, 9, inside), (2, 9, inside), (3, 9, inside))
+    orders.deliver_versions((1, 9, inside), (2, 7, inside), (2, 5, inside))
+    orders.deliver_versions((1, None, inside), (3, 1, "2020-01-01"))
+    drain(streamer.copy("orders", orders.in_batches_of(files)))
+    assert tuples(archive.read("orders").select("id", "shop_id")) == {(1, None): 1, (2, 5): 1, (3, 9): 1}
+
+
+def test_a_null_key_fails_its_batch_before_any_change(streamer, archive, inbox):
+    orders = inbox("orders")
+    orders.deliver_versions((1, 9, "2025-08-01"), (None, 9, "2020-01-01"))
+    orders.deliver_versions((2, 9, "2025-08-01"), (None, 9, "2025-08-01"))
+    with pytest.raises(StreamingQueryException, match="null key"):
+        drain(streamer.copy("orders", orders.stream))
+    assert ids(archive.read("orders")) == [1]
+
+
+def test_a_source_without_files_is_ordered_by_its_batches(spark):
+    assert dict(with_arrival(spark.readStream.format("rate").load()).dtypes)[ARRIVAL] == "timestamp"
+
+
+def test_a_late_older_write_is_kept_out_after_a_stop_too(streamer, archive, inbox):
+    writes, inside = inbox("activity"), "2025-08-01"
+    writes.deliver_versions((1, 5, inside), (1, 3, inside), (2, 1, inside))
+    writes.deliver_versions((1, 4, inside), (2, 2, inside), (2, 2, inside))
+    stop = Interruption("activity", "upsert", raising(RuntimeError("stop")), after=True)
+    with pytest.raises(StreamingQueryException):
+        stopping = replace(streamer, archive=Interrupted(archive, stop))
+        drain(stopping.apply_writes("activity", writes.stream, ["user_id"]))
+    drain(streamer.apply_writes("activity", writes.stream, ["user_id"]))
+    assert tuples(archive.read("activity").select("id", "user_id")) == {(1, 5): 1, (2, 2): 1}
+
+
+def test_children_are_moved_between_their_parents_copy_and_delete_and_survive_a_stop(streamer, live, inbox):
+    live.table("items").append_once(live.read("items").where("id = 13"), "a repeat")
+    items = inbox("items")
+    items.deliver(11, 12, 17)
+    items.deliver(13, 14, 18)
+    items.deliver(13, 16)
+    assert streamer.copy_parents("orders", live) == 5
+    stop = Interruption("items", "delete", raising(RuntimeError("stop"), on_call=2))
+    with pytest.raises(StreamingQueryException):
+        drain(streamer.move("items", items.stream, Interrupted(live, stop)))
+    drain(streamer.move("items", items.stream, live))
+
+    batches = map(streamer.moved_batches.read, (1, 2, 3))
+    assert [(batch["moved"], batch["deleted"]) for batch in batches] == [(1, 1), (2, 3), (1, 0)]
+    assert streamer.delete_parents("orders", live) == 4
+    assert ids_by_table(live, ["orders", "items"]) == {"orders": [1, 4, 6, 7], "items": [11, 15, 16, 17, 18]}
+    assert ids(streamer.archive.read("items")) == [12, 13, 14]
+
+
+def test_a_child_is_not_moved_ahead_of_its_parent(spark, streamer, live, archive, inbox):
+    archive.table("orders").overwrite(live.read("orders").where("id < 3"))
+    items = inbox("items")
+    items.deliver(*edge.ALL["items"])
+    drain(streamer.move("items", items.stream, live))
+    assert ids(archive.read("items")) == [12]
+
+
 def test_a_move_records_each_batch(streamer, live, inbox):
     activity = inbox("activity")
     activity.deliver(21, 23)
@@ -99,6 +170,25 @@ def test_children_of_unknown_parents_are_held_for_a_later_run(streamer, archive,
     assert ids(streamer.holding.read("items")) == [17, 18]
 
 
+def test_a_held_row_does_not_come_back_over_a_later_version(streamer, archive, edge_database, inbox):
+    items, orders = inbox("items"), edge_database.read("orders")
+    items.deliver_versions((13, 3, None), (14, 2, None))
+    items.deliver_versions((13, 2, None), (14, 3, None))
+    drain(streamer.copy_children("items", items.stream, orders.where("id != 3")))
+    streamer.release_held("items", orders)
+    assert tuples(archive.read("items")) == {(13, 2, None): 1, (14, 3, None): 1}
+
+
+def test_the_small_files_of_held_rows_are_merged(streamer, edge_database, inbox):
+    items = inbox("items")
+    for key in (11, 12, 13):
+        items.deliver(key)
+    with mock.patch.object(feed, "BATCHES_PER_MERGE", 3):
+        drain(streamer.copy_children("items", items.stream, edge_database.read("orders").limit(0)))
+    held = streamer.holding.table("items")
+    assert (len(held.files), ids(held.rows)) == (1, [11, 12, 13])
+
+
 def test_a_child_waits_across_restarts_and_never_gets_ahead_of_its_parent(streamer, archive, inbox):
     orders, items = inbox("orders"), inbox("items")
     orders.deliver(2)
