@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql.types import StructType
+
 from coldshelf.cli import arguments as args
 from coldshelf.cli.context import Context
 from coldshelf.errors import InvalidJob
@@ -10,6 +12,7 @@ from coldshelf.plans import backfill as backfills
 from coldshelf.plans import repair as repairs
 from coldshelf.plans import tenants
 from coldshelf.plans.archive import ArchiveJob
+from coldshelf.plans.cycle import run_retention_cycle
 from coldshelf.streaming.archive import StreamArchiver
 from coldshelf.streaming.feed import drain, read_feed
 
@@ -46,6 +49,18 @@ def backfill(context: Context) -> None:
     context.show(backfills.backfill(context.archiver(), context.announce_run(), context.options.bounds))
 
 
+@args.command(
+    args.BOTH_SIDES,
+    args.required("--move-before", f"live rows older than this are moved; {args.TIME_FORMAT}"),
+    args.required("--expire-before", f"archived rows older than this are deleted; {args.TIME_FORMAT}"),
+    *args.RESUMABLE,
+)
+def cycle(context: Context) -> int:
+    """Move aged rows into an archive that is stored by month, and expire its oldest rows."""
+    archiver, cutoffs = context.archiver(), (context.options.move_before, context.options.expire_before)
+    return context.show_run(run_retention_cycle(archiver, context.announce_run(), *cutoffs))
+
+
 @args.command(
     args.BOTH_SIDES,
     args.required("--table", "the live table whose rows arrive"),
@@ -54,19 +69,32 @@ def backfill(context: Context) -> None:
     *args.DATES,
     args.TENANTS,
     args.flag("--move", "delete each committed batch from the live table"),
+    args.option(
+        "--newest-by",
+        metavar="COLUMNS",
+        help="the feed's columns that order a row's versions, as in 'written_at timestamp_ntz, write_id bigint';"
+        " by default the last to arrive is the newest",
+    ),
     args.option("--files-per-batch", type=int, default=1000),
     args.option("--every", type=int, metavar="SECONDS", help="keep running; by default, stop when caught up"),
 )
 def stream(context: Context) -> None:
     """Archive the rows of one table as they arrive, in separately committed batches.
 
-    Child rows whose parent is not live yet are held back, and looked at again by the next call.
+    Child rows whose parent is not live yet are held back, and looked at again by the next call. With
+    --move, a child row goes only if its parent is archived: copy the parents first, and move them last.
     """
     options, name, (live, archive) = context.options, context.options.table, context.sides()
     tables = live.read_checked(context.policies, context.policies.lineage(name))
-    rows = read_feed(context.spark, options.feed, tables[name].schema, options.files_per_batch)
+    order = StructType.fromDDL(options.newest_by) if options.newest_by else StructType()
+    schema = StructType([*tables[name].schema, *(each for each in order if each.name not in tables[name].columns)])
+    rows = read_feed(context.spark, options.feed, schema, options.files_per_batch)
     archiver = StreamArchiver(archive, context.policies, context.window, options.progress)
-    if options.move:
+    if options.newest_by and options.move:
+        raise InvalidJob("--newest-by only copies, so it cannot go with --move")
+    if options.newest_by:
+        job = archiver.apply_writes(name, rows, order.names)
+    elif options.move:
         job = archiver.move(name, rows, live)
     elif parent := context.policies[name].parent:
         archiver.release_held(name, tables[parent])
@@ -134,4 +162,4 @@ def export(context: Context) -> None:
     context.show(tenants.export_tenants(tables, policies, options.tenants, options.to))
 
 
-COMMANDS = (archive, backfill, stream, sweep, repair, restore, offboard, export)
+COMMANDS = (archive, backfill, cycle, stream, sweep, repair, restore, offboard, export)

@@ -9,6 +9,8 @@ from dataclasses import dataclass
 
 from coldshelf.cli.context import Context
 from coldshelf.pace import DEFAULT_BATCH_SIZE
+from coldshelf.plans.batches import MAX_COMMITS
+from coldshelf.sources.jdbc import TEXT_KEY_CHARS
 
 Option = Callable[[ArgumentParser], object]
 Action = Callable[[Context], int | None]
@@ -48,18 +50,20 @@ def flag(name: str, help: str) -> Option:
 
 
 def databases(*roles: str, optional: Sequence[str] = ()) -> Option:
-    """One option per database, with the policies and the settings for those reached over JDBC."""
+    """One option per database, with the policies, the load limit and the settings for JDBC."""
 
     def add(parser: ArgumentParser) -> None:
-        jdbc = parser.add_argument_group("JDBC")
+        jdbc, load = parser.add_argument_group("JDBC"), parser.add_argument_group("load limit")
         for role in (*roles, *optional):
             parser.add_argument(f"--{role}", required=role in roles, help="a folder or a JDBC URL")
             jdbc.add_argument(f"--{role}-user", metavar="NAME")
             jdbc.add_argument(f"--{role}-password-file", metavar="FILE")
             jdbc.add_argument(f"--{role}-ca", metavar="CERTIFICATE")
         jdbc.add_argument("--connections", type=int, default=8, help="the most to open per table")
-        jdbc.add_argument("--batch-size", type=int, help=f"keys per commit; {DEFAULT_BATCH_SIZE} by default")
-        jdbc.add_argument("--pause", type=float, help="seconds between commits; none by default")
+        jdbc.add_argument("--text-key-chars", type=int, default=TEXT_KEY_CHARS, help="in a new table")
+        load.add_argument("--batch-size", type=int, help=f"keys per commit; {DEFAULT_BATCH_SIZE} by default")
+        load.add_argument("--pause", type=float, help="seconds between commits; none by default")
+        load.add_argument("--max-commits", type=int, default=MAX_COMMITS, help="per Parquet table")
         POLICIES(parser)
 
     return add

@@ -16,6 +16,7 @@ from coldshelf.errors import InvalidJob
 from coldshelf.files import Folder
 from coldshelf.pace import Pace
 from coldshelf.plans.archive import Archiver
+from coldshelf.plans.batches import Batching
 from coldshelf.plans.ledger import Ledger, RunLog
 from coldshelf.policy import Policies
 from coldshelf.scope import Scope
@@ -61,20 +62,26 @@ class Context:
         return replace(otherwise, **{name: value for name, value in given.items() if value is not None})
 
     def database(self, role: str = "database", pace: Callable[[], Pace] | None = None) -> Database:
-        options, fixed_pace = vars(self.options), self.pace(Pace())
+        options = vars(self.options)
         if not options[role].startswith("jdbc:"):
             return ParquetDatabase(self.spark, options[role])
         secret = options[f"{role}_password_file"]
         password = _read_file(secret).rstrip("\n") if secret else None
         endpoint = Endpoint(options[role], options[f"{role}_user"], password, options[f"{role}_ca"])
-        return JdbcDatabase(self.spark, endpoint, pace or (lambda: fixed_pace), options["connections"])
+        return self.relational(endpoint, pace or self._fixed_pace())
+
+    def relational(self, endpoint: Endpoint, pace: Callable[[], Pace]) -> JdbcDatabase:
+        return JdbcDatabase(self.spark, endpoint, pace, self.options.connections, self.options.text_key_chars)
 
     def sides(self, pace: Callable[[], Pace] | None = None) -> tuple[Database, Database]:
         return self.database("live", pace), self.database("archive", pace)
 
     def archiver(self, pace: Callable[[], Pace] | None = None) -> Archiver:
-        live, archive = self.sides(pace)
-        return Archiver(live, archive, self.policies, self.ledger(archive))
+        """It copies each table in one commit, unless `pace` or the options limit the load."""
+        options, (live, archive) = self.options, self.sides(pace)
+        is_limited = pace or options.batch_size is not None or options.pause is not None
+        batching = Batching(pace or self._fixed_pace(), options.max_commits) if is_limited else None
+        return Archiver(live, archive, self.policies, self.ledger(archive), batching)
 
     def ledger(self, home: Database) -> Ledger:
         """The ledger in the options, or else the one that is kept beside the tables of `home`."""
@@ -92,10 +99,17 @@ class Context:
 
     def announce_run(self) -> str:
         """The run's id, which is printed before any work so that a killed run can be resumed."""
-        run_id = self.options.run_id or f"{datetime.now():%Y%m%d-%H%M%S}-{uuid.uuid4().hex[:6]}"
+        run_id = self.options.run_id or _new_name()
         print(f"run {run_id}: to resume it, repeat this command with --run-id {run_id}", flush=True)
         return run_id
 
+    def keep_report_beside(self, database: Database) -> None:
+        """Have `show` store its result even without an `--output`: it is all that is left of deleted rows."""
+        if not self._output and not isinstance(database, ParquetDatabase):
+            raise InvalidJob("name a new folder for the report of what is deleted with --output")
+        self._output = self._output or database.folder / "_reports" / _new_name()
+        print(f"the whole report goes to {self._output.uri}", flush=True)
+
     def show(self, rows: DataFrame) -> None:
         """Print the first rows, or write them all if there is an `--output`."""
         if self._output:
@@ -108,6 +122,14 @@ class Context:
         print(f"run {run.run_id}: {run.outcome}")
         return SUCCESS if run.outcome == Outcome.COMPLETED else FAILURE
 
+    def _fixed_pace(self) -> Callable[[], Pace]:
+        pace = self.pace(Pace())
+        return lambda: pace
+
+
+def _new_name() -> str:
+    return f"{datetime.now():%Y%m%d-%H%M%S}-{uuid.uuid4().hex[:6]}"
+
 
 def _read_file(path: str) -> str:
     try:

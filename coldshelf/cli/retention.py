@@ -50,8 +50,9 @@ def split(context: Context) -> None:
 @args.command(args.BOTH_SIDES, _DATED_TABLE, args.CUTOFF, args.OUTPUT)
 def purge_verified(context: Context) -> None:
     """Purge an old row only if the archive holds it and all its children unchanged."""
-    options = context.options
-    context.show(retention.purge_verified(*context.sides(), context.policies, options.table, options.cutoff))
+    options, (live, archive) = context.options, context.sides()
+    context.keep_report_beside(live)
+    context.show(retention.purge_verified(live, archive, context.policies, options.table, options.cutoff))
 
 
 @args.command(
@@ -64,10 +65,11 @@ def purge_verified(context: Context) -> None:
 )
 def purge_linked(context: Context) -> None:
     """Purge a table whose rows refer to each other, leaving no link broken."""
-    options, policies = context.options, context.policies
+    options, policies, database = context.options, context.policies, context.database()
+    context.keep_report_beside(database)
     counted = {f"deleted_{child}": child for child in policies.children(options.table)}
     job = retention.purge_with_descendants if options.cascade else retention.purge_old_chains
-    context.show(job(context.database(), policies, options.table, options.link, options.cutoff, counted))
+    context.show(job(database, policies, options.table, options.link, options.cutoff, counted))
 
 
 @args.command(
@@ -83,6 +85,7 @@ def purge_by_tenant(context: Context) -> None:
     options, database = context.options, context.database()
     if not (tenant := context.policies[options.tenants_in].tenant):
         raise InvalidJob(f"the policy of {options.tenants_in} names no tenant column")
+    context.keep_report_beside(database)
     settings = database.read(options.tenants_in)
     cutoffs = retention.tenant_cutoffs(settings, tenant, options.days, options.now or datetime.now())
     context.show(retention.purge_by_tenant(database, context.policies, cutoffs, options.cutoff))

@@ -11,10 +11,10 @@ from coldshelf.operators import history
 from coldshelf.operators.schedules import job_specs
 from coldshelf.pace import Pace, polled
 from coldshelf.plans.archive import Archiver
+from coldshelf.plans.batches import Batching
 from coldshelf.plans.control import SCHEDULES, Control
 from coldshelf.plans.ledger import Ledger
 from coldshelf.plans.scheduled import Worker, drain_queue
-from coldshelf.sources.jdbc import JdbcDatabase
 
 _CONTROL = args.databases("control")
 
@@ -64,8 +64,9 @@ def schedule(context: Context) -> int:
         if options.live:
             return context.archiver(pace)
         endpoints = control.endpoints(scheduler_id, options.database_kind)
-        live, archive = (JdbcDatabase(context.spark, each, pace, options.connections) for each in endpoints)
-        return Archiver(live, archive, context.policies, context.ledger(control.database))
+        live, archive = (context.relational(endpoint, pace) for endpoint in endpoints)
+        batching = Batching(pace, options.max_commits)
+        return Archiver(live, archive, context.policies, context.ledger(control.database), batching)
 
     worker = Worker(control, archiver_for, patience=timedelta(minutes=options.patience_minutes))
     for number, passed in worker.test_connections().items():

@@ -9,6 +9,7 @@ from coldshelf.cli.context import Context
 from coldshelf.errors import InvalidJob
 from coldshelf.operators.unions import union_labelled
 from coldshelf.plans import periods
+from coldshelf.plans.publication import publish_tables
 from coldshelf.plans.repair import load_dump
 from coldshelf.sources.dump import write_dump
 from coldshelf.sources.parquet import ParquetDatabase
@@ -29,7 +30,7 @@ def store_by_month(context: Context) -> None:
 
 @args.command(_FOLDER, args.CUTOFF, args.POLICIES)
 def expire(context: Context) -> None:
-    """Purge tables that are stored by month, reading only the month of the cutoff."""
+    """Purge tables that are stored by month, rewriting only the month of the cutoff."""
     database = ParquetDatabase(context.spark, context.options.folder)
     periods.expire_months(database, context.policies, context.options.cutoff)
 
@@ -61,6 +62,13 @@ def retired(context: Context) -> None:
             print(file)
 
 
+@args.command(args.ONE_DATABASE, _TARGET, args.TABLES)
+def publish(context: Context) -> None:
+    """Write the current tables as plain Parquet, so that every other reader sees the deletes too."""
+    for place in publish_tables(context.database(), context.options.to, context.options.tables or ()).values():
+        print(place.uri)
+
+
 @args.command(args.ONE_DATABASE, _TABLE, _TARGET)
 def dump(context: Context) -> None:
     """Write a table as comma-separated text that keeps every value."""
@@ -83,4 +91,4 @@ def load(context: Context) -> None:
         print(f"{options.table} in {each.location}: {each.table(options.table).count()} rows")
 
 
-COMMANDS = (store_by_month, expire, compact, retired, dump, load)
+COMMANDS = (store_by_month, expire, compact, retired, publish, dump, load)

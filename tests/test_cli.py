@@ -73,6 +73,32 @@ def test_purge(run, live):
     assert ids_by_table(live, edge.ALL) == edge.all_but(edge.BEFORE_CUTOFF)
 
 
+def test_any_reader_sees_a_purge_once_it_is_published(spark, run, live, tmp_path):
+    run("purge", "--database", live.location, *CUTOFF)
+    publish = ("publish", "--database", live.location, "--to", str(tmp_path / "plain"))
+    assert [run(*publish), run(*publish)] == [SUCCESS, UNUSABLE]
+    survivors = {name: ids(spark.read.parquet(str(tmp_path / "plain" / f"{name}.parquet"))) for name in edge.ALL}
+    assert survivors == edge.all_but(edge.BEFORE_CUTOFF)
+
+
+def test_a_load_limit_also_holds_for_a_parquet_archive(run, sides, archive):
+    assert run("archive", *sides, *WINDOW, "--tables", "orders", "--batch-size", "2") == SUCCESS
+    assert (archive.table("orders").version, ids(archive.read("orders"))) == (3, edge.IN_WINDOW["orders"])
+
+
+def test_a_cycle_moves_and_expires(run, sides, archive):
+    assert run("cycle", *sides, "--move-before", "2025-08-15", "--expire-before", edge.CUTOFF) == SUCCESS
+    assert ids_by_table(archive, edge.ALL) == {"orders": [2], "items": [12], "activity": [22]}
+
+
+def test_a_feed_of_writes_is_applied_in_the_order_of_its_own_columns(spark, run, sides, archive, tmp_path):
+    writes = spark.sql("VALUES (22L, 7L, 2L), (22L, 8L, 1L) AS t(id, user_id, write_id)")
+    writes.withColumn("created_at", F.expr("TIMESTAMP_NTZ '2025-08-01'")).write.parquet(str(tmp_path / "feed"))
+    job = "--table", "activity", "--feed", str(tmp_path / "feed"), "--progress", str(tmp_path / "job")
+    assert run("stream", *sides, *job, *WINDOW, "--newest-by", "write_id bigint") == SUCCESS
+    assert tuples(archive.read("activity").select("id", "user_id")) == {(22, 7): 1}
+
+
 def test_a_check_names_the_columns_that_have_drifted(spark, run, sides, archive, capsys):
     assert run("check", *sides) == SUCCESS
     archive.table("orders").overwrite(spark.range(1))
@@ -167,6 +193,15 @@ def test_a_verified_purge_takes_nothing_that_the_archive_lacks(run, sides, live,
     assert ids_by_table(live, edge.ALL) == edge.all_but({"orders": [1], "items": [11]})
 
 
+def test_the_whole_report_of_a_destructive_command_is_always_stored(spark, run, live, capsys):
+    old = spark.range(100, 1600).selectExpr("id", "bigint(NULL) AS user_id", "TIMESTAMP_NTZ '2020-01-01' created_at")
+    live.table("activity").overwrite(old)
+    linked = ("--table", "activity", "--link", "user_id", *CUTOFF)
+    assert run("purge-linked", "--database", "jdbc:absent://db.invalid/x", *linked) == UNUSABLE
+    assert run("purge-linked", "--database", live.location, *linked) == SUCCESS
+    assert ids(spark.read.parquet(capsys.readouterr().out.split()[-1])) == ids(old)
+
+
 @pytest.mark.parametrize(("flags", "left"), [((), [21, 22, 23]), (("--cascade",), [23])])
 def test_a_linked_purge_breaks_no_link(spark, run, live, flags, left):
     live.table("activity").update(spark.range(22, 23), {"user_id": 21})
