@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from coldshelf.operators import history, schedules
-from coldshelf.plans.control import PROGRESS_LOG, REPORTS, SCHEDULES, Control
+from coldshelf.plans.archive import ArchiveJob
+from coldshelf.plans.batches import Batching
+from coldshelf.plans.control import PROGRESS_LOG, REPORTS, SCHEDULES, Control, ProgressWriter
 from coldshelf.plans.scheduled import Worker, drain_queue
 from coldshelf.queries import shop
 from coldshelf.queries.shop import ARCHIVED, ITEMS, ORDERS, POLICIES, Workspace
@@ -28,6 +33,20 @@ def archive_scheduled_run(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def archive_progress_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Copy the window in up to four commits per table, and sum up what it wrote to the progress log.
+
+    Lets monitors follow a long run: a table's target is there before its first row is copied, and its
+    count after each commit. One row per table and status has the last such write, and their number.
+    """
+    work = Workspace(spark, data_dir, RUN_TABLES, ARCHIVED)
+    control = Control(work.database("control"))
+    watched = replace(work.archiver, batching=Batching(max_commits=4), on_progress=ProgressWriter(control, 1))
+    watched.run(ArchiveJob("watched", shop.WINDOW))
+    writes = control.database.read(PROGRESS_LOG).groupBy("table_name", "status")
+    return writes.agg(*(F.max_by(name, "id").alias(name) for name in history.COUNTS), F.count("*").alias("writes"))
+
+
 def schedule_queue_drain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Work off all due schedules, and report what each run found and left at its turn.
 

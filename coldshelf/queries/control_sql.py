@@ -1,6 +1,6 @@
 """The results of `control`, stated in SQL."""
 
-from coldshelf.queries.shop_sql import LIVE_ROWS, SCHEDULES, TRANSACTIONAL, table_counts
+from coldshelf.queries.shop_sql import LIVE_ROWS, SCHEDULES, TRANSACTIONAL, WINDOW_COUNTS, table_counts
 
 # The counts of a run over the window of the first schedule in the queue.
 FIRST_DUE_COUNTS = f"""{SCHEDULES}, job AS (FROM queue WHERE run_no = 1),
@@ -15,6 +15,16 @@ SELECT (SELECT id FROM job) AS scheduler_id, table_name, selected_rows AS target
 FROM counts WHERE EXISTS (FROM job)
 """
 
+# Without the number of writes, which depends on the batches.
+PROGRESS_LOG_COUNTS = f"""
+WITH {WINDOW_COUNTS}
+SELECT table_name, 'active' AS status, selected_rows AS target_total_rows,
+       NULL::BIGINT AS converted_rows, NULL::BIGINT AS dest_total_rows
+FROM counts
+UNION ALL SELECT table_name, 'processing', NULL, selected_rows, archived_rows FROM counts WHERE selected_rows > 0
+UNION ALL SELECT table_name, 'completed', NULL, selected_rows, archived_rows FROM counts
+"""
+
 SCHEDULE_QUEUE_DRAIN = f"""
 WITH {SCHEDULES},
 families AS (

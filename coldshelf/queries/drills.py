@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Callable
 from contextlib import suppress
 from dataclasses import replace
-from datetime import timedelta
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
@@ -16,15 +15,15 @@ from coldshelf.functions.rows import or_zero
 from coldshelf.operators.census import census
 from coldshelf.operators.selection import ROWS
 from coldshelf.operators.unions import union_labelled
-from coldshelf.plans.archive import ArchiveJob, Archiver
+from coldshelf.plans.archive import ArchiveJob
 from coldshelf.plans.control import PROGRESS_LOG, SCHEDULES, Control
 from coldshelf.plans.ledger import COPY, DELETE, RunLog
 from coldshelf.plans.scheduled import Worker
 from coldshelf.queries import shop
-from coldshelf.queries.shop import ARCHIVED, CALLS, LOGS, ORDERS, SHOP_USERS, Workspace
+from coldshelf.queries.shop import ARCHIVED, CALLS, ITEMS, LOGS, ORDERS, SHOP_USERS, Workspace
 from coldshelf.queries.streams import replay, stream_archiver
 from coldshelf.rehearsal.faults import Interrupted, Interruption, Stop, raising
-from coldshelf.session import literal_frame
+from coldshelf.session import concurrently
 from coldshelf.sources.base import Database
 from coldshelf.streaming.feed import drain
 
@@ -77,39 +76,25 @@ def archive_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     return phases.select("table_name", "phase", "attempt", "phase_rows", "table_rows")
 
 
+def _on_both_sides(work: Workspace, name: str) -> DataFrame:
+    return union_labelled({"live": work.live.read(name), "archive": work.archive.read(name)}, "store")
+
+
 def archive_run_takeover(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Three workers poll for the orders of the oldest due schedule; one row says what each did.
+    """Both sides' orders after the oldest due schedule has been run by two workers in turn.
 
-    The first dies after its write. The second finds the lease still held and keeps away. The third
-    comes when it has lapsed, takes the run over and finishes it.
+    The first dies just after its write to the archive. The second comes once that one's lease has
+    lapsed, takes the run over from the ledger, and ends as a single worker would have.
     """
     work = Workspace(spark, data_dir, [ORDERS], {ORDERS: ARCHIVED[ORDERS]})
     control = Control(work.database("control", [SCHEDULES, PROGRESS_LOG]))
     death = Interruption(ORDERS, "upsert", raising(Stop()), after=True)
     doomed = replace(work.archiver, archive=Interrupted(work.archive, death))
-
-    def poll(process_id: int, archiver: Archiver, minutes_later: int) -> tuple:
-        time = shop.NOW + timedelta(minutes=minutes_later)
-        worker = Worker(control, lambda _: archiver, process_id=process_id, clock=lambda: time)
-        try:
-            found = worker.poll()
-        except Stop:
-            return process_id, time, control.next_due(time).scheduler_id, "died", None
-        if found.run:
-            return process_id, time, found.scheduler_id, found.run.outcome, found.run.attempt
-        action = "idle" if found.scheduler_id is None else "kept_away"
-        return process_id, time, found.scheduler_id, action, None
-
-    polls = literal_frame(
-        spark,
-        [poll(1, doomed, 0), poll(2, work.archiver, 5), poll(3, work.archiver, 60)],
-        "process_id bigint, polled_at timestamp_ntz, scheduler_id bigint, action string, attempt int",
-    )
-    reports = control.reports().selectExpr(
-        "scheduler_id", "status AS action", "target_total_rows", "deleted_rows", "dest_total_rows"
-    )
-    joined = polls.join(reports, ["scheduler_id", "action"], "left")
-    return joined.select(*polls.columns, "target_total_rows", "deleted_rows", "dest_total_rows")
+    first = Worker(control, lambda _: doomed, process_id=1, clock=lambda: shop.NOW)
+    with suppress(Stop):
+        first.poll()
+    Worker(control, lambda _: work.archiver, process_id=2, clock=lambda: shop.NOW + first.patience).poll()
+    return _on_both_sides(work, ORDERS)
 
 
 def _stop_and_restart(
@@ -133,8 +118,29 @@ def stream_move_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     feed.deliver()
     stop = Interruption(CALLS, "delete", raising(RuntimeError(_PLANNED_STOP), on_call=2))
     _stop_and_restart(lambda live: archiver.move(CALLS, feed.stream, live), work.live, stop)
-    sides = {"live": work.live.read(CALLS), "archive": work.archive.read(CALLS)}
-    return union_labelled(sides, "store")
+    return _on_both_sides(work, CALLS)
+
+
+def stream_move_children(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every order, item and log lies after the two child tables have been moved as streams.
+
+    Spreads the move of the largest tables over time. Orders are copied first and deleted last, and the
+    move of the logs is stopped once between a commit and its delete.
+    """
+    work = Workspace(spark, data_dir, shop.ORDER_FAMILY, ARCHIVED)
+    feeds, archiver = replay(work, [ITEMS, LOGS]), stream_archiver(work, shop.WINDOW)
+    stop = Interruption(LOGS, "delete", raising(RuntimeError(_PLANNED_STOP), on_call=2))
+
+    def move(name: str) -> None:
+        own = replace(archiver, folder=work.folder / "jobs" / name)
+        feeds[name].deliver()
+        _stop_and_restart(lambda live: own.move(name, feeds[name].stream, live), work.live, stop)
+
+    archiver.copy_parents(ORDERS, work.live)
+    concurrently(spark, move, feeds)
+    archiver.delete_parents(ORDERS, work.live)
+    rows = union_labelled({name: _on_both_sides(work, name) for name in shop.ORDER_FAMILY})
+    return shop.count_copies(rows.select("store", "table_name", "id", "order_id", "created_at"))
 
 
 def stream_append_keyless(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """The results of `drills`, stated in SQL."""
 
-from coldshelf.queries.shop_sql import IN_WINDOW, WINDOW_COUNTS
+from coldshelf.queries.shop_sql import IN_WINDOW, SCHEDULES, WINDOW_COUNTS
 
 _PHASES = f"""{WINDOW_COUNTS},
 phases AS (SELECT *, unnest(['copy', 'delete']) AS phase FROM counts WHERE is_transactional)"""
@@ -29,6 +29,36 @@ SELECT table_name, phase,
 FROM phases WHERE table_name IN ('shop_orders', 'order_items', 'order_logs')
 """
 
+ARCHIVE_RUN_TAKEOVER = f"""
+WITH {SCHEDULES},
+job AS (FROM queue WHERE run_no = 1),
+copied AS (SELECT o.* FROM shop_orders o JOIN job ON created_at BETWEEN window_start AND window_end)
+SELECT 'archive' AS store, * FROM copied
+UNION ALL SELECT 'archive', * FROM archive_orders ANTI JOIN copied USING (id)
+UNION ALL SELECT 'live', * FROM shop_orders ANTI JOIN (FROM copied WHERE (SELECT is_move FROM job)) USING (id)
+"""
+
+STREAM_MOVE_CHILDREN = f"""
+WITH live AS (
+    SELECT 'shop_orders' AS table_name, id, NULL::BIGINT AS order_id, created_at, id AS owner FROM shop_orders
+    UNION ALL SELECT 'order_items', id, order_id, created_at, order_id FROM order_items
+    UNION ALL SELECT 'order_logs', id, order_id, created_at, order_id FROM order_logs
+),
+earlier AS (
+    SELECT 'shop_orders' AS table_name, id, NULL::BIGINT AS order_id, created_at FROM archive_orders
+    UNION ALL SELECT 'order_items', id, order_id, created_at FROM archive_order_items
+),
+moved AS (
+    SELECT DISTINCT * EXCLUDE owner FROM live
+    WHERE owner IN (SELECT id FROM shop_orders WHERE created_at {IN_WINDOW})
+)
+SELECT *, count(*) AS copies FROM (
+    SELECT 'archive' AS store, * FROM moved
+    UNION ALL SELECT 'archive', * FROM earlier ANTI JOIN moved USING (table_name, id)
+    UNION ALL SELECT 'live', * EXCLUDE owner FROM live ANTI JOIN moved USING (table_name, id)
+) GROUP BY ALL
+"""
+
 STREAM_MOVE_RESTART = f"""
 SELECT if(created_at {IN_WINDOW}, 'archive', 'live') AS store, * FROM call_histories
 """

@@ -5,17 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coldshelf.functions.rows import total
+from coldshelf.functions.rows import holds, total
 from coldshelf.functions.times import month_start
 from coldshelf.operators.joins import matching
 from coldshelf.operators.unions import union_all, union_labelled
 from coldshelf.plans import periods
+from coldshelf.plans.cycle import run_retention_cycle
 from coldshelf.queries import shop
 from coldshelf.queries.shop import ARCHIVED, ORDERS, POLICIES, Workspace
 from coldshelf.sources.parquet import ParquetDatabase
 
 EXPIRY_CUTOFF = "2024-01-15"
 
+# That of the next cycle, a month later.
+NEXT_EXPIRY_CUTOFF = "2024-02-15"
+
 
 def _stored_rows(archive: ParquetDatabase, name: str, column: str) -> DataFrame:
     """The rows in each month's folder, as of now."""
@@ -51,7 +55,7 @@ def expire_archive_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expire the oldest orders and their items from an archive stored by month; report each month.
 
     Items are stored in their order's month, so all months before the cutoff's own are `dropped`
-    without being read.
+    without being rewritten.
     """
     archive, policies = Workspace(spark, data_dir).archive, POLICIES.only(ARCHIVED)
     periods.store_by_month(archive, shop.read_tables(spark, data_dir, ARCHIVED), policies)
@@ -65,3 +69,23 @@ def expire_archive_months(spark: SparkSession, data_dir: str) -> DataFrame:
     after = F.col("rows_after")
     outcome = F.when(after == 0, "dropped").when(after == F.col("rows_before"), "untouched")
     return union_labelled(months).withColumn("outcome", outcome.otherwise("rewritten"))
+
+
+def retention_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The month of every archived order and item after old orders are moved in and the oldest expire.
+
+    The job to run every month. A row is `refiled` if it began in another month, because the live copy of
+    its order has a corrected time or because that order has only now arrived.
+    """
+    work = Workspace(spark, data_dir, list(ARCHIVED))
+    periods.store_by_month(work.archive, shop.read_tables(spark, data_dir, ARCHIVED), work.policies)
+
+    def filed(column: str) -> DataFrame:
+        tables = {name: work.archive.table(name).with_folders(column) for name in ARCHIVED}
+        return union_labelled({name: rows.select("id", column) for name, rows in tables.items()})
+
+    before = filed("first_month").withColumn("was_archived", F.lit(True))
+    run_retention_cycle(work.archiver, "cycle", shop.CUTOFF, NEXT_EXPIRY_CUTOFF)
+    refiled = holds(F.col("was_archived") & ~F.equal_null("first_month", "month_start"))
+    after = filed("month_start").join(before, ["table_name", "id"], "left")
+    return after.select("table_name", "id", "month_start", refiled.alias("refiled"))

@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coldshelf.files import Folder, literal_glob
 from coldshelf.operators import chains
 from coldshelf.operators.compare import DIFFERS, MISSING, VERDICT
 from coldshelf.operators.selection import with_child_counts
 from coldshelf.operators.unions import union_labelled
 from coldshelf.plans import purge, retention, split
+from coldshelf.plans.publication import publish_tables
 from coldshelf.queries import shop
 from coldshelf.queries.shop import CUTOFF, ITEMS, LOGS, ORDERS, POLICIES, Workspace
 from coldshelf.sources.base import Database
@@ -19,13 +21,8 @@ EARLIER_ORDER = "parent_order_id"
 
 
 def _survivors(database: Database) -> DataFrame:
-    def listed(name: str) -> DataFrame:
-        rows = database.read(name).select("id", "created_at")
-        if POLICIES[name].repeats:
-            return shop.count_copies(rows)
-        return rows.withColumn("copies", F.lit(1).cast("long"))
-
-    return union_labelled(database.for_tables(listed, shop.TRANSACTIONAL))
+    tables = database.read_all(shop.TRANSACTIONAL)
+    return shop.count_copies(union_labelled({name: tables[name].select("id", "created_at") for name in tables}))
 
 
 def purge_database(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,6 +36,29 @@ def purge_database(spark: SparkSession, data_dir: str) -> DataFrame:
     return _survivors(work.live)
 
 
+def publish_plain_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purge the live database, publish all its tables as plain Parquet, and sum up what a reader finds there.
+
+    A purge changes no file in place, so this is how programs that only know a path get to see it.
+    """
+    work = Workspace(spark, data_dir, shop.ALL_TABLES)
+    purge.purge_before(work.live, POLICIES, CUTOFF)
+
+    def summary(place: Folder) -> DataFrame:
+        rows = spark.read.parquet(literal_glob(place.uri))
+        number = F.col("id") if ("id", "bigint") in rows.dtypes else F.lit(None)
+        return rows.agg(
+            F.lit(",".join(rows.columns)).alias("column_names"),
+            F.count("*").alias("row_count"),
+            F.sum(number.cast("decimal(38,0)")).alias("id_sum"),
+            F.min("created_at").alias("oldest"),
+            F.max("created_at").alias("newest"),
+        )
+
+    places = publish_tables(work.live, work.folder / "published")
+    return union_labelled(work.live.for_tables(lambda name: summary(places[name]), places))
+
+
 def trim_database(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delete everything after the cutoff from the archive, and list what survives.
 

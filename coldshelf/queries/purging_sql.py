@@ -107,3 +107,26 @@ SELECT id, (min(len(path)) - 1)::INT AS hops,
        (SELECT count(*) FROM order_items WHERE order_id = r.id) AS item_rows
 FROM reached r GROUP BY id
 """
+
+
+def _published(name: str, id_sum: str = "sum(id)", purged: str = "false") -> str:
+    return f"""
+SELECT '{name}' AS table_name,
+       (SELECT string_agg(column_name, ',' ORDER BY column_index)
+        FROM duckdb_columns() WHERE table_name = '{name}') AS column_names,
+       count(*) AS row_count, {id_sum}::DECIMAL(38, 0) AS id_sum,
+       min(created_at) AS oldest, max(created_at) AS newest
+FROM {name} WHERE ({purged}) IS NOT TRUE"""
+
+
+_OLD = f"created_at < {CUTOFF}"
+_OF_OLD_ORDER = f"order_id IN (SELECT id FROM shop_orders WHERE {_OLD})"
+
+PUBLISH_PLAIN_TABLES = " UNION ALL ".join(
+    [
+        *(_published(name, purged=_OLD) for name in ("shop_orders", "call_histories", "activity_log")),
+        *(_published(name, purged=_OF_OLD_ORDER) for name in ("order_items", "order_logs")),
+        *(_published(name, id_sum="NULL") for name in ("shop_user", "job_batches")),
+        _published("shops"),
+    ]
+)

@@ -19,6 +19,7 @@ from coldshelf.streaming.archive import StreamArchiver
 from coldshelf.streaming.feed import drain
 
 DELIVERIES = 3
+ORDER_WRITES = "order_writes"
 LONGEST_SILENCE = timedelta(minutes=30)
 
 
@@ -55,6 +56,20 @@ def archive_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     return work.archive.read(ORDERS)
 
 
+def stream_apply_writes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archived orders once the application's feed of writes is applied, with the write each holds.
+
+    Keeps an archive current without reading the live database. Versions of an order come late, twice and
+    out of order, and the job is restarted on the way, yet the newest always stays.
+    """
+    work = Workspace(spark, data_dir, archive={ORDERS: shop.ARCHIVED[ORDERS]})
+    feeds, archiver = replay(work, [ORDER_WRITES]), stream_archiver(work, Scope())
+    writes = feeds[ORDER_WRITES].stream
+    _run_with_restart(feeds, lambda: archiver.apply_writes(ORDERS, writes, ["written_at", "write_id"]))
+    applied = archiver.applied_writes.read(ORDERS).select("id", "write_id")
+    return work.archive.read(ORDERS).join(applied, "id", "left")
+
+
 def stream_children_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log rows archived from a stream because their order is a listed shop's, in the window.
 

@@ -4,6 +4,12 @@ from coldshelf.queries.shop_sql import CUTOFF, IN_WINDOW, LISTED, LIVE_ROWS, ord
 
 ARCHIVE_INCREMENTAL = orders_after_copy(IN_WINDOW)
 
+STREAM_APPLY_WRITES = """
+SELECT * EXCLUDE (write_id, written_at), write_id FROM order_writes
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY written_at DESC, write_id DESC) = 1
+UNION ALL SELECT *, NULL FROM archive_orders ANTI JOIN order_writes USING (id)
+"""
+
 STREAM_CHILDREN_ARCHIVE = f"""
 SELECT DISTINCT c.* FROM order_logs c JOIN shop_orders o ON o.id = c.order_id
 WHERE o.created_at {IN_WINDOW} AND o.shop_id {LISTED}

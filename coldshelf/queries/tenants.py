@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from coldshelf.functions.rows import holds, total
 from coldshelf.operators import capacity
-from coldshelf.operators.joins import matching
 from coldshelf.operators.selection import ROWS, weighted_traits
 from coldshelf.operators.unions import union_all, union_labelled
 from coldshelf.operators.upserts import upsert
@@ -45,20 +44,23 @@ def offboard_closed_shops(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     work = shop.Workspace(spark, data_dir, POLICIES.with_tenants())
     closed = work.given.read(SHOPS).where(F.lower(F.trim("status")) == "closed").select("id")
-    moved = work.live.read_all()
-    moved |= {name: matching(moved[name], closed.toDF("shop_id")) for name in (ORDERS, CALLS)}
+    before = work.live.read_all()
     offboard(work.archiver, closed, "closed-shops").require_completed()
 
-    def per_shop(tables: dict[str, DataFrame], column: str) -> DataFrame:
-        counts = {
-            name: weighted_traits(tables, POLICIES, name, lambda p: {"shop_id": F.col(p.tenant)})
-            for name in tables
-        }
-        return union_labelled(counts).dropna().withColumnRenamed(ROWS, column)
+    def per_shop(name: str, rows: DataFrame) -> DataFrame:
+        """A child goes by its order as it was before the move, so one that was left behind would show."""
+        return weighted_traits(before | {name: rows}, POLICIES, name, lambda p: {"shop_id": F.col(p.tenant)})
 
-    counted = {"deleted_rows": moved, "archived_rows": work.archive.read_all()}
-    both = union_all(per_shop(tables, column) for column, tables in counted.items())
-    return both.groupBy("shop_id", "table_name").agg(*(total(name).alias(name) for name in counted))
+    states = {"before": before, "after": work.live.read_all(), "archived": work.archive.read_all()}
+    counts = union_all(
+        union_labelled({name: per_shop(name, tables[name]) for name in tables}).withColumnRenamed(ROWS, state)
+        for state, tables in states.items()
+    )
+    deleted = total("before") - total("after")
+    moved = counts.groupBy("shop_id", "table_name").agg(deleted, total("archived"))
+    return moved.toDF("shop_id", "table_name", "deleted_rows", "archived_rows").where(
+        "deleted_rows != 0 OR archived_rows != 0"
+    )
 
 
 def tenant_footprint(spark: SparkSession, data_dir: str) -> DataFrame:

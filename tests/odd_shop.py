@@ -134,7 +134,11 @@ class _Maker(random.Random):
         tables["shop_orders"], tables["archive_orders"] = self.split(orders)
         items = rows("order_items", 400, order_id=linked)
         tables["order_items"], tables["archive_order_items"] = self.split(items)
-        return tables
+        writes = [
+            self.row("order_writes", {"write_id": number, "written_at": self.time(), "id": self.skewed(linked)})
+            for number in self.ids(300)
+        ]
+        return tables | {"order_writes": self.with_repeats(writes)}
 
 
 def _write(folder: Path, schemas: dict[str, pa.Schema], tables: dict[str, list[dict]]) -> Path:

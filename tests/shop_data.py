@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import ExitStack, contextmanager
@@ -12,10 +11,9 @@ import pyarrow as pa
 from pyspark.sql import SparkSession
 
 from tests import odd_shop
-from tests.support import as_if_large, run_sql, settings
+from tests.support import as_if_large, assert_scalable_plan, guarded_writes, run_sql, settings
 
 _QUERIES_AT_ONCE = 5
-_FORBIDDEN_STEPS = "CartesianProduct|NestedLoopJoin|EvalPython|InPandas|InArrow"
 
 
 class ShopData:
@@ -39,8 +37,7 @@ class ShopData:
 
     def _run(self, query: Callable) -> pa.Table:
         rows = query(self._spark, str(self.folder))
-        plan = rows._jdf.queryExecution().executedPlan().toString()
-        assert not re.search(_FORBIDDEN_STEPS, plan), plan
+        assert_scalable_plan(rows)
         return rows.toArrow()
 
 
@@ -48,7 +45,9 @@ class ShopData:
 def prepared(request, spark: SparkSession, folder: Path, spare: Path) -> Iterator[ShopData]:
     """The odd database is also treated as a large one, in a time zone with daylight saving."""
     with ExitStack() as stack:
-        if request.param == "odd":
+        if request.param == "sample":
+            stack.enter_context(guarded_writes())
+        elif request.param == "odd":
             folder = odd_shop.write_odd(spare, folder)
             stack.enter_context(as_if_large(spark))
             stack.enter_context(settings(spark, {"spark.sql.session.timeZone": "America/New_York"}))

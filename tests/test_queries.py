@@ -12,6 +12,7 @@ import pytest
 from coldshelf.queries import (
     audits,
     audits_sql,
+    control,
     control_sql,
     counts_sql,
     drills,
@@ -51,16 +52,12 @@ def test_archive_guarded_move(shop_data):
         assert bool(row["error_msg"]) == row["status"].startswith("error")
 
 
-def test_archive_run_takeover(shop_data):
-    polls = shop_data.result(drills.archive_run_takeover).sort_by("process_id").to_pylist()
-    unbroken = _by(shop_data.sql(control_sql.ARCHIVE_SCHEDULED_RUN), "table_name")
-    if not unbroken:
-        assert [poll["action"] for poll in polls] == ["idle"] * 3
-        return
-    assert [poll["action"] for poll in polls] == ["died", "kept_away", "completed"]
-    assert polls[-1]["attempt"] == 2
-    for name in ("scheduler_id", "target_total_rows", "deleted_rows", "dest_total_rows"):
-        assert polls[-1][name] == unbroken["shop_orders",][name]
+def test_archive_progress_ledger(shop_data):
+    result = shop_data.result(control.archive_progress_ledger)
+    assert_same_rows(result.drop_columns("writes"), shop_data.sql(control_sql.PROGRESS_LOG_COUNTS))
+    for row in result.to_pylist():
+        several = row["status"] == "processing" and row["converted_rows"] > 1000
+        assert row["writes"] in (range(2, 5) if several else [1])
 
 
 def test_daily_checksums(shop_data):
