@@ -5,10 +5,12 @@ from __future__ import annotations
 import heapq
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 
 _REFINEMENTS = 3
+_SAMPLE_PER_NODE = 16
 
 
 def _direction(points: np.ndarray, random: np.random.Generator) -> np.ndarray:
@@ -25,48 +27,79 @@ def _direction(points: np.ndarray, random: np.random.Generator) -> np.ndarray:
 class Forest:
     """Complete binary trees of hyperplanes. Node 1 is a root, and node n has the children 2n and 2n + 1.
 
+    Each node of the upper levels has a plane of its own. Below the reach of the sample, the nodes of a
+    level share one random direction, through the middle of their last sampled ancestor. So the trees
+    can be as deep as any table needs, while their size is bound by that of the sample.
+
     Leaves are numbered through the whole forest.
     """
 
     normals: np.ndarray
     offsets: np.ndarray
+    deep_normals: np.ndarray
+    deep_offsets: np.ndarray
 
     @classmethod
     def fit(cls, sample: np.ndarray, trees: int, depth: int, seed: int) -> Forest:
-        """Each node halves the part of the sample that reaches it."""
+        """Each plane halves the part of the sample that reaches it."""
         random = np.random.default_rng(seed)
-        normals, offsets = np.zeros((trees, 1 << depth, sample.shape[1])), np.zeros((trees, 1 << depth))
+        sampled = min(depth, max(len(sample) // _SAMPLE_PER_NODE - 1, 0).bit_length())
+        width, deep = 1 << sampled, depth - sampled
+        normals, offsets = np.zeros((trees, width, sample.shape[1])), np.zeros((trees, width))
+        deep_normals = random.standard_normal((trees, deep, sample.shape[1]))
+        deep_normals /= np.linalg.norm(deep_normals, axis=2, keepdims=True)
+        deep_offsets = np.zeros((trees, width, deep))
         for tree in range(trees):
             reaching = {1: sample}
-            for node in range(1, 1 << depth):
+            for node in range(1, width):
                 points = reaching.pop(node)
                 normals[tree, node] = _direction(points, random)
                 heights = points @ normals[tree, node]
                 offsets[tree, node] = np.median(heights) if len(points) else 0
                 above = heights > offsets[tree, node]
                 reaching[2 * node], reaching[2 * node + 1] = points[~above], points[above]
-        return cls(normals, offsets)
+            for node, points in reaching.items():
+                if deep and len(points):
+                    deep_offsets[tree, node - width] = np.median(points @ deep_normals[tree].T, axis=0)
+        return cls(normals, offsets, deep_normals, deep_offsets)
+
+    @property
+    def trees(self) -> int:
+        return len(self.normals)
+
+    @cached_property
+    def depth(self) -> int:
+        return self._sampled_depth + self.deep_normals.shape[1]
 
     def leaves_of(self, vectors: np.ndarray) -> np.ndarray:
         """For each vector, its leaf in every tree."""
-        trees, width = self.offsets.shape
-        nodes = np.ones((trees, len(vectors)), np.int64)
+        nodes = np.ones((self.trees, len(vectors)), np.int64)
         for tree, at in enumerate(nodes):
-            for _ in range(width.bit_length() - 1):
-                at += at + (np.einsum("ij,ij->i", vectors, self.normals[tree, at]) > self.offsets[tree, at])
-        return nodes.T + (np.arange(trees) - 1) * width
+            for level in range(self.depth):
+                at += at + (self._margins(vectors, tree, level, at) > 0)
+        return nodes.T + ((np.arange(self.trees) - 1) << self.depth)
 
     def search(self, query: np.ndarray) -> Iterator[int]:
         """All leaves, the most promising first, through one priority queue for all trees.
 
         A branch is as far away as the sum of the squared distances to the planes crossed to reach it.
         """
-        trees, width = self.offsets.shape
-        queue = [(0.0, tree, 1) for tree in range(trees)]
+        queue = [(0.0, tree, 1) for tree in range(self.trees)]
         while queue:
             distance, tree, node = heapq.heappop(queue)
-            while node < width:
-                margin = float(self.normals[tree, node] @ query - self.offsets[tree, node])
+            for level in range(node.bit_length() - 1, self.depth):
+                margin = float(self._margins(query, tree, level, node))
                 node = 2 * node + (margin > 0)
                 heapq.heappush(queue, (distance + margin * margin, tree, node ^ 1))
-            yield (tree - 1) * width + node
+            yield ((tree - 1) << self.depth) + node
+
+    @cached_property
+    def _sampled_depth(self) -> int:
+        return self.offsets.shape[1].bit_length() - 1
+
+    def _margins(self, vectors: np.ndarray, tree: int, level: int, nodes: np.ndarray | int) -> np.ndarray:
+        """How far each vector lies above the plane of its node."""
+        if (below := level - self._sampled_depth) < 0:
+            return np.vecdot(vectors, self.normals[tree, nodes]) - self.offsets[tree, nodes]
+        ancestors = (nodes >> below) - self.offsets.shape[1]
+        return np.vecdot(vectors, self.deep_normals[tree, below]) - self.deep_offsets[tree, ancestors, below]

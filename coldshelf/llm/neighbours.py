@@ -9,6 +9,7 @@ queries is answered by brute force, and the budget is the least that finds enoug
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from dataclasses import dataclass
 from functools import partial
 from itertools import islice, pairwise
@@ -32,7 +33,6 @@ _MATCHES = "query_id long, vec_id long, score double"
 # Matrix products round differently from place to place, so they only shortlist, with this much slack.
 _ROUNDING = 1e-12
 _HELD_VALUES = 1 << 20
-_SAMPLE_PER_LEAF = 16
 
 
 @dataclass(frozen=True)
@@ -40,7 +40,7 @@ class SearchSettings:
     """How the forest is built and searched.
 
     Attributes:
-        leaf_size: The vectors that a leaf should hold. Leaves grow once the sample allows no more splits.
+        leaf_size: The vectors that a leaf should hold on average. Trees get as deep as that takes.
         sample_values: The most components, over all its vectors, of the sample that trees are fitted on.
         recall: The share of the true neighbours of `trial_queries` queries that the search must find.
         task_rows: A leaf with more vectors or queries is split among tasks. It never changes the result.
@@ -152,12 +152,16 @@ def _leaf_budget(forest: Forest, indexed: DataFrame, trial: pa.Table, k: int, re
     scan = partial(_scan, queries=indexed.sparkSession.sparkContext.broadcast(trial), k=k)
     truth = _ranked(map_batches(indexed.drop("leaves"), scan, _MATCHES), k)
     homes = indexed.join(F.broadcast(truth), "vec_id").groupBy("query_id", "vec_id").agg(F.min("leaves"))
-    turns = {
-        query_id: np.argsort(np.fromiter(forest.search(query), np.int64)) + 1
-        for query_id, query in zip(trial["vec_id"].to_pylist(), _unit(_matrix(trial)))
-    }
-    needed = [turns[query_id][leaves].min() for query_id, _, leaves in homes.collect()]
-    return max(len(forest.offsets), int(np.quantile(needed or [1], recall, method="higher")))
+    neighbours, lying_in = homes.collect(), defaultdict(list)
+    for number, (query_id, _, leaves) in enumerate(neighbours):
+        for leaf in leaves:
+            lying_in[query_id, leaf].append(number)
+    query_ids, found, budget = trial["vec_id"].to_pylist(), set(), 0
+    for budget, leaves in enumerate(zip(*map(forest.search, _unit(_matrix(trial)))), 1):
+        found.update(*(lying_in.get(visit, ()) for visit in zip(query_ids, leaves)))
+        if budget >= forest.trees and len(found) >= recall * len(neighbours):
+            break
+    return budget
 
 
 def _cells(indexed: DataFrame, visits: DataFrame, task_rows: int) -> DataFrame:
@@ -200,8 +204,8 @@ def nearest_neighbours(
         return _ranked(literal_frame(spark, [], _MATCHES), k)
 
     sample = _sample(vectors, count, max(settings.sample_values // length, 1))
-    leaves = min(count // max(settings.leaf_size, 2 * k), len(sample) // _SAMPLE_PER_LEAF)
-    forest = Forest.fit(_unit(_matrix(sample)), settings.trees, max(leaves - 1, 0).bit_length(), settings.seed)
+    depth = max(count // max(settings.leaf_size, 2 * k) - 1, 0).bit_length()
+    forest = Forest.fit(_unit(_matrix(sample)), settings.trees, depth, settings.seed)
     shared = spark.sparkContext.broadcast(forest)
 
     def with_leaves(rows: DataFrame, work: partial) -> DataFrame:
