@@ -72,11 +72,11 @@ def purge_by_tenant(
     if not (names := policies.with_tenants()):
         raise InvalidJob("no transactional table has a tenant column")
     cutoffs, cutoff = materialize(cutoffs.select("tenant", "cutoff", F.lit(True))), F.col("_cutoff")
-    applying = F.when(F.col("_own"), cutoff).otherwise(moment(parse_bound(default_cutoff)))
+    default = moment(parse_bound(default_cutoff))
 
     def with_cutoffs(rows: DataFrame, tenant: str) -> DataFrame:
         joined = join_lookup(rows, cutoffs.toDF(tenant, "_cutoff", "_own"), [tenant], "left")
-        return joined.withColumn("_cutoff", applying).drop("_own")
+        return joined.withColumn("_cutoff", F.when(F.col("_own"), cutoff).otherwise(default)).drop("_own")
 
     def expired(name: str, rows: DataFrame, policy: TablePolicy) -> DataFrame:
         return with_cutoffs(rows, policy.tenant).where(F.col(policy.time) < cutoff).drop("_cutoff")
@@ -92,7 +92,7 @@ def purge_by_tenant(
     deleted = total(ROWS, F.col("old"))
     report = materialize(
         union_labelled({name: weighted_traits(tables, policies, name, traits) for name in names})
-        .groupBy("table_name", "tenant", cutoff.alias("cutoff"))
+        .groupBy("table_name", "tenant", F.nvl2("tenant", cutoff, default).alias("cutoff"))
         .agg(deleted.alias("deleted_rows"), (total(ROWS) - deleted).alias("kept_rows"))
     )
     deletion.of_selection(Selection("each tenant's retention", expired))

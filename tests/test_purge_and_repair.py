@@ -97,7 +97,11 @@ def test_a_retention_too_long_for_any_time_has_no_cutoff_and_keeps_everything(sp
     settings = literal_frame(spark, [(2444, 2**40), (2023, 1)], "id bigint, days bigint")
     cutoffs = tenant_cutoffs(settings, "id", "days", "2026-07-02")
     report = purge_by_tenant(live, edge.POLICIES, cutoffs, edge.CUTOFF)
-    assert {("orders", 2444, None, 0, 3), ("orders", 2023, edge.at("2026-07-01"), 1, 0)} <= set(tuples(report))
+    assert set(tuples(report)) >= {
+        ("orders", 2444, None, 0, 3),
+        ("orders", 2023, edge.at("2026-07-01"), 1, 0),
+        ("items", None, edge.at(edge.CUTOFF), 0, 2),
+    }
 
 
 def test_a_repair_writes_only_what_differs(live, archive, tmp_path):
