@@ -26,6 +26,7 @@ PACKING_BYTES = 2 << 20
 # The least and the greatest of some integers, or None twice if there are none.
 Bounds = tuple[int | None, int | None]
 
+_ONE_TASK_BYTES = 32 << 20
 _SKETCH_COUNTERS = 10_000
 _SALT, _WORD, _BITS = "_salt", "_word", "_bits"
 
@@ -41,8 +42,10 @@ def will_be_broadcast(rows: DataFrame) -> bool:
 
 
 def gathered(rows: DataFrame) -> DataFrame:
-    """`rows` in one task if they are known to be tiny, so that aggregating them needs no shuffle."""
-    return rows.coalesce(1) if estimated_bytes(rows) <= PACKING_BYTES else rows
+    """`rows` in one task if they and all their sources are tiny, so that aggregating them needs no shuffle."""
+    sources = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    read = sum(int(sources.apply(index).stats().sizeInBytes()) for index in range(sources.size()))
+    return rows.coalesce(1) if read <= _ONE_TASK_BYTES and estimated_bytes(rows) <= PACKING_BYTES else rows
 
 
 def heavy_values(rows: DataFrame, column: str, share: float) -> DataFrame:

@@ -100,6 +100,8 @@ def refile_children(database: Database, policies: Policies, parent: str, keys: K
     Only their links and months are read, unless they have to move. Tables that are not stored by
     their parent's month are left alone.
     """
+    if not policies.children(parent) or not database.table(parent).period:
+        return
     for child in policies.children(parent):
         table, link = database.table(child), policies[child].foreign_key
         if table.period != PARENT_MONTH:
