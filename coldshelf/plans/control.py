@@ -29,6 +29,9 @@ SCHEDULES = "schedules"
 PROGRESS_LOG = "process_log"
 REPORTS = "run_reports"
 
+# In a Parquet database, each write to the progress log is a file of its own until then.
+WRITES_PER_MERGE = 64
+
 _SCHEDULE_SCHEMA = (
     "id bigint, process_id bigint, start_time timestamp_ntz, batch_size int, sleep_time int,"
     " status string, start_date string, end_date string, delete_source_rows int,"
@@ -162,6 +165,9 @@ class ProgressWriter:
         with self._lock:
             while not self._append(self._scheduler_id, name, step.status, *counts, step.error_msg):
                 pass
+            if self._last_id % WRITES_PER_MERGE == 0:
+                with suppress(ConcurrentChange):
+                    self._database.table(PROGRESS_LOG).merge_small_files(["id"])
 
     def _append(self, *values: object) -> bool:
         """False if another writer has taken the next id, or has changed the log meanwhile."""

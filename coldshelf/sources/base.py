@@ -125,6 +125,9 @@ class Table(ABC):
         """Set columns to constants in the rows that `keys` identify."""
         self.upsert(matching(self.rows, keys).withColumns(constants(values, self.schema)), keys.columns)
 
+    def merge_small_files(self, key: Key) -> None:
+        """Rewrite any small files that many changes have left as a few, by ranges of `key`."""
+
     @abstractmethod
     def append_once(self, rows: DataFrame, writer: str, batch: int = 0) -> bool:
         """Append all of `rows` or none. False if `writer` has already appended this batch."""

@@ -224,7 +224,6 @@ class ParquetTable(Table):
         return staged
 
     def merge_small_files(self, key: Key) -> None:
-        """Rewrite the small files that many changes have left as a few, by ranges of `key`."""
         own = self._own_files()
         small = [file for file in self.files if file in own and own[file][0] < SMALL_FILE_BYTES]
         if len(small) > 1:

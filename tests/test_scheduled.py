@@ -179,13 +179,14 @@ def test_reports_and_monitors_read_the_progress_log_of_real_runs(spark, control,
     }
 
 
-def test_two_writers_of_the_progress_log_never_share_an_id(control):
+def test_two_writers_of_the_progress_log_never_share_an_id_and_merge_their_files(control):
     first, second = ProgressWriter(control, 5), ProgressWriter(control, 6)
-    for writer in (first, second, second, first):
-        writer(Step("orders", COPY, "active"))
-    assert set(tuples(control.database.read(PROGRESS_LOG).select("id", "scheduler_id"))) == {
-        *enumerate((5, 6, 6, 5), 1)
-    }
+    with mock.patch("coldshelf.plans.control.WRITES_PER_MERGE", 4):
+        for writer in (first, second, second, first):
+            writer(Step("orders", COPY, "active"))
+    log = control.database.table(PROGRESS_LOG)
+    assert sorted(log.rows.select("id", "scheduler_id").collect()) == [(1, 5), (2, 6), (3, 6), (4, 5)]
+    assert len(log.files) == 1
 
 
 def test_a_dead_workers_run_is_taken_over_only_once_its_lease_has_lapsed(control, archiver):
