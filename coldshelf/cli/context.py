@@ -111,10 +111,10 @@ class Context:
         print(f"the whole report goes to {self._output.uri}", flush=True)
 
     def show(self, rows: DataFrame) -> None:
-        """Print the first rows, or write them all if there is an `--output`."""
+        """Write all rows if there is a folder for them, and print the first ones unless it is an `--output`."""
         if self._output:
             rows.write.parquet(self._output.uri)
-        else:
+        if not self.options.output:
             rows.show(_SHOWN_ROWS, truncate=False)
 
     def show_run(self, run: RunLog) -> int:

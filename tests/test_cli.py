@@ -199,7 +199,7 @@ def test_the_whole_report_of_a_destructive_command_is_always_stored(spark, run,
     linked = ("--table", "activity", "--link", "user_id", *CUTOFF)
     assert run("purge-linked", "--database", "jdbc:absent://db.invalid/x", *linked) == UNUSABLE
     assert run("purge-linked", "--database", live.location, *linked) == SUCCESS
-    assert ids(spark.read.parquet(capsys.readouterr().out.split()[-1])) == ids(old)
+    assert ids(spark.read.parquet(capsys.readouterr().out.splitlines()[0].split()[-1])) == ids(old)
 
 
 @pytest.mark.parametrize(("flags", "left"), [((), [21, 22, 23]), (("--cascade",), [23])])
