@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from coldshelf.llm import sketch
 from coldshelf.llm.arrays import let
-from coldshelf.llm.tables import WORD, document_key, stored, stored_alone, text_or_empty
+from coldshelf.llm.tables import WORD, stored, text_or_empty
 from coldshelf.operators.joins import join_lookup
 
 SYMBOL = r"[#*$%&|<>]"
@@ -118,14 +118,10 @@ def text_counts(text: Column | str) -> Column:
     return let(words, lambda words: let(lines, lambda lines: counts(words, lines)))
 
 
-def _identity(policy: QualityPolicy) -> list[Column]:
-    """`key` and `group`: all that a verdict depends on."""
-    group = F.array(*(F.col(name).cast("string") for name in policy.by)).cast("array<string>")
-    return [document_key().alias("key"), group.alias("group")]
-
-
 def _measured(documents: DataFrame, policy: QualityPolicy) -> DataFrame:
-    counted = documents.select(*_identity(policy), F.inline(F.array(text_counts("text"))))
+    """Each document as a struct `row`, with its `group` and its counts."""
+    group = F.array(*(F.col(name).cast("string") for name in policy.by)).cast("array<string>")
+    counted = documents.select(F.struct("*").alias("row"), group.alias("group"), F.inline(F.array(text_counts("text"))))
     repetitive = 100 * F.col("n_repeat_words") > policy.max_repeat_percent * F.col("n_words")
     return counted.withColumn("base_failed", (F.col("n_words") < max(policy.min_words, 1)) | repetitive)
 
@@ -156,12 +152,11 @@ def _thresholds(measured: DataFrame, policy: QualityPolicy) -> DataFrame:
     return stored(choices.groupBy("group").agg(F.max_by("limits", F.size("pool")).alias("limits")))
 
 
-def _verdicts(documents: DataFrame, policy: QualityPolicy) -> DataFrame:
+def _verdicts(measured: DataFrame, policy: QualityPolicy) -> DataFrame:
     def if_broken(rule: Rule) -> Column:
         value, limits = F.expr(rule.measure), F.col("limits")[rule.name]
         return F.when((value > limits.high) | (F.lit(rule.both_sides) & (value < limits.low)), rule.name)
 
-    measured = stored(_measured(documents, policy))
     broken = F.array_compact(F.array(*map(if_broken, policy.rules)))
     return (
         join_lookup(measured, _thresholds(measured, policy), ["group"], "left")
@@ -182,13 +177,13 @@ def judge_quality(documents: DataFrame, policy: QualityPolicy = QualityPolicy())
         `doc_id`; the fields of `text_counts`; `base_failed`; the `limits` that applied; the names of the
         `broken_rules`, none if the base rules failed; and `kept`.
     """
-    return _verdicts(documents, policy).select("key.doc_id", "*").drop("key", "group")
+    measured = stored(_measured(documents, policy).select("row.doc_id", "*").drop("row"))
+    return _verdicts(measured, policy).drop("group")
 
 
 def keep_good_documents(documents: DataFrame, policy: QualityPolicy = QualityPolicy()) -> DataFrame:
-    """The rows of `documents` that `judge_quality` keeps, with all their columns."""
-    rejected = stored_alone(
-        documents.sparkSession, lambda: _verdicts(documents, policy).where("NOT kept").select("key", "group")
-    )
-    rows = documents.select(*_identity(policy), F.struct("*").alias("row"))
-    return rows.join(rejected, ["key", "group"], "left_anti").select("row.*")
+    """The rows of `documents` that `judge_quality` keeps, with all their columns.
+
+    Rows are stored beside their counts, so that only the thresholds are joined, and no text is shuffled.
+    """
+    return _verdicts(stored(_measured(documents, policy)), policy).where("kept").select("row.*")

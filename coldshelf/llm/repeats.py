@@ -37,7 +37,7 @@ from coldshelf.llm.batches import (
     stretches,
 )
 from coldshelf.llm.bwt import suffix_array
-from coldshelf.llm.tables import document_key, stored, stored_alone, stored_with_totals
+from coldshelf.llm.tables import document_key, hashed, stored, stored_alone, stored_with_totals
 from coldshelf.operators.joins import join_lookup
 
 MIN_BYTES = 200
@@ -155,7 +155,7 @@ def _shared_pieces(strings: DataFrame, min_bytes: int, anchor_bytes: int) -> Dat
         )
     )
     shared = pieces.groupBy("anchor").agg(F.sum("copies").alias("n")).where("n > 1").select("anchor")
-    return stored(join_lookup(pieces, shared, ["anchor"], "left_semi"))
+    return join_lookup(pieces, shared, ["anchor"], "left_semi")
 
 
 def _distinct_pieces(pieces: DataFrame, max_collection: int) -> tuple[DataFrame, bool]:
@@ -185,12 +185,12 @@ def _with_bytes(distinct: DataFrame, strings: DataFrame) -> DataFrame:
         fields = (piece[name].alias(name) for name in ("copies", "anchor", "crowded"))
         return F.struct(piece.digest.alias("key"), content, *fields)
 
-    return strings.join(wanted, "key").select(F.inline(F.transform("pieces", read))).distinct()
+    return strings.join(hashed(wanted), "key").select(F.inline(F.transform("pieces", read))).distinct()
 
 
 def _repeated_ranges(strings: DataFrame, min_bytes: int, anchor_bytes: int, max_collection: int) -> DataFrame:
     """From strings (`key`, `bytes`, `copies`) to ranges (`key`, `start`, `end`) of repeated windows."""
-    pieces = _shared_pieces(strings, min_bytes, anchor_bytes)
+    pieces = stored_alone(strings.sparkSession, partial(_shared_pieces, strings, min_bytes, anchor_bytes))
     distinct, any_crowded = _distinct_pieces(pieces, max_collection)
     found = distinct.where("NOT unsettled").selectExpr("digest AS key", "0 AS start", "place.size AS end")
     collections = _with_bytes(distinct.where("unsettled"), strings)
@@ -228,7 +228,7 @@ def _with_spans(documents: DataFrame, min_bytes: int, max_collection: int) -> Da
 
     spans = stored_alone(documents.sparkSession, merged_ranges)
     rows = documents.select(key, F.struct("*").alias("row"))
-    return rows.join(spans, "key", "left").select("row", F.coalesce("spans", F.array()).alias("spans"))
+    return rows.join(hashed(spans), "key", "left").select("row", F.coalesce("spans", F.array()).alias("spans"))
 
 
 def _without(data: Column, spans: Column) -> Column:

@@ -13,12 +13,12 @@ from itertools import combinations, repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coldshelf.llm.batches import Batches, map_bytes, map_groups
 from coldshelf.llm.components import component_roots, unite
-from coldshelf.llm.tables import document_key, stored, stored_alone, stored_with_totals
+from coldshelf.llm.tables import document_key, hashed, stored, stored_alone, stored_with_totals
 from coldshelf.operators.joins import join_lookup
 
 SHINGLE_WORDS = 4
@@ -153,11 +153,14 @@ def drop_near_duplicates(
     Ties go to the lesser hash of the text, and any one of rows that are equal in both stays.
     """
 
-    def leaders() -> DataFrame:
+    def count_leaders() -> DataFrame:
         led = _with_leaders(documents, shingle_words, max_distance, MAX_BUCKET)
-        return led.where("key = leader").select("key")
-
-    rows = documents.select(document_key().alias("key"), F.struct("*").alias("row"))
-    leading = rows.join(stored_alone(documents.sparkSession, leaders), "key", "left_semi")
-    place = F.row_number().over(Window.partitionBy("key").orderBy("key"))
-    return leading.withColumn("place", place).where("place = 1").select("row.*")
+        return led.where("key = leader").groupBy("key").count()
+
+    leaders = stored_alone(documents.sparkSession, count_leaders)
+    # Stored fields are nullable. A key that the join had to cast would cost the texts a second shuffle.
+    key = document_key().cast(leaders.schema["key"].dataType)
+    rows = documents.select(key.alias("key"), F.struct("*").alias("row"))
+    if not leaders.where("count > 1").isEmpty():
+        rows = rows.dropDuplicates(["key"])
+    return rows.join(hashed(leaders), "key").select("row.*")

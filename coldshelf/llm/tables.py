@@ -28,6 +28,11 @@ def document_key() -> Column:
     return F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
 
 
+def hashed(decisions: DataFrame) -> DataFrame:
+    """For a join with whole texts: these are not sorted, and what grows with the corpus is not broadcast."""
+    return decisions.hint("shuffle_hash")
+
+
 def text_or_empty(text: Column | str) -> Column:
     return F.coalesce(text, F.lit(""))
 

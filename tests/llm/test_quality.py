@@ -9,7 +9,7 @@ from coldshelf.llm.quality import QualityPolicy, Rule, judge_quality, keep_good_
 from coldshelf.session import literal_frame
 from tests.llm import brute_force
 from tests.llm.corpus import ODD, Document, frame, numbered, prose
-from tests.support import tuples
+from tests.support import final_plan, tuples
 
 
 def _assert_as_brute_force(spark, documents):
@@ -76,6 +76,11 @@ def test_filtering_keeps_just_the_rows_that_the_verdicts_keep(spark, large):
     assert kept.where("doc_id = 7").count() == 3
 
 
+def test_filtering_shuffles_no_text_and_runs_no_python(spark):
+    plan = final_plan(keep_good_documents(frame(spark, ODD).selectExpr("*", "NULL AS untyped")))
+    assert not [step for step in ("Python", "Arrow", "Pandas", "hashpartitioning") if step in plan]
+
+
 def test_merged_sketches_equal_the_sketch_of_all_and_keep_their_error(spark):
     values = np.append(np.random.default_rng(0).lognormal(size=3000), np.zeros(500))
     rows = literal_frame(spark, [*enumerate(values), (0, None)], "n long, value double").selectExpr(

@@ -10,7 +10,7 @@ from coldshelf.llm.simhash import block_masks, drop_near_duplicates, find_near_d
 from coldshelf.session import literal_frame
 from tests.llm import brute_force
 from tests.llm.corpus import ODD, Document, frame, numbered, prose
-from tests.support import tuples
+from tests.support import final_plan, tuples
 
 
 def _assert_as_brute_force(spark, documents, max_distance=4, **options):
@@ -54,7 +54,9 @@ def test_one_row_of_each_group_stays(spark):
     text, other = prose("group", 50), prose("other", 50)
     first, lone, unnamed = Document(3, text, "de"), Document(4, other), Document(None, prose("unnamed", 50))
     documents = [Document(5, text.upper()), first, first, Document(None, text), lone, unnamed]
-    assert tuples(drop_near_duplicates(frame(spark, documents))) == Counter([first, lone, unnamed])
+    kept = drop_near_duplicates(frame(spark, documents))
+    assert tuples(kept) == Counter([first, lone, unnamed])
+    assert final_plan(kept).count("Exchange hashpartitioning") == 2
 
 
 def test_components_of_long_paths_stars_and_random_links(spark):
