@@ -2,7 +2,11 @@
 
 If two fingerprints differ in at most k bits and are split into b blocks, at least b - k blocks agree.
 So fingerprints are brought together on every choice of b - k blocks, and only those that meet have
-their distance measured. No link is missed. Copies share a fingerprint, and take part once.
+their distance measured. Copies share a fingerprint, and take part once.
+
+Near copies crowd their buckets. A crowded bucket is first linked in a chain of small tiles, which joins
+most of it into one main group. Then only the strays are measured against the whole bucket. The pairs
+that this skips are connected already, so the groups are exact.
 """
 
 from __future__ import annotations
@@ -31,6 +35,8 @@ _MEAN_BUCKET = 64
 _COUNTED_HASHES = 1 << 15
 _HELD_LINKS = 1 << 16
 
+_BUCKET = ["mask", "blocks"]
+
 
 def _fingerprint(text: bytes, shingle_words: int) -> int:
     words = text.lower().split()
@@ -67,21 +73,47 @@ def block_masks(fingerprints: int, max_distance: int) -> list[int]:
     return np.array(unsigned, np.uint64).view(np.int64).tolist()
 
 
-def _tiles(distinct: DataFrame, masks: list[int], max_bucket: int) -> DataFrame:
-    """Deal fingerprints to groups of bounded size such that two with a key in common share one.
+def _entries(distinct: DataFrame, masks: list[int]) -> DataFrame:
+    """Each `fingerprint` once for every bucket that it lies in."""
+    entries = distinct.select("fingerprint", F.explode(F.lit(masks).cast("array<long>")).alias("mask"))
+    return entries.withColumn("blocks", F.col("fingerprint").bitwiseAND(F.col("mask")))
+
+
+def _part(parts: Column) -> Column:
+    """Which of so many parts of its bucket an entry falls in. Each table deals differently."""
+    return F.pmod(F.xxhash64("fingerprint", "mask"), parts)
+
+
+def _with_roots(rows: DataFrame, roots: DataFrame) -> DataFrame:
+    rooted = rows.join(roots.toDF("fingerprint", "root"), "fingerprint", "left")
+    return rooted.withColumn("root", F.coalesce("root", "fingerprint"))
+
+
+def _chained_tiles(entries: DataFrame) -> DataFrame:
+    """One `tile` for a small bucket, and one for every two neighbouring `parts` of a crowded one."""
+    parts = F.col("parts")
+    tiles = F.when(parts.isNull(), F.array(F.lit(0))).otherwise(F.array(_part(parts), (_part(parts) + 1) % parts))
+    return entries.select("fingerprint", *_BUCKET, F.explode(tiles).alias("tile"))
 
-    A crowded bucket is hashed into parts, and gets a tile for every two of them.
+
+def _stray_tiles(members: DataFrame, max_bucket: int) -> DataFrame:
+    """Tiles in which every two members of a bucket meet, unless both have its most common `root`.
+
+    Strays and the main group are hashed into parts of their own, and each part of strays gets a tile with
+    every other part.
     """
-    masks = F.lit(masks).cast("array<long>")
-    entries = distinct.select("fingerprint", F.explode(masks).alias("mask"))
-    entries = entries.withColumn("blocks", F.col("fingerprint").bitwiseAND(F.col("mask")))
-    sizes = entries.groupBy("mask", "blocks").agg(F.ceil(F.count("*") / max_bucket).alias("parts"))
-    entries = join_lookup(entries, stored(sizes.where("parts > 2")), ["mask", "blocks"], "left")
-    parts = F.coalesce("parts", F.lit(2))
-    own = F.pmod(F.xxhash64("fingerprint"), parts)
-    others = F.array_remove(F.sequence(F.lit(0), parts - 1), own)
-    tile = F.explode(F.transform(others, lambda other: F.least(own, other) * parts + F.greatest(own, other)))
-    return entries.select("fingerprint", "mask", "blocks", tile.alias("tile"))
+    buckets = members.groupBy(*_BUCKET, "root").count().groupBy(*_BUCKET).agg(
+        F.max(F.struct("count", "root")).root.alias("main"),
+        F.ceil(F.max("count") / max_bucket).alias("main_parts"),
+        F.ceil((F.sum("count") - F.max("count")) / max_bucket).alias("stray_parts"),
+    )
+    members = join_lookup(members, stored(buckets.where("stray_parts > 0")), _BUCKET, "inner")
+    is_stray, stray_parts = F.col("root") != F.col("main"), F.col("stray_parts")
+    parts = stray_parts + F.col("main_parts")
+    own = F.when(is_stray, _part(stray_parts)).otherwise(stray_parts + _part(F.col("main_parts")))
+    others = F.array_remove(F.sequence(F.lit(0), F.when(is_stray, parts).otherwise(stray_parts) - 1), own)
+    tiles = F.transform(others, lambda other: F.least(own, other) * parts + F.greatest(own, other))
+    return members.select("fingerprint", *_BUCKET, F.explode(tiles).alias("tile"))
 
 
 def _verified_links(tiles: pa.RecordBatch, bounds: np.ndarray, max_distance: int) -> Batches:
@@ -101,6 +133,23 @@ def _verified_links(tiles: pa.RecordBatch, bounds: np.ndarray, max_distance: int
     yield pa.record_batch({"node": values[linked], "to": values[roots[linked]]})
 
 
+def _roots(entries: DataFrame, max_distance: int, max_bucket: int) -> DataFrame:
+    """The `component_roots` of the fingerprints that are close and share a bucket."""
+
+    def links(tiles: DataFrame) -> DataFrame:
+        verify = partial(_verified_links, max_distance=max_distance)
+        return map_groups(tiles, [*_BUCKET, "tile"], verify, "node long, to long")
+
+    sizes = entries.groupBy(*_BUCKET).agg(F.ceil(F.count("*") / max_bucket).alias("parts"))
+    crowded, totals = stored_with_totals(sizes.where("parts > 2"), buckets=F.count("*"))
+    entries = join_lookup(entries, crowded, _BUCKET, "left")
+    roots = component_roots(links(_chained_tiles(entries)))
+    if not totals["buckets"]:
+        return roots
+    members = stored(_with_roots(entries.dropna(subset="parts"), roots))
+    return component_roots(links(_stray_tiles(members, max_bucket)).union(roots))
+
+
 def _with_leaders(documents: DataFrame, shingle_words: int, max_distance: int, max_bucket: int) -> DataFrame:
     """Each row's `key` and `fingerprint`, and the `leader`: the key of its group's first document."""
     if not 0 <= max_distance < 64 or shingle_words < 1:
@@ -111,12 +160,8 @@ def _with_leaders(documents: DataFrame, shingle_words: int, max_distance: int, m
     first = F.min(F.struct(F.col("key.doc_id").isNull().alias("unnamed"), "key")).alias("first")
     distinct, totals = stored_with_totals(prints.groupBy("fingerprint").agg(first), rows=F.count("*"))
 
-    tiles = _tiles(distinct, block_masks(totals["rows"], max_distance), max_bucket)
-    verify = partial(_verified_links, max_distance=max_distance)
-    roots = component_roots(map_groups(tiles, ["mask", "blocks", "tile"], verify, "node long, to long"))
-
-    members = distinct.join(roots.toDF("fingerprint", "root"), "fingerprint", "left")
-    members = stored(members.withColumn("root", F.coalesce("root", "fingerprint")))
+    roots = _roots(_entries(distinct, block_masks(totals["rows"], max_distance)), max_distance, max_bucket)
+    members = stored(_with_roots(distinct, roots))
     leaders = members.groupBy("root").agg(F.min("first").key.alias("leader"))
     led = join_lookup(members, leaders, ["root"], "left").select("fingerprint", "leader")
     return join_lookup(prints, led, ["fingerprint"], "left")

@@ -4,7 +4,10 @@ from collections import Counter
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
+from coldshelf.llm import simhash
+from coldshelf.llm.batches import map_groups
 from coldshelf.llm.components import component_roots
 from coldshelf.llm.simhash import block_masks, drop_near_duplicates, find_near_duplicates
 from coldshelf.session import literal_frame
@@ -50,6 +53,23 @@ def test_crowded_buckets_are_split_among_tasks_and_lose_no_link(spark, large, ma
     _assert_as_brute_force(spark, numbered(texts), max_distance, max_bucket=3)
 
 
+def test_a_large_group_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch):
+    # Each text spells its own fingerprint. A stray is close to just one of the crowd, and the lone one to none.
+    crowd, strays, lone = range(1024), [0b1111 << 10 | 5, 0b1111 << 14 | 900], 0b11111 << 18
+    prints, dealt = [*crowd, *strays, lone], []
+
+    def counting(tiles, *arguments):
+        dealt.append(tiles.count())
+        return map_groups(tiles, *arguments)
+
+    monkeypatch.setattr(simhash, "fingerprint", lambda text, words: F.col(text).cast("long"))
+    monkeypatch.setattr(simhash, "block_masks", lambda count, distance: [-1 << 32])
+    monkeypatch.setattr(simhash, "map_groups", counting)
+    found = find_near_duplicates(frame(spark, numbered(map(str, prints))), max_bucket=16).collect()
+    assert Counter(row.component_id for row in found) == {0: len(prints) - 1, len(prints) - 1: 1}
+    assert sum(dealt) <= 4 * len(prints)
+
+
 def test_one_row_of_each_group_stays(spark):
     text, other = prose("group", 50), prose("other", 50)
     first, lone, unnamed = Document(3, text, "de"), Document(4, other), Document(None, prose("unnamed", 50))
