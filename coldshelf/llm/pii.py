@@ -83,6 +83,21 @@ class Recognizer:
 
 _CALLING = ("phone", "tel", "telephone", "telefon", "téléphone", "teléfono", "mobile", "fax", "call")
 _NUMBERING = ("order", "invoice", "serial", "tracking", "isbn")
+_PAYING = ("card", "credit", "debit", "visa", "mastercard", "karte", "carte", "tarjeta")
+
+# The countries whose IBANs end with a full group of four, by their length. Only that tells where they end.
+_EVEN_IBANS = {
+    16: "BE",
+    20: "AT|BA|EE|KZ|LT|LU|MN|XK",
+    24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    28: "AL|AZ|BY|CY|DO|GT|HU|LB|NI|PL|SV",
+    32: "LC",
+}
+_IBAN_GROUP = r"(?:\x20?[A-Z0-9]{4})"
+_IBAN_BODIES = (
+    *(rf"(?<=(?:{countries})..){_IBAN_GROUP}{{{length // 4 - 1}}}" for length, countries in _EVEN_IBANS.items()),
+    rf"{_IBAN_GROUP}{{2,7}}(?:\x20?[A-Z0-9]{{1,3}})?",
+)
 
 # The look-behinds and possessive repeats change no match. They keep Java's matcher linear, and off
 # its stack, on long runs of letters or digits.
@@ -106,7 +121,7 @@ RECOGNIZERS = (
         r"[0-9](?:[\x20-]?[0-9])++",
         0.8,
         _is_card,
-        supporting=("card", "credit", "debit", "visa", "mastercard", "karte", "carte", "tarjeta"),
+        supporting=_PAYING,
         doubting=_NUMBERING,
     ),
     Recognizer(
@@ -118,11 +133,20 @@ RECOGNIZERS = (
     ),
     Recognizer(
         "iban",
-        r"[A-Z](?<![A-Za-z0-9]{2})[A-Z][0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?\b",
+        rf"[A-Z](?<![A-Za-z0-9]{{2}})[A-Z][0-9]{{2}}(?:{'|'.join(_IBAN_BODIES)})\b",
         0.85,
         passes_mod_97,
         supporting=("iban", "bank", "account", "konto", "compte", "cuenta"),
     ),
+    # A card number followed by its expiry date, which `card` takes for one longer number.
+    Recognizer(
+        "grouped_card",
+        r"[2-6](?<![0-9]{2}|[0-9][\x20-].)[0-9]{3}(?:[\x20-]?[0-9]{4}){3}(?=\x20[0-9])",
+        0.3,
+        _is_card,
+        supporting=_PAYING,
+        doubting=_NUMBERING,
+    ),
     Recognizer(
         "ssn",
         r"[0-9](?<![0-9-]{2})[0-9]{2}-[0-9]{2}-[0-9]{4}(?!-?[0-9])",

@@ -78,3 +78,19 @@ def test_nothing_runs_in_python_or_is_shuffled(spark, data_root):
     documents = spark.read.parquet(str(data_root / "sf0.001" / "documents.parquet"))
     plan = final_plan(redact_personal_data(documents)) + final_plan(find_personal_data(documents))
     assert not [step for step in ("Python", "Arrow", "Pandas", "Exchange") if step in plan]
+
+
+def test_what_follows_an_account_or_card_number_does_not_hide_it(spark):
+    # Made up for the test, from the specimen numbers of banks and card schemes.
+    expected = {
+        "BE68 5390 0754 7034 BIC GKCCBEBB": "[IBAN] BIC GKCCBEBB",
+        "to AT611904300234573201 EUR 20": "to [IBAN] EUR 20",
+        "ES91 2100 0418 4502 0005 1332 IVA": "[IBAN] IVA",
+        "BE69 5390 0754 7035 BIC": "BE69 5390 0754 7035 BIC",
+        "card 4111 1111 1111 1111 12/29": "card [GROUPED_CARD] 12/29",
+        "Visa 4111111111111111 12 29 123": "Visa [GROUPED_CARD] 12 29 123",
+        "card 4111 1111 1111 1112 12/29": "card 4111 1111 1111 1112 12/29",
+        "rows 4111 1111 1111 1111 1229": "rows 4111 1111 1111 1111 1229",
+    }
+    redacted = redact_personal_data(frame(spark, numbered(expected))).orderBy("doc_id")
+    assert [row.text for row in redacted.collect()] == list(expected.values())
