@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import copy
+import heapq
 from collections.abc import Sequence
-from functools import cached_property
+from functools import cached_property, reduce
+from itertools import pairwise
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +29,9 @@ PACKING_BYTES = 2 << 20
 # The least and the greatest of some integers, or None twice if there are none.
 Bounds = tuple[int | None, int | None]
 
+# A set's keys are located in about 2 ** _CELL_BITS cells, and a large table is read in so many ranges of them.
+_CELL_BITS, _RANGES = 12, 16
+
 _ONE_TASK_BYTES = 32 << 20
 _SKETCH_COUNTERS = 10_000
 _SALT, _WORD, _BITS = "_salt", "_word", "_bits"
@@ -158,14 +164,19 @@ class KeySet:
         return self._packed[1]["keys"] if self._packed else gathered(self.rows).dropna().distinct().count()
 
     def near(self, rows: DataFrame) -> DataFrame:
-        """`rows` within the range of the keys, as `near_keys` gives them, however small the table is."""
+        """`rows` within the range of the keys, however small the table is; no matching row is dropped.
+
+        A large table is spared the widest gaps too, so one old id among new ones costs only its row group.
+        """
         if not is_integer(self._column, rows, self.rows):
             return rows
         if not self._bounds and self._packed:
             self._bounds = self._packed[1]["least"], self._packed[1]["greatest"]
         elif not self._bounds:
             self._bounds = tuple(gathered(self.rows).agg(F.min(self._column), F.max(self._column)).first())
-        return rows.where(_between(self._column, *self._bounds))
+        if self._bounds[0] == self._bounds[1] or estimated_bytes(rows) < RANGE_PRUNING_BYTES:
+            return rows.where(_between(self._column, *self._bounds))
+        return rows.where(reduce(or_, (_between(self._column, *each) for each in self._ranges), F.lit(False)))
 
     def matching(self, rows: DataFrame) -> DataFrame:
         return self._join(self.near(rows) if self._bounds or self._packed else rows, "left_semi")
@@ -211,6 +222,17 @@ class KeySet:
             keys=total(F.bit_count(_BITS)),
         )
 
+    @cached_property
+    def _ranges(self) -> list[Bounds]:
+        """Up to `_RANGES` ranges that hold all the keys, given their bounds."""
+        least, greatest = self._bounds
+        keys, column, reach = (self._packed[0], _WORD, 63) if self._packed else (self.rows, self._column, 0)
+        cell = F.shiftright(F.col(column).cast("long"), max((greatest - least).bit_length() - _CELL_BITS, 0))
+        cells = gathered(keys).where(cell.isNotNull()).groupBy(cell).agg(F.min(column), F.max(column))
+        spans = sorted((low, high + reach) for _, low, high in cells.collect())
+        cuts = heapq.nlargest(_RANGES - 1, range(1, len(spans)), key=lambda at: spans[at][0] - spans[at - 1][1])
+        return [(spans[first][0], spans[end - 1][1]) for first, end in pairwise(sorted({0, *cuts, len(spans)}))]
+
     def _is_packed_for(self, rows: DataFrame) -> bool:
         return is_integer(self._column, rows) and self._packed is not None
 

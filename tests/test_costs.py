@@ -4,7 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from coldshelf import ArchiveJob, ParquetDatabase
+from coldshelf.operators.joins import KeySet
 from coldshelf.scope import Selection
+from coldshelf.session import literal_frame
 from coldshelf.streaming.archive import StreamArchiver
 from coldshelf.streaming.feed import drain, read_feed
 from tests import edge
@@ -40,6 +42,18 @@ def test_a_one_row_upsert(spark, records_read, key):
     assert small == large <= (4 * FILE_ROWS if key == 5 else 10)
 
 
+def test_an_old_id_among_new_ones(spark, large, records_read):
+    batch = _rows(spark, 5, 6).union(_rows(spark, 10**9, 10**9 + 50))
+    few, many = records_read(lambda database: database.table("orders").upsert(batch, ["id"]))
+    assert 0 < few == many
+
+
+@pytest.mark.parametrize("keys", [[None], [None, -(2**63), 2**63 - 1], [(-3) ** power for power in range(39)]])
+def test_skipping_the_gaps_between_keys_drops_no_key(spark, large, keys):
+    rows = literal_frame(spark, zip(keys), "id long")
+    assert {row.id for row in KeySet(rows).near(rows).collect()} == set(keys) - {None}
+
+
 @pytest.mark.parametrize("job", ["copy", "copy_children", "move"])
 def test_a_streamed_batch(spark, records_read, tmp_path, job):
     batch = _rows(spark, 10**9, 10**9 + 50) if job == "copy" else _rows(spark, 0, 50, "order_id")
