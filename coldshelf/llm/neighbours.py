@@ -4,6 +4,7 @@ Only the hyperplanes, fitted on a bounded sample, are broadcast. Every vector is
 each tree, every query to the leaves that its search visits first, and each leaf ranks its vectors
 exactly. How many leaves a search needs depends on the data, so that is measured: a sample of the
 queries is answered by brute force, and the budget is the least that finds enough of those answers.
+Copies of a vector are merged first, so that their queries do not meet them pair by pair.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 
 from coldshelf.llm.batches import Batches, map_batches, map_groups, places_in_runs, run_starts
 from coldshelf.llm.forest import Forest
-from coldshelf.llm.tables import stored
+from coldshelf.llm.tables import stored, stored_with_totals
 from coldshelf.operators.joins import join_lookup
 from coldshelf.session import literal_frame
 
@@ -61,6 +62,16 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return vectors.where(usable).select(F.col("vec_id").cast("long"), "embedding")
 
 
+def _representatives(vectors: DataFrame, k: int) -> DataFrame:
+    """The k + 1 least ids of each vector, which stand for all its copies without changing any answer.
+
+    Copies tie, ties go to the smaller id, and a query passes over only its own. Spark applies the limit
+    before the shuffle too, so no task gets all the copies.
+    """
+    place = F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id"))
+    return vectors.distinct().withColumn("place", place).where(F.col("place") <= k + 1).drop("place")
+
+
 def _matrix(rows: pa.RecordBatch | pa.Table) -> np.ndarray:
     """The vectors as doubles. Scaling each by a power of two is exact, and keeps squares in range."""
     values = np.asarray(pc.list_flatten(rows["embedding"]), np.float64).reshape(len(rows), -1)
@@ -197,12 +208,14 @@ def nearest_neighbours(
     """
     spark, vectors = vectors.sparkSession, _usable(vectors)
     lengths = vectors.groupBy(F.size("embedding").alias("length")).count()
-    length, count = lengths.orderBy(F.desc("count"), "length").first() or (0, 0)
+    length, _ = lengths.orderBy(F.desc("count"), "length").first() or (0, 0)
     vectors, queries = (rows.where(F.size("embedding") == length) for rows in (vectors, _usable(queries)))
     trial = _sample(queries, queries.count(), settings.trial_queries)
     if not len(trial):
         return _ranked(literal_frame(spark, [], _MATCHES), k)
 
+    vectors, totals = stored_with_totals(_representatives(vectors, k), rows=F.count("*"))
+    count = totals["rows"]
     sample = _sample(vectors, count, max(settings.sample_values // length, 1))
     depth = max(count // max(settings.leaf_size, 2 * k) - 1, 0).bit_length()
     forest = Forest.fit(_unit(_matrix(sample)), settings.trees, depth, settings.seed)

@@ -4,6 +4,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from coldshelf.llm import neighbours
+from coldshelf.llm.batches import map_groups
 from coldshelf.llm.forest import Forest
 from coldshelf.llm.neighbours import SearchSettings, nearest_neighbours
 from coldshelf.session import literal_frame
@@ -67,6 +69,25 @@ def test_a_third_of_all_rows_on_one_vector_is_split_among_tasks_and_ties_go_to_t
     assert {key[1:] for key in found if key[0] == 6} == {(1, 0), (2, 3), (3, 9)}
 
 
+def test_copies_of_a_vector_are_merged_and_every_answer_stays_exact(spark, monkeypatch):
+    vectors, searched = dict.fromkeys(range(200), [3.0, 4.0]) | {200: [4.0, 3.0], 201: [0.0, -2.0]}, []
+
+    def counting(cells, *arguments):
+        searched.append(cells.where("NOT asks").count())
+        return map_groups(cells, *arguments)
+
+    monkeypatch.setattr(neighbours, "map_groups", counting)
+    found = _found(_frame(spark, [*vectors.items()] * 2), "true", 3, trees=1)
+    assert found == pytest.approx(brute_force.nearest(vectors, vectors, 3))
+    assert searched == [4 + 2]
+
+
+def test_a_full_leaf_is_split_among_tasks_and_loses_no_neighbour(spark):
+    vectors = _clustered(100, 0.3)
+    found = _found(_frame(spark, vectors.items()), "true", 3, trees=1, task_rows=16)
+    assert found == pytest.approx(brute_force.nearest(vectors, vectors, 3))
+
+
 def test_unusable_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
     usable = {1: [1.0, 0.0], 2: [1.0, 1.0], 3: [-1.0, 0.0]}
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0], [1.0, 2.0, 3.0]]
