@@ -53,7 +53,11 @@ RULES = (
     ),
     SecretRule("access", r"AKIA[A-Z0-9]+", min_bytes=20),
     SecretRule("hex", r"[0-9a-f]{24,}"),
-    SecretRule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    SecretRule(
+        "private_key",
+        r"-----BEGIN [A-Z ]*PRIVATE KEY-----"
+        r"((-?[A-Za-z0-9+/=:,\s\\])+-----END [A-Z ]*PRIVATE KEY-----|(\r?\n[A-Za-z0-9+/=]+)*)",
+    ),
     SecretRule("github_token", r"gh[pousr]_[A-Za-z0-9]+", min_bytes=40, min_entropy=3),
     SecretRule("slack_token", r"xox[abprs]-[A-Za-z0-9-]+", min_bytes=24, min_entropy=3),
     SecretRule("web_token", r"eyJ[\w-]+\.eyJ[\w-]+\.[\w-]+", min_bytes=40),

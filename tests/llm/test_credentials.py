@@ -99,3 +99,17 @@ def test_keys_and_tokens_are_known_by_their_shape_and_entropy(spark):
 def test_own_rules_that_tie_keep_their_order(spark):
     rules = [SecretRule("second", "k[0-9]+"), SecretRule("first", "k[0-9]")]
     assert _spans(spark, ["📦 k12"], rules) == [[("second", 2, 5), ("first", 2, 4)]]
+
+
+def test_the_span_of_a_private_key_holds_the_key_itself(spark):
+    begin, end = (f"-----{edge} MADE UP PRIVATE KEY-----" for edge in ("BEGIN", "END"))
+    keys = [
+        f"{begin}\nbWFkZSB1cA+/\nbm90IHJlYWw=\n{end}",
+        rf"{begin}\nbWFkZSB1cA==\n{end}",
+        f"{begin}\r\nProc-Type: 4,ENCRYPTED\r\nDEK-Info: AES-128-CBC,00\r\n\r\nbWFkZSB1cA==\r\n{end}",
+        f"{begin}\nbWFkZSB1cA+/\nY3V0IG9mZg",
+    ]
+    texts = [f'"{key}" and again "{key}".' for key in keys]
+    found = find_secrets(frame(spark, numbered(texts))).orderBy("doc_id").collect()
+    spelled = [[texts[row.doc_id][span.start : span.end] for span in row.spans] for row in found]
+    assert spelled == [[key, key] for key in keys]
