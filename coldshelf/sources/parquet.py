@@ -3,7 +3,7 @@
 Parquet files cannot be changed, and overwriting a folder that is being read destroys it. A change
 therefore writes new files and then publishes, in one step, the list of files that now make up the
 table. Readers see the table before the change or after it, and a failed change is never seen.
-A change reads only the row groups within the range of its keys, and rewrites only the files that
+A change reads only the row groups within the ranges of its keys, and rewrites only the files that
 hold an affected row. Rewritten rows stay in key order, so that later changes can skip them too.
 
     orders.parquet                              a plain table: never modified, but others may add to it
