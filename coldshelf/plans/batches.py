@@ -35,7 +35,7 @@ class Batching:
     long, and the average load stays as it was asked for.
 
     Attributes:
-        pace: Asked before every commit and every rest, so that a running job can be retuned.
+        pace: Asked before every commit and every pause, so that a running job can be retuned.
     """
 
     pace: Callable[[], Pace] = Pace
@@ -50,8 +50,15 @@ class Batching:
         return max(self.pace().batch_size, math.ceil(table_rows / self.max_commits))
 
     def rest_after(self, rows: int) -> None:
+        """Pause once for each batch in `rows`, and at least once. A new pace holds for the batches that are left."""
         pace = self.pace()
-        self.sleep(pace.pause_seconds * max(rows / pace.batch_size, 1))
+        left = max(rows, pace.batch_size)
+        while pace.pause_seconds:
+            self.sleep(pace.pause_seconds * min(left / pace.batch_size, 1))
+            left -= pace.batch_size
+            if left <= 0:
+                return
+            pace = self.pace()
 
 
 class KeyedBatches:

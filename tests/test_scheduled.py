@@ -152,7 +152,28 @@ def test_a_run_keeps_its_schedules_pace_and_can_be_retuned_while_it_rests(contro
 def test_a_commit_of_many_batches_is_followed_by_as_many_pauses():
     batching = Batching(lambda: Pace(1000, 2), max_commits=10, sleep=mock.Mock())
     batching.rest_after(batching.commit_rows(1_000_000))
-    batching.sleep.assert_called_once_with(200)
+    assert batching.sleep.call_args_list == [mock.call(2)] * 100
+
+
+@pytest.mark.parametrize("rows", [1000, 10**9])
+def test_lifting_the_limit_ends_a_rest_of_any_length_after_the_current_pause(rows):
+    pauses = []
+    Batching(lambda: Pace(4000, 0) if pauses else Pace(500, 1), sleep=pauses.append).rest_after(rows)
+    assert pauses == [1]
+
+
+@pytest.mark.parametrize(("retuned", "expected"), [(Pace(400, 1), [2, 1, 1, 0.25]), (Pace(300, 9), [2, 9, 9, 9])])
+def test_a_new_pace_holds_for_what_is_left_of_a_rest(retuned, expected):
+    pauses = []
+    Batching(lambda: retuned if pauses else Pace(100, 2), sleep=pauses.append).rest_after(1000)
+    assert pauses == expected
+
+
+@pytest.mark.parametrize(("rows", "seconds"), [(1, 2), (100, 2), (250, 5)])
+def test_a_rest_at_a_steady_pace_is_in_proportion_and_at_least_one_pause(rows, seconds):
+    pauses = []
+    Batching(lambda: Pace(100, 2), sleep=pauses.append).rest_after(rows)
+    assert sum(pauses) == seconds
 
 
 def test_reports_and_monitors_read_the_progress_log_of_real_runs(spark, control, archiver, tmp_path):
